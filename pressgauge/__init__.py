@@ -1,3 +1 @@
 """Engagement and text analytics for news articles on Apache Spark."""
-
-__version__ = "0.1.0"

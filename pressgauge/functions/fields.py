@@ -12,7 +12,10 @@ ZONED_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-](?:[01]\d|2[0-3]
 
 def present_text(field: Column | str) -> Column:
     """The field without the spaces and tabs around it, or null if it marks a missing value."""
-    trimmed = F.btrim(field, F.lit(" \t"))
+    # Trimming a set of characters walks the whole text, so it is kept for the few fields that need it.
+    trimmed = F.trim(field)
+    has_tab = trimmed.startswith("\t") | trimmed.endswith("\t")
+    trimmed = F.when(has_tab, F.btrim(field, F.lit(" \t"))).otherwise(trimmed)
     return F.when(~trimmed.isin(*MISSING_MARKERS), trimmed)
 
 

@@ -1,4 +1,4 @@
-"""Student's t distribution, from the beta functions of the Commons Math library that Spark ships with.
+"""Student's t distribution, from the special functions of the Commons Math library that Spark ships with.
 
 The calls go through reflection, so they are meant for one row per test, not one per article.
 """
@@ -11,26 +11,31 @@ from pyspark.sql import functions as F
 # Probabilities and densities below this are reported as 0: doubles lose their precision soon after.
 UNDERFLOW = 1e-300
 
+# Beyond this many degrees of freedom the beta function loses more digits than a normal approximation.
+_NEARLY_NORMAL = 1e7
+
 _NEWTON_STEPS = 12
 
 
-def _beta(method: str, *arguments: Column) -> Column:
-    return F.reflect(F.lit("org.apache.commons.math3.special.Beta"), F.lit(method), *arguments).cast("double")
+def _special(function: str, *arguments: Column) -> Column:
+    owner, _, method = function.partition(".")
+    return F.reflect(F.lit(f"org.apache.commons.math3.special.{owner}"), F.lit(method), *arguments).cast("double")
 
 
 def _both_tails(t: Column, df: Column) -> Column:
     """P(|T| > |t|). Each branch avoids subtracting two nearly equal numbers in its own range."""
     square, half = t * t, F.lit(0.5)
-    near_centre = 1 - _beta("regularizedBeta", square / (df + square), half, df / 2)
-    in_tail = _beta("regularizedBeta", df / (df + square), df / 2, half)
-    return F.when(square < F.least(df, F.lit(1.0)), near_centre).otherwise(in_tail)
+    # The leading term of the expansion by Hill (1970).
+    nearly_normal = _special("Erf.erfc", F.sqrt((df - 0.5) * F.log1p(square / df) / 2))
+    near_centre = 1 - _special("Beta.regularizedBeta", square / (df + square), half, df / 2)
+    in_tail = _special("Beta.regularizedBeta", df / (df + square), df / 2, half)
+    return F.when(df > _NEARLY_NORMAL, nearly_normal).when(square < 1, near_centre).otherwise(in_tail)
 
 
 def two_sided_p(t: Column, df: Column) -> Column:
     """The two-sided p-value of ``t`` on ``df`` degrees of freedom; null if either is null."""
     t, df = t.cast("double"), df.cast("double")
-    p = F.transform(F.array(_both_tails(t, df)), flush_to_zero)[0]
-    return F.when(t.isNotNull() & (df > 0), p)
+    return F.when(t.isNotNull() & (df > 0), flush_to_zero(_both_tails(t, df)))
 
 
 def flush_to_zero(value: Column) -> Column:
@@ -48,7 +53,7 @@ def critical_value(confidence: float, df: Column) -> Column:
         raise ValueError(f"confidence must lie strictly between 0 and 1, not {confidence}")
     df = df.cast("double")
     log_target = math.log1p(-confidence)
-    log_norm = _beta("logBeta", df / 2, F.lit(0.5)) + F.log(df) / 2
+    log_norm = _special("Beta.logBeta", df / 2, F.lit(0.5)) + F.log(df) / 2
 
     def newton_step(t: Column, _step: Column) -> Column:
         tails = _both_tails(t, df)

@@ -1,4 +1,4 @@
-"""Splitting text into words and n-grams."""
+"""Splitting text into words."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,19 +12,20 @@ _DIGITS = r"\p{N}+(?:['’.,](?=\p{N}))?"
 # a word of any length matches in constant stack space.
 WORD_PATTERN = rf"[a-z]+(?= )|(?:{_LETTERS}|{_DIGITS}|_)++"
 
+# The usual length of an article's lead.
+LEAD_WORDS = 40
+
 
 def words(text: Column | str) -> Column:
     """The lower-cased words of a text, in order and with repeats; null for a null text."""
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
 
 
-def ngrams(word_array: str, n: int) -> Column:
-    """Every run of ``n`` neighbours in an array column, joined by spaces; null if there is none."""
-    size = F.size(word_array)
-    starts = F.sequence(F.lit(1), size - (n - 1))
-    return F.when(size >= n, F.transform(starts, lambda start: F.concat_ws(" ", F.slice(word_array, start, n))))
-
-
 def has_non_digit(word: str) -> Column:
     """Whether a word is more than the digits 0-9: false for ``2024``, true for ``3.5`` and ``q3``."""
     return F.col(word).rlike("[^0-9]")
+
+
+def length_weight(word_array: str) -> Column:
+    """The weight of each word of a text in a model: 1, or less where a long text would outweigh a lead."""
+    return LEAD_WORDS / F.greatest(F.size(word_array), F.lit(LEAD_WORDS))

@@ -32,7 +32,8 @@ def quarantine_malformed(raw: DataFrame, store: TableStore, junk_sources: Collec
 def store_clean(raw: DataFrame, store: TableStore, junk_sources: Collection[str] = JUNK_SOURCES) -> DataFrame:
     """Write and return the table ``clean``. The table ``dropped_rows`` and the log say what each rule dropped."""
     status, dropped = articles.status(junk_sources), Observation()
-    watched = raw.observe(dropped, *(F.count_if(status == rule).alias(rule) for rule in ("bad_source", "no_counters")))
+    rules = (articles.BAD_SOURCE, articles.NO_COUNTERS)
+    watched = raw.observe(dropped, *(F.count_if(status == rule).alias(rule) for rule in rules))
     with store.release() as release:
         clean = release.replace("clean", articles.clean_articles(watched, junk_sources))
         log.info("rows dropped by each cleaning rule: %s", dropped.get)
@@ -58,8 +59,8 @@ def store_sentiment_tables(corpus: DataFrame, lists: WordLists, store: TableStor
     and ``article_scores``, which counts the rows of the three word tables for every article of the corpus.
     """
     with store.release() as release:
-        tokens = word_tokens(corpus.select("news_id", "text"), "text")
-        texts = release.replace_all({"corpus": lambda: corpus, "words": lambda: without_words(tokens, lists.stop_words)})
+        words = without_words(word_tokens(corpus.select("news_id", "text"), "text"), lists.stop_words)
+        texts = release.replace_all({"corpus": lambda: corpus, "words": lambda: words})
         tagged = release.replace_all(
             {
                 "emotion_words": lambda: emotions.emotion_tags(texts["words"], lists),

@@ -103,12 +103,15 @@ def _contributions(states: DataFrame, sign: int) -> DataFrame:
     return clean_articles(states).select(
         "source_name",
         F.lit(sign).cast("long").alias("n"),
-        *((sign * F.zeroifnull(metric)).alias(f"sum_{metric}") for metric in AVERAGES),
+        *((sign * F.zeroifnull(metric).cast("decimal(38, 0)")).alias(f"sum_{metric}") for metric in AVERAGES),
         *((sign * F.col(metric).isNull().cast("long")).alias(f"nulls_{metric}") for metric in AVERAGES),
     )
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
     sums = contributions.groupBy("source_name").agg(*(F.sum(name).alias(name) for name in contributions.columns[1:]))
-    means = {name: F.when(F.col(f"nulls_{m}") == 0, F.col(f"sum_{m}") / F.col("n")) for m, name in AVERAGES.items()}
+    means = {
+        name: F.when(F.col(f"nulls_{metric}") == 0, F.col(f"sum_{metric}").cast("double") / F.col("n"))
+        for metric, name in AVERAGES.items()
+    }
     return sums.where("n > 0").withColumns(means)

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressgauge.operators.quantiles import histogram
+from pressgauge.operators.quantiles import histogram, weighted_sum
 
 # How many different values one resampling step handles.
 CHUNK_VALUES = 1024
@@ -43,12 +43,13 @@ def bootstrap_mean(
         picked = own.choice(np.repeat(values, counts), size=draws.sum() + 1)
         return np.diff(np.cumsum(picked)[np.cumsum(draws)], prepend=picked[0])
 
-    @F.pandas_udf("array<bigint>")
+    @F.pandas_udf("array<double>")
     def resampled_sums(
         values: pd.Series, counts: pd.Series, sizes: pd.Series, chunk: pd.Series, group: pd.Series
     ) -> pd.Series:
         return pd.Series(map(resample, values, counts, sizes, chunk, group), dtype=object)
 
+    one_bin = F.struct(F.col(value).cast("double").alias("value"), "frequency")
     in_group = Window.partitionBy(*keys)
     all_chunks = in_group.orderBy("chunk").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     chunks = (
@@ -56,15 +57,15 @@ def bootstrap_mean(
         .withColumn("chunk", F.floor((F.row_number().over(in_group.orderBy(value)) - 1) / CHUNK_VALUES))
         .groupBy(*keys, "chunk")
         .agg(
-            F.sort_array(F.collect_list(F.struct(F.col(value).alias("value"), "frequency"))).alias("bins"),
+            F.sort_array(F.collect_list(one_bin)).alias("bins"),
             F.sum("frequency").alias("size"),
-            F.sum(F.col(value) * F.col("frequency")).alias("total"),
+            weighted_sum(value).alias("total"),
         )
         .withColumn("sizes", F.collect_list("size").over(all_chunks))
         .repartition(df.sparkSession.sparkContext.defaultParallelism, *keys, "chunk")
     )
     group_seed = F.shiftrightunsigned(F.xxhash64(*keys), 1)
-    no_sums = F.array_repeat(F.lit(0).cast("long"), resamples)
+    no_sums = F.array_repeat(F.lit(0.0), resamples)
     added_up = F.aggregate(F.collect_list("sums"), no_sums, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
     in_each_tail = min(round(resamples * (1 - confidence) / 2), (resamples - 1) // 2)
     n, sums = F.col("n"), F.col("sums")

@@ -1,48 +1,97 @@
-"""Logistic regression on words and categories."""
+"""A logistic model of a 0/1 label on categories and words, fitted stage by stage with aggregations.
+
+1. Each combination of categories gets its smoothed rate of the label.
+2. Each word gets one penalised Newton step on what those rates leave unexplained.
+3. A text's word weights are added up. Words of one subject repeat the same evidence, so the sum is scaled
+   by a fitted factor. That fit sees each training row with its own contribution to the weights left out.
+
+The words are read twice, where gradient descent would read them dozens of times. The model is a table, so
+the vocabulary needs neither a cap nor hashing.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressgauge.functions.text import length_weight
+from pressgauge.operators.sizing import broadcast_if_small
 from pressgauge.session import stage
 
+# A category's rate is pulled towards the overall one as if by this many rows.
+_CATEGORY_PRIOR = 10
+
+# Precision of the Gaussian prior on a word's weight.
+_WORD_PENALTY = 5
+
+# Weights are added as multiples of this, so that their order cannot make equal texts score differently.
+_WEIGHT_UNIT = 1e-9
+
+_MOST_NEWTON_STEPS = 20
+_NEWTON_TOLERANCE = 0.02
+
 
 def fit_and_score(
-    df: DataFrame,
-    word_arrays: Sequence[str],
-    categories: Sequence[str],
-    is_training: Column,
-    *,
-    buckets: int = 1 << 16,
-    penalty: float = 2.0,
-    iterations: int = 30,
+    df: DataFrame, unique_key: str, word_array: str, categories: Sequence[str], is_training: Column
 ) -> DataFrame:
-    """Learn the 0/1 column ``label`` from the training rows and give every row a ``probability`` of 1.
+    """Learn the column ``label`` from the training rows and give every row a ``probability`` of 1.
 
-    The input columns are dropped from the result. Each is hashed into ``buckets`` features, which bounds the
-    model however many words and categories there are, and needs no special case for unseen ones. Word
-    vectors have unit length, so a long text is no more decisive than a short one. ``penalty`` is the
-    precision of a Gaussian prior on the weights, so it matters less as the data grows.
+    Unseen words and categories add nothing to the overall rate. The input columns are not in the result.
     """
-    steps = [FeatureHasher(inputCols=categories, categoricalCols=categories, outputCol="_categories", numFeatures=buckets)]
-    for name in word_arrays:
-        steps.append(HashingTF(inputCol=name, outputCol=f"_{name}_hashed", numFeatures=buckets, binary=True))
-        steps.append(Normalizer(inputCol=f"_{name}_hashed", outputCol=f"_{name}"))
-    steps.append(VectorAssembler(inputCols=["_categories", *(f"_{name}" for name in word_arrays)], outputCol="features"))
-    kept = df.drop(*word_arrays, *categories).columns
-    examples = stage(PipelineModel(steps).transform(df).select(*kept, "features"), "features")
-
-    training = examples.where(is_training)
-    size, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if positives in (0, size):
-        # With one class or none there is nothing to tell apart; Laplace's rule gives the base rate.
-        return examples.select(*kept, F.lit((positives + 1) / (size + 2)).alias("probability"))
-    model = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=iterations).fit(training)
-    # The training summary holds the session, which cannot be sent to executors once it has observed a metric.
-    model._java_obj.setSummary(df.sparkSession._jvm.scala.Option.empty())
-    return model.transform(examples).select(*kept, vector_to_array("probability")[1].alias("probability"))
+    kept = [unique_key, *df.drop(unique_key, word_array, *categories).columns]
+    rated = _with_category_rate(df, categories, is_training)
+    examples = stage(rated.select(*kept, "rate", F.array_distinct(word_array).alias("words")), "examples")
+
+    rate, share = F.col("rate"), F.col("share")
+    postings = examples.withColumn("share", length_weight("words")).withColumn("word", F.explode_outer("words"))
+    pull, firmness = share * (F.col("label") - rate), share * rate * (1 - rate)
+    sums = F.sum(pull).alias("pull"), F.sum(firmness).alias("firmness")
+    words = postings.where(is_training).groupBy("word").agg(*sums)
+
+    def evidence(word_pull: Column, word_firmness: Column) -> Column:
+        units = (word_pull / (word_firmness + _WORD_PENALTY) / _WEIGHT_UNIT).cast("long")
+        return F.zeroifnull(F.sum(units)) * _WEIGHT_UNIT * share
+
+    weighed = stage(
+        postings.join(broadcast_if_small(words), "word", "left")
+        .groupBy(*kept, rate, share)
+        .agg(
+            evidence(F.col("pull"), F.col("firmness")).alias("evidence"),
+            evidence(F.col("pull") - pull, F.col("firmness") - firmness).alias("held_out"),
+        ),
+        "evidence",
+    )
+    shift, scale = _calibrate(weighed.where(is_training))
+    return weighed.select(*kept, _probability("evidence", shift, scale).alias("probability"))
+
+
+def _with_category_rate(df: DataFrame, categories: Sequence[str], is_training: Column) -> DataFrame:
+    # Structs are equal when their fields are both null, so a null category is one like any other.
+    keyed = df.withColumn("_category", F.struct(*categories))
+    training = keyed.where(is_training)
+    overall = training.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
+    smoothed = (F.sum("label") + _CATEGORY_PRIOR * overall) / (F.count("*") + _CATEGORY_PRIOR)
+    rates = training.groupBy("_category").agg(smoothed.alias("rate"))
+    return keyed.join(broadcast_if_small(rates), "_category", "left").fillna({"rate": overall})
+
+
+def _probability(evidence: str, shift: float, scale: float) -> Column:
+    rate = F.col("rate")
+    return rate / (rate + (1 - rate) * F.exp(-(shift + scale * F.col(evidence))))
+
+
+def _calibrate(training: DataFrame) -> tuple[float, float]:
+    """Fit the shift and scale of the log odds by Newton's method, under a standard Gaussian prior."""
+    fitted = np.zeros(2)
+    for _ in range(_MOST_NEWTON_STEPS):
+        scored = training.withColumns({"x": F.col("held_out"), "p": _probability("held_out", *fitted.tolist())})
+        terms = ("label - p", "(label - p) * x", "p * (1 - p)", "p * (1 - p) * x", "p * (1 - p) * x * x")
+        *gradient, a, b, c = scored.selectExpr(*(f"coalesce(sum({term}), 0)" for term in terms)).first()
+        step = np.linalg.solve([[a + 1, b], [b, c + 1]], gradient - fitted)
+        # Long steps are shortened, since Newton's method can overshoot far from the optimum.
+        fitted += step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < _NEWTON_TOLERANCE:
+            break
+    shift, scale = fitted.tolist()
+    return shift, scale

@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.session import materialize
-
 Point = tuple[float, ...]
 
-# Squared distance below which a point differs from a centre only by rounding.
-_SAME_POINT = 1e-26
+# Means are rounded to this many decimals, so that the order in which rows are added cannot move a centre.
+DECIMALS = 9
+
+# Squared distance below which a point differs from a centre only by that rounding.
+_SAME_POINT = 1e-17
 
 
 def k_means(
@@ -23,20 +24,15 @@ def k_means(
     """Return centres that each lie within ``tolerance`` of the mean of the points nearest to them.
 
     There are ``k`` of them unless there are fewer different points, and each has a point. No step raises
-    the summed squared distance, so the result is at least as good as ``start``. Coordinates must lie
-    between -10,000 and 10,000, and weights must be whole numbers.
+    the summed squared distance, so the result is at least as good as ``start``. Each step reads ``points``.
     """
     if not start:
         return []
-    # Decimal sums are exact, so the order in which tasks finish cannot move a centre.
-    moments = {
-        f"_{axis}_moment": F.col(axis).cast("decimal(22, 18)") * F.col(weight).cast("decimal(15, 0)") for axis in axes
-    }
-    points = materialize(points.select(*axes, weight).withColumns(moments))
     centres = [*start]
+    moments = [F.sum(F.col(axis) * F.col(weight)) for axis in axes]
     while True:
-        sums = points.groupBy(nearest_centre(axes, centres)).agg(F.sum(weight), *map(F.sum, moments)).collect()
-        means = [tuple(float(total / size) for total in totals) for _, size, *totals in sorted(sums)]
+        sums = points.groupBy(nearest_centre(axes, centres)).agg(F.sum(weight), *moments).collect()
+        means = [tuple(round(total / size, DECIMALS) for total in totals) for _, size, *totals in sorted(sums)]
         if len(means) < k and (outermost := _farthest_point(points, axes, means)):
             means.append(outermost)
         elif len(means) == len(centres) and max(map(math.dist, means, centres)) <= tolerance:

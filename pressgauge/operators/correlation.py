@@ -32,7 +32,7 @@ def pearson(df: DataFrame, measures: Sequence[str], keys: Sequence[str] = ()) ->
             "y": y_name,
             "n": F.count(x),
             "r": F.when(varies(x) & varies(y), r),
-            "y_per_x": F.try_divide(F.sum(y), F.sum(x)),
+            "y_per_x": F.try_divide(F.sum(y.cast("double")), F.sum(x.cast("double"))),
         }
 
     return aggregate_rows(df, keys, (pair(x, y) for x, y in combinations(measures, 2)))

@@ -1,5 +1,6 @@
 """Centrality and connected groups in an undirected graph, given as one ``a, b`` row per edge."""
 
+import math
 from collections.abc import Iterator
 from itertools import count, islice
 
@@ -10,10 +11,10 @@ from pressgauge.operators.reshape import row_array
 from pressgauge.operators.sizing import broadcast_if_small
 from pressgauge.session import materialize, stage
 
-# A node with more neighbours than this has its edges spread over several tasks.
-NEIGHBOURS_PER_TASK = 1_000_000
+# A node with more neighbours than this is a hub, whose edges are spread over several rows and tasks.
+NEIGHBOURS_PER_ROW = 50_000
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 7
 _MOST_CHECKPOINTS = 100
 
 
@@ -31,27 +32,38 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     score(v) = 1 - damping + damping * sum over u of score(u) * weight(u, v) / strength(u).
     The iteration stops when the residuals prove every score to be within the relative ``tolerance``.
     """
-    links = both_directions(materialize(edges.select("a", "b", "weight")))
-    shards = F.ceil(F.count("*") / NEIGHBOURS_PER_TASK).cast("int").alias("shards")
-    nodes = materialize(links.groupBy("node").agg(F.sum("weight").alias("strength"), shards))
-    # A weightless loop carries each node's own state through a step, so the step reads the state once.
-    links = links.unionByName(nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight")))
-    hubs = nodes.where("shards > 1").select("node", "shards")
-    if not hubs.isEmpty():
-        shard = F.pmod(F.hash("neighbour"), F.coalesce("shards", F.lit(1)))
-        links = links.join(broadcast_if_small(hubs), "node", "left").withColumn("shard", shard).drop("shards")
+    edges = stage(edges.select("a", "b", "weight"), "edges")
+    shards = F.ceil(F.count("*") / NEIGHBOURS_PER_ROW).cast("int").alias("shards")
+    nodes = materialize(both_directions(edges).groupBy("node").agg(F.sum("weight").alias("strength"), shards))
+    links = _adjacency_lists(edges, nodes)
 
     state = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
     momenta = _chebyshev_weights(damping)
+    shrinkage = damping / (1 + math.sqrt(1 - damping * damping))
+    error = 2 / (1 - damping)
     for _ in range(_MOST_CHECKPOINTS):
-        for momentum in islice(momenta, _STEPS_PER_CHECKPOINT):
+        steps_left = math.ceil(math.log(tolerance / error, shrinkage))
+        for momentum in islice(momenta, min(max(steps_left, 1), _STEPS_PER_CHECKPOINT)):
             state = _rank_step(links, state, damping, momentum)
         state = materialize(state)
-        if _relative_error_bound(state, damping) <= tolerance:
+        error = _relative_error_bound(state, damping)
+        if error <= tolerance:
             return state.select("node", "strength", F.col("plain").alias("score"))
     raise ArithmeticError(f"scores did not reach a relative error of {tolerance}")
 
 
+def _adjacency_lists(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's ``links`` as one row, or for a hub as several rows told apart by ``shard``."""
+    # A weightless loop carries each node's own state through a step, so the step reads the state once.
+    loops = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
+    links, keys = both_directions(edges).unionByName(loops), [F.col("node")]
+    hubs = nodes.where("shards > 1").select("node", "shards")
+    if not hubs.isEmpty():
+        links = links.join(broadcast_if_small(hubs), "node", "left")
+        keys.append(F.pmod(F.hash("neighbour"), F.coalesce("shards", F.lit(1))).alias("shard"))
+    return materialize(links.groupBy(*keys).agg(F.collect_list(F.struct("neighbour", "weight")).alias("links")))
+
+
 def _chebyshev_weights(radius: float) -> Iterator[float]:
     """Extrapolation weights for an iteration whose eigenvalues are real and within ``radius`` of 0.
 
@@ -74,6 +86,7 @@ def _rank_step(links: DataFrame, state: DataFrame, damping: float, momentum: flo
     plain = f"{1 - damping}D + {damping}D * sum(score * weight / strength)"
     return (
         links.join(state.hint("shuffle_hash"), keys)
+        .selectExpr("*", "inline(links)")
         .groupBy(F.col("neighbour").alias("node"))
         .agg(
             F.expr("sum(weight) AS strength"),

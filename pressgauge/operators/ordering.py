@@ -20,6 +20,7 @@ _ROW_BITS = 33
 
 # Ids are grouped in blocks of 2**6 = 64, the number of bits in a bigint.
 _BLOCK_BITS = 6
+_LAST_BIT = 63
 
 
 def number_rows(df: DataFrame, order: SortOrder, name: str) -> DataFrame:
@@ -53,12 +54,12 @@ def renumber_ids(df: DataFrame, unique_id: str, name: str) -> DataFrame:
     for as long as the masks can be broadcast.
     """
     identifier = F.col(unique_id).cast("long")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), identifier.bitwiseAND(63).cast("int"))
+    place = identifier.bitwiseAND(_LAST_BIT).cast("int")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    up_to_own = F.call_function("shiftrightunsigned", F.lit(-1).cast("long"), _LAST_BIT - place)
     keyed = df.withColumn("_block", F.shiftright(identifier, _BLOCK_BITS))
-    blocks = keyed.groupBy("_block").agg(F.bit_or(bit).alias("_used"))
+    blocks = keyed.groupBy("_block").agg(F.bit_or(own_bit).alias("_used"))
     blocks = total_before(blocks, ["_block"], F.bit_count("_used"), "_earlier")
-    # Shifting right by 63 - i keeps bits 0 to i of a full mask.
-    up_to_own = F.call_function("shiftrightunsigned", F.lit(-1).cast("long"), (63 - identifier.bitwiseAND(63)).cast("int"))
     number = F.col("_earlier") + F.bit_count(F.col("_used").bitwiseAND(up_to_own))
     return keyed.join(broadcast_if_small(blocks), "_block").select(number.alias(name), *df.columns)
 

@@ -39,10 +39,14 @@ def frequency_where(condition: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, F.col("frequency"))))
 
 
+def weighted_sum(value: str) -> Column:
+    """Aggregate a histogram to the sum of its values, as a double so that it cannot overflow."""
+    return F.sum(F.col(value).cast("double") * F.col("frequency"))
+
+
 def weighted_mean(value: str) -> Column:
     """Aggregate a histogram to the mean of its non-null values."""
-    column = F.col(value)
-    return F.try_divide(F.sum(column.cast("double") * F.col("frequency")), frequency_where(column.isNotNull()))
+    return F.try_divide(weighted_sum(value), frequency_where(F.col(value).isNotNull()))
 
 
 def numeric_summary(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -19,6 +19,15 @@ def aggregate_rows(df: DataFrame, keys: Sequence[str], rows: Iterable[Mapping[st
     return df.groupBy(*keys).agg(row_array(rows).alias("_rows")).select(*keys, F.inline("_rows"))
 
 
+def select_positions(df: DataFrame, *positions: int | range) -> DataFrame:
+    """Keep the columns at positions counted from 1, in that order; or, if all are negative, drop those."""
+    numbers = [number for part in positions for number in (part if isinstance(part, range) else [part])]
+    if not all(1 <= abs(number) <= len(df.columns) for number in numbers) or min(numbers) < 0 < max(numbers):
+        raise ValueError(f"positions must have one sign and lie within {len(df.columns)} columns: {numbers}")
+    names = [df.columns[abs(number) - 1] for number in numbers]
+    return df.select(names) if numbers[0] > 0 else df.drop(*names)
+
+
 def widen(
     df: DataFrame, ids: Sequence[str], key: str, value: str, levels: Sequence[str], fill: float | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Choices that depend on a table's size: whether to broadcast it, and how many partitions it needs."""
+"""Deciding from its size whether a table may be sent to every executor."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,6 @@ SMALL_FILE_BYTES = 4 << 20
 BROADCAST_BYTES = 64 << 20
 
 _BYTES_PER_FIELD = 16
-_BYTES_PER_PARTITION = 32 << 20
-_MOST_PARTITIONS_PER_CORE = 100
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -39,9 +37,3 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
         return F.broadcast(df)
     stored = materialize(df)
     return F.broadcast(stored) if measured_bytes(stored) <= BROADCAST_BYTES else stored
-
-
-def partitions_for(df: DataFrame) -> int:
-    """A partition count that keeps every core busy and grows with the table."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return min(max(estimated_bytes(df) // _BYTES_PER_PARTITION, cores), cores * _MOST_PARTITIONS_PER_CORE)

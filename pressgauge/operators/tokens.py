@@ -1,9 +1,9 @@
 """Token tables: one row per word or n-gram of a text, with the text's other columns repeated."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.functions.text import ngrams, words
+from pressgauge.functions.text import words
 from pressgauge.operators.sizing import broadcast_if_small
 
 # A stop list of up to this many rows becomes a set in the query plan.
@@ -38,8 +38,12 @@ def ngram_tokens(
     row in which both are null.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
+    # Exploding each n-gram's last word and looking up the others keeps this step in generated code.
+    last_words = explode(F.slice(text, n, F.size(text))).alias("pos", "ngram")
+    earlier_words = (F.get(text, F.col("pos") + offset) for offset in range(n - 1))
+    ngram = F.when(F.col("pos").isNotNull(), F.concat_ws(" ", *earlier_words, "ngram"))
     remaining = remaining_words(texts, text, stop_words, into=text)
-    return remaining.select("*", explode(ngrams(text, n)).alias("pos", "ngram")).drop(text)
+    return remaining.select("*", last_words).withColumn("ngram", ngram).drop(text)
 
 
 def remaining_words(texts: DataFrame, text: str, stop_words: DataFrame, *, into: str) -> DataFrame:
@@ -64,7 +68,7 @@ def _remove_by_join(texts: DataFrame, column: str, stop_words: DataFrame) -> Dat
         raise ValueError(f"n-grams of a stream need a stop list of at most {INLINE_WORDS} rows")
     keyed = texts.withColumn("_text_key", F.sha2(F.array_join(column, " "), 256))
     tokens = keyed.select("_text_key", column).distinct().select("_text_key", F.posexplode(column).alias("pos", "word"))
-    in_order: Column = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
     kept = without_words(tokens, stop_words).groupBy("_text_key").agg(in_order.alias("_kept"))
     return (
         keyed.join(broadcast_if_small(kept), "_text_key", "left")

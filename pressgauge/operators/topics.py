@@ -1,82 +1,109 @@
 """Topics as a mixture of word distributions, fitted by expectation maximisation (Nigam et al., 2000).
 
-Each text belongs to one topic, which suits leads and headlines better than a blend of topics does. The
-model is a table with a row per word and a column per topic, so the vocabulary needs no cap.
+Each text belongs to one topic, which suits leads and headlines better than a blend of topics does. Words
+are hashed into a fixed number of buckets, so the model that every task gets has a fixed size: 4 bytes per
+bucket and topic. In a pass, each task adds up the word counts of its own texts and only those are shuffled.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressgauge.operators.sizing import broadcast_if_small, partitions_for
-from pressgauge.session import materialize
-
-# A longer text weighs as much as one with this many different words, so it cannot claim a topic alone.
-_FULL_WEIGHT_WORDS = 40
-
-# Topics start this close to the overall word distribution, so the data decides how they part.
-_START_NOISE = 0.2
-
-
-@dataclass(frozen=True)
-class Topics:
-    """``assignments`` has each text's key and ``topic``; ``counts`` has ``word, n_overall, topic, n``."""
-
-    assignments: DataFrame
-    counts: DataFrame
-
-    def top_words(self, k: int) -> DataFrame:
-        """``topic, top_words``: the ``k`` words that most set each topic apart, joined by spaces."""
-        n = F.col("n")
-        # A count times the topic's share of the word favours words that are both common and exclusive.
-        telling = Window.partitionBy("topic").orderBy(F.round(n * n / F.col("n_overall"), 6).desc(), "word")
-        leaders = self.counts.withColumn("rank", F.row_number().over(telling)).where(F.col("rank") <= k)
-        in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
-        return leaders.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))
-
-
-def fit_topics(texts: DataFrame, unique_key: str, word_array: str, k: int, passes: int = 6, seed: int = 0) -> Topics:
-    """Find ``k`` topics, numbered from 0, among the texts that have a word."""
-    topics = [f"t{index}" for index in range(k)]
-    # Partitioned by key once, the texts never move again: a pass shuffles only per-word sums.
-    documents = (
-        texts.select(unique_key, F.array_distinct(word_array).alias("words"))
-        .repartition(partitions_for(texts), unique_key)
-        .persist()
-    )
-    try:
-        noisy = (f"sum(weight) * (1 + {_START_NOISE} * hash(word, '{t}', {seed}) / 2147483648D) AS {t}" for t in topics)
-        model = materialize(_postings(documents).groupBy("word").agg(*map(F.expr, noisy)))
-        for _ in range(passes):
-            shares = _topic_shares(documents, unique_key, model, topics)
-            credited = _postings(documents.join(shares.hint("shuffle_hash"), unique_key))
-            model = materialize(credited.groupBy("word").agg(*(F.expr(f"sum(weight * {t}) AS {t}") for t in topics)))
-        likeliest = F.array_position(F.array(*topics), F.array_max(F.array(*topics))) - 1
-        shares = _topic_shares(documents, unique_key, model, topics)
-        assignments = materialize(shares.select(unique_key, likeliest.cast("int").alias("topic")))
-    finally:
-        documents.unpersist()
-    overall = F.expr(" + ".join(topics)).alias("n_overall")
-    return Topics(assignments, model.select("word", overall, F.posexplode(F.array(*topics)).alias("topic", "n")))
-
-
-def _postings(documents: DataFrame) -> DataFrame:
-    weighted = documents.selectExpr("*", f"{_FULL_WEIGHT_WORDS}D / greatest(size(words), {_FULL_WEIGHT_WORDS}) AS weight")
-    return weighted.withColumn("word", F.explode("words")).drop("words")
-
-
-def _topic_shares(documents: DataFrame, key: str, model: DataFrame, topics: list[str]) -> DataFrame:
-    """Each text's probability of belonging to each topic, with add-one smoothing of the word counts."""
-    sizes = model.agg(*(F.expr(f"sum({t} + 1)") for t in topics)).first()
-    log_chances = model.selectExpr("word", *(f"ln(({t} + 1) / {size or 1.0!r}D) AS {t}" for t, size in zip(topics, sizes)))
-    return (
-        _postings(documents)
-        .join(broadcast_if_small(log_chances), "word")
-        .groupBy(key)
-        .agg(*(F.expr(f"sum(weight * {t}) AS {t}") for t in topics))
-        .withColumn("best", F.array_max(F.array(*topics)))
-        .selectExpr(key, *(f"exp({t} - best) AS {t}" for t in topics))
-        .withColumn("overall", F.expr(" + ".join(topics)))
-        .selectExpr(key, *(f"{t} / overall AS {t}" for t in topics))
-    )
+from pressgauge.functions.text import length_weight
+from pressgauge.session import stage
+
+BUCKETS = 1 << 17
+MOST_TOPICS = 128
+
+# Topics start this close to one another, so that the data decides how they part.
+_START_NOISE = 0.1
+
+# A topic of average size is taken to have every word this many more times than it does.
+_SMOOTHING = 3
+
+
+def with_topics(texts: DataFrame, word_array: str, k: int, passes: int = 7, seed: int = 0) -> DataFrame:
+    """Add the likeliest of ``k`` topics to each text, numbered from 0; null for a text without words."""
+    if not 1 <= k <= MOST_TOPICS:
+        raise ValueError(f"k must lie between 1 and {MOST_TOPICS}, not {k}")
+    buckets = F.array_distinct(F.transform(word_array, lambda word: F.pmod(F.hash(word), F.lit(BUCKETS))))
+    hashed = texts.withColumn("_buckets", F.coalesce(buckets, F.array()))
+    documents = stage(hashed.withColumn("_weight", length_weight("_buckets")), "documents")
+    context = texts.sparkSession.sparkContext
+
+    noise = np.random.default_rng(seed).uniform(1 - _START_NOISE, 1 + _START_NOISE, (k, BUCKETS))
+    overall = _expected_counts(documents, context.broadcast(np.zeros((1, BUCKETS), np.float32)), 1)
+    model = context.broadcast(_log_chances(overall * noise))
+    for _ in range(passes):
+        counts = _expected_counts(documents, model, k)
+        model.unpersist()
+        model = context.broadcast(_log_chances(counts))
+
+    topic_shares = _share_function(model)
+
+    @F.arrow_udf("int")
+    def likeliest(buckets: pa.Array, weights: pa.Array) -> pa.Array:
+        return pa.array(topic_shares(buckets, weights.to_numpy()).argmax(axis=0), pa.int32())
+
+    topic = F.when(F.size("_buckets") > 0, likeliest("_buckets", "_weight"))
+    return documents.select(*texts.columns, topic.alias("topic"))
+
+
+def telling_words(texts: DataFrame, word_array: str, k: int) -> DataFrame:
+    """``topic, top_words``: the ``k`` words that most set each topic apart, joined by spaces."""
+    counts = texts.withColumn("word", F.explode(F.array_distinct(word_array))).groupBy("topic", "word").count()
+    # A count times the topic's share of the word favours words that are both common and exclusive.
+    scored = counts.withColumn("score", F.pow("count", 2) / F.sum("count").over(Window.partitionBy("word")))
+    best_first = Window.partitionBy("topic").orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best_first))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return ranked.where(F.col("rank") <= k).groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))
+
+
+def _log_chances(counts: np.ndarray) -> np.ndarray:
+    """Smooth each topic in proportion to its size. Equal amounts would let large topics swallow small ones."""
+    sizes = counts.sum(axis=1, keepdims=True) + 1
+    return np.log(counts / sizes + _SMOOTHING / sizes.mean()).astype(np.float32)
+
+
+def _share_function(model: Broadcast) -> Callable[[pa.ListArray, np.ndarray], np.ndarray]:
+    """A function from a batch of texts to their chances of each topic, as a topics-by-texts matrix.
+
+    Nested functions travel to the executors by value, so those need not have this package installed.
+    """
+
+    def topic_shares(buckets: pa.ListArray, weights: np.ndarray) -> np.ndarray:
+        words = buckets.flatten().to_numpy().astype(np.intp)
+        text_of = np.repeat(np.arange(len(buckets)), buckets.value_lengths().to_numpy())
+        fit = weights * np.stack([np.bincount(text_of, topic[words], len(buckets)) for topic in model.value])
+        chances = np.exp(fit - fit.max(axis=0))
+        return chances / chances.sum(axis=0)
+
+    return topic_shares
+
+
+def _expected_counts(documents: DataFrame, model: Broadcast, k: int) -> np.ndarray:
+    """One pass: credit each text's words to the topics by its chances of them. Returns topics by buckets."""
+    topic_shares = _share_function(model)
+    topics = [f"topic_{index}" for index in range(k)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((k, BUCKETS))
+        for batch in batches:
+            buckets, weights = batch["_buckets"], batch["_weight"].to_numpy()
+            words, lengths = buckets.flatten().to_numpy().astype(np.intp), buckets.value_lengths().to_numpy()
+            for topic, credit in enumerate(topic_shares(buckets, weights) * weights):
+                counts[topic] += np.bincount(words, np.repeat(credit, lengths), BUCKETS)
+        used = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch([used, *counts[:, used]], ["bucket", *topics])
+
+    schema = ", ".join(["bucket bigint", *(f"{topic} double" for topic in topics)])
+    sums = documents.select("_buckets", "_weight").mapInArrow(add_up, schema).groupBy("bucket").sum(*topics)
+    used, *columns = (column.to_numpy() for column in sums.toArrow().columns)
+    counts = np.zeros((k, BUCKETS))
+    counts[:, used] = columns
+    return counts

@@ -26,7 +26,7 @@ def trim_outliers(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
             rank, quarters = np.divmod((n - 1) * np.array([1, 3]), 4)
             neighbours = before[start] + np.array([rank, rank + (quarters > 0)])
             below, above = values[np.searchsorted(before, neighbours, side="right") - 1]
-            q1, q3 = below + (above - below) * quarters / 4
+            q1, q3 = below + (above.astype(float) - below) * quarters / 4
             reach = WHISKER_REACH * (q3 - q1)
             first = max(start, np.searchsorted(values, q1 - reach, side="left"))
             last = min(stop, np.searchsorted(values, q3 + reach, side="right"))

@@ -5,6 +5,7 @@
 """
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from pressgauge.defaults import JUNK_SOURCES
 from pressgauge.functions.labels import NO, YES, all_null, recode, threshold_label
 from pressgauge.operators.ordering import number_rows
 from pressgauge.operators.profiling import null_profile
-from pressgauge.sources.schema import COMMENTS, COUNTERS, PLUGIN_COMMENTS, REACTIONS, SHARES, SITE_COMMENTS
+from pressgauge.sources.schema import COMMENTS, COUNTERS, PLUGIN_COMMENTS, SITE_COMMENTS
 
 TOTAL = "total_engagements"
 TOP_LABELS = {1: YES, 0: NO}
 
+BAD_SOURCE, NO_COUNTERS, CLEAN = STATUSES = ("bad_source", "no_counters", "clean")
+
 
 def has_valid_source(junk_sources: Collection[str] = JUNK_SOURCES) -> Column:
     """Whether an article names a publisher that is not junk. Never null."""
@@ -27,13 +30,13 @@ def has_valid_source(junk_sources: Collection[str] = JUNK_SOURCES) -> Column:
 
 def status(junk_sources: Collection[str] = JUNK_SOURCES) -> Column:
     """``clean``, or the first cleaning rule that a raw article fails: ``bad_source`` or ``no_counters``."""
-    failed = F.when(~has_valid_source(junk_sources), "bad_source").when(all_null(COUNTERS), "no_counters")
-    return failed.otherwise("clean")
+    failed = F.when(~has_valid_source(junk_sources), BAD_SOURCE).when(all_null(COUNTERS), NO_COUNTERS)
+    return failed.otherwise(CLEAN)
 
 
 def total_engagements() -> Column:
-    """The sum of the four counters, null if any of them is."""
-    return F.col(REACTIONS) + F.col(SITE_COMMENTS) + F.col(SHARES) + F.col(PLUGIN_COMMENTS)
+    """The sum of the four counters, null if any of them is. A corrupt counter that overflows it gives null too."""
+    return reduce(F.try_add, COUNTERS)
 
 
 def valid_articles(raw: DataFrame, junk_sources: Collection[str] = JUNK_SOURCES) -> DataFrame:
@@ -55,7 +58,7 @@ def clean_articles(raw: DataFrame, junk_sources: Collection[str] = JUNK_SOURCES)
         .withColumns(
             {
                 "top_article": recode("top_article", TOP_LABELS),
-                COMMENTS: F.col(SITE_COMMENTS) + F.col(PLUGIN_COMMENTS),
+                COMMENTS: F.try_add(SITE_COMMENTS, PLUGIN_COMMENTS),
             }
         )
     )

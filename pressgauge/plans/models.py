@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from pressgauge.defaults import TEST_FROM
 from pressgauge.functions.labels import NO, YES, recode
 from pressgauge.operators.classification import fit_and_score
-from pressgauge.operators.clustering import Point, k_means, nearest_centre
+from pressgauge.operators.clustering import DECIMALS, Point, k_means, nearest_centre
 from pressgauge.operators.ordering import total_before
-from pressgauge.operators.quantiles import histogram
+from pressgauge.operators.quantiles import histogram, quantile
 from pressgauge.operators.regression import fit_within_groups
-from pressgauge.operators.tokens import remaining_words
-from pressgauge.operators.topics import fit_topics
+from pressgauge.operators.tokens import remaining_words, word_tokens
+from pressgauge.operators.topics import telling_words, with_topics
 from pressgauge.plans.articles import TOTAL, fully_counted, total_engagements
 from pressgauge.plans.polarity import group_scorecard, score_all
+from pressgauge.session import stage
 from pressgauge.sources.schema import COMMENTS, COUNTERS, METRICS, REACTIONS, SHARES
 from pressgauge.sources.word_lists import WordLists
 
@@ -25,7 +26,8 @@ CENTRES = {REACTIONS: "centre_reactions", SHARES: "centre_shares", COMMENTS: "ce
 def engagement_effects(clean: DataFrame, lists: WordLists) -> DataFrame:
     """What the top flag and the sign of the polarity each add to log10(1 + total), within publishers."""
     articles = _non_negative(clean).dropna(subset="top_article").withColumn(TOTAL, total_engagements())
-    observations = score_all(articles, lists, "source_name", "top_article", TOTAL).withColumns(
+    tokens = word_tokens(articles, "content", keep_empty=True)
+    observations = score_all(tokens, lists, "source_name", "top_article", TOTAL).withColumns(
         {
             "top_article": recode("top_article", {YES: 1, NO: 0}),
             "tone": F.zeroifnull(F.signum("diff")),
@@ -52,10 +54,10 @@ def _learn_from_the_past(
 ) -> DataFrame:
     """Split by time, not at random, so that a running story cannot leak from training into the test."""
     split = F.when(F.col("published_at") < F.lit(test_from).cast("timestamp_ntz"), "train").otherwise("test")
-    examples = articles.select("news_id", split.alias("split"), "label", *categories, *texts).fillna("", [*texts])
-    for text in texts:
-        examples = remaining_words(examples, text, stop_words, into=text)
-    return fit_and_score(examples, texts, categories, F.col("split") == "train")
+    text = F.concat_ws(" ", *texts)
+    examples = articles.select("news_id", split.alias("split"), "label", *categories, text.alias("text"))
+    examples = remaining_words(examples, "text", stop_words, into="text")
+    return fit_and_score(examples, "news_id", "text", categories, F.col("split") == "train")
 
 
 def engagement_segments(clean: DataFrame, k: int = 5, tolerance: float = 0.015) -> DataFrame:
@@ -66,7 +68,7 @@ def engagement_segments(clean: DataFrame, k: int = 5, tolerance: float = 0.015)
     """
     articles = _non_negative(clean).select("news_id", *METRICS, total_engagements().alias(TOTAL))
     logs = {metric: _log_count(metric) for metric in METRICS}
-    points = articles.groupBy(*METRICS).count().withColumns(logs)
+    points = stage(articles.groupBy(*METRICS).count().withColumns(logs), "points")
     centres = k_means(points, METRICS, "count", _band_means(articles, k), k, tolerance)
     by_engagement = sorted(centres, key=sum)
     nearest = F.col("nearest")
@@ -86,21 +88,24 @@ def engagement_segments(clean: DataFrame, k: int = 5, tolerance: float = 0.015)
 
 def _band_means(articles: DataFrame, bands: int) -> list[Point]:
     """The mean log counts of equal bands of articles in order of total and then id."""
-    frequency, before = F.col("frequency"), F.col("before")
-    totals = total_before(histogram(articles, [], TOTAL), [TOTAL], frequency, "before")
-    size, remainder = divmod(totals.agg(F.sum(frequency)).first()[0] or 0, bands)
-
-    def band(position: Column) -> Column:
-        starts = (index * size + min(index, remainder) for index in range(1, bands))
-        return sum(((position >= start).cast("int") for start in starts), F.lit(0))
+    frequency = F.col("frequency")
+    n = articles.count()
+    size, remainder = divmod(n, bands)
+    starts = [index * size + min(index, remainder) for index in range(min(bands, n))]
+    if not starts:
+        return []
+    at_starts = quantile(TOTAL, [start / max(n - 1, 1) for start in starts])
+    edge_totals = {round(total) for total in histogram(articles, [], TOTAL).agg(at_starts).first()[0]}
 
     # Ids matter only within a total that a band's edge runs through, and not for 0, whose points are equal.
-    straddling = totals.where((band(before) != band(before + frequency - 1)) & (F.col(TOTAL) > 0))
-    tie_break = F.when(F.col(TOTAL).isin([row[TOTAL] for row in straddling.collect()]), F.col("news_id"))
-    units = articles.groupBy(TOTAL, tie_break.alias("news_id"), *METRICS).agg(F.count("*").alias("frequency"))
-    means = (F.round(F.sum(_log_count(metric) * frequency) / F.sum(frequency), 12) for metric in METRICS)
-    placed = total_before(units, [TOTAL, "news_id", *METRICS], frequency, "before")
-    return [tuple(mean) for _, *mean in sorted(placed.groupBy(band(before).alias("band")).agg(*means).collect())]
+    tie_break = F.when(F.col(TOTAL).isin(edge_totals - {0}), F.col("news_id")).alias("news_id")
+    units = articles.groupBy(TOTAL, tie_break).agg(
+        F.count("*").alias("frequency"), *(F.sum(_log_count(metric)).alias(metric) for metric in METRICS)
+    )
+    band = F.size(F.filter(F.lit(starts), lambda start: start <= F.col("before")))
+    means = (F.round(F.sum(metric) / F.sum(frequency), DECIMALS) for metric in METRICS)
+    banded = total_before(units, [TOTAL, "news_id"], frequency, "before").groupBy(band.alias("band"))
+    return [tuple(mean) for _, *mean in sorted(banded.agg(*means).collect())]
 
 
 def article_topics(labelled: DataFrame, lists: WordLists, k: int = 12, words_shown: int = 10) -> DataFrame:
@@ -108,12 +113,18 @@ def article_topics(labelled: DataFrame, lists: WordLists, k: int = 12, words_sho
 
     Articles without a word outside the stop list are reported under a null topic.
     """
-    articles = fully_counted(labelled)
-    texts = articles.select("news_id", F.concat_ws(" ", "title", "content").alias("text"))
-    topics = fit_topics(remaining_words(texts, "text", lists.stop_words, into="text"), "news_id", "text", k)
-    scored = score_all(articles, lists, "top_article", "interested", TOTAL)
-    card = group_scorecard(scored.join(topics.assignments, "news_id", "left"), "topic").drop("sum_total")
-    return card.join(topics.top_words(words_shown), "topic", "left").select("topic", "top_words", *card.columns[1:])
+    carried = ["topic", "top_article", "interested", TOTAL]
+    articles = fully_counted(labelled).select("news_id", "title", "content", *carried[1:])
+    for text in ("title", "content"):
+        articles = remaining_words(articles.fillna("", [text]), text, lists.stop_words, into=text)
+    articles = articles.withColumns({"words": F.concat("title", "content"), "title_length": F.size("title")})
+    articles = with_topics(articles.drop("title", "content"), "words", k)
+
+    content = F.slice("words", F.col("title_length") + 1, F.size("words"))
+    tokens = articles.select("news_id", *carried, F.posexplode_outer(content).alias("pos", "word"))
+    card = group_scorecard(score_all(tokens, lists, *carried), "topic").drop("sum_total")
+    described = card.join(telling_words(articles, "words", words_shown), "topic", "left")
+    return described.select("topic", "top_words", *card.columns[1:])
 
 
 def _non_negative(clean: DataFrame) -> DataFrame:

@@ -5,20 +5,18 @@ both. Negation and length are ignored, so :func:`explain_scores` is there to che
 article without polar words has no score, which is not the same as a score of 0.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressgauge.operators.ordering import top_per_group
-from pressgauge.operators.quantiles import box_outliers, box_stats, histogram, quantile, weighted_mean
+from pressgauge.operators.quantiles import box_outliers, box_stats, histogram, quantile, weighted_mean, weighted_sum
 from pressgauge.operators.reshape import row_array
 from pressgauge.operators.significance import sample_from_sums, welch_test
 from pressgauge.operators.sizing import broadcast_if_small
 from pressgauge.operators.tokens import tag_words, word_tokens
 from pressgauge.plans.articles import TOTAL, fully_counted
 from pressgauge.plans.publishers import cohort_sizes
-from pressgauge.session import materialize
+from pressgauge.session import materialize, stage
 from pressgauge.sources.word_lists import NEGATIVE, POSITIVE, WordLists
 
 
@@ -46,9 +44,8 @@ def scores(tags: DataFrame, *carried: str) -> DataFrame:
     return tags.groupBy("news_id", *carried).agg(negative.alias(NEGATIVE), positive.alias(POSITIVE), diff.alias("diff"))
 
 
-def score_all(articles: DataFrame, lists: WordLists, *carried: str, text: str = "content") -> DataFrame:
-    """Like :func:`scores`, but for every article: those without polar words or text have a null ``diff``."""
-    tokens = word_tokens(articles.select("news_id", *carried, text), text, keep_empty=True)
+def score_all(tokens: DataFrame, lists: WordLists, *carried: str) -> DataFrame:
+    """Like :func:`scores`, but for every article in a token table. One without polar words has a null diff."""
     tags = tag_words(tokens, lists.polarities, keep_unlisted=True)
     # The first row of each text stands for its article, which spares a join back to the articles.
     return scores(tags.where("sentiment IS NOT NULL OR pos = 0 OR pos IS NULL"), *carried)
@@ -72,13 +69,14 @@ def source_boxes(source_scores: DataFrame) -> DataFrame:
 
 def source_outliers(source_scores: DataFrame, articles: DataFrame) -> DataFrame:
     """The articles beyond the whiskers of their publisher's box plot, with their links."""
-    outliers = box_outliers(materialize(source_scores.select("news_id", "source_name", "diff")), ["source_name"], "diff")
+    stored = stage(source_scores.select("news_id", "source_name", "diff"), "scores")
+    outliers = box_outliers(stored, ["source_name"], "diff")
     return with_links(outliers.drop("source_name"), articles).select("news_id", "source_name", "url", "diff", "side")
 
 
 def extremes(article_scores: DataFrame) -> DataFrame:
     """``extreme, diff, news_id`` for all articles at the highest (``max``) and lowest (``min``) diff."""
-    stored = materialize(article_scores.select("news_id", "diff"))
+    stored = stage(article_scores.select("news_id", "diff"), "scores")
     ends = row_array([{"extreme": "max", "at": F.max("diff")}, {"extreme": "min", "at": F.min("diff")}])
     compared = stored.withColumn("ends", stored.agg(ends).scalar()).select("*", F.inline("ends"))
     return compared.where(F.col("diff") == F.col("at")).select("extreme", "diff", "news_id")
@@ -102,9 +100,8 @@ def source_significance(source_scores: DataFrame) -> DataFrame:
     The others' sums are the overall sums minus the publisher's own, so no article is paired with a publisher.
     """
     diff, parts = F.col("diff"), ("n", "total", "squares")
-    sums = materialize(
-        source_scores.groupBy("source_name").agg(F.count("*"), F.sum(diff), F.sum(diff * diff)).toDF("source_name", *parts)
-    )
+    sums = source_scores.groupBy("source_name").agg(F.count("*"), F.sum(diff), F.sum(diff * diff))
+    sums = materialize(sums.toDF("source_name", *parts))
     overall = sums.agg(F.struct(*(F.sum(part).alias(part) for part in parts))).scalar()
     sides = sums.withColumn("overall", overall).withColumns(
         {
@@ -125,7 +122,7 @@ def group_scorecard(scored: DataFrame, key: str) -> DataFrame:
         F.sum("frequency").alias("n_articles"),
         F.sum("n_top").alias("n_top"),
         F.sum("n_interested").alias("n_interested"),
-        F.sum(F.col(TOTAL) * F.col("frequency")).alias("sum_total"),
+        weighted_sum(TOTAL).alias("sum_total"),
         weighted_mean(TOTAL).alias("mean_total"),
         quantile(TOTAL, 0.5).alias("median_total"),
         F.sum("n_scored").alias("n_scored"),
@@ -135,7 +132,8 @@ def group_scorecard(scored: DataFrame, key: str) -> DataFrame:
 
 def engagement_by_tone(labelled: DataFrame, lists: WordLists) -> DataFrame:
     """The engagement of positive, negative, balanced and unscored articles."""
-    scored = score_all(fully_counted(labelled), lists, "top_article", "interested", TOTAL)
+    tokens = word_tokens(fully_counted(labelled), "content", keep_empty=True)
+    scored = score_all(tokens, lists, "top_article", "interested", TOTAL)
     return group_scorecard(scored.withColumn("tone", tone("diff")), "tone").select(
         "tone", F.col("n_articles").alias("n"), "n_interested", "n_top", "mean_total", "median_total"
     )
@@ -144,8 +142,10 @@ def engagement_by_tone(labelled: DataFrame, lists: WordLists) -> DataFrame:
 def publisher_scorecard(labelled: DataFrame, lists: WordLists) -> DataFrame:
     """Each publisher's volume, top articles, share of all engagement and polarity, side by side."""
     articles = fully_counted(labelled)
-    scored = score_all(articles, lists, "source_name", "top_article", "interested", TOTAL)
-    share = F.try_divide("sum_total", articles.agg(F.sum(TOTAL)).scalar()).alias("engagement_share")
+    tokens = word_tokens(articles, "content", keep_empty=True)
+    scored = score_all(tokens, lists, "source_name", "top_article", "interested", TOTAL)
+    overall = articles.agg(F.sum(F.col(TOTAL).cast("double"))).scalar()
+    share = F.try_divide("sum_total", overall).alias("engagement_share")
     return group_scorecard(scored, "source_name").select(
         "source_name", "n_articles", "n_top", "n_interested", "median_total", share, "n_scored", "mean_diff"
     )
@@ -160,7 +160,7 @@ def description_agreement(articles: DataFrame, lists: WordLists) -> DataFrame:
     texts = articles.dropna(subset=fields).unpivot("news_id", fields, "field", "text")
     tones = (tone(F.max(F.when(F.col("field") == name, F.col("diff")))).alias(f"{name}_tone") for name in fields)
     return (
-        score_all(texts, lists, "field", text="text")
+        score_all(word_tokens(texts, "text", keep_empty=True), lists, "field")
         .groupBy("news_id")
         .agg(*tones)
         .groupBy("content_tone", "description_tone")

@@ -9,7 +9,7 @@ from pressgauge.defaults import RECORD_SOURCES
 from pressgauge.functions.aggregates import NullPolicy, mean
 from pressgauge.functions.labels import YES
 from pressgauge.operators.ordering import number_rows, rows_at_maximum
-from pressgauge.operators.quantiles import histogram
+from pressgauge.operators.quantiles import histogram, weighted_sum
 from pressgauge.operators.reshape import stack_segments
 from pressgauge.operators.sizing import broadcast_if_small
 from pressgauge.plans.articles import TOTAL, fully_counted
@@ -17,6 +17,9 @@ from pressgauge.sources.schema import COMMENTS, REACTIONS, SHARES
 
 AVERAGES = {REACTIONS: "average_reaction_count", COMMENTS: "average_comment_count", SHARES: "average_share_count"}
 
+# The segments of a stacked bar, from 0 outwards.
+STACK_ORDER = (AVERAGES[SHARES], AVERAGES[REACTIONS], AVERAGES[COMMENTS])
+
 
 def mean_engagement(clean: DataFrame, reaction_nulls: NullPolicy = "propagate") -> DataFrame:
     """``n`` and the mean reactions, comments and shares per publisher. Works on a stream too.
@@ -51,8 +54,7 @@ def ranked_engagement(clean: DataFrame) -> DataFrame:
 
 def stacked_engagement(clean: DataFrame) -> DataFrame:
     """Where the mean shares, reactions and comments start and end in each publisher's stacked bar."""
-    outwards = [AVERAGES[metric] for metric in (SHARES, REACTIONS, COMMENTS)]
-    return stack_segments(mean_engagement(clean), ["source_name"], outwards)
+    return stack_segments(mean_engagement(clean), ["source_name"], STACK_ORDER)
 
 
 def most_reacted(clean: DataFrame, sources: Collection[str] = RECORD_SOURCES) -> DataFrame:
@@ -77,7 +79,7 @@ def best_articles(labelled: DataFrame, k: int = 20) -> DataFrame:
             "source_name",
             total,
             (F.zeroifnull(F.sum(frequency).over(higher)) + 1).alias("article_rank"),
-            F.try_divide(total, F.sum(total * frequency).over(whole)).alias("share_of_source"),
+            F.try_divide(total, weighted_sum("total").over(whole)).alias("share_of_source"),
         )
         .where((F.col("article_rank") <= k) & (total > 0))
         .withColumn("article_rank", F.col("article_rank").cast("int"))
@@ -107,7 +109,7 @@ def daily_engagement(labelled: DataFrame) -> DataFrame:
         fully_counted(labelled)
         .where(F.col("published_at").isNotNull())
         .groupBy("source_name", F.col("published_at").cast("date").alias("day"))
-        .agg(F.count("*").alias("n"), F.sum(TOTAL).alias("total"))
+        .agg(F.count("*").alias("n"), F.sum(F.col(TOTAL).cast("double")).alias("total"))
     )
     week = Window.partitionBy("source_name").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     weekly_articles = F.sum("n").over(week)

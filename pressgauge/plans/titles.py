@@ -2,12 +2,12 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressgauge.defaults import BLOCKED_BIGRAMS, CLOUD_SCALE
 from pressgauge.functions.labels import YES, not_listed
-from pressgauge.functions.text import has_non_digit, ngrams, words
+from pressgauge.functions.text import has_non_digit, words
 from pressgauge.operators.ordering import top_per_group, top_with_ties
 from pressgauge.operators.quantiles import histogram, quantile, weighted_mean
 from pressgauge.operators.sizing import broadcast_if_small
@@ -95,11 +95,20 @@ def boilerplate_bigrams(clean: DataFrame, stop_words: DataFrame) -> DataFrame:
     """
     titled = clean.where(F.col("title").isNotNull()).select("source_name", "title")
     publishers = titled.groupBy("source_name").agg(F.count("*").alias("all_titles"))
-    names = remaining_words(publishers, "source_name", stop_words, into="name")
-    names = names.where(F.size("name") > 1).withColumn("name", ngrams("name", 2))
+    names = (
+        ngram_tokens(publishers.withColumn("name", F.col("source_name")), "name", stop_words, keep_empty=False)
+        .groupBy("source_name", "all_titles")
+        .agg(F.collect_set("ngram").alias("name_pairs"))
+    )
     signed = remaining_words(titled.join(broadcast_if_small(names), "source_name"), "title", stop_words, into="title")
+
+    def spaced(column: str) -> Column:
+        return F.concat_ws(" ", F.lit(""), column, F.lit(""))
+
     return (
-        signed.withColumn("ngram", F.explode(F.array_intersect(ngrams("title", 2), "name")))
+        signed.withColumn("title", spaced("title"))
+        .withColumn("ngram", F.explode("name_pairs"))
+        .where(F.col("title").contains(spaced("ngram")))
         .groupBy("source_name", "ngram")
         .agg(F.count("*").alias("n_titles"), (F.count("*") / F.max("all_titles")).alias("title_share"))
     )

@@ -40,16 +40,16 @@ def best_article_gap(clean: DataFrame, excluded_sources: Collection[str] = ALWAY
 
     A side's best is null if it has no article, or one whose count is missing and so could be the best.
     """
-    flag = F.col("top_article")
+    top, other = F.col("top_article") == YES, F.col("top_article") == NO
     maxima = aggregate_rows(
         clean.where(not_listed("source_name", excluded_sources)),
         ["source_name"],
         (
-            {"category": name, "max_yes": maximum(metric, where=flag == YES), "max_no": maximum(metric, where=flag == NO)}
+            {"category": name, "max_yes": maximum(metric, where=top), "max_no": maximum(metric, where=other)}
             for metric, name in SHORT_NAMES.items()
         ),
     )
-    return maxima.withColumn("difference", F.col("max_yes") - F.col("max_no"))
+    return maxima.withColumn("difference", F.try_subtract("max_yes", "max_no"))
 
 
 def overlooked(clean: DataFrame) -> DataFrame:

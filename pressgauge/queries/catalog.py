@@ -6,11 +6,33 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressgauge.queries import engagement, incremental, ingestion, models, preparation, publishers, sentiment, words
+from pressgauge.queries import (
+    article_details,
+    engagement,
+    incremental,
+    ingestion,
+    models,
+    preparation,
+    publishers,
+    sentiment,
+    text_details,
+    words,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingestion, preparation, publishers, engagement, words, sentiment, models, incremental)
+_MODULES = (
+    ingestion,
+    preparation,
+    publishers,
+    engagement,
+    words,
+    sentiment,
+    models,
+    incremental,
+    article_details,
+    text_details,
+)
 _SQL = files("pressgauge.queries") / "sql"
 
 

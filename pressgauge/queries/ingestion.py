@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pressgauge.functions.labels import recode
 from pressgauge.jobs import reports
+from pressgauge.operators.profiling import null_profile
 from pressgauge.queries.inputs import Inputs, new_store
 from pressgauge.session import new_folder
 from pressgauge.sources import csv_export
@@ -32,6 +34,14 @@ def title_and_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.title_and_text_report(_landed(spark, data_dir), lists, new_store(spark, "text-report"))
 
 
+def inferred_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the type and the nulls of each CSV column when no schema is given, to reveal dirty columns."""
+    if read_table(spark, data_dir, "article_csv").isEmpty():
+        return spark.createDataFrame([], "column_name string, n_null bigint, data_type string")
+    table = csv_export.read_inferred(spark, _landed(spark, data_dir))
+    return null_profile(table).withColumn("data_type", recode("column_name", dict(table.dtypes)))
+
+
 def _landed(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "export")
     csv_export.land_records(read_table(spark, data_dir, "article_csv"), folder)

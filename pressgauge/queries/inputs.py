@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pressgauge.operators.tokens import word_tokens
-from pressgauge.plans import articles
+from pressgauge.plans import articles, emotions, polarity
 from pressgauge.session import new_folder
 from pressgauge.sources.store import TableStore
 from pressgauge.sources.tables import read_table, use_every_core
@@ -11,17 +11,15 @@ from pressgauge.sources.word_lists import WordLists, read_word_lists
 
 
 class Inputs:
-    """Lazy views of one data folder. With ``text_heavy``, a small article table is spread over all cores."""
+    """Lazy views of one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, *, text_heavy: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = data_dir
-        self._text_heavy = text_heavy
 
     @property
     def raw(self) -> DataFrame:
-        table = read_table(self._spark, self._data_dir, "news_articles")
-        return use_every_core(table, "news_id") if self._text_heavy else table
+        return read_table(self._spark, self._data_dir, "news_articles")
 
     @property
     def valid(self) -> DataFrame:
@@ -43,6 +41,14 @@ class Inputs:
     def tokens(self) -> DataFrame:
         return word_tokens(self.corpus, "text")
 
+    @property
+    def emotion_tags(self) -> DataFrame:
+        return emotions.emotion_tags(self.tokens, self.emotion_lists)
+
+    @property
+    def polarity_tags(self) -> DataFrame:
+        return polarity.polarity_tags(self.tokens, self.polarity_lists)
+
     @property
     def stop_words(self) -> DataFrame:
         return read_word_lists(self._spark, self._data_dir, emotion=False, polarity=False).stop_words
@@ -60,6 +66,14 @@ class Inputs:
         return read_word_lists(self._spark, self._data_dir)
 
 
+class ContentInputs(Inputs):
+    """The same views for queries that split whole contents, which pays for spreading a small table first."""
+
+    @property
+    def raw(self) -> DataFrame:
+        return use_every_core(super().raw, "news_id")
+
+
 def new_store(spark: SparkSession, purpose: str) -> TableStore:
     """An empty store in the shared folder."""
     return TableStore(spark, new_folder(spark, purpose))

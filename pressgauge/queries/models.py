@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pressgauge.plans import models
-from pressgauge.queries.inputs import Inputs
+from pressgauge.queries.inputs import ContentInputs, Inputs
 
 
 def engagement_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what being a top article and having a positive tone add to log engagement."""
-    inputs = Inputs(spark, data_dir, text_heavy=True)
+    inputs = ContentInputs(spark, data_dir)
     return models.engagement_effects(inputs.clean, inputs.polarity_lists)
 
 
@@ -25,11 +25,11 @@ def interest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_article_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from texts and publishers which articles editors list as top, and score every article."""
-    inputs = Inputs(spark, data_dir, text_heavy=True)
+    inputs = ContentInputs(spark, data_dir)
     return models.top_article_scores(inputs.valid, inputs.stop_words)
 
 
 def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover twelve topics in titles and contents, and compare their engagement and polarity."""
-    inputs = Inputs(spark, data_dir, text_heavy=True)
+    inputs = ContentInputs(spark, data_dir)
     return models.article_topics(inputs.labelled, inputs.polarity_lists)

@@ -4,119 +4,113 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pressgauge.jobs.preparation import store_sentiment_tables
 from pressgauge.plans import coverage, emotions, polarity
-from pressgauge.queries.inputs import Inputs, new_store
+from pressgauge.queries.inputs import ContentInputs, Inputs, new_store
 
 
 def emotion_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every word of every content with its emotion categories, keeping the article's cohorts."""
-    return _emotion_tags(spark, data_dir).drop("source_name")
+    return ContentInputs(spark, data_dir).emotion_tags.drop("source_name")
 
 
 def article_emotion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each article on the ten emotion categories, one column each."""
-    inputs = Inputs(spark, data_dir, text_heavy=True)
+    inputs = ContentInputs(spark, data_dir)
     return emotions.emotion_matrix(inputs.tokens, inputs.emotion_lists)
 
 
 def emotion_by_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mean emotion words per article of top and other articles."""
-    return emotions.cohort_means(emotions.tag_counts(_emotion_tags(spark, data_dir), ["top_article"]), "top_article")
+    counts = emotions.tag_counts(ContentInputs(spark, data_dir).emotion_tags, ["top_article"])
+    return emotions.cohort_means(counts, "top_article")
 
 
 def emotion_by_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mean emotion words per article of articles with and without engagement."""
-    return emotions.cohort_means(emotions.tag_counts(_emotion_tags(spark, data_dir), ["interested"]), "interested")
+    counts = emotions.tag_counts(ContentInputs(spark, data_dir).emotion_tags, ["interested"])
+    return emotions.cohort_means(counts, "interested")
 
 
 def emotion_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each publisher by its mean words per article in every emotion category."""
-    return emotions.group_profiles(emotions.tag_counts(_emotion_tags(spark, data_dir), ["source_name"]), "source_name")
+    counts = emotions.tag_counts(ContentInputs(spark, data_dir).emotion_tags, ["source_name"])
+    return emotions.group_profiles(counts, "source_name")
 
 
 def emotion_radar_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out both cohort comparisons of emotion words as radar charts, with their axis limits."""
-    return emotions.radar_table(emotions.tag_counts(_emotion_tags(spark, data_dir), [*emotions.COHORTS]))
+    return emotions.radar_table(emotions.tag_counts(ContentInputs(spark, data_dir).emotion_tags, [*emotions.COHORTS]))
 
 
 def emotion_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test for each emotion category whether top and other articles really differ."""
-    return emotions.top_article_significance(_emotion_tags(spark, data_dir))
+    return emotions.top_article_significance(ContentInputs(spark, data_dir).emotion_tags)
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per publisher how many words and articles each lexicon reaches."""
-    inputs = Inputs(spark, data_dir, text_heavy=True)
+    inputs = ContentInputs(spark, data_dir)
     return coverage.lexicon_coverage(inputs.clean, inputs.all_lists)
 
 
 def top_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 commonest positive and the 20 commonest negative words."""
-    return polarity.top_words(_polarity_tags(spark, data_dir))
+    return polarity.top_words(ContentInputs(spark, data_dir).polarity_tags)
 
 
 def article_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each article by its positive minus its negative words, beside its cohorts and text."""
-    return polarity.scored_corpus(polarity.scores(_polarity_tags(spark, data_dir)), Inputs(spark, data_dir).corpus)
+    scores = polarity.scores(ContentInputs(spark, data_dir).polarity_tags)
+    return polarity.scored_corpus(scores, Inputs(spark, data_dir).corpus)
 
 
 def source_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot statistics of article polarity for each publisher."""
-    return polarity.source_boxes(polarity.scores(_polarity_tags(spark, data_dir), "source_name"))
+    return polarity.source_boxes(polarity.scores(ContentInputs(spark, data_dir).polarity_tags, "source_name"))
 
 
 def source_polarity_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether each publisher's mean polarity differs from that of all others."""
-    return polarity.source_significance(polarity.scores(_polarity_tags(spark, data_dir), "source_name"))
+    return polarity.source_significance(polarity.scores(ContentInputs(spark, data_dir).polarity_tags, "source_name"))
 
 
 def polarity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the articles that are unusually positive or negative for their publisher."""
-    scores = polarity.scores(_polarity_tags(spark, data_dir), "source_name")
+    scores = polarity.scores(ContentInputs(spark, data_dir).polarity_tags, "source_name")
     return polarity.source_outliers(scores, Inputs(spark, data_dir).raw)
 
 
 def polarity_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most positive and the most negative articles, with their links."""
-    extremes = polarity.extremes(polarity.scores(_polarity_tags(spark, data_dir)))
+    extremes = polarity.extremes(polarity.scores(ContentInputs(spark, data_dir).polarity_tags))
     return polarity.with_links(extremes, Inputs(spark, data_dir).raw)
 
 
 def polarity_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the most negative articles by listing their polar words with their positions."""
     inputs = Inputs(spark, data_dir)
-    lowest = polarity.extremes(polarity.scores(_polarity_tags(spark, data_dir))).where("extreme = 'min'")
+    lowest = polarity.extremes(polarity.scores(ContentInputs(spark, data_dir).polarity_tags)).where("extreme = 'min'")
     return polarity.explain_scores(inputs.corpus, lowest, inputs.polarity_lists)
 
 
 def engagement_by_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the engagement of positive, negative, balanced and unscored articles."""
-    inputs = Inputs(spark, data_dir, text_heavy=True)
+    inputs = ContentInputs(spark, data_dir)
     return polarity.engagement_by_tone(inputs.labelled, inputs.polarity_lists)
 
 
 def description_polarity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross the tones of content and description, to see whether one can stand in for the other."""
-    inputs = Inputs(spark, data_dir, text_heavy=True)
+    inputs = ContentInputs(spark, data_dir)
     return polarity.description_agreement(inputs.clean, inputs.polarity_lists)
 
 
 def publisher_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each publisher's volume, top articles, engagement and polarity side by side."""
-    inputs = Inputs(spark, data_dir, text_heavy=True)
+    inputs = ContentInputs(spark, data_dir)
     return polarity.publisher_scorecard(inputs.labelled, inputs.polarity_lists)
 
 
 def sentiment_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus, its tagged words and its scores for later drill-downs, and return the scores."""
-    inputs = Inputs(spark, data_dir, text_heavy=True)
+    inputs = ContentInputs(spark, data_dir)
     return store_sentiment_tables(inputs.corpus, inputs.all_lists, new_store(spark, "sentiment"))
-
-
-def _emotion_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir, text_heavy=True)
-    return emotions.emotion_tags(inputs.tokens, inputs.emotion_lists)
-
-
-def _polarity_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir, text_heavy=True)
-    return polarity.polarity_tags(inputs.tokens, inputs.polarity_lists)

@@ -55,6 +55,26 @@ source_means AS (
     FROM clean
     GROUP BY source_name
 ),
+cohort_means AS (
+    SELECT top_article, avg(coalesce(engagement_reaction_count, 0)) AS average_reaction_count,
+        avg(coalesce(comment_count, 0)) AS average_comment_count,
+        avg(coalesce(engagement_share_count, 0)) AS average_share_count
+    FROM clean
+    GROUP BY top_article
+),
+best_counts AS (
+    SELECT source_name, top_article, category, CASE WHEN count(value) = count(*) THEN max(value) END AS max_count
+    FROM metrics
+    GROUP BY ALL
+),
+total_boxes AS (
+    SELECT news_id, source_name, total_engagements AS total,
+        quantile_cont(total, 0.25) OVER box AS q1,
+        quantile_cont(total, 0.75) OVER box AS q3,
+        CASE WHEN total < q1 - 1.5 * (q3 - q1) THEN 'low' WHEN total > q3 + 1.5 * (q3 - q1) THEN 'high' END AS side
+    FROM labelled
+    WINDOW box AS (PARTITION BY source_name)
+),
 latest_states AS (
     SELECT * FROM (SELECT * FROM news_articles UNION ALL BY NAME SELECT * FROM article_refreshes)
     QUALIFY row_number() OVER (PARTITION BY news_id ORDER BY collected_at DESC NULLS LAST) = 1

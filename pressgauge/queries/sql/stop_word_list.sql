@@ -1,0 +1 @@
+SELECT * FROM stop_set

@@ -1,0 +1 @@
+SELECT * FROM emotion_set ANTI JOIN stop_set USING (word)

@@ -1,0 +1 @@
+SELECT * FROM polarity_set ANTI JOIN stop_set USING (word)

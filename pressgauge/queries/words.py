@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pressgauge.operators.sketches import approx_distinct, frequent_items
 from pressgauge.operators.tokens import ngram_tokens, without_words
 from pressgauge.plans import title_network, titles
-from pressgauge.queries.inputs import Inputs
+from pressgauge.queries.inputs import ContentInputs, Inputs
 
 
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every article's content into one row per lower-cased word, with its position."""
-    return Inputs(spark, data_dir, text_heavy=True).tokens.select("news_id", "source_name", "pos", "word")
+    return ContentInputs(spark, data_dir).tokens.select("news_id", "source_name", "pos", "word")
 
 
 def title_bigram_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +76,6 @@ def approx_frequent_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_source_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different words each publisher uses, and all of them together."""
-    inputs = Inputs(spark, data_dir, text_heavy=True)
+    inputs = ContentInputs(spark, data_dir)
     sizes = approx_distinct(without_words(inputs.tokens, inputs.stop_words), "source_name", "word")
     return sizes.withColumnsRenamed({"n": "n_words", "n_distinct": "vocabulary"})

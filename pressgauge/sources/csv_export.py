@@ -49,7 +49,8 @@ def read_inferred(spark: SparkSession, path: str, index_column: str = "news_id")
         ignoreTrailingWhiteSpace=True,
     )
     table = table.withColumnRenamed("_c0", index_column)
-    return table.withColumns({name: present_text(table[f"`{name}`"]) for name, kind in table.dtypes if kind == "string"})
+    text_columns = [name for name, kind in table.dtypes if kind == "string"]
+    return table.withColumns({name: present_text(f"`{name}`") for name in text_columns})
 
 
 def _typed_articles(fields: DataFrame) -> DataFrame:
@@ -71,12 +72,11 @@ def land_records(records: DataFrame, folder: str, max_records: int = MAX_RECORDS
     text = F.col("record_text")
     (
         records.join(oversized, "file_name", "left")
-        .withColumn("part", part)
-        .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", ~text.startswith(HEADER_START), "record_id")
+        .repartition("file_name", part)
+        .sortWithinPartitions("file_name", ~text.startswith(HEADER_START), "record_id")
         # Readers skip empty lines, so a record of one empty field has to be quoted.
-        .select("file_name", "part", F.when(text == "", '""').otherwise(text))
-        .write.partitionBy("file_name", "part")
+        .select("file_name", F.when(text == "", '""').otherwise(text))
+        .write.partitionBy("file_name")
         .option("zlib.compress.level", "BEST_SPEED")
         .text(folder, compression="gzip")
     )
@@ -90,13 +90,14 @@ def find_problems(records: DataFrame) -> DataFrame:
     """
     text = F.col("record_text")
     checked = [field for field in ARTICLE if not isinstance(field.dataType, StringType)]
-    # The parser repeats a record in this extra field exactly when its number of fields is wrong.
+    # The parser repeats a record in this extra field if its number of fields is wrong and it is not empty.
     schema = StructType([*_TEXT_FIELDS, StructField("misshapen", StringType())])
     parsed = F.from_csv(text, schema.simpleString(), {**_DIALECT, "columnNameOfCorruptRecord": "misshapen"})
-    commas = F.regexp_replace("fields.misshapen", r'"[^"]*"|[^",]+', "")
+    misshapen = F.when(text == "", text).otherwise(F.col("fields.misshapen"))
+    commas = F.regexp_replace(misshapen, r'"[^"]*"|[^",]+', "")
     values = (
         records.where(~text.startswith(HEADER_START))
-        .select("record_id", "file_name", parsed.alias("fields"))
+        .select("record_id", "file_name", text, parsed.alias("fields"))
         .select(
             "record_id",
             "file_name",

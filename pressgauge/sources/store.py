@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # A table of updates should be rewritten in one piece when it has this many parts.
 MOST_PARTS = 64
@@ -88,9 +89,14 @@ class TableStore:
                 parts = [*parts, path] if path.endswith(_ADDED) else [path]
         return parts
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table. The result stays readable while later releases are written."""
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """The current rows of a table. The result stays readable while later releases are written.
+
+        If its ``schema`` is given, a table that has not been written yet is empty rather than an error.
+        """
         parts = self.parts(table)
+        if schema is not None:
+            return self.spark.read.schema(schema).parquet(*parts)
         if not parts:
             raise LookupError(f"{self.folder} has no table {table!r}")
         return self.spark.read.parquet(*parts)

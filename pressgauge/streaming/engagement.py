@@ -41,7 +41,7 @@ def track_growth(readings: DataFrame, store: TableStore, every: str | None = Non
             F.min("collected_at").alias("first_at"),
             F.max("collected_at").alias("last_at"),
             latest_total.alias("latest_total"),
-            (latest_total - F.min_by("total", "collected_at")).alias("gain"),
+            F.try_subtract(latest_total, F.min_by("total", "collected_at")).alias("gain"),
         )
     )
     return start_upserts(growth, store, "article_growth", ["news_id"], every)

@@ -1,12 +1,17 @@
 """Routing arriving articles to the clean or the quarantine table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from pressgauge.plans.articles import TOTAL, status, total_engagements
+from pressgauge.plans.articles import CLEAN, TOTAL, status, total_engagements
+from pressgauge.sources.schema import ARTICLE
 from pressgauge.sources.store import Release, TableStore
 from pressgauge.streaming.runner import start
 
+ROUTED = StructType([*ARTICLE, StructField(TOTAL, LongType()), StructField("status", StringType())])
+
 
 def route_articles(raw: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append each article, with its total and ``status``, to the table ``clean`` or ``quarantine``."""
@@ -14,8 +19,8 @@ def route_articles(raw: DataFrame, store: TableStore, every: str | None = None)
     def write(batch: DataFrame, release: Release) -> None:
         batch.persist()
         try:
-            release.append("clean", batch.where("status = 'clean'"))
-            release.append("quarantine", batch.where("status <> 'clean'"))
+            release.append("clean", batch.where(F.col("status") == CLEAN))
+            release.append("quarantine", batch.where(F.col("status") != CLEAN))
         finally:
             batch.unpersist()
 
@@ -24,4 +29,4 @@ def route_articles(raw: DataFrame, store: TableStore, every: str | None = None)
 
 def routed_articles(store: TableStore) -> DataFrame:
     """The rows of both tables."""
-    return store.read("clean").union(store.read("quarantine"))
+    return store.read("clean", ROUTED).union(store.read("quarantine", ROUTED))

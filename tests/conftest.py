@@ -5,6 +5,7 @@ import pytest
 
 from pressgauge.session import build_session
 from pressgauge.sources.store import TableStore
+from tests import awkward_data
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +53,14 @@ def set_conf(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return awkward_data.write_tables(tmp_path_factory.mktemp("awkward"), awkward_data.tables(), files=3)
+
+
+@pytest.fixture(scope="session", params=["usual", "awkward"])
+def data_dir(request, data_root, awkward_dir) -> str:
+    """Runs a test on the supplied tables and on the edge cases."""
+    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.01")

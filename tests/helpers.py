@@ -6,8 +6,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pressgauge.queries.catalog import defining_sql
 from pressgauge.sources.schema import ARTICLE, COUNTERS, READING, TABLES
 from pressgauge.sources.word_lists import WordLists
 
@@ -82,3 +84,19 @@ def _in_order(rows):
         return [(row[index] is not None, row[index]) for index in order]
 
     return sorted(rows, key=key)
+
+
+def stored_rows(folder, table):
+    """An input table as a list of dictionaries."""
+    return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
+
+
+def defined_rows(query, folder):
+    """What a query should return according to its SQL, as a list of dictionaries."""
+    columns, rows = run_sql(defining_sql(query), folder)
+    return [dict(zip(columns, row)) for row in rows]
+
+
+def plan_of(df):
+    """The physical plan as text; the final one if ``df`` has been collected."""
+    return df._jdf.queryExecution().executedPlan().toString()
