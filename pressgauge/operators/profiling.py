@@ -20,7 +20,8 @@ def first_look(df: DataFrame, unique_key: str, rows: int = 6) -> DataFrame:
 
     The keys are found first, from that column alone, so the other columns are read only where they lie.
     """
-    first_keys = [key for (key,) in df.select(unique_key).orderBy(unique_key).limit(rows).collect()]
+    lowest = df.select(unique_key).orderBy(unique_key).limit(rows)
+    first_keys = lowest.agg(F.sort_array(F.collect_list(unique_key))).first()[0]
 
     def as_text(name: str, data_type: str) -> Column:
         text = F.col(name).cast("string")

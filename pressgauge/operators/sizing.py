@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.session import materialize
+from pressgauge.session import stage
 
 # Stored size, as estimated from the input files, below which a table needs no closer look.
 SMALL_FILE_BYTES = 4 << 20
 
-# Measured size up to which a table is broadcast.
+# Measured, uncompressed size up to which a table is broadcast.
 BROADCAST_BYTES = 64 << 20
 
 _BYTES_PER_FIELD = 16
@@ -30,10 +30,13 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join, such as a word list or a table with a row per publisher.
 
     A table that is shown to be small is broadcast, so the other side is not shuffled and its hot keys do
-    not matter. A larger one is joined through a shuffle. It comes from a checkpoint then, which lets
-    adaptive execution split the hot keys: it cannot when one side is an aggregate on the join key.
+    not matter. A larger one is joined through a shuffle. It is read from storage then, which lets adaptive
+    execution split the hot keys: it cannot when one side is an aggregate on the join key.
     """
     if estimated_bytes(df) <= SMALL_FILE_BYTES:
         return F.broadcast(df)
-    stored = materialize(df)
-    return F.broadcast(stored) if measured_bytes(stored) <= BROADCAST_BYTES else stored
+    stored = stage(df, "lookup")
+    file_bytes = estimated_bytes(stored)
+    if file_bytes <= SMALL_FILE_BYTES or (file_bytes <= BROADCAST_BYTES and measured_bytes(stored) <= BROADCAST_BYTES):
+        return F.broadcast(stored)
+    return stored

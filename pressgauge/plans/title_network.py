@@ -7,7 +7,7 @@ from pressgauge.operators.graph import connected_components, page_rank
 from pressgauge.operators.sizing import broadcast_if_small
 from pressgauge.operators.tokens import remaining_words
 from pressgauge.plans.titles import engaged_titles
-from pressgauge.session import materialize
+from pressgauge.session import stage
 
 
 def central_keywords(labelled: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def phrase_groups(labelled: DataFrame, stop_words: DataFrame, min_together: int
     Two words are linked if they are neighbours at least ``min_together`` times, and in at least one in
     ``one_in`` occurrences of each. A group follows chains of links, and is named after its first word.
     """
-    neighbours = materialize(_neighbour_counts(labelled, stop_words))
+    neighbours = stage(_neighbour_counts(labelled, stop_words), "neighbours")
     counts = broadcast_if_small(neighbours.groupBy("word").agg(F.sum("n").alias("n")))
     links = (
         _in_either_order(neighbours.where("word <> next_word"))
@@ -34,7 +34,7 @@ def phrase_groups(labelled: DataFrame, stop_words: DataFrame, min_together: int
         .join(counts.toDF("b", "n_b"), "b")
         .where(F.col("weight") * one_in >= F.greatest("n_a", "n_b"))
     )
-    members = materialize(connected_components(links).withColumnRenamed("node", "word").join(counts, "word"))
+    members = stage(connected_components(links).withColumnRenamed("node", "word").join(counts, "word"), "members")
     groups = members.groupBy("component").agg(F.min("word").alias("group_word"), F.count("*").alias("group_size"))
     return members.join(broadcast_if_small(groups), "component").select("word", "n", "group_word", "group_size")
 

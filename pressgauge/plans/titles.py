@@ -13,7 +13,7 @@ from pressgauge.operators.quantiles import histogram, quantile, weighted_mean
 from pressgauge.operators.sizing import broadcast_if_small
 from pressgauge.operators.tokens import ngram_tokens, remaining_words, without_words, word_tokens
 from pressgauge.plans.articles import TOTAL, fully_counted
-from pressgauge.session import materialize
+from pressgauge.session import stage
 
 
 def engaged_titles(labelled: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def cloud_terms(tokens: DataFrame, term: str, k: int, scale: float = CLOUD_SCALE
 def top_words_per_source(labelled: DataFrame, stop_words: DataFrame, k: int = 20) -> DataFrame:
     """Each publisher's ``k`` commonest words in engaged titles, with its share of all their uses."""
     tokens = keywords(engaged_titles(labelled), stop_words)
-    counts = materialize(tokens.groupBy("source_name", "word").agg(F.count("*").alias("n")))
+    counts = stage(tokens.groupBy("source_name", "word").agg(F.count("*").alias("n")), "word-counts")
     overall = counts.groupBy("word").agg(F.sum("n").alias("overall"))
     return (
         top_per_group(counts, ["source_name"], "n", k, rank="word_rank")

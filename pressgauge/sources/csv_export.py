@@ -92,7 +92,9 @@ def find_problems(records: DataFrame) -> DataFrame:
     checked = [field for field in ARTICLE if not isinstance(field.dataType, StringType)]
     # The parser repeats a record in this extra field if its number of fields is wrong and it is not empty.
     schema = StructType([*_TEXT_FIELDS, StructField("misshapen", StringType())])
-    parsed = F.from_csv(text, schema.simpleString(), {**_DIALECT, "columnNameOfCorruptRecord": "misshapen"})
+    # It takes the non-character U+FFFF for the end of the record, which would hide the remaining fields.
+    parseable = F.replace(text, F.lit("\uffff"), F.lit("\ufffd"))
+    parsed = F.from_csv(parseable, schema.simpleString(), {**_DIALECT, "columnNameOfCorruptRecord": "misshapen"})
     misshapen = F.when(text == "", text).otherwise(F.col("fields.misshapen"))
     commas = F.regexp_replace(misshapen, r'"[^"]*"|[^",]+', "")
     values = (

@@ -3,13 +3,15 @@
 Overwriting in place leaves a mix of old, new and missing tables when a job stops half way. Here each
 run writes into a new numbered folder, a *release*, and marks it complete at the end::
 
-    000001/clean/            the whole table
-    000002/clean.added/      rows appended to it
-    000002/_COMPLETE
+    000000001-run/clean/          the whole table
+    000000001-run/_COMPLETE
+    000000002-run/clean.added/    rows appended to it
+    000000002-run/_COMPLETE
 
 Readers see only complete releases. Nothing is ever deleted. A store has one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +24,7 @@ from pyspark.sql.types import StructType
 # A table of updates should be rewritten in one piece when it has this many parts.
 MOST_PARTS = 64
 
+_RELEASE_NAME = re.compile(r"\d{9}-")
 _COMPLETE = "_COMPLETE"
 _ADDED = ".added"
 _CONCURRENT_WRITES = 6
@@ -65,29 +68,33 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path
         self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @contextmanager
     def release(self, label: str = "run") -> Iterator[Release]:
         """Open a release. It becomes visible when the block ends without an error."""
-        number = 1 + max((_release_number(path) for path in self._glob("[0-9]*-*")), default=0)
+        number = 1 + max((int(name.partition("-")[0]) for name in self._releases()), default=0)
         release = Release(self.spark, number, f"{self.folder}/{number:09d}-{label}")
         yield release
         self._files.create(self._path(release.folder, _COMPLETE), False).close()
 
     def has_release(self, label: str) -> bool:
         """Whether a release with this label is complete."""
-        return bool(self._glob(f"{'[0-9]' * 9}-{label}/{_COMPLETE}"))
+        labelled = (name for name in self._releases() if name.partition("-")[2] == label)
+        return any(_COMPLETE in self._list(f"{self.folder}/{name}") for name in labelled)
 
     def parts(self, table: str) -> list[str]:
-        """The folders that make up a table: its last replacement and what was appended since."""
-        complete = {path.rpartition("/")[0] for path in self._glob(f"*/{_COMPLETE}")}
+        """The folders that make up a table, oldest first: its last replacement and what was appended since."""
         parts = []
-        for path in self._glob(f"*/{{{table},{table}{_ADDED}}}"):
-            if path.rpartition("/")[0] in complete:
-                parts = [*parts, path] if path.endswith(_ADDED) else [path]
-        return parts
+        for name in reversed(self._releases()):
+            contents = self._list(f"{self.folder}/{name}")
+            if _COMPLETE in contents:
+                parts += [f"{self.folder}/{name}/{part}" for part in (table + _ADDED, table) if part in contents]
+                if table in contents:
+                    break
+        return parts[::-1]
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """The current rows of a table. The result stays readable while later releases are written.
@@ -101,10 +108,26 @@ class TableStore:
             raise LookupError(f"{self.folder} has no table {table!r}")
         return self.spark.read.parquet(*parts)
 
-    def _glob(self, pattern: str) -> list[str]:
-        found = self._files.globStatus(self._path(f"{self.folder}/{pattern}"))
-        return sorted(status.getPath().toString() for status in found or [])
-
-
-def _release_number(path: str) -> int:
-    return int(path.rpartition("/")[2].partition("-")[0])
+    def obsolete_releases(self) -> list[str]:
+        """The superseded and abandoned release folders, which a retention job may remove once nobody reads them."""
+        obsolete, replaced, past_newest = [], set(), False
+        for name in reversed(self._releases()):
+            contents = self._list(f"{self.folder}/{name}")
+            tables = {part.removesuffix(_ADDED) for part in contents}
+            if past_newest and (_COMPLETE not in contents or tables <= replaced):
+                obsolete.append(f"{self.folder}/{name}")
+            elif _COMPLETE in contents:
+                replaced |= contents
+                past_newest = True
+        return obsolete[::-1]
+
+    def _releases(self) -> list[str]:
+        if not self._files.exists(self._path(self.folder)):
+            return []
+        return sorted(name for name in self._list(self.folder) if _RELEASE_NAME.match(name))
+
+    def _list(self, folder: str) -> set[str]:
+        # The names are joined in the JVM, so that a long listing crosses over in one call.
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path(folder)))
+        joined = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return {path.rpartition("/")[2] for path in joined.splitlines()}

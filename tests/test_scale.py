@@ -44,6 +44,7 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir,
 
 def test_a_lookup_from_a_large_input_is_measured_before_it_is_broadcast(spark, monkeypatch, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(sizing, "SMALL_FILE_BYTES", 100)
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 10_000)
     keys = spark.range(2_000_000).select((F.col("id") % 20).alias("id")).distinct()
     for width, is_broadcast in ((1, True), (1000, False)):

@@ -39,6 +39,27 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, store):
     assert (ids(before), ids(store.read("a"))) == ([0, 1], [1])
 
 
+def test_only_releases_that_no_table_needs_are_obsolete(spark, store):
+    def publish(method, table):
+        with store.release() as release:
+            getattr(release, method)(table, spark.range(1))
+        return release.folder
+
+    def abandon():
+        with pytest.raises(InterruptedError), store.release() as release:
+            release.replace("a", spark.range(1))
+            raise InterruptedError
+        return release.folder
+
+    superseded = [publish("replace", "a"), publish("append", "a")]
+    publish("append", "b")
+    abandoned = abandon()
+    publish("replace", "a")
+    publish("append", "b")
+    abandon()
+    assert store.obsolete_releases() == [*superseded, abandoned]
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(LookupError, match="no table 'absent'"):
         store.read("absent")
