@@ -33,5 +33,5 @@ CLOUD_SCALE = 180.0
 RADAR_MAX = 2.5
 RADAR_MIN = 0.0
 
-# Classifiers learn from articles published before this day and are judged on the others.
+# Classifiers learn from articles published before this day and are tested on the others.
 TEST_FROM = "2024-04-22"

@@ -146,8 +146,7 @@ def _renumbered(labelled: DataFrame) -> DataFrame:
 
 def _lexicon_tokens(corpus: DataFrame, lists: WordLists) -> DataFrame:
     """Split the texts once for all sections, keeping only the words that a lexicon can match."""
-    listed = lists.emotions.union(lists.polarities).select("word").distinct()
-    return stage(tag_words(word_tokens(corpus, "text"), listed).drop("pos"), "tokens")
+    return stage(tag_words(word_tokens(corpus, "text"), lists.listed_words.select("word")).drop("pos"), "tokens")
 
 
 def _write_sections(release: Release, sections: Mapping[str, Section]) -> DataFrame:

@@ -17,6 +17,10 @@ DECIMALS = 9
 # Squared distance below which a point differs from a centre only by that rounding.
 _SAME_POINT = 1e-17
 
+# While points still change sides, a centre moves this many times the way to its mean, which saves steps.
+# Anything below 2 still brings it closer to that mean.
+_OVERSHOOT = 1.8
+
 
 def k_means(
     points: DataFrame, axes: Sequence[str], weight: str, start: Sequence[Point], k: int, tolerance: float
@@ -28,16 +32,24 @@ def k_means(
     """
     if not start:
         return []
-    centres = [*start]
+    centres, sizes = [*start], None
     moments = [F.sum(F.col(axis) * F.col(weight)) for axis in axes]
     while True:
-        sums = points.groupBy(nearest_centre(axes, centres)).agg(F.sum(weight), *moments).collect()
-        means = [tuple(round(total / size, DECIMALS) for total in totals) for _, size, *totals in sorted(sums)]
+        sums = sorted(points.groupBy(nearest_centre(axes, centres)).agg(F.sum(weight), *moments).collect())
+        means = [tuple(round(total / size, DECIMALS) for total in totals) for _, size, *totals in sums]
+        earlier_sizes, sizes = sizes, [size for _, size, *_ in sums]
         if len(means) < k and (outermost := _farthest_point(points, axes, means)):
-            means.append(outermost)
+            centres = [*means, outermost]
         elif len(means) == len(centres) and max(map(math.dist, means, centres)) <= tolerance:
             return centres
-        centres = means
+        elif len(means) == len(centres) and sizes != earlier_sizes:
+            centres = [*map(_overshoot, centres, means)]
+        else:
+            centres = means
+
+
+def _overshoot(centre: Point, mean: Point) -> Point:
+    return tuple(old + _OVERSHOOT * (new - old) for old, new in zip(centre, mean))
 
 
 def nearest_centre(axes: Sequence[str], centres: Sequence[Point]) -> Column:

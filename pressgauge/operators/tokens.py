@@ -1,6 +1,6 @@
 """Token tables: one row per word or n-gram of a text, with the text's other columns repeated."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.functions.text import words
@@ -42,24 +42,29 @@ def ngram_tokens(
     last_words = explode(F.slice(text, n, F.size(text))).alias("pos", "ngram")
     earlier_words = (F.get(text, F.col("pos") + offset) for offset in range(n - 1))
     ngram = F.when(F.col("pos").isNotNull(), F.concat_ws(" ", *earlier_words, "ngram"))
-    remaining = remaining_words(texts, text, stop_words, into=text)
+    remaining = remaining_words(texts, words(text), stop_words, into=text)
     return remaining.select("*", last_words).withColumn("ngram", ngram).drop(text)
 
 
-def remaining_words(texts: DataFrame, text: str, stop_words: DataFrame, *, into: str) -> DataFrame:
-    """Set the column ``into`` to the array of words in ``text`` that are not stop words, in order.
+def remaining_words(texts: DataFrame, word_array: Column, stop_words: DataFrame, *, into: str) -> DataFrame:
+    """Set the column ``into`` to the words of an array that are not stop words, in order.
 
     With a stop list of ordinary size nothing is shuffled, so ``texts`` may be a stream.
     """
     listed = stop_words.select(F.hex("word")).limit(INLINE_WORDS + 1).collect()
-    texts = texts.withColumn(into, words(text))
+    texts = texts.withColumn(into, word_array)
     if len(listed) > INLINE_WORDS:
         return _remove_by_join(texts, into, stop_words)
-    if not listed:
-        return texts
     # One parsed expression is far quicker to build than a literal per word, and hex needs no escaping.
-    literals = ", ".join(f"string(X'{word}')" for (word,) in sorted(set(listed)))
-    return texts.withColumn(into, F.expr(f"filter(`{into}`, w -> w NOT IN ({literals}))"))
+    literals = ", ".join(sorted({f"string(X'{word}')" for (word,) in listed if word}))
+    return texts.withColumn(into, F.expr(f"filter(`{into}`, w -> w NOT IN ({literals}))")) if literals else texts
+
+
+def count_uses(entries: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add to each entry of a word list ``n_uses``, the number of tokens that are its ``word``."""
+    listed = tag_words(tokens.select("word"), entries.select("word").distinct())
+    uses = listed.groupBy("word").agg(F.count("*").alias("n_uses"))
+    return entries.join(uses, "word", "left").fillna(0, "n_uses")
 
 
 def _remove_by_join(texts: DataFrame, column: str, stop_words: DataFrame) -> DataFrame:
@@ -67,7 +72,8 @@ def _remove_by_join(texts: DataFrame, column: str, stop_words: DataFrame) -> Dat
     if texts.isStreaming:
         raise ValueError(f"n-grams of a stream need a stop list of at most {INLINE_WORDS} rows")
     keyed = texts.withColumn("_text_key", F.sha2(F.array_join(column, " "), 256))
-    tokens = keyed.select("_text_key", column).distinct().select("_text_key", F.posexplode(column).alias("pos", "word"))
+    different = keyed.select("_text_key", column).distinct()
+    tokens = different.select("_text_key", F.posexplode(column).alias("pos", "word"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
     kept = without_words(tokens, stop_words).groupBy("_text_key").agg(in_order.alias("_kept"))
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.defaults import TEST_FROM
 from pressgauge.functions.labels import NO, YES, recode
+from pressgauge.functions.text import words
 from pressgauge.operators.classification import fit_and_score
 from pressgauge.operators.clustering import DECIMALS, Point, k_means, nearest_centre
 from pressgauge.operators.ordering import total_before
@@ -54,10 +55,9 @@ def _learn_from_the_past(
 ) -> DataFrame:
     """Split by time, not at random, so that a running story cannot leak from training into the test."""
     split = F.when(F.col("published_at") < F.lit(test_from).cast("timestamp_ntz"), "train").otherwise("test")
-    text = F.concat_ws(" ", *texts)
-    examples = articles.select("news_id", split.alias("split"), "label", *categories, text.alias("text"))
-    examples = remaining_words(examples, "text", stop_words, into="text")
-    return fit_and_score(examples, "news_id", "text", categories, F.col("split") == "train")
+    examples = remaining_words(articles, words(F.concat_ws(" ", *texts)), stop_words, into="words")
+    examples = examples.select("news_id", split.alias("split"), "label", *categories, "words")
+    return fit_and_score(examples, "news_id", "words", categories, F.col("split") == "train")
 
 
 def engagement_segments(clean: DataFrame, k: int = 5, tolerance: float = 0.015) -> DataFrame:
@@ -116,7 +116,7 @@ def article_topics(labelled: DataFrame, lists: WordLists, k: int = 12, words_sho
     carried = ["topic", "top_article", "interested", TOTAL]
     articles = fully_counted(labelled).select("news_id", "title", "content", *carried[1:])
     for text in ("title", "content"):
-        articles = remaining_words(articles.fillna("", [text]), text, lists.stop_words, into=text)
+        articles = remaining_words(articles.fillna("", [text]), words(text), lists.stop_words, into=text)
     articles = articles.withColumns({"words": F.concat("title", "content"), "title_length": F.size("title")})
     articles = with_topics(articles.drop("title", "content"), "words", k)
 

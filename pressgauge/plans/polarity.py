@@ -39,9 +39,14 @@ def scores(tags: DataFrame, *carried: str) -> DataFrame:
     An article's tags are adjacent, so they collapse to one short row before the shuffle. ``diff`` is null
     for an article whose rows have no sentiment.
     """
-    negative, positive = (F.count_if(F.col("sentiment") == name) for name in (NEGATIVE, POSITIVE))
-    diff = F.when(positive + negative > 0, positive - negative)
-    return tags.groupBy("news_id", *carried).agg(negative.alias(NEGATIVE), positive.alias(POSITIVE), diff.alias("diff"))
+    counts = (F.count_if(F.col("sentiment") == name).alias(name) for name in (NEGATIVE, POSITIVE))
+    return tags.groupBy("news_id", *carried).agg(*counts).withColumn("diff", difference())
+
+
+def difference() -> Column:
+    """The column ``positive`` minus the column ``negative``, or null if both are 0."""
+    positive, negative = F.col(POSITIVE), F.col(NEGATIVE)
+    return F.when(positive + negative > 0, positive - negative)
 
 
 def score_all(tokens: DataFrame, lists: WordLists, *carried: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressgauge.functions.text import words
 from pressgauge.operators.graph import connected_components, page_rank
 from pressgauge.operators.sizing import broadcast_if_small
 from pressgauge.operators.tokens import remaining_words
@@ -41,7 +42,7 @@ def phrase_groups(labelled: DataFrame, stop_words: DataFrame, min_together: int
 
 def _neighbour_counts(labelled: DataFrame, stop_words: DataFrame) -> DataFrame:
     """How often each ``word`` comes before each ``next_word``, which is null at the end of a title."""
-    titles = remaining_words(engaged_titles(labelled).select("title"), "title", stop_words, into="word")
+    titles = remaining_words(engaged_titles(labelled), words("title"), stop_words, into="word")
     following = F.slice("word", 2, F.size("word")).alias("next_word")
     pairs = titles.select(F.inline(F.arrays_zip("word", following)))
     return pairs.groupBy("word", "next_word").agg(F.count("*").alias("n"))

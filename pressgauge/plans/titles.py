@@ -100,7 +100,8 @@ def boilerplate_bigrams(clean: DataFrame, stop_words: DataFrame) -> DataFrame:
         .groupBy("source_name", "all_titles")
         .agg(F.collect_set("ngram").alias("name_pairs"))
     )
-    signed = remaining_words(titled.join(broadcast_if_small(names), "source_name"), "title", stop_words, into="title")
+    signed = titled.join(broadcast_if_small(names), "source_name")
+    signed = remaining_words(signed, words("title"), stop_words, into="title")
 
     def spaced(column: str) -> Column:
         return F.concat_ws(" ", F.lit(""), column, F.lit(""))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressgauge.jobs.preparation import store_sentiment_tables
+from pressgauge.jobs.sentiment import store_sentiment_tables
 from pressgauge.plans import coverage, emotions, polarity
 from pressgauge.queries.inputs import ContentInputs, Inputs, new_store
 

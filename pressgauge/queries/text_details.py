@@ -5,24 +5,27 @@ from pyspark.sql import functions as F
 
 from pressgauge.defaults import EMOTIONS
 from pressgauge.operators.reshape import densify, transpose
-from pressgauge.operators.tokens import ngram_tokens, without_words, word_tokens
+from pressgauge.operators.tokens import count_uses, ngram_tokens, without_words, word_tokens
 from pressgauge.plans import articles, emotions, polarity, titles
 from pressgauge.queries.inputs import ContentInputs, Inputs
 
 
-def stop_word_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the different stop words, lower-cased."""
-    return Inputs(spark, data_dir).stop_words.distinct()
+def stop_word_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the prepared stop words with how many words of the contents each one removes."""
+    inputs = ContentInputs(spark, data_dir)
+    return count_uses(inputs.stop_words.distinct(), inputs.tokens)
 
 
-def usable_emotion_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the emotion entries that are left once stop words are taken out."""
-    return Inputs(spark, data_dir).emotion_lists.emotions
+def emotion_entry_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the emotion entries that no stop word shadows with how often each matches, to find dead ones."""
+    inputs = ContentInputs(spark, data_dir)
+    return count_uses(inputs.emotion_lists.emotions, inputs.tokens)
 
 
-def usable_polarity_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the positive and negative entries that are left once stop words are taken out."""
-    return Inputs(spark, data_dir).polarity_lists.polarities
+def polarity_entry_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the polarity entries that no stop word shadows with how often each matches, to find dead ones."""
+    inputs = ContentInputs(spark, data_dir)
+    return count_uses(inputs.polarity_lists.polarities, inputs.tokens)
 
 
 def content_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

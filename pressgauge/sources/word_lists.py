@@ -44,6 +44,14 @@ class WordLists:
         """Positive and negative entries that can match, that is, those which are not stop words."""
         return without_words(self._lexicon("polarity"), self.stop_words)
 
+    @cached_property
+    def listed_words(self) -> DataFrame:
+        """One row per ``word`` that can match, with its ``n_emotion_tags``, ``positive`` and ``negative`` tags."""
+        emotions = self.emotions.withColumnRenamed("sentiment", "emotion")
+        both = emotions.unionByName(self.polarities, allowMissingColumns=True)
+        polar = (F.count_if(F.col("sentiment") == name).alias(name) for name in (POSITIVE, NEGATIVE))
+        return both.groupBy("word").agg(F.count("emotion").alias("n_emotion_tags"), *polar)
+
     @cached_property
     def entries(self) -> DataFrame:
         """All three lists as ``list_name, word, sentiment``, named ``stop``, ``emotion`` and ``polarity``."""

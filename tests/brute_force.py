@@ -112,6 +112,15 @@ def correlation_test(pairs):
     return n, r, 0.0 if abs(r) > 1 - 1e-15 else t_tails(r * math.sqrt((n - 2) / (1 - r * r)), n - 2)
 
 
+def density(values, grid):
+    """Index, x, bandwidth and density for each point of a grid."""
+    values = np.array(values)
+    deviation, (q1, q3) = values.std(ddof=1), np.percentile(values, [25, 75])
+    width = 0.9 * (min(deviation, (q3 - q1) / 1.34) or deviation) * len(values) ** -0.2
+    for index, x in enumerate(grid):
+        yield index, x, width, np.exp(-(((x - values) / width) ** 2) / 2).mean() / (width * math.sqrt(2 * math.pi))
+
+
 def trim(values):
     """The values left after removing outliers repeatedly, and the number of passes that removed any."""
     passes = 0

@@ -11,7 +11,7 @@ from tests.helpers import assert_same_rows, defined_rows, frame
 
 
 def title_words(folder):
-    stop = {row["word"] for row in defined_rows(text_details.stop_word_list, folder)}
+    stop = {row["word"] for row in defined_rows(text_details.stop_word_uses, folder)}
     return [brute_force.words(row["title"], stop) for row in defined_rows(text_details.engaged_titles, folder)]
 
 

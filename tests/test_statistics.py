@@ -155,21 +155,18 @@ def test_density_uses_the_deviation_when_the_box_is_flat_and_skips_constant_curv
     values = [1.0] * 8 + [3.0]
     rows = [("p", "peaked", value) for value in values] + [("p", "constant", 5.0)] * 3
     curves = kernel_density(frame(spark, rows, "panel string, curve string, v double"), ["panel"], ["curve"], "v", 3)
-    width = 0.9 * np.std(values, ddof=1) * len(values) ** -0.2
+    assert_same_rows(curves, [("p", "peaked", *point) for point in brute_force.density(values, [1.0, 3.0, 5.0])])
 
-    def height(x):
-        return np.exp(-(((x - np.array(values)) / width) ** 2) / 2).mean() / (width * math.sqrt(2 * math.pi))
 
-    assert_same_rows(curves, [("p", "peaked", index, x, width, height(x)) for index, x in enumerate([1.0, 3.0, 5.0])])
-
-
-def test_density_of_totals_encloses_nearly_all_the_mass(spark, data_root):
-    points = article_details.total_engagement_density(spark, str(data_root / "sf0.01")).collect()
-    curves = grouped((point.top_article, (point.x, point.density)) for point in points)
-    assert set(curves) == {"Yes", "No"}
-    for curve in curves.values():
-        x, density = zip(*sorted(curve))
-        assert 0.9 < np.trapezoid(density, x) <= 1
+def test_density_of_totals_is_the_mean_of_a_kernel_per_article(spark, data_dir):
+    labelled = defined_rows(preparation.labelled_articles, data_dir)
+    engaged = [row for row in labelled if row["top_article"] and row["interested"] == "Yes"]
+    logs = grouped((row["top_article"], math.log10(row["total_engagements"])) for row in engaged)
+    grid = np.linspace(min(map(min, logs.values())), max(map(max, logs.values())), 512)
+    expected = [
+        ("total_engagements", flag, *point) for flag in logs for point in brute_force.density(logs[flag], grid)
+    ]
+    assert_same_rows(article_details.total_engagement_density(spark, data_dir), expected)
 
 
 def test_trimming_agrees_with_repeated_filtering(spark):
