@@ -3,8 +3,11 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from pressgauge.jobs.reports import engagement_report, title_and_text_report
 from pressgauge.queries.catalog import all_queries
 from pressgauge.session import build_session
@@ -19,7 +22,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("pressgauge").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        sys.exit(f"pressgauge: {error}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -51,8 +59,7 @@ def _query_name(name: str) -> str:
 
 
 def _list(_options: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:36}{inspect.getdoc(query)}")
+    sys.stdout.write("".join(f"{name:36}{inspect.getdoc(query)}\n" for name, query in all_queries().items()))
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -5,6 +5,8 @@ are appended to the table ``updates``, which takes precedence over ``articles``
 merged once the updates have grown large, so each row is rewritten only a few times.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from pressgauge.sources.store import MOST_PARTS, Release, TableStore
 # Updates are merged into the articles when they take more than this share of their space.
 MERGE_AT_SHARE = 0.5
 
-_NEEDED_FOR_MEANS = ["news_id", "source_name", "top_article", *COUNTERS]
+_NEEDED_FOR_MEANS = ("source_name", "top_article", *COUNTERS)
 
 
 def store_articles(articles: DataFrame, store: TableStore) -> None:
@@ -29,21 +31,22 @@ def store_articles(articles: DataFrame, store: TableStore) -> None:
 
 def current_articles(store: TableStore) -> DataFrame:
     """Each article in its latest state. ``collected_at`` is null for one that has had no reading."""
-    return _overlay(store.read("articles"), store.read("updates"))
+    articles = store.read("articles")
+    return _overlay(articles, store.read("updates", articles.schema))
 
 
 def apply_readings(readings: DataFrame, store: TableStore) -> None:
     """Update known articles and insert new ones. A reading that is late or repeated changes nothing."""
-    articles, updates = _open(store)
+    newer = _newer_readings(readings, _stored_states(store))
     with store.release() as release:
-        release.append("updates", _newer_readings(readings, articles, updates))
+        release.append("updates", newer.drop("replaced"))
 
 
 def store_source_means(articles: DataFrame, store: TableStore) -> None:
     """Start a store of mean engagement per publisher. Of the articles it keeps only what the means need."""
     with store.release() as release:
-        stored = _replace_articles(release, _never_read(articles.select(_NEEDED_FOR_MEANS)))
-        release.replace("source_means", _add_up(_contributions(stored, 1)))
+        stored = _replace_articles(release, _never_read(articles.select("news_id", *_NEEDED_FOR_MEANS)))
+        release.replace("source_means", _add_up(_contributions(stored.withColumn("sign", F.lit(1)))))
 
 
 def source_means(store: TableStore) -> DataFrame:
@@ -56,13 +59,13 @@ def refresh_source_means(readings: DataFrame, store: TableStore) -> None:
 
     The sums are whole numbers, so no error builds up, and they change in one release with the articles.
     """
-    articles, updates = _open(store)
+    newer = _newer_readings(readings, _stored_states(store), _NEEDED_FOR_MEANS)
     with store.release() as release:
-        accepted = release.append("updates", _newer_readings(readings, articles, updates))
-        affected = articles.union(updates).join(broadcast_if_small(accepted.select("news_id")), "news_id", "left_semi")
-        replaced = latest_per_key(affected, ["news_id"], "collected_at")
-        changes = _contributions(accepted, 1).union(_contributions(replaced, -1))
-        release.replace("source_means", _add_up(store.read("source_means").select(changes.columns).union(changes)))
+        accepted = release.append("updates", newer)
+        gained = accepted.selectExpr(*_NEEDED_FOR_MEANS, "1 AS sign")
+        lost = accepted.select("replaced.*").selectExpr(*_NEEDED_FOR_MEANS, "-1 AS sign")
+        changes = _contributions(gained.union(lost))
+        release.replace("source_means", _add_up(store.read("source_means", changes.schema).union(changes)))
 
 
 def _never_read(articles: DataFrame) -> DataFrame:
@@ -73,16 +76,16 @@ def _replace_articles(release: Release, articles: DataFrame) -> DataFrame:
     return release.replace_all({"articles": lambda: articles, "updates": lambda: articles.limit(0)})["articles"]
 
 
-def _open(store: TableStore) -> tuple[DataFrame, DataFrame]:
-    """The stored articles and updates, after merging them if that is due."""
-    articles, updates = store.read("articles"), store.read("updates")
+def _stored_states(store: TableStore) -> DataFrame:
+    """The stored articles and their updates, after merging the two if that is due."""
+    articles = store.read("articles")
+    updates = store.read("updates", articles.schema)
     parts = len(store.parts("updates"))
     outgrown = parts > 1 and estimated_bytes(updates) > MERGE_AT_SHARE * estimated_bytes(articles)
     if not outgrown and parts < MOST_PARTS:
-        return articles, updates
+        return articles.union(updates)
     with store.release("merge") as release:
-        merged = _replace_articles(release, _overlay(articles, updates))
-    return merged, merged.limit(0)
+        return _replace_articles(release, _overlay(articles, updates))
 
 
 def _overlay(articles: DataFrame, updates: DataFrame) -> DataFrame:
@@ -90,28 +93,36 @@ def _overlay(articles: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_per_key(updates, ["news_id"], "collected_at").unionByName(untouched)
 
 
-def _newer_readings(readings: DataFrame, articles: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each article's latest reading of the batch, unless one at least as recent is stored."""
-    known = articles.union(updates).select("news_id", "collected_at").toDF("known_id", "known_at")
-    superseded = (F.col("news_id") == F.col("known_id")) & (F.col("collected_at") <= F.col("known_at"))
-    latest = latest_per_key(readings.select(articles.columns), ["news_id"], "collected_at")
-    return latest.join(broadcast_if_small(known.where("known_at IS NOT NULL")), superseded, "left_anti")
+def _newer_readings(readings: DataFrame, states: DataFrame, remembered: Sequence[str] = ()) -> DataFrame:
+    """Each article's latest reading of the batch, unless a state at least as recent is stored.
+
+    The struct ``replaced`` has the ``remembered`` columns of the state before; it is null for a new article.
+    """
+    ids = readings.select("news_id")
+    # Readings are of recent articles, whose ids lie close together, so the range skips most of the store.
+    nearby = states.where(F.col("news_id").between(*ids.agg(F.min("news_id"), F.max("news_id")).first()))
+    affected = nearby.join(broadcast_if_small(ids.distinct()), "news_id", "left_semi")
+    replaced = F.struct("collected_at", *remembered).alias("replaced")
+    before = latest_per_key(affected, ["news_id"], "collected_at").select("news_id", replaced)
+    return (
+        latest_per_key(readings.select(states.columns), ["news_id"], "collected_at")
+        # Both sides are already partitioned and sorted by id.
+        .join(before.hint("merge"), "news_id", "left")
+        .where("replaced.collected_at IS NULL OR collected_at > replaced.collected_at")
+    )
 
 
-def _contributions(states: DataFrame, sign: int) -> DataFrame:
-    """What each article state adds to its publisher's counts and sums, or with sign -1 takes from them."""
-    return clean_articles(states).select(
+def _contributions(states: DataFrame) -> DataFrame:
+    """What each article state adds to its publisher's counts and sums, or with a ``sign`` of -1 takes away."""
+    return clean_articles(states).selectExpr(
         "source_name",
-        F.lit(sign).cast("long").alias("n"),
-        *((sign * F.zeroifnull(metric).cast("decimal(38, 0)")).alias(f"sum_{metric}") for metric in AVERAGES),
-        *((sign * F.col(metric).isNull().cast("long")).alias(f"nulls_{metric}") for metric in AVERAGES),
+        "bigint(sign) AS n",
+        *(f"sign * CAST(coalesce({metric}, 0) AS decimal(38, 0)) AS sum_{metric}" for metric in AVERAGES),
+        *(f"sign * bigint({metric} IS NULL) AS nulls_{metric}" for metric in AVERAGES),
     )
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
-    sums = contributions.groupBy("source_name").agg(*(F.sum(name).alias(name) for name in contributions.columns[1:]))
-    means = {
-        name: F.when(F.col(f"nulls_{metric}") == 0, F.col(f"sum_{metric}").cast("double") / F.col("n"))
-        for metric, name in AVERAGES.items()
-    }
-    return sums.where("n > 0").withColumns(means)
+    sums = contributions.groupBy("source_name").sum().toDF(*contributions.columns)
+    means = (f"if(nulls_{metric} = 0, double(sum_{metric}) / n, NULL) AS {name}" for metric, name in AVERAGES.items())
+    return sums.where("n > 0").selectExpr("*", *means)

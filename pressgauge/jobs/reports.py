@@ -42,14 +42,16 @@ class Section:
         return numbers.unpivot(F.col(self.item).alias("item"), [*self.measures], "measure", "value")
 
 
-def engagement_report(csv_folder: str, lists: WordLists, store: TableStore) -> DataFrame:
+def engagement_report(
+    csv_folder: str, lists: WordLists, store: TableStore, *, line_break: str | None = None
+) -> DataFrame:
     """Analyse publishers, top articles, titles, emotions and polarity, scoring only real content.
 
     An export's row index may be missing or repeat, so each record gets a fresh ``news_id`` and keeps the
     index as ``row_index``.
     """
     with store.release() as release:
-        raw = release.replace("articles", _read_with_fresh_ids(store, csv_folder))
+        raw = release.replace("articles", _with_fresh_ids(read_export(store.spark, csv_folder, line_break)))
         valid = articles.valid_articles(raw)
         clean = articles.clean_articles(raw)
         labelled = articles.labelled_articles(clean)
@@ -89,13 +91,16 @@ def engagement_report(csv_folder: str, lists: WordLists, store: TableStore) -> D
         return _write_sections(release, sections)
 
 
-def title_and_text_report(csv_folder: str, lists: WordLists, store: TableStore) -> DataFrame:
+def title_and_text_report(
+    csv_folder: str, lists: WordLists, store: TableStore, *, line_break: str | None = None
+) -> DataFrame:
     """Analyse title words and sentiment, with descriptions standing in for missing content.
 
     The labelled articles are renumbered from 1 without gaps, in order of the export's ``row_index``.
     """
     with store.release() as release:
-        clean = stage(articles.clean_articles(_read_with_fresh_ids(store, csv_folder)), "clean")
+        raw = _with_fresh_ids(read_export(store.spark, csv_folder, line_break))
+        clean = stage(articles.clean_articles(raw), "clean")
         labelled = articles.labelled_articles(clean)
         tokens = _lexicon_tokens(articles.corpus(labelled, fall_back=True), lists)
         sections = {
@@ -127,10 +132,10 @@ def _shared_sections(labelled: DataFrame, tokens: DataFrame, lists: WordLists) -
     }
 
 
-def _read_with_fresh_ids(store: TableStore, csv_folder: str) -> DataFrame:
+def _with_fresh_ids(records: DataFrame) -> DataFrame:
     """The ids follow from a record's place in its file split, so a retried task gives the same ones."""
-    records = read_export(store.spark, csv_folder).withColumnRenamed("news_id", "row_index")
-    return records.select(F.monotonically_increasing_id().alias("news_id"), "*")
+    indexed = records.withColumnRenamed("news_id", "row_index")
+    return indexed.select(F.monotonically_increasing_id().alias("news_id"), "*")
 
 
 def _as_exported(rows: DataFrame) -> DataFrame:

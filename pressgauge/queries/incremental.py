@@ -7,7 +7,7 @@ from pressgauge.operators.reshape import split_into_batches
 from pressgauge.plans.articles import TOTAL
 from pressgauge.queries.inputs import Inputs, new_store
 from pressgauge.session import new_folder
-from pressgauge.sources.csv_export import land_records, stream_export
+from pressgauge.sources.csv_export import LANDED_LINE_BREAK, land_records, stream_export
 from pressgauge.sources.tables import read_table, stream_table
 from pressgauge.streaming import engagement, ingest, text
 
@@ -39,7 +39,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = split_into_batches(read_table(spark, data_dir, "article_csv"), "file_name", BATCHES)
     for number, records in enumerate(deliveries):
         land_records(records, f"{inbox}/delivery-{number}")
-        ingest.route_articles(stream_export(spark, inbox), store).awaitTermination()
+        ingest.route_articles(stream_export(spark, inbox, LANDED_LINE_BREAK), store).awaitTermination()
     return ingest.routed_articles(store).select("news_id", "source_name", "title", TOTAL, "status")
 
 

@@ -7,42 +7,43 @@ from pressgauge.jobs import reports
 from pressgauge.operators.profiling import null_profile
 from pressgauge.queries.inputs import Inputs, new_store
 from pressgauge.session import new_folder
-from pressgauge.sources import csv_export
+from pressgauge.sources.csv_export import LANDED_LINE_BREAK, find_problems, land_records, read_export, read_inferred
 from pressgauge.sources.tables import read_table
 
 
 def article_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the gzip CSV export into a stored, typed article table without losing malformed records."""
+    typed = read_export(spark, _landed(spark, data_dir), LANDED_LINE_BREAK)
     with new_store(spark, "ingested").release() as release:
-        return release.replace("articles", csv_export.read_export(spark, _landed(spark, data_dir)))
+        return release.replace("articles", typed)
 
 
 def csv_parse_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every record and field of the CSV export that does not fit the article schema."""
-    return csv_export.find_problems(read_table(spark, data_dir, "article_csv"))
+    return find_problems(read_table(spark, data_dir, "article_csv"))
 
 
 def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole engagement analysis from CSV files, store its tables and return its figures."""
-    lists = Inputs(spark, data_dir).all_lists
-    return reports.engagement_report(_landed(spark, data_dir), lists, new_store(spark, "engagement-report"))
+    lists, store = Inputs(spark, data_dir).all_lists, new_store(spark, "engagement-report")
+    return reports.engagement_report(_landed(spark, data_dir), lists, store, line_break=LANDED_LINE_BREAK)
 
 
 def title_and_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole title and text analysis from CSV files, store its tables and return its figures."""
-    lists = Inputs(spark, data_dir).all_lists
-    return reports.title_and_text_report(_landed(spark, data_dir), lists, new_store(spark, "text-report"))
+    lists, store = Inputs(spark, data_dir).all_lists, new_store(spark, "text-report")
+    return reports.title_and_text_report(_landed(spark, data_dir), lists, store, line_break=LANDED_LINE_BREAK)
 
 
 def inferred_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the type and the nulls of each CSV column when no schema is given, to reveal dirty columns."""
     if read_table(spark, data_dir, "article_csv").isEmpty():
         return spark.createDataFrame([], "column_name string, n_null bigint, data_type string")
-    table = csv_export.read_inferred(spark, _landed(spark, data_dir))
+    table = read_inferred(spark, _landed(spark, data_dir))
     return null_profile(table).withColumn("data_type", recode("column_name", dict(table.dtypes)))
 
 
 def _landed(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "export")
-    csv_export.land_records(read_table(spark, data_dir, "article_csv"), folder)
+    land_records(read_table(spark, data_dir, "article_csv"), folder)
     return folder

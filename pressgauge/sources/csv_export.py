@@ -16,6 +16,9 @@ from pressgauge.sources.tables import batch_bytes
 # The export leaves the name of its first column, the row index, blank.
 HEADER_START = ",source_id,"
 
+# What ends each record of a file that land_records() writes.
+LANDED_LINE_BREAK = "\n"
+
 # A gzip file is written and read by one task, so an export beyond this size continues in further parts.
 MAX_RECORDS_PER_FILE = 1_000_000
 
@@ -24,15 +27,17 @@ _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _FILE_OPTIONS = {**_DIALECT, "multiLine": "true", "recursiveFileLookup": "true"}
 
 
-def read_export(spark: SparkSession, path: str, line_break: str = "\n") -> DataFrame:
+def read_export(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
     """Read a CSV file or a tree of them as typed articles, one row per record however malformed.
 
     Missing trailing fields and values that do not fit their type are null; surplus fields are ignored.
+    Unless it is given, the ``line_break`` that ends records is taken from the first line of each file, and
+    becomes a line feed where it occurs inside a field.
     """
     return _typed_articles(spark.read.options(**_FILE_OPTIONS).csv(path, _TEXT_FIELDS, lineSep=line_break))
 
 
-def stream_export(spark: SparkSession, folder: str, line_break: str = "\n") -> DataFrame:
+def stream_export(spark: SparkSession, folder: str, line_break: str | None = None) -> DataFrame:
     """Like :func:`read_export`, for the files that arrive in a folder."""
     reader = spark.readStream.options(**_FILE_OPTIONS, maxBytesPerTrigger=batch_bytes(spark))
     return _typed_articles(reader.csv(folder, _TEXT_FIELDS, lineSep=line_break))
@@ -78,7 +83,7 @@ def land_records(records: DataFrame, folder: str, max_records: int = MAX_RECORDS
         .select("file_name", F.when(text == "", '""').otherwise(text))
         .write.partitionBy("file_name")
         .option("zlib.compress.level", "BEST_SPEED")
-        .text(folder, compression="gzip")
+        .text(folder, compression="gzip", lineSep=LANDED_LINE_BREAK)
     )
 
 

@@ -31,6 +31,13 @@ def test_an_unknown_query_is_refused(capsys):
     assert "no query 'nonsense'" in capsys.readouterr().err
 
 
+def test_a_missing_input_and_an_existing_output_are_reported_in_one_line(awkward_dir, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist"):
+        cli.main(["run", "interest_split", "--data", str(tmp_path)])
+    with pytest.raises(SystemExit, match="already exists"):
+        cli.main(["run", "interest_split", "--data", awkward_dir, "--output", str(tmp_path)])
+
+
 def test_report_reads_a_single_gzip_file(spark, awkward_dir, tmp_path):
     export, output = tmp_path / "articles.csv.gz", str(tmp_path / "report")
     export.write_bytes(gzip.compress(f"{HEADER}\n0,,Wire,,Good news,,,,,All good,1.0,6.0,0,0,0\n".encode()))

@@ -1,6 +1,8 @@
 import gzip
 from datetime import datetime
 
+import pytest
+
 from pressgauge.queries import incremental, ingestion
 from pressgauge.sources.csv_export import land_records, read_export, read_inferred
 from pressgauge.sources.schema import ARTICLE
@@ -57,11 +59,15 @@ def test_an_oversized_file_is_landed_in_parts_without_loss(spark, tmp_path, set_
     assert sorted(row.news_id for row in read_export(spark, str(tmp_path / "out")).collect()) == list(range(1, 100))
 
 
-def test_an_export_with_windows_line_breaks_keeps_its_last_field(spark, tmp_path):
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+@pytest.mark.parametrize("is_given", [True, False], ids=["given", "detected"])
+def test_either_line_break_ends_a_record(spark, tmp_path, line_break, is_given):
     path = tmp_path / "export.csv"
-    path.write_bytes(f'{HEADER}\r\n1,,Wire,,,,,,2024-03-04T01:00:00+01:00,"a\r\nb",1,2,3,4,5.0\r\n'.encode())
-    (row,) = read_export(spark, str(path), line_break="\r\n").collect()
+    record = '1,,Wire,,,,,,2024-03-04T01:00:00+01:00,"a\r\nb",1,2,3,4,5.0'
+    path.write_bytes(line_break.join([HEADER, record, ""]).encode())
+    (row,) = read_export(spark, str(path), line_break if is_given else None).collect()
     assert (row.published_at, row.engagement_comment_plugin_count) == (datetime(2024, 3, 4), 5)
+    assert row.content == ("a\r\nb" if is_given else "a\r\nb".replace(line_break, "\n"))
 
 
 def test_inference_names_the_index_and_finds_types(spark, tmp_path):
