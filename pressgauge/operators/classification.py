@@ -5,8 +5,8 @@
 3. A text's word weights are added up. Words of one subject repeat the same evidence, so the sum is scaled
    by a fitted factor. That fit sees each training row with its own contribution to the weights left out.
 
-The words are read twice, where gradient descent would read them dozens of times. The model is a table, so
-the vocabulary needs neither a cap nor hashing.
+The words are read twice, where gradient descent would read them dozens of times. The model is a table keyed
+by each word's 64-bit hash, so the vocabulary needs no cap.
 """
 
 from collections.abc import Sequence
@@ -41,7 +41,8 @@ def fit_and_score(
     """
     kept = [unique_key, *df.drop(unique_key, word_array, *categories).columns]
     rated = _with_category_rate(df, categories, is_training)
-    examples = stage(rated.select(*kept, "rate", F.array_distinct(word_array).alias("words")), "examples")
+    hashes = F.array_distinct(F.transform(word_array, lambda word: F.xxhash64(word)))
+    examples = stage(rated.select(*kept, "rate", hashes.alias("words")), "examples")
 
     rate, share = F.col("rate"), F.col("share")
     postings = examples.withColumn("share", length_weight("words")).withColumn("word", F.explode_outer("words"))

@@ -21,12 +21,12 @@ def word_tokens(texts: DataFrame, text: str, *, keep_empty: bool = False) -> Dat
 
 def without_words(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop the rows whose ``word`` is listed."""
-    return tokens.join(broadcast_if_small(stop_words), "word", "left_anti")
+    return _join_on_word(tokens, stop_words, "left_anti")
 
 
 def tag_words(tokens: DataFrame, lexicon: DataFrame, *, keep_unlisted: bool = False) -> DataFrame:
     """Attach the lexicon's columns to each token, once per entry that its ``word`` has."""
-    return tokens.join(broadcast_if_small(lexicon), "word", "left" if keep_unlisted else "inner")
+    return _join_on_word(tokens, lexicon, "left" if keep_unlisted else "inner")
 
 
 def ngram_tokens(
@@ -67,6 +67,16 @@ def count_uses(entries: DataFrame, tokens: DataFrame) -> DataFrame:
     return entries.join(uses, "word", "left").fillna(0, "n_uses")
 
 
+def _join_on_word(tokens: DataFrame, word_list: DataFrame, how: str) -> DataFrame:
+    """Join on the word's hash, because Spark looks up a number much faster than a string.
+
+    The words themselves are still compared, as a range so that they do not become part of the key.
+    """
+    listed = broadcast_if_small(word_list).withColumnRenamed("word", "_listed")
+    word, entry = F.col("word"), F.col("_listed")
+    return tokens.join(listed, (F.xxhash64(word) == F.xxhash64(entry)) & word.between(entry, entry), how).drop(entry)
+
+
 def _remove_by_join(texts: DataFrame, column: str, stop_words: DataFrame) -> DataFrame:
     """Filter each different word array through a join, so copies of a text cost nothing extra."""
     if texts.isStreaming:

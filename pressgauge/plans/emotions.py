@@ -24,7 +24,7 @@ COHORTS = {"top_article": (YES, NO), "interested": (NO, YES)}
 
 def emotion_tags(tokens: DataFrame, lists: WordLists) -> DataFrame:
     """One row per word occurrence and each ``sentiment`` that the emotion lexicon gives the word."""
-    return tag_words(tokens, lists.emotions).select(*tokens.columns, "sentiment")
+    return tag_words(tokens, lists.emotions)
 
 
 def emotion_matrix(tokens: DataFrame, lists: WordLists, categories: Sequence[str] = EMOTIONS) -> DataFrame:

@@ -22,7 +22,7 @@ from pressgauge.sources.word_lists import NEGATIVE, POSITIVE, WordLists
 
 def polarity_tags(tokens: DataFrame, lists: WordLists) -> DataFrame:
     """One row per word occurrence and each ``sentiment`` that the polarity lexicon gives the word."""
-    return tag_words(tokens, lists.polarities).select(*tokens.columns, "sentiment")
+    return tag_words(tokens, lists.polarities)
 
 
 def top_words(tags: DataFrame, k: int = 20) -> DataFrame:

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task sees more than the default 128 publishers, and would sort all its rows to build their sketches.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A report or an iteration generates more than the default 100 classes, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state is kept for good, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
