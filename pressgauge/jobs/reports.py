@@ -133,7 +133,7 @@ def _shared_sections(labelled: DataFrame, tokens: DataFrame, lists: WordLists) -
 
 
 def _with_fresh_ids(records: DataFrame) -> DataFrame:
-    """The ids follow from a record's place in its file split, so a retried task gives the same ones."""
+    """The ids follow from each record's place in its partition, so store the result before using them."""
     indexed = records.withColumnRenamed("news_id", "row_index")
     return indexed.select(F.monotonically_increasing_id().alias("news_id"), "*")
 

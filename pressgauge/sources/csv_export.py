@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from pressgauge.functions.fields import present_text, typed_value
-from pressgauge.operators.sizing import broadcast_if_small
+from pressgauge.operators.sizing import broadcast_if_small, estimated_bytes
 from pressgauge.sources.schema import ARTICLE
 from pressgauge.sources.tables import batch_bytes
 
@@ -20,7 +20,10 @@ HEADER_START = ",source_id,"
 LANDED_LINE_BREAK = "\n"
 
 # A gzip file is written and read by one task, so an export beyond this size continues in further parts.
-MAX_RECORDS_PER_FILE = 1_000_000
+MAX_RECORDS_PER_FILE = 100_000
+
+# Below this many stored bytes, an export in few files is not worth a shuffle.
+SPREAD_FROM_BYTES = 8 << 20
 
 _TEXT_FIELDS = StructType([StructField(name, StringType()) for name in ARTICLE.names])
 _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -34,7 +37,12 @@ def read_export(spark: SparkSession, path: str, line_break: str | None = None) -
     Unless it is given, the ``line_break`` that ends records is taken from the first line of each file, and
     becomes a line feed where it occurs inside a field.
     """
-    return _typed_articles(spark.read.options(**_FILE_OPTIONS).csv(path, _TEXT_FIELDS, lineSep=line_break))
+    fields = spark.read.options(**_FILE_OPTIONS).csv(path, _TEXT_FIELDS, lineSep=line_break)
+    cores = spark.sparkContext.defaultParallelism
+    if estimated_bytes(fields) >= SPREAD_FROM_BYTES and 2 * len(fields.inputFiles()) <= cores:
+        # A file cannot be split, so the few tasks that parse hand all further work on to the idle cores.
+        fields = fields.repartition(cores)
+    return _typed_articles(fields)
 
 
 def stream_export(spark: SparkSession, folder: str, line_break: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import datetime
 import pytest
 
 from pressgauge.queries import incremental, ingestion
+from pressgauge.sources import csv_export
 from pressgauge.sources.csv_export import land_records, read_export, read_inferred
 from pressgauge.sources.schema import ARTICLE
 from tests import brute_force
@@ -59,6 +60,15 @@ def test_an_oversized_file_is_landed_in_parts_without_loss(spark, tmp_path, set_
     assert sorted(row.news_id for row in read_export(spark, str(tmp_path / "out")).collect()) == list(range(1, 100))
 
 
+def test_a_single_large_file_is_spread_after_parsing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "SPREAD_FROM_BYTES", 100)
+    path = tmp_path / "export.csv"
+    path.write_text("".join(f"{n},code\n" for n in range(100)))
+    articles = read_export(spark, str(path))
+    assert articles.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(row.news_id for row in articles.collect()) == list(range(100))
+
+
 @pytest.mark.parametrize("line_break", ["\n", "\r\n"])
 @pytest.mark.parametrize("is_given", [True, False], ids=["given", "detected"])
 def test_either_line_break_ends_a_record(spark, tmp_path, line_break, is_given):

@@ -1,5 +1,8 @@
 """Checks that apply to every ready-made query."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from pressgauge.queries import engagement, publishers
@@ -46,25 +49,53 @@ def overflowing_dir(tmp_path_factory):
     return awkward_data.write_tables(tmp_path_factory.mktemp("overflowing"), {"news_articles": arrow_table(rows)})
 
 
+class Outcome(NamedTuple):
+    columns: list[str]
+    plan: str
+    rows: list
+
+
+@pytest.fixture(scope="module")
+def outcome(request, spark):
+    """Run a query for the current test.
+
+    On tables this small a query mostly waits for planning, so the first case of a test starts the queries of
+    all its selected cases side by side.
+    """
+
+    def run(name, folder):
+        result = QUERIES[name](spark, folder)
+        return Outcome(result.columns, plan_of(result), result.collect())
+
+    def fetch(test, folder):
+        for case in request.session.items:
+            if case.originalname == test.originalname and (key := (case.callspec.params["name"], folder)) not in runs:
+                runs[key] = pool.submit(run, *key)
+        return runs[test.callspec.params["name"], folder].result()
+
+    runs, pool = {}, ThreadPoolExecutor(5)
+    yield fetch
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if defining_sql(query)])
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    plan = plan_of(result)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+def test_query_agrees_with_its_sql(request, outcome, data_dir, name):
+    result = outcome(request.node, data_dir)
+    assert "CartesianProduct" not in result.plan and "NestedLoopJoin" not in result.plan
     columns, rows = run_sql(defining_sql(QUERIES[name]), data_dir)
     assert result.columns == columns
     assert rows
-    assert_same_rows(result, rows)
+    assert_same_rows(result.rows, rows)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_tables_without_rows(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_FOR_NO_INPUT.get(name, 0)
+def test_query_accepts_tables_without_rows(request, outcome, empty_dir, name):
+    assert len(outcome(request.node, empty_dir).rows) == ROWS_FOR_NO_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__ in ADDING_COUNTERS])
-def test_corrupt_counters_cannot_stop_a_query(spark, overflowing_dir, name):
-    QUERIES[name](spark, overflowing_dir).collect()
+def test_corrupt_counters_cannot_stop_a_query(request, outcome, overflowing_dir, name):
+    outcome(request.node, overflowing_dir)
 
 
 def test_every_query_says_what_it_is_for():
