@@ -22,8 +22,10 @@ MOST_TOPICS = 128
 # Topics start this close to one another, so that the data decides how they part.
 _START_NOISE = 0.1
 
-# A topic of average size is taken to have every word this many more times than it does.
-_SMOOTHING = 3
+# A topic of average size is taken to have every word this many more times than it does, or this share
+# of its size if that is more. Otherwise a few rare words would hold each text in the topic it started in.
+_EXTRA_COUNT = 3
+_EXTRA_SHARE = 5e-5
 
 
 def with_topics(texts: DataFrame, word_array: str, k: int, passes: int = 7, seed: int = 0) -> DataFrame:
@@ -67,7 +69,7 @@ def telling_words(texts: DataFrame, word_array: str, k: int) -> DataFrame:
 def _log_chances(counts: np.ndarray) -> np.ndarray:
     """Smooth each topic in proportion to its size. Equal amounts would let large topics swallow small ones."""
     sizes = counts.sum(axis=1, keepdims=True) + 1
-    return np.log(counts / sizes + _SMOOTHING / sizes.mean()).astype(np.float32)
+    return np.log(counts / sizes + max(_EXTRA_COUNT / sizes.mean(), _EXTRA_SHARE)).astype(np.float32)
 
 
 def _share_function(model: Broadcast) -> Callable[[pa.ListArray, np.ndarray], np.ndarray]:

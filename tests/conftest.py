@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             # The tables are tiny, so clearing large memory pages would take most of each task's time.
             "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -105,3 +105,11 @@ def test_group_leaders_are_picked_before_the_shuffle(spark, awkward_dir, name):
 
 def test_a_record_is_parsed_once_when_looking_for_problems(spark, awkward_dir):
     assert plan_of(QUERIES["csv_parse_problems"](spark, awkward_dir)).count("from_csv") == 1
+
+
+@pytest.mark.parametrize("name", ["top_title_words", "top_title_bigrams"])
+def test_a_ranking_and_its_threshold_share_one_count(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    result.collect()
+    # One subquery finds the threshold and one the highest count; the plan prints each of them twice.
+    assert len(set(re.findall(r"ReusedExchange \[(?:word|ngram)#\d+, count#", plan_of(result)))) == 2
