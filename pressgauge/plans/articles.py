@@ -34,6 +34,11 @@ def status(junk_sources: Collection[str] = JUNK_SOURCES) -> Column:
     return failed.otherwise(CLEAN)
 
 
+def total_comments() -> Column:
+    """The sum of the two comment counters, null if either is or if it overflows."""
+    return F.try_add(SITE_COMMENTS, PLUGIN_COMMENTS)
+
+
 def total_engagements() -> Column:
     """The sum of the four counters, null if any of them is. A corrupt counter that overflows it gives null too."""
     return reduce(F.try_add, COUNTERS)
@@ -55,12 +60,7 @@ def clean_articles(raw: DataFrame, junk_sources: Collection[str] = JUNK_SOURCES)
     return (
         valid_articles(raw, junk_sources)
         .where(~all_null(COUNTERS))
-        .withColumns(
-            {
-                "top_article": recode("top_article", TOP_LABELS),
-                COMMENTS: F.try_add(SITE_COMMENTS, PLUGIN_COMMENTS),
-            }
-        )
+        .withColumns({"top_article": recode("top_article", TOP_LABELS), COMMENTS: total_comments()})
     )
 
 

@@ -15,7 +15,7 @@ from pressgauge.operators.quantiles import histogram, quantile
 from pressgauge.operators.regression import fit_within_groups
 from pressgauge.operators.tokens import remaining_words, word_tokens
 from pressgauge.operators.topics import telling_words, with_topics
-from pressgauge.plans.articles import TOTAL, fully_counted, total_engagements
+from pressgauge.plans.articles import TOTAL, fully_counted, total_comments, total_engagements
 from pressgauge.plans.polarity import group_scorecard, score_all
 from pressgauge.session import stage
 from pressgauge.sources.schema import COMMENTS, COUNTERS, METRICS, REACTIONS, SHARES
@@ -66,7 +66,10 @@ def engagement_segments(clean: DataFrame, k: int = 5, tolerance: float = 0.015)
     Segments are numbered from the least engaged with. The search starts from ``k`` equal bands of total
     engagement, so it always fits at least as well as that simple grouping.
     """
-    articles = _non_negative(clean).select("news_id", *METRICS, total_engagements().alias(TOTAL))
+    # As doubles the sums cannot overflow, so an article with a corrupt counter still gets a segment.
+    counts = _non_negative(clean).withColumns({name: F.col(name).cast("double") for name in COUNTERS})
+    sums = {COMMENTS: total_comments(), TOTAL: total_engagements()}
+    articles = counts.withColumns(sums).select("news_id", *METRICS, TOTAL)
     logs = {metric: _log_count(metric) for metric in METRICS}
     points = stage(articles.groupBy(*METRICS).count().withColumns(logs), "points")
     centres = k_means(points, METRICS, "count", _band_means(articles, k), k, tolerance)
@@ -95,7 +98,7 @@ def _band_means(articles: DataFrame, bands: int) -> list[Point]:
     if not starts:
         return []
     at_starts = quantile(TOTAL, [start / max(n - 1, 1) for start in starts])
-    edge_totals = {round(total) for total in histogram(articles, [], TOTAL).agg(at_starts).first()[0]}
+    edge_totals = {round(total, 0) for total in histogram(articles, [], TOTAL).agg(at_starts).first()[0]}
 
     # Ids matter only within a total that a band's edge runs through, and not for 0, whose points are equal.
     tie_break = F.when(F.col(TOTAL).isin(edge_totals - {0}), F.col("news_id")).alias("news_id")

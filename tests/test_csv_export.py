@@ -1,4 +1,6 @@
+import csv
 import gzip
+import random
 from datetime import datetime
 
 import pytest
@@ -8,7 +10,7 @@ from pressgauge.sources import csv_export
 from pressgauge.sources.csv_export import land_records, read_export, read_inferred
 from pressgauge.sources.schema import ARTICLE
 from tests import brute_force
-from tests.awkward_data import HEADER
+from tests.awkward_data import HEADER, as_record
 from tests.helpers import assert_same_rows, frame, rows_of, stored_rows
 
 RECORDS = "record_id bigint, file_name string, record_text string"
@@ -95,3 +97,21 @@ def test_inferred_columns_are_those_of_the_header(spark, data_root):
     assert profile["news_id"].data_type == "int"
     authors = [brute_force.parse_record(row["record_text"])[3] for row in data_records(folder)]
     assert profile["author"].n_null == authors.count(None)
+
+
+def test_random_mixes_of_special_characters_survive_the_round_trip(spark, tmp_path):
+    # Made-up records that consist of little but the characters with a meaning in CSV.
+    rng = random.Random(0)
+    pieces = ['"', '"', ",", "\n", "\r", "\\", " ", "\t", "a", "6", "NA", "é", "#"]
+    texts = [
+        as_record(
+            ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(rng.choice([1, 9, 15, 15, 17]))],
+            rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+        )
+        for _ in range(4000)
+    ]
+    records = frame(spark, [(n, "a.csv", text) for n, text in enumerate(texts)], RECORDS)
+    land_records(records, str(tmp_path / "out"))
+    assert_same_rows(read_export(spark, str(tmp_path / "out"), "\n"), map(brute_force.parse_record, texts))
+    expected = [(n, "a.csv", *problem) for n, text in enumerate(texts) for problem in brute_force.record_problems(text)]
+    assert_same_rows(csv_export.find_problems(records), expected)

@@ -5,13 +5,13 @@ from typing import NamedTuple
 
 import pytest
 
-from pressgauge.queries import engagement, publishers
+from pressgauge.queries import engagement, models, publishers
 from pressgauge.queries.catalog import all_queries, defining_sql
 from tests import awkward_data
 from tests.helpers import arrow_table, article, assert_same_rows, plan_of, run_sql
 
 QUERIES = all_queries()
-ADDING_COUNTERS = (publishers.__name__, engagement.__name__)
+ADDING_COUNTERS = (publishers.__name__, engagement.__name__, models.__name__)
 
 # How many rows the queries with a fixed layout return for tables without rows. All others return none.
 ROWS_FOR_NO_INPUT = {
@@ -46,7 +46,8 @@ def overflowing_dir(tmp_path_factory):
     # Made-up corrupt counters at the limits of a bigint.
     counts = [(2**63 - 1,) * 4, (2**63 - 1, 0, 0, 0), (-(2**63), 0, 0, 0), (1, 2, 3, 4), (2**63 - 1, 0, 0, 0)]
     rows = [article(n, values, top_article=n % 2) for n, values in enumerate(counts * 3)]
-    return awkward_data.write_tables(tmp_path_factory.mktemp("overflowing"), {"news_articles": arrow_table(rows)})
+    tables = {**awkward_data.tables(), "news_articles": arrow_table(rows)}
+    return awkward_data.write_tables(tmp_path_factory.mktemp("overflowing"), tables)
 
 
 class Outcome(NamedTuple):
