@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings; they only make large runs cheaper.
@@ -66,6 +67,24 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     It has more fixed cost than :func:`materialize`, but readers can prune columns and the optimizer
     knows the true size, so it suits tables with a row per article or word.
     """
-    path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return ScratchTable(df, purpose).rows
+
+
+class ScratchTable:
+    """A staged table that its maker can remove once nothing will read its ``rows`` again."""
+
+    def __init__(self, df: DataFrame, purpose: str):
+        self._path = new_folder(df.sparkSession, purpose)
+        df.write.parquet(self._path)
+        self.rows = df.sparkSession.read.schema(df.schema).parquet(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder that this object wrote."""
+        file_system, path = hadoop_path(self.rows.sparkSession, self._path)
+        file_system.delete(path, True)
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location, which reach every store that Spark can read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
