@@ -16,15 +16,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from pressgauge.llm.bpe_merges import MergeTable
-from pressgauge.llm.tasks import blocks, map_texts, offsets_of, ship_library
+from pressgauge.llm.bpe_merges import BYTE_LETTERS, MergeTable
+from pressgauge.llm.tasks import blocks, bytes_of, map_texts, offsets_of, ship_library
 
 _MEMO_BYTES = 32 << 20
 _IDS_PER_STEP = 1 << 20
 _ASCII_SPACES = " \t\n\v\f\r"
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LETTERS_TO_BYTES = {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
+
+# Latin-1 letters followed by such punctuation are split and lower-cased alike in every version of Unicode.
+_PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN_PUNCTUATION = ".,;:!?)\"#$%&*"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -90,14 +94,16 @@ class BlockCoder:
         self._added = {token["content"]: token["id"] for token in added}
         spelled_out = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._added_pattern = re.compile(f"({spelled_out or '(?!)'})")
-        self._drops_spaces = _drops_spaces(settings) and not set(_ASCII_SPACES) & set("".join(self._added))
+        could_be_missed = re.compile(f"[{_ASCII_SPACES}]|^[{_PLAIN_LETTERS}{_PLAIN_PUNCTUATION}]*$")
+        self._drops_spaces = _drops_spaces(settings) and not any(map(could_be_missed.search, self._added))
+        self._lower_case = "Lowercase" in str(settings["normalizer"])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the non-null texts."""
         if self._drops_spaces:
-            ids = _concatenated(pc.ascii_split_whitespace(texts), self._chunk_memo)
+            ids = _concatenated(pc.ascii_split_whitespace(texts), self._encode_chunks)
         else:
-            ids = self._encode_chunks(texts.to_pylist())
+            ids = self._encode_any(texts)
         return ids.cast(pa.list_(pa.int32()))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -114,7 +120,7 @@ class BlockCoder:
     @cached_property
     def merges(self) -> MergeTable:
         """The tokenizer's model."""
-        return MergeTable(json.loads(self._definition)["model"], ByteLevel.alphabet())
+        return MergeTable(json.loads(self._definition)["model"])
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -129,22 +135,45 @@ class BlockCoder:
 
     @cached_property
     def _chunk_memo(self) -> "_Memo":
-        return _Memo(self._encode_chunks)
+        return _Memo(self._encode_any)
 
     @cached_property
     def _word_memo(self) -> "_Memo":
-        # An added token stands for itself behind a space, which the byte-level alphabet does not have.
-        return _Memo(self.merges.encode, {f" {token}": [id_] for token, id_ in self._added.items()})
-
-    def _encode_chunks(self, chunks: list[str]) -> pa.LargeListArray:
+        added = {_as_added(token): [id_] for token, id_ in self._added.items()}
+        return _Memo(self.merges.encode, {b"": []} | added)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.LargeListArray:
+        """The ids of stretches without white space. Most are a plain word, which is split from its punctuation here."""
+        coded = chunks.dictionary_encode()
+        stems = pc.ascii_rtrim(coded.dictionary, _PLAIN_PUNCTUATION)
+        is_plain = pc.match_substring_regex(stems, f"^[{_PLAIN_LETTERS}]*$").to_numpy(zero_copy_only=False)
+        plain = coded.dictionary.filter(is_plain)
+        data, offsets = bytes_of(pc.utf8_lower(plain) if self._lower_case else plain)
+        cuts = offsets.repeat(2)[:-1]
+        cuts[1::2] += pc.binary_length(stems).to_numpy()[is_plain]
+        halves = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        plain_ids = _concatenated(pa.LargeListArray.from_arrays(np.arange(0, len(cuts), 2), halves), self._word_memo)
+        ids = pa.concat_arrays([plain_ids, self._chunk_memo(coded.dictionary.filter(~is_plain))])
+        source = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return ids.take(source[coded.indices.to_numpy()])
+
+    def _encode_any(self, texts: pa.Array) -> pa.LargeListArray:
         normalize = self._library.normalizer.normalize_str if self._library.normalizer else str
         split = self._library.pre_tokenizer.pre_tokenize_str
         words, ends = [], [0]
-        for chunk in chunks:
-            for index, part in enumerate(self._added_pattern.split(chunk)):
-                words += [f" {part}"] if index % 2 else [word for word, _ in split(normalize(part))]
+        for text in texts.cast(pa.large_string()).to_pylist():
+            for index, part in enumerate(self._added_pattern.split(text)):
+                if index % 2:
+                    words.append(_as_added(part))
+                else:
+                    words += [word.translate(_LETTERS_TO_BYTES).encode("latin-1") for word, _ in split(normalize(part))]
             ends.append(len(words))
-        return _concatenated(pa.LargeListArray.from_arrays(ends, pa.array(words, pa.large_string())), self._word_memo)
+        return _concatenated(pa.LargeListArray.from_arrays(ends, pa.array(words, pa.large_binary())), self._word_memo)
+
+
+def _as_added(token: str) -> bytes:
+    """An added token as a word that no text has, since UTF-8 never uses the byte 0xFF."""
+    return b"\xff" + token.encode()
 
 
 def _drops_spaces(settings: dict) -> bool:
@@ -166,24 +195,24 @@ def _concatenated(parts: pa.ListArray, ids_of: Callable[[pa.Array], pa.LargeList
 class _Memo:
     """Remembers the ids of strings, and starts afresh when it has outgrown its memory."""
 
-    def __init__(self, encode: Callable[[list[str]], pa.LargeListArray], fixed: dict[str, list[int]] | None = None):
+    def __init__(self, encode: Callable[[pa.Array], pa.LargeListArray], fixed: dict[bytes, list[int]] | None = None):
         self._encode, self._fixed = encode, fixed or {}
         self._forget()
 
     def _forget(self) -> None:
-        self._strings = pa.array(self._fixed.keys(), pa.large_string())
+        self._strings = pa.array(self._fixed.keys(), pa.large_binary())
         self._ids = pa.array(self._fixed.values(), pa.large_list(pa.int32()))
 
     def __call__(self, strings: pa.Array) -> pa.LargeListArray:
         if self._strings.nbytes + self._ids.nbytes > _MEMO_BYTES:
             self._forget()
-        coded = strings.cast(pa.large_string()).dictionary_encode()
+        coded = strings.cast(pa.large_binary()).dictionary_encode()
         # Hashing the block's few strings and probing with the many known ones is cheaper than the reverse.
         asked_as = pc.index_in(self._strings, coded.dictionary).fill_null(-1).to_numpy()
         place = np.full(len(coded.dictionary), -1)
         place[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
         new = coded.dictionary.filter(place < 0)
         place[place < 0] = len(self._strings) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode(new.to_pylist())])
+        ids = pa.concat_arrays([self._ids, self._encode(new)])
         self._strings, self._ids = pa.concat_arrays([self._strings, new]), ids
         return ids.take(place).take(coded.indices)

@@ -8,34 +8,40 @@ once, all pairs are checked together, and only the words with a failing pair are
 import heapq
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from pressgauge.llm.tasks import offsets_of
+from pressgauge.llm.tasks import bytes_of, offsets_of
+
+# Byte-level tokenizers write printable bytes as themselves and the others as the code points from 256 up.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+BYTE_LETTERS = [chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)]
 
 _NONE = np.iinfo(np.int32).max
 
+# Merging side by side takes time in the square of a word's length, so longer words use a priority queue.
+_SHORT_WORD_BYTES = 64
+
 
 class _PairLookup:
     """A map from pairs of numbers to numbers, for whole arrays of pairs."""
 
     def __init__(self, entries: dict[tuple[int, int], int]):
-        table = np.array(sorted((first << 32 | second, value) for (first, second), value in entries.items()))
-        self._keys, self._values = table.T.copy()
+        self._keys = pd.Index([first << 32 | second for first, second in entries], np.int64)
+        self._values = np.array([*entries.values(), _NONE], np.int64)
 
     def __call__(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        keys = first << 32 | second
-        nearest = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
-        return np.where(self._keys[nearest] == keys, self._values[nearest], _NONE)
+        return self._values[self._keys.get_indexer(first << 32 | second)]
 
 
 class MergeTable:
     """The vocabulary and ranked merges of a byte-level BPE model, given as in a ``tokenizers`` JSON file."""
 
-    def __init__(self, model: dict, alphabet: list[str]):
+    def __init__(self, model: dict):
         vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(pairs)}
-        self._results = [vocabulary[left + right] for left, right in pairs]
+        self._results = np.array([vocabulary[left + right] for left, right in pairs], np.int64)
         self._rank_of_pair = _PairLookup(self._ranks)
 
         # For each token, the rank of the merge that makes it (-1 for a single symbol) and the two parts.
@@ -47,20 +53,18 @@ class MergeTable:
         if len(set(self._results)) < len(pairs) or (newest_part >= np.arange(len(pairs))).any():
             raise ValueError("each token must come from one merge, ranked after those of its parts")
 
-        self._inner_symbol, self._final_symbol = np.zeros((2, ord(max(alphabet)) + 1), np.int64)
-        for letter in alphabet:
-            self._inner_symbol[ord(letter)] = vocabulary[letter]
-            self._final_symbol[ord(letter)] = vocabulary[letter + word_end]
-        self._build_trie({vocabulary[letter + ending] for letter in alphabet for ending in ("", word_end)})
+        self._inner_symbol = np.array([vocabulary[letter] for letter in BYTE_LETTERS])
+        self._final_symbol = np.array([vocabulary[letter + word_end] for letter in BYTE_LETTERS])
+        self._build_trie({*self._inner_symbol.tolist(), *self._final_symbol.tolist()})
 
     def _build_trie(self, symbols: set[int]) -> None:
         """Index the tokens that merge back into themselves; no other can be part of an encoding."""
-        made = np.array(self._results)
+        made = self._results
         intact = self._compatible(self._left[made], self._right[made], self._made_at[made])
         spellings = {symbol: (symbol,) for symbol in symbols}
         for (left, right), rank in self._ranks.items():
             if intact[rank] and left in spellings and right in spellings:
-                spellings[self._results[rank]] = spellings[left] + spellings[right]
+                spellings[made.item(rank)] = spellings[left] + spellings[right]
         children, tokens = {}, {}
         for token, spelling in spellings.items():
             node = 0
@@ -71,25 +75,25 @@ class MergeTable:
         self._token_at = np.full(len(children) + 1, -1)
         self._token_at[list(tokens)] = list(tokens.values())
 
-    def encode(self, words: list[str]) -> pa.LargeListArray:
-        """The tokens of each non-empty word, which is written in the byte-level alphabet."""
-        symbols, bounds = self.symbols(words)
-        tokens, word = self.propose(symbols, bounds)
+    def encode(self, words: pa.Array) -> pa.LargeListArray:
+        """The tokens of each non-empty word, given as bytes."""
+        tokens, word = self.propose(*self.symbols(words))
         failing = self.failing_words(tokens, word)
-        merged = [self.merge(symbols[bounds[index] : bounds[index + 1]].tolist()) for index in failing]
+        is_short = np.diff(bytes_of(words)[1])[failing] <= _SHORT_WORD_BYTES
+        short, long = failing[is_short], failing[~is_short]
 
-        offsets = offsets_of(np.bincount(word, minlength=len(words)))
-        proposed = pa.LargeListArray.from_arrays(offsets, tokens.astype(np.int32))
+        proposed = _token_lists(tokens, word, len(words))
+        merged_short = _token_lists(*self._merge_side_by_side(*self.symbols(words.take(short))), len(short))
+        merged_long = [self._merge_by_queue(self.symbols(words[index : index + 1])[0].tolist()) for index in long]
         source = np.arange(len(words))
-        source[failing] = len(words) + np.arange(len(failing))
-        return pa.concat_arrays([proposed, pa.array(merged, proposed.type)]).take(source)
+        source[np.append(short, long)] = len(words) + np.arange(len(failing))
+        return pa.concat_arrays([proposed, merged_short, pa.array(merged_long, proposed.type)]).take(source)
 
-    def symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unmerged tokens of all words end to end, and the offsets of the words."""
-        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-        bounds = offsets_of([len(word) for word in words])
-        symbols = self._inner_symbol[letters]
-        symbols[bounds[1:] - 1] = self._final_symbol[letters[bounds[1:] - 1]]
+        data, bounds = bytes_of(words)
+        symbols = self._inner_symbol[data]
+        symbols[bounds[1:] - 1] = self._final_symbol[data[bounds[1:] - 1]]
         return symbols, bounds
 
     def propose(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,8 +141,30 @@ class MergeTable:
             left, right = np.where(undo_left, self._right[left], left), np.where(undo_left, right, self._left[right])
         return compatible
 
-    def merge(self, symbols: list[int]) -> list[int]:
-        """Exact encoding of one word: apply the lowest-ranked merge until none is left, in n log n steps."""
+    def _merge_side_by_side(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exact encoding: in each step, every word that has a merge left applies its lowest-ranked, leftmost one."""
+        tokens, place = symbols.copy(), np.arange(len(symbols))
+        before, after = place - 1, place + 1
+        before[bounds[:-1]] = after[bounds[1:] - 1] = -1
+        # The rank of the merge with the next token, then the place, so that the lowest number is the one to apply.
+        no_merge = np.int64(_NONE) << 32
+        offers = np.full(len(tokens), no_merge)
+        changed = place
+        while len(changed):
+            changed = changed[after[changed] >= 0]
+            offers[changed] = self._rank_of_pair(tokens[changed], tokens[after[changed]]) << 32 | changed
+            best = np.minimum.reduceat(offers, bounds[:-1])
+            rank, at = np.divmod(best[best < no_merge], 1 << 32)
+            absorbed = after[at]
+            tokens[at], tokens[absorbed], after[at] = self._results[rank], -1, after[absorbed]
+            offers[at] = offers[absorbed] = no_merge
+            followed = at[after[at] >= 0]
+            before[after[followed]] = followed
+            changed = np.append(at, before[at][before[at] >= 0])
+        return tokens[tokens >= 0], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[tokens >= 0]
+
+    def _merge_by_queue(self, symbols: list[int]) -> list[int]:
+        """The same for a single word, in n log n steps."""
         # The last cell is a blank neighbour for both ends of the word.
         tokens = [*symbols, None]
         before, after = list(range(-1, len(symbols))), list(range(1, len(tokens) + 1))
@@ -149,10 +175,14 @@ class MergeTable:
             rank, at = heapq.heappop(queue)
             absorbed = after[at]
             if ranks.get((tokens[at], tokens[absorbed])) == rank:
-                tokens[at], tokens[absorbed] = self._results[rank], None
+                tokens[at], tokens[absorbed] = self._results.item(rank), None
                 after[at] = after[absorbed]
                 before[after[at]] = at
                 for first in (before[at], at):
                     if first >= 0 and (pair := (tokens[first], tokens[after[first]])) in ranks:
                         heapq.heappush(queue, (ranks[pair], first))
         return [token for token in tokens if token is not None]
+
+
+def _token_lists(tokens: np.ndarray, word: np.ndarray, words: int) -> pa.LargeListArray:
+    return pa.LargeListArray.from_arrays(offsets_of(np.bincount(word, minlength=words)), tokens.astype(np.int32))

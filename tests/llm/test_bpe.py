@@ -54,14 +54,18 @@ def test_any_text_is_coded_as_the_library_does(coder, library, texts):
 def test_a_word_fails_verification_exactly_if_its_proposal_is_wrong(coder, library):
     chance = random.Random(0)
     alphabets = ["a", "ab", "eht", "!.-", "abcdefghijklmnopqrstuvwxyz"]
-    words = ["".join(chance.choices(letters, k=chance.randint(1, 30))) for letters in alphabets * 1000]
-    symbols, bounds = coder.merges.symbols(words)
+    words = ["".join(chance.choices(letters, k=chance.randint(1, 80))) for letters in alphabets * 1000]
+    symbols, bounds = coder.merges.symbols(pa.array(words))
     tokens, word = coder.merges.propose(symbols, bounds)
     right = [[token.id for token in library.model.tokenize(text)] for text in words]
     wrong = [index for index, ids in enumerate(right) if tokens[word == index].tolist() != ids]
     assert 0 < len(wrong) < len(words)
     assert coder.merges.failing_words(tokens, word).tolist() == wrong
-    assert coder.merges.encode(words).to_pylist() == right
+    assert coder.merges.encode(pa.array(words)).to_pylist() == right
+
+
+def test_every_latin_character_beside_letters_and_punctuation(coder, library):
+    assert_like_library(coder, library, [f"{chr(code)} A{chr(code)}b?! b.{chr(code)}" for code in range(0x250)])
 
 
 def test_forgetting_known_words_changes_nothing(coder, library, monkeypatch):
