@@ -106,7 +106,8 @@ def _word_hashes(tokens: Column) -> Column:
 def _joined(hashes: Column, length: int) -> Column:
     """From the hashes of all runs of ``length`` words, those of all runs twice as long."""
     runs = F.greatest(F.size(hashes) - length, F.lit(0))
-    return F.transform(F.slice(hashes, 1, runs), lambda first, at: F.xxhash64(first, hashes[at + length]))
+    halves = F.slice(hashes, 1, runs), F.slice(hashes, length + 1, runs)
+    return F.zip_with(*halves, lambda first, second: F.shiftleft(first, length).bitwiseXOR(second))
 
 
 def _bucket(gram: Column, buckets: int) -> Column:

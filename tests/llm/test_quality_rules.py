@@ -29,10 +29,7 @@ def base_measures(text):
 
 def buckets_of(text, buckets):
     singles = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words_of(text)]
-    pairs = [
-        xxhash.xxh64_intdigest(second.to_bytes(8, "little"), xxhash.xxh64_intdigest(first.to_bytes(8, "little"), 42))
-        for first, second in zip(singles, singles[1:])
-    ]
+    pairs = [(first << 1 ^ second) % (1 << 64) for first, second in zip(singles, singles[1:])]
     return [gram % buckets for gram in singles + pairs]
 
 
