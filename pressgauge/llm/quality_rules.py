@@ -6,6 +6,7 @@ zero or more if it reads like the trusted texts, and negative if its n-grams are
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +20,21 @@ _WINDOW_WORDS = 8
 _UNIT = 1e-4
 
 
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 16, prior: float = 20.0) -> list[int]:
-    """For each bucket, the log of its probability among the ``trusted`` texts over that among the ``raw`` ones.
+def fit_log_ratios(docs: DataFrame, trusted: Column, bucket_bits: int = 16, prior: float = 20.0) -> list[int]:
+    """For each bucket, the log of its probability in the ``text`` of the ``trusted`` rows over that in all rows.
 
-    Every n-gram of both tables is counted. ``prior`` is added to a bucket's trusted count and to the count that the
-    raw corpus predicts for it, so thin evidence gives a ratio near one, and no trusted text gives exactly one.
+    Every n-gram is counted. ``prior`` is added to a bucket's trusted count and to the count that the raw corpus
+    predicts for it, so thin evidence gives a ratio near one, and no trusted text gives exactly one.
     """
-    texts = trusted.select(text_or_empty().alias("text"), F.lit(True).alias("trusted")).unionByName(
-        raw.select(text_or_empty().alias("text"), F.lit(False).alias("trusted"))
-    )
-    grams = let(_word_hashes(words(F.col("text"))), lambda singles: F.concat(singles, _joined(singles, 1)))
-    hashed = texts.select("trusted", F.explode(grams).alias("gram"))
-    by_bucket = hashed.groupBy(_bucket(F.col("gram"), buckets))
-    counts = by_bucket.agg(F.count_if("trusted"), F.count_if(~F.col("trusted"))).collect()
+    buckets = 1 << bucket_bits
+    texts = docs.select(words(text_or_empty()).alias("words"), trusted.alias("trusted"))
+    # Exploding first keeps the hashing in generated code; array lambdas are interpreted.
+    tokens = texts.select("*", F.posexplode_outer("words").alias("at", "word")).where(F.col("word").isNotNull())
+    single, following = F.hash("word"), F.get("words", F.col("at") + 1)
+    pair = F.when(following.isNotNull(), _pair_hash(single, F.hash(following)))
+    grams = tokens.select("trusted", single.alias("single"), pair.alias("pair")).unpivot("trusted", None, "n", "gram")
+    by_bucket = grams.groupBy(F.col("gram").bitwiseAND(buckets - 1)).agg(F.count_if("trusted"), F.count("*"))
+    counts = [row for row in by_bucket.collect() if row[0] is not None]
     share = sum(row[1] for row in counts) / max(sum(row[2] for row in counts), 1)
     ratios = [0] * buckets
     for bucket, in_trusted, in_raw in counts:
@@ -56,13 +59,13 @@ def judge(
     text has zeros throughout and fails. An empty table gives an empty one.
     """
     # One string constant reaches the JVM in one call, and the optimizer folds it into the array.
-    table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<int>")
+    table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<long>")
 
     def measures(tokens: Column, singles: Column, pairs: Column) -> Column:
         def add_ratio(total: Column, gram: Column) -> Column:
-            return total + table[_bucket(gram, len(log_ratios))]
+            return total + table[gram.bitwiseAND(len(log_ratios) - 1)]
 
-        ratio = F.aggregate(F.concat(singles, pairs), F.lit(0).cast("long"), add_ratio)
+        ratio = F.aggregate(pairs, F.aggregate(singles, F.lit(0).cast("long"), add_ratio), add_ratio)
         return F.struct(
             F.size(tokens).cast("long").alias("n_words"),
             F.length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
@@ -72,8 +75,8 @@ def judge(
 
     def measure(tokens: Column) -> Column:
         return let(
-            _word_hashes(tokens),
-            lambda singles: let(_joined(singles, 1), lambda pairs: measures(tokens, singles, pairs)),
+            F.transform(tokens, lambda word: F.hash(word)),
+            lambda singles: let(_combined(singles, 1, _pair_hash), lambda pairs: measures(tokens, singles, pairs)),
         )
 
     text = F.col("text")
@@ -99,19 +102,14 @@ def keep_good(docs: DataFrame, log_ratios: list[int], **limits: float) -> DataFr
     return unwrap_rows(judge(wrap_rows(docs, text=F.col("text")), log_ratios, **limits).where("kept"))
 
 
-def _word_hashes(tokens: Column) -> Column:
-    return F.transform(tokens, lambda word: F.xxhash64(word))
-
-
-def _joined(hashes: Column, length: int) -> Column:
-    """From the hashes of all runs of ``length`` words, those of all runs twice as long."""
-    runs = F.greatest(F.size(hashes) - length, F.lit(0))
-    halves = F.slice(hashes, 1, runs), F.slice(hashes, length + 1, runs)
-    return F.zip_with(*halves, lambda first, second: F.shiftleft(first, length).bitwiseXOR(second))
+def _pair_hash(first: Column, second: Column) -> Column:
+    return F.shiftleft(first, 1).bitwiseXOR(second)
 
 
-def _bucket(gram: Column, buckets: int) -> Column:
-    return F.pmod(gram, F.lit(buckets)).cast("int")
+def _combined(hashes: Column, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each hash with the one ``distance`` places further on, where there is one."""
+    count = F.greatest(F.size(hashes) - distance, F.lit(0))
+    return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, distance + 1, count), combine)
 
 
 def _repeats(values: Column) -> Column:
@@ -119,7 +117,7 @@ def _repeats(values: Column) -> Column:
 
 
 def _repeat_words(tokens: Column, pairs: Column) -> Column:
-    """Windows with different hashes differ, so only a text with a repeated hash has its windows compared."""
+    """Equal windows start and end in equal pairs, so only a text that repeats such ends has its windows compared."""
 
     def window(start: Column) -> Column:
         content = F.concat_ws(" ", *(tokens[start + word] for word in range(_WINDOW_WORDS)))
@@ -137,5 +135,5 @@ def _repeat_words(tokens: Column, pairs: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(tokens) - _WINDOW_WORDS), window))
-    suspect = _repeats(let(_joined(pairs, 2), lambda fours: _joined(fours, 4))) > 0
-    return F.when(suspect, let(let(windows, repeated_starts), covered)).otherwise(0)
+    ends = _combined(pairs, _WINDOW_WORDS - 2, lambda first, last: F.shiftleft(first, 2).bitwiseXOR(last))
+    return F.when(_repeats(ends) > 0, let(let(windows, repeated_starts), covered)).otherwise(0)

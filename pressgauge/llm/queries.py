@@ -40,10 +40,12 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return use_every_core(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
 
 
-def trusted_documents(docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the ``labels`` table marks as of good quality."""
+def quality_log_ratios(docs: DataFrame, folder: str) -> list[int]:
+    """The n-gram model of the quality rules, trusting the documents that the ``labels`` table marks as good."""
     labels = docs.sparkSession.read.parquet(f"{folder}/labels.parquet")
-    return docs.join(broadcast_if_small(labels.where("quality = 1").select("doc_id")), "doc_id", "left_semi")
+    good = labels.where("quality = 1").select("doc_id", "quality").distinct()
+    marked = docs.select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left")
+    return quality_rules.fit_log_ratios(marked, F.col("quality").isNotNull())
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by surface rules and by how much it reads like those labelled good."""
     docs = read_documents(spark, folder).select("doc_id", "text")
-    return quality_rules.judge(docs, quality_rules.fit_log_ratios(trusted_documents(docs, folder), docs)).drop("text")
+    return quality_rules.judge(docs, quality_log_ratios(docs, folder)).drop("text")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

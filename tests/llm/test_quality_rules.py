@@ -3,7 +3,6 @@ import re
 from collections import Counter
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from pressgauge.llm.quality_rules import fit_log_ratios, judge, keep_good
@@ -27,10 +26,13 @@ def base_measures(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
-def buckets_of(text, buckets):
-    singles = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words_of(text)]
-    pairs = [(first << 1 ^ second) % (1 << 64) for first, second in zip(singles, singles[1:])]
-    return [gram % buckets for gram in singles + pairs]
+def buckets_of(spark, texts, buckets):
+    """The buckets of the words and word pairs of each text."""
+    vocabulary = documents(spark, [(0, word) for text in texts for word in words_of(text)])
+    hashes = dict(vocabulary.select("text", F.hash("text")).collect())
+    for text in texts:
+        singles = [hashes[word] for word in words_of(text)]
+        yield [gram % buckets for gram in singles + [one << 1 ^ other for one, other in zip(singles, singles[1:])]]
 
 
 def numbered(count, start=0):
@@ -51,18 +53,19 @@ def test_base_measures_equal_brute_force(spark):
 def test_the_score_is_the_log_likelihood_ratio_per_gram(spark):
     texts = [prose(seed, 40) for seed in range(6)] + [junk(0, 40), "word", None]
     docs = documents(spark, list(enumerate(texts)))
-    trusted, raw = (Counter(gram for text in part for gram in buckets_of(text, 64)) for part in (texts[:3], texts))
+    grams = list(buckets_of(spark, texts, 64))
+    trusted, raw = Counter(sum(grams[:3], [])), Counter(sum(grams, []))
     share = trusted.total() / raw.total()
-    scores = judge(docs, fit_log_ratios(docs.where("doc_id < 3"), docs, buckets=64, prior=2)).collect()
+    scores = judge(docs, fit_log_ratios(docs, F.col("doc_id") < 3, bucket_bits=6, prior=2)).collect()
     for row in scores:
-        ratios = [math.log((trusted[gram] + 2) / (share * raw[gram] + 2)) for gram in buckets_of(row.text, 64)]
+        ratios = [math.log((trusted[gram] + 2) / (share * raw[gram] + 2)) for gram in grams[row.doc_id]]
         assert row.log_ratio == pytest.approx(sum(ratios) / max(len(ratios), 1), abs=1e-4)
 
 
 def test_junk_that_passes_the_base_rules_goes_and_untrusted_prose_stays(spark):
     rows = [(seed, prose(seed, 150)) for seed in range(200)] + [(seed, junk(seed, 150)) for seed in range(200, 245)]
     docs = documents(spark, rows).withColumn("kept", F.lit("mine"))
-    kept = keep_good(docs, fit_log_ratios(docs.where("doc_id < 100"), docs))
+    kept = keep_good(docs, fit_log_ratios(docs, F.col("doc_id") < 100))
     assert not any(base_measures(text)[-1] for _, text in rows)
     assert_same_rows(kept, [(*row, "mine") for row in rows[:200]])
 
@@ -74,5 +77,5 @@ def test_scoring_needs_no_python_and_no_shuffle(spark, data_root):
 
 def test_without_trusted_texts_only_the_base_rules_decide(spark):
     nothing = documents(spark, [])
-    assert set(fit_log_ratios(nothing, documents(spark, [(1, junk(1))]))) == {0}
-    assert judge(nothing, fit_log_ratios(nothing, nothing)).collect() == []
+    assert set(fit_log_ratios(documents(spark, [(1, junk(1))]), F.lit(False))) == {0}
+    assert judge(nothing, fit_log_ratios(nothing, F.lit(True))).collect() == []
