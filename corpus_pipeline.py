@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.llm import language_id, quality_rules, simhash
-from pressgauge.llm.queries import packed_pieces, read_documents, trusted_documents
+from pressgauge.llm.queries import packed_pieces, quality_log_ratios, read_documents
 from pressgauge.llm.suffix_dedup import without_repeats
 from pressgauge.session import ScratchTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive, or unlike those that are labelled good."""
-    return quality_rules.keep_good(docs, quality_rules.fit_log_ratios(trusted_documents(docs, sf_dir), docs))
+    return quality_rules.keep_good(docs, quality_log_ratios(docs, sf_dir))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
