@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.operators.reshape import row_array
-from pressgauge.operators.sizing import broadcast_if_small
-from pressgauge.session import materialize, stage
+from pressgauge.operators.sizing import broadcast_if_small, broadcast_stored_if_small
+from pressgauge.session import Checkpoint, ScratchTable, stage
 
 # A node with more neighbours than this is a hub, whose edges are spread over several rows and tasks.
 NEIGHBOURS_PER_ROW = 50_000
@@ -32,22 +32,26 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     score(v) = 1 - damping + damping * sum over u of score(u) * weight(u, v) / strength(u).
     The iteration stops when the residuals prove every score to be within the relative ``tolerance``.
     """
-    edges = stage(edges.select("a", "b", "weight"), "edges")
+    stored = ScratchTable(edges.select("a", "b", "weight"), "edges")
     shards = F.ceil(F.count("*") / NEIGHBOURS_PER_ROW).cast("int").alias("shards")
-    nodes = materialize(both_directions(edges).groupBy("node").agg(F.sum("weight").alias("strength"), shards))
-    links = _adjacency_lists(edges, nodes)
+    latest = Checkpoint(both_directions(stored.rows).groupBy("node").agg(F.sum("weight").alias("strength"), shards))
+    links = Checkpoint(_adjacency_lists(stored.rows, latest.rows))
+    stored.remove()
 
-    state = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
+    state = latest.rows.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
     momenta = _chebyshev_weights(damping)
     shrinkage = damping / (1 + math.sqrt(1 - damping * damping))
     error = 2 / (1 - damping)
     for _ in range(_MOST_CHECKPOINTS):
         steps_left = math.ceil(math.log(tolerance / error, shrinkage))
         for momentum in islice(momenta, min(max(steps_left, 1), _STEPS_PER_CHECKPOINT)):
-            state = _rank_step(links, state, damping, momentum)
-        state = materialize(state)
+            state = _rank_step(links.rows, state, damping, momentum)
+        superseded, latest = latest, Checkpoint(state)
+        superseded.remove()
+        state = latest.rows
         error = _relative_error_bound(state, damping)
         if error <= tolerance:
+            links.remove()
             return state.select("node", "strength", F.col("plain").alias("score"))
     raise ArithmeticError(f"scores did not reach a relative error of {tolerance}")
 
@@ -61,7 +65,7 @@ def _adjacency_lists(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     if not hubs.isEmpty():
         links = links.join(broadcast_if_small(hubs), "node", "left")
         keys.append(F.pmod(F.hash("neighbour"), F.coalesce("shards", F.lit(1))).alias("shard"))
-    return materialize(links.groupBy(*keys).agg(F.collect_list(F.struct("neighbour", "weight")).alias("links")))
+    return links.groupBy(*keys).agg(F.collect_list(F.struct("neighbour", "weight")).alias("links"))
 
 
 def _chebyshev_weights(radius: float) -> Iterator[float]:
@@ -120,21 +124,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the logarithm of a component's size, where spreading labels takes as many as its diameter.
     """
     levels = []
-    edges = stage(edges.select("a", "b"), "edges")
+    remaining = ScratchTable(edges.select("a", "b"), "edges")
     for level in count():
         lots = (F.struct(F.xxhash64(F.lit(level), end), F.col(end).alias("end")) for end in ("node", "neighbour"))
         leader = F.min(F.least(*lots))["end"].alias("component")
-        leaders = materialize(both_directions(edges).groupBy("node").agg(leader))
-        levels.append(leaders)
-        lookup = broadcast_if_small(leaders)
-        merged = edges.join(lookup.toDF("a", "from"), "a").join(lookup.toDF("b", "to"), "b")
+        levels.append(ScratchTable(both_directions(remaining.rows).groupBy("node").agg(leader), "leaders"))
+        lookup = broadcast_stored_if_small(levels[-1].rows)
+        merged = remaining.rows.join(lookup.toDF("a", "from"), "a").join(lookup.toDF("b", "to"), "b")
         between = merged.select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b")).where("a <> b")
-        edges = stage(between.distinct(), "edges")
-        if edges.isEmpty():
+        superseded, remaining = remaining, ScratchTable(between.distinct(), "edges")
+        superseded.remove()
+        if remaining.rows.isEmpty():
             break
 
-    components = levels.pop()
-    for leaders in reversed(levels):
-        final = leaders.join(components.toDF("component", "final"), "component", "left")
+    components = levels[-1].rows
+    for leaders in reversed(levels[:-1]):
+        final = leaders.rows.join(components.toDF("component", "final"), "component", "left")
         components = final.select("node", F.coalesce("final", "component").alias("component"))
+    components = stage(components, "components")
+    for table in (remaining, *levels):
+        table.remove()
     return components

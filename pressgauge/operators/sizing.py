@@ -12,6 +12,7 @@ SMALL_FILE_BYTES = 4 << 20
 BROADCAST_BYTES = 64 << 20
 
 _BYTES_PER_FIELD = 16
+_ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -35,8 +36,15 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """
     if estimated_bytes(df) <= SMALL_FILE_BYTES:
         return F.broadcast(df)
-    stored = stage(df, "lookup")
+    return broadcast_stored_if_small(stage(df, "lookup"))
+
+
+def broadcast_stored_if_small(stored: DataFrame) -> DataFrame:
+    """Like :func:`broadcast_if_small` for a table that is read straight from storage, and so needs no copy."""
     file_bytes = estimated_bytes(stored)
     if file_bytes <= SMALL_FILE_BYTES or (file_bytes <= BROADCAST_BYTES and measured_bytes(stored) <= BROADCAST_BYTES):
         return F.broadcast(stored)
+    # By default Spark leaves a hot key whole where splitting it costs a shuffle. A caller's own choice stands.
+    if stored.sparkSession.conf.get(_ALWAYS_SPLIT_HOT_KEYS, None) is None:
+        stored.sparkSession.conf.set(_ALWAYS_SPLIT_HOT_KEYS, "true")
     return stored

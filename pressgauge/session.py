@@ -1,8 +1,13 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Mapping
+from contextlib import closing
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +31,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_PACKAGE = Path(__file__).resolve().parent
+_supplied_applications: set[str] = set()
+_supplying = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, which ``settings`` may override."""
@@ -61,6 +70,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class Checkpoint:
+    """A materialized table that its maker can remove once nothing will read its ``rows`` again."""
+
+    def __init__(self, df: DataFrame):
+        self.rows = materialize(df)
+
+    def remove(self) -> None:
+        """Let Spark delete the files of this checkpoint now, rather than when it is garbage."""
+        spark, rdd = self.rows.sparkSession, self.rows._jdf.queryExecution().logical().rdd()
+        spark._jvm.org.apache.spark.rdd.ReliableRDDCheckpointData.cleanCheckpoint(spark._jsc.sc(), rdd.id())
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder.
 
@@ -88,3 +109,20 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     """The Hadoop file system and path of a location, which reach every store that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable on the executors, unless it came as an archive that they have already."""
+    context = spark.sparkContext
+    with _supplying:
+        if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+        file_system, path = hadoop_path(spark, f"{new_folder(spark, 'code')}/{_PACKAGE.name}-tasks.zip")
+        with closing(file_system.create(path)) as stream:
+            stream.write(content.getvalue())
+        context.addPyFile(file_system.makeQualified(path).toString())
+        _supplied_applications.add(context.applicationId)
