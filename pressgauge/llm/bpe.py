@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pressgauge.llm.bpe_merges import BYTE_LETTERS, MergeTable
-from pressgauge.llm.tasks import blocks, bytes_of, map_texts, offsets_of, ship_library
+from pressgauge.llm.tasks import blocks, bytes_of, map_texts, offsets_of
+from pressgauge.session import ship_library
 
 _MEMO_BYTES = 32 << 20
 _IDS_PER_STEP = 1 << 20

@@ -5,10 +5,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.llm.tasks import ship_library
 from pressgauge.operators.graph import connected_components
 from pressgauge.operators.sizing import broadcast_if_small
-from pressgauge.session import stage
+from pressgauge.session import ship_library, stage
 
 # Up to so many links, 8 MB, are united in one task. More are contracted by shuffles, with the same result.
 LINKS_PER_TASK = 500_000

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from pressgauge.llm.components import smallest_reachable, unite
 from pressgauge.llm.projection_forest import Forest, unit_vectors
-from pressgauge.llm.tasks import ship_library
 from pressgauge.operators.sizing import broadcast_if_small
-from pressgauge.session import stage
+from pressgauge.session import ship_library, stage
 
 # A leaf with more vectors than this is crowded, and is cut into blocks of about half as many.
 VECTORS_PER_TASK = 1024

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.llm.columns import unwrap_rows, wrap_rows
-from pressgauge.llm.tasks import ship_library
 from pressgauge.operators.ordering import number_rows, total_before
 from pressgauge.operators.sizing import broadcast_if_small
-from pressgauge.session import ScratchTable, stage
+from pressgauge.session import ScratchTable, ship_library, stage
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:

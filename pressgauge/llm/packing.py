@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pressgauge.llm.bpe import Codec
 from pressgauge.llm.columns import is_key, text_or_empty, unwrap_rows, wrap_rows
 from pressgauge.llm.genetic_packing import Island
-from pressgauge.llm.tasks import offsets_of, ranks_within, ship_library
-from pressgauge.session import stage
+from pressgauge.llm.tasks import offsets_of, ranks_within
+from pressgauge.session import ship_library, stage
 
 _ID_BYTES = 4
 _POPULATION = "pool long, island int, lengths array<long>, packing array<long>, bins long, evenness double"

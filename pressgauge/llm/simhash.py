@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pressgauge.llm.columns import id_order, is_key, let, text_or_empty, text_variant, unwrap_rows, words, wrap_rows
 from pressgauge.llm.components import smallest_reachable
 from pressgauge.llm.hamming_trie import spanning_links
-from pressgauge.llm.tasks import ship_library
 from pressgauge.operators.ordering import latest_per_key
 from pressgauge.operators.sizing import broadcast_if_small
-from pressgauge.session import stage
+from pressgauge.session import ship_library, stage
 
 _HASHES_PER_STEP = (1 << 16) - 1
 _KEY = ["doc", "variant"]

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pressgauge.llm import parcels
 from pressgauge.llm.columns import is_key, text_or_empty, unwrap_rows, wrap_rows
 from pressgauge.llm.suffix_index import OFFSET_BITS, Layout, SuffixIndex
-from pressgauge.llm.tasks import bytes_of, group_count, ranks_within, run_starts, ship_library
+from pressgauge.llm.tasks import bytes_of, group_count, ranks_within, run_starts
 from pressgauge.operators.sizing import broadcast_if_small
+from pressgauge.session import ship_library
 
 # Excerpts meet by the bytes that all their windows share. When a head has more anchors than a limit here, its
 # excerpts are cut into parts of so many windows, which share more bytes and so spread over more tasks.

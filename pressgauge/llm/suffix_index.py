@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from pressgauge.llm import parcels
 from pressgauge.llm.columns import id_order, text_or_empty, text_variant
-from pressgauge.llm.tasks import GOLDEN, bytes_of, group_count, run_starts, scramble, ship_library
-from pressgauge.session import ScratchTable, stage
+from pressgauge.llm.tasks import GOLDEN, bytes_of, group_count, run_starts, scramble
+from pressgauge.session import ScratchTable, ship_library, stage
 
 # A place is an anchor's position, then its distance from the first and from the last window that chose it.
 OFFSET_BITS = 16

@@ -1,43 +1,19 @@
 """Running NumPy and Arrow code inside Spark tasks, in steps of bounded size."""
 
-import io
 import math
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.session import hadoop_path, new_folder
+from pressgauge.session import ship_library
 
 # 2**64 divided by the golden ratio: multiplying by it spreads a word over the high bits.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _BLOCK_BYTES = 2 << 20
-_PACKAGE = Path(__file__).resolve().parents[1]
-_supplied_applications: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless it came as an archive that they have already."""
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    file_system, path = hadoop_path(spark, f"{new_folder(spark, 'code')}/{_PACKAGE.name}-tasks.zip")
-    stream = file_system.create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(file_system.makeQualified(path).toString())
-    _supplied_applications.add(context.applicationId)
 
 
 def group_count(spark: SparkSession, total: int, per_group: int) -> int:

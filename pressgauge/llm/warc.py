@@ -19,10 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pressgauge.llm.columns import is_key, text_or_empty
 from pressgauge.llm.seekable_zstd import FrameReader, FrameWriter
-from pressgauge.llm.tasks import ship_library
 from pressgauge.llm.warc_records import RECORD, RESPONSE, REVISIT, format_record, parse_record
 from pressgauge.operators.sizing import broadcast_if_small
-from pressgauge.session import hadoop_path, stage
+from pressgauge.session import hadoop_path, ship_library, stage
 
 _INDEX = "record_id string, page_id long, bundle string, frame long, offset long, length long"
 _ARROW_INDEX = pa.schema(
