@@ -10,6 +10,12 @@ WHOLE_NUMBER = r"\A(-?[0-9]+)(?:\.0+)?\z"
 ZONED_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, which may hold dots or backticks as a CSV header can."""
+    escaped = name.replace("`", "``")
+    return F.col(f"`{escaped}`")
+
+
 def present_text(field: Column | str) -> Column:
     """The field without the spaces and tabs around it, or null if it marks a missing value."""
     # Trimming a set of characters walks the whole text, so it is kept for the few fields that need it.

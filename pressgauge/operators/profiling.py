@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.functions.aggregates import null_count
+from pressgauge.functions.fields import column_named
 from pressgauge.operators.ordering import number_rows
 from pressgauge.operators.quantiles import histogram, quantile
 from pressgauge.operators.reshape import aggregate_rows, row_array
@@ -24,7 +25,7 @@ def first_look(df: DataFrame, unique_key: str, rows: int = 6) -> DataFrame:
     first_keys = lowest.agg(F.sort_array(F.collect_list(unique_key))).first()[0]
 
     def as_text(name: str, data_type: str) -> Column:
-        text = F.col(name).cast("string")
+        text = column_named(name).cast("string")
         return F.substring_index(text, ".", 1) if data_type.startswith("timestamp") else text
 
     cells = row_array(
@@ -44,7 +45,7 @@ def first_look(df: DataFrame, unique_key: str, rows: int = 6) -> DataFrame:
 def null_profile(df: DataFrame, **overall: Column) -> DataFrame:
     """``column_name, n_null`` for every column, in one pass. ``overall`` aggregates repeat on each row."""
     return aggregate_rows(
-        df, (), ({"column_name": name, "n_null": null_count(F.col(name)), **overall} for name in df.columns)
+        df, (), ({"column_name": name, "n_null": null_count(column_named(name)), **overall} for name in df.columns)
     )
 
 
@@ -59,7 +60,7 @@ def reduce_columns(df: DataFrame, reducers: Mapping[str, Reducer]) -> DataFrame:
             df,
             (),
             (
-                {"column_name": name, "reducer": label, "value": reducer(F.col(name))}
+                {"column_name": name, "reducer": label, "value": reducer(column_named(name))}
                 for label, reducer in reducers.items()
             ),
         )

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from pressgauge.functions.fields import present_text, typed_value
-from pressgauge.operators.sizing import broadcast_if_small, estimated_bytes
+from pressgauge.functions.fields import column_named, present_text, typed_value
+from pressgauge.operators.sizing import estimated_bytes
 from pressgauge.sources.schema import ARTICLE
 from pressgauge.sources.tables import batch_bytes
 
@@ -19,41 +19,55 @@ HEADER_START = ",source_id,"
 # What ends each record of a file that land_records() writes.
 LANDED_LINE_BREAK = "\n"
 
-# A gzip file is written and read by one task, so an export beyond this size continues in further parts.
-MAX_RECORDS_PER_FILE = 100_000
+# The parser sets aside this many slots for the fields of a record, and stops at a record that has more.
+MAX_FIELDS = 1 << 20
 
-# Below this many stored bytes, an export in few files is not worth a shuffle.
+# Below this many stored bytes, an export is not worth a shuffle.
 SPREAD_FROM_BYTES = 8 << 20
 
-_TEXT_FIELDS = StructType([StructField(name, StringType()) for name in ARTICLE.names])
+_TEXT_FIELDS = [StructField(name, StringType()) for name in ARTICLE.names]
 _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _FILE_OPTIONS = {**_DIALECT, "multiLine": "true", "recursiveFileLookup": "true"}
 
+# The parser repeats the text of a record whose number of fields is not that of the schema. Spare fields, which
+# are never read, make it do so for sound records too.
+_SPARE_FIELDS = [StructField(f"spare{number}", StringType()) for number in range(52)]
+_FIELDS_AND_TEXT = StructType([*_TEXT_FIELDS, *_SPARE_FIELDS, StructField("record_text", StringType())])
+_RECORD_OPTIONS = {**_FILE_OPTIONS, "columnNameOfCorruptRecord": "record_text"}
 
-def read_export(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
+
+def read_export(
+    spark: SparkSession, path: str, line_break: str | None = None, max_fields: int = MAX_FIELDS
+) -> DataFrame:
     """Read a CSV file or a tree of them as typed articles, one row per record however malformed.
 
     Missing trailing fields and values that do not fit their type are null; surplus fields are ignored.
     Unless it is given, the ``line_break`` that ends records is taken from the first line of each file, and
     becomes a line feed where it occurs inside a field.
     """
-    fields = spark.read.options(**_FILE_OPTIONS).csv(path, _TEXT_FIELDS, lineSep=line_break)
-    cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(fields) >= SPREAD_FROM_BYTES and 2 * len(fields.inputFiles()) <= cores:
-        # A file cannot be split, so the few tasks that parse hand all further work on to the idle cores.
+    reader = spark.read.options(**_RECORD_OPTIONS, maxColumns=max_fields)
+    fields = _without_headers(reader.csv(path, _FIELDS_AND_TEXT, lineSep=line_break))
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    cores, total = spark.sparkContext.defaultParallelism, estimated_bytes(files)
+    if total >= SPREAD_FROM_BYTES and files.agg(F.max("length")).first()[0] >= 2 * total / cores:
+        # A file cannot be split, so the task that parses a large one hands all further work on to the other cores.
         fields = fields.repartition(cores)
     return _typed_articles(fields)
 
 
-def stream_export(spark: SparkSession, folder: str, line_break: str | None = None) -> DataFrame:
+def stream_export(
+    spark: SparkSession, folder: str, line_break: str | None = None, max_fields: int = MAX_FIELDS
+) -> DataFrame:
     """Like :func:`read_export`, for the files that arrive in a folder."""
-    reader = spark.readStream.options(**_FILE_OPTIONS, maxBytesPerTrigger=batch_bytes(spark))
-    return _typed_articles(reader.csv(folder, _TEXT_FIELDS, lineSep=line_break))
+    reader = spark.readStream.options(**_RECORD_OPTIONS, maxColumns=max_fields, maxBytesPerTrigger=batch_bytes(spark))
+    return _typed_articles(_without_headers(reader.csv(folder, _FIELDS_AND_TEXT, lineSep=line_break)))
 
 
-def read_inferred(spark: SparkSession, path: str, index_column: str = "news_id") -> DataFrame:
+def read_inferred(
+    spark: SparkSession, path: str, index_column: str = "news_id", max_fields: int = MAX_FIELDS
+) -> DataFrame:
     """Read an export of unknown layout, taking names from its header and types from an extra pass."""
-    table = spark.read.options(**_FILE_OPTIONS).csv(
+    table = spark.read.options(**_FILE_OPTIONS, maxColumns=max_fields).csv(
         path,
         header=True,
         inferSchema=True,
@@ -63,30 +77,34 @@ def read_inferred(spark: SparkSession, path: str, index_column: str = "news_id")
     )
     table = table.withColumnRenamed("_c0", index_column)
     text_columns = [name for name, kind in table.dtypes if kind == "string"]
-    return table.withColumns({name: present_text(f"`{name}`") for name in text_columns})
+    return table.withColumns({name: present_text(column_named(name)) for name in text_columns})
+
+
+def _is_header(text: Column) -> Column:
+    """Headers are recognised by their text, so that a file without one does not lose its first article."""
+    return text.startswith(HEADER_START)
+
+
+def _without_headers(fields: DataFrame) -> DataFrame:
+    # A record that fills the spare fields exactly comes without its text, which is then put together again.
+    start = F.concat(F.coalesce("news_id", F.lit("")), F.lit(","), F.coalesce("source_id", F.lit("")), F.lit(","))
+    return fields.where(~_is_header(F.coalesce("record_text", start))).select(*ARTICLE.names)
 
 
 def _typed_articles(fields: DataFrame) -> DataFrame:
-    # Headers are recognised by their text, so that a file without one does not lose its first article.
-    is_header = F.col("news_id").isNull() & F.col("source_id").eqNullSafe("source_id")
-    texts = fields.where(~is_header).select(*(present_text(name).alias(name) for name in ARTICLE.names))
+    texts = fields.select(*(present_text(name).alias(name) for name in ARTICLE.names))
     return texts.select(*(typed_value(F.col(field.name), field.dataType).alias(field.name) for field in ARTICLE))
 
 
-def land_records(records: DataFrame, folder: str, max_records: int = MAX_RECORDS_PER_FILE) -> None:
-    """Write ``record_id, file_name, record_text`` rows to a new folder as one gzip file per name.
+def land_records(records: DataFrame, folder: str) -> None:
+    """Write ``record_id, file_name, record_text`` rows to a new folder as one gzip file per name, of any size.
 
-    The header comes first and the other records follow in order of ``record_id``. A name with more than
-    ``max_records`` records is shared among several files, so that it cannot hold up one task.
+    The header comes first and the other records follow in order of ``record_id``.
     """
-    sizes = records.groupBy("file_name").agg(F.ceil(F.count("*") / max_records).alias("parts"))
-    oversized = broadcast_if_small(sizes.where("parts > 1"))
-    part = F.pmod(F.xxhash64("record_id"), F.coalesce("parts", F.lit(1)))
     text = F.col("record_text")
     (
-        records.join(oversized, "file_name", "left")
-        .repartition("file_name", part)
-        .sortWithinPartitions("file_name", ~text.startswith(HEADER_START), "record_id")
+        records.repartition("file_name")
+        .sortWithinPartitions("file_name", ~_is_header(text), "record_id")
         # Readers skip empty lines, so a record of one empty field has to be quoted.
         .select("file_name", F.when(text == "", '""').otherwise(text))
         .write.partitionBy("file_name")
@@ -95,7 +113,7 @@ def land_records(records: DataFrame, folder: str, max_records: int = MAX_RECORDS
     )
 
 
-def find_problems(records: DataFrame) -> DataFrame:
+def find_problems(records: DataFrame, max_fields: int = MAX_FIELDS) -> DataFrame:
     """List what does not fit the article schema in ``record_id, file_name, record_text`` rows.
 
     Each problem is a row with ``column_name``, ``raw_value`` and a ``problem`` of ``bad_number`` or
@@ -107,11 +125,12 @@ def find_problems(records: DataFrame) -> DataFrame:
     schema = StructType([*_TEXT_FIELDS, StructField("misshapen", StringType())])
     # It takes the non-character U+FFFF for the end of the record, which would hide the remaining fields.
     parseable = F.replace(text, F.lit("\uffff"), F.lit("\ufffd"))
-    parsed = F.from_csv(parseable, schema.simpleString(), {**_DIALECT, "columnNameOfCorruptRecord": "misshapen"})
+    options = {**_DIALECT, "columnNameOfCorruptRecord": "misshapen", "maxColumns": max_fields}
+    parsed = F.from_csv(parseable, schema.simpleString(), options)
     misshapen = F.when(text == "", text).otherwise(F.col("fields.misshapen"))
     commas = F.regexp_replace(misshapen, r'"[^"]*"|[^",]+', "")
     values = (
-        records.where(~text.startswith(HEADER_START))
+        records.where(~_is_header(text))
         .select("record_id", "file_name", text, parsed.alias("fields"))
         .select(
             "record_id",

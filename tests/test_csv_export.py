@@ -3,15 +3,18 @@ import gzip
 import random
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from pressgauge.operators.profiling import null_profile, reduce_columns
 from pressgauge.queries import incremental, ingestion
 from pressgauge.sources import csv_export
 from pressgauge.sources.csv_export import land_records, read_export, read_inferred
 from pressgauge.sources.schema import ARTICLE
 from tests import brute_force
-from tests.awkward_data import HEADER, as_record
-from tests.helpers import assert_same_rows, frame, rows_of, stored_rows
+from tests.awkward_data import HEADER, as_record, write_tables
+from tests.helpers import assert_same_rows, frame, plan_of, rows_of, stored_rows
 
 RECORDS = "record_id bigint, file_name string, record_text string"
 
@@ -53,13 +56,36 @@ def test_landing_writes_one_file_per_name_with_the_header_first(spark, tmp_path)
     assert contents == {"file_name=a": f'{HEADER}\n1,"x\r\ny"\n3,z\n', "file_name=b": "4\n"}
 
 
-def test_an_oversized_file_is_landed_in_parts_without_loss(spark, tmp_path, set_conf):
+def test_a_name_with_very_many_records_is_still_one_file_for_both_readers(spark, tmp_path, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    records = [(0, "big", HEADER), *((n, "big" if n < 95 else "small", f"{n},code") for n in range(1, 100))]
-    land_records(frame(spark, records, RECORDS), str(tmp_path / "out"), max_records=10)
-    assert len(list(tmp_path.glob("out/file_name=big/*.gz"))) > 1
-    assert len(list(tmp_path.glob("out/file_name=small/*.gz"))) == 1
-    assert sorted(row.news_id for row in read_export(spark, str(tmp_path / "out")).collect()) == list(range(1, 100))
+    records = [(0, "big", HEADER), *((n, "big", f"{n},code" + "," * 13) for n in range(1, 120_001))]
+    land_records(frame(spark, records, RECORDS), str(tmp_path / "out"))
+    assert len(list(tmp_path.rglob("*.gz"))) == 1
+    for read in (read_export, read_inferred):
+        articles = read(spark, str(tmp_path / "out"))
+        assert articles.columns == ARTICLE.names
+        assert sorted(articles.select("news_id").toArrow()[0].to_pylist()) == list(range(1, 120_001))
+
+
+def test_very_wide_records_and_header_look_alikes_are_data_for_every_reader(spark, tmp_path):
+    # Made-up records: none of them starts as a header does, though their first fields read the same.
+    texts = ['"",source_id,Wire' + ",1" * 12, ',"source_id",Wire' + ",1" * 12, ",source_id", "5,a,Wire" + ",1" * 25_000]
+    rows = [{"record_id": n, "file_name": "a", "record_text": text} for n, text in enumerate([*texts, ",source_id,"])]
+    folder = write_tables(tmp_path, {"article_csv": pa.Table.from_pylist(rows)})
+    assert_same_rows(ingestion.article_csv_ingest(spark, folder), map(brute_force.parse_record, texts))
+    routed = incremental.stream_csv_ingest(spark, folder).select("total_engagements", "status")
+    assert_same_rows(routed, [(4, "clean")] * 3 + [(None, "bad_source")])
+    expected = [(n, "a", *problem) for n, text in enumerate(texts) for problem in brute_force.record_problems(text)]
+    assert_same_rows(ingestion.csv_parse_problems(spark, folder), expected)
+
+
+@pytest.mark.parametrize("largest, is_spread", [(10, False), (5000, True)])
+def test_rows_are_spread_if_one_file_dwarfs_the_others(spark, tmp_path, monkeypatch, largest, is_spread):
+    monkeypatch.setattr(csv_export, "SPREAD_FROM_BYTES", 100)
+    for number, records in enumerate([largest] + [10] * spark.sparkContext.defaultParallelism):
+        (tmp_path / f"{number}.csv").write_text("1,code\n" * records)
+    is_spread &= spark.sparkContext.defaultParallelism > 2
+    assert ("Exchange" in plan_of(read_export(spark, str(tmp_path)))) == is_spread
 
 
 def test_a_single_large_file_is_spread_after_parsing(spark, tmp_path, monkeypatch):
@@ -88,6 +114,8 @@ def test_inference_names_the_index_and_finds_types(spark, tmp_path):
     table = read_inferred(spark, str(path))
     assert table.dtypes == [("news_id", "int"), ("the.title", "string"), ("shares", "double")]
     assert rows_of(table) == [(0, 'a\n"b"', 6.0), (1, None, None), (2, "c", None)]
+    assert_same_rows(null_profile(table), [("news_id", 0), ("the.title", 1), ("shares", 2)])
+    assert ("the.title", "n", 2) in rows_of(reduce_columns(table, {"n": F.count}))
 
 
 def test_inferred_columns_are_those_of_the_header(spark, data_root):
