@@ -15,7 +15,7 @@ from pressgauge.operators.sizing import broadcast_if_small, estimated_bytes
 from pressgauge.plans.articles import clean_articles
 from pressgauge.plans.publishers import AVERAGES
 from pressgauge.sources.schema import COUNTERS
-from pressgauge.sources.store import MOST_PARTS, Release, TableStore
+from pressgauge.sources.store import MOST_APPENDS, Release, TableStore
 
 # Updates are merged into the articles when they take more than this share of their space.
 MERGE_AT_SHARE = 0.5
@@ -80,9 +80,9 @@ def _stored_states(store: TableStore) -> DataFrame:
     """The stored articles and their updates, after merging the two if that is due."""
     articles = store.read("articles")
     updates = store.read("updates", articles.schema)
-    parts = len(store.parts("updates"))
-    outgrown = parts > 1 and estimated_bytes(updates) > MERGE_AT_SHARE * estimated_bytes(articles)
-    if not outgrown and parts < MOST_PARTS:
+    appends = store.appends("updates")
+    outgrown = appends > 0 and estimated_bytes(updates) > MERGE_AT_SHARE * estimated_bytes(articles)
+    if not outgrown and appends < MOST_APPENDS:
         return articles.union(updates)
     with store.release("merge") as release:
         return _replace_articles(release, _overlay(articles, updates))

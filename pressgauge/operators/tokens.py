@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pressgauge.functions.text import words
 from pressgauge.operators.sizing import broadcast_if_small
 
-# A stop list of up to this many rows becomes a set in the query plan.
+# A list of up to this many different words becomes a set in the query plan.
 INLINE_WORDS = 20_000
 
 
@@ -49,15 +49,31 @@ def ngram_tokens(
 def remaining_words(texts: DataFrame, word_array: Column, stop_words: DataFrame, *, into: str) -> DataFrame:
     """Set the column ``into`` to the words of an array that are not stop words, in order.
 
-    With a stop list of ordinary size nothing is shuffled, so ``texts`` may be a stream.
+    With a stop list of ordinary size nothing is shuffled. A longer one is joined, with the same result.
     """
-    listed = stop_words.select(F.hex("word")).limit(INLINE_WORDS + 1).collect()
     texts = texts.withColumn(into, word_array)
-    if len(listed) > INLINE_WORDS:
+    is_stop_word = inline_test(stop_words)
+    if is_stop_word is None:
         return _remove_by_join(texts, into, stop_words)
-    # One parsed expression is far quicker to build than a literal per word, and hex needs no escaping.
-    literals = ", ".join(sorted({f"string(X'{word}')" for (word,) in listed if word}))
-    return texts.withColumn(into, F.expr(f"filter(`{into}`, w -> w NOT IN ({literals}))")) if literals else texts
+    return texts.withColumn(into, F.expr(f"filter(`{into}`, w -> NOT {is_stop_word})"))
+
+
+def inline_test(word_list: DataFrame) -> str | None:
+    """SQL for whether ``w`` is a ``word`` of the list, or None if the list is too long to become part of a plan."""
+    in_hex = word_list.select(F.hex("word"))
+    for candidates in (in_hex, in_hex.distinct()):
+        listed = candidates.limit(INLINE_WORDS + 1).collect()
+        if len(listed) <= INLINE_WORDS:
+            # One parsed expression is far quicker to build than a literal per word.
+            literals = ", ".join(sorted({_literal(word) for (word,) in listed if word}))
+            return f"w IN ({literals})" if literals else "false"
+    return None
+
+
+def _literal(in_hex: str) -> str:
+    """A plain word in quotes, and any other as hex, which needs no escaping."""
+    word = bytes.fromhex(in_hex)
+    return f"'{word.decode()}'" if word.isalnum() else f"string(X'{in_hex}')"
 
 
 def count_uses(entries: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -79,8 +95,6 @@ def _join_on_word(tokens: DataFrame, word_list: DataFrame, how: str) -> DataFram
 
 def _remove_by_join(texts: DataFrame, column: str, stop_words: DataFrame) -> DataFrame:
     """Filter each different word array through a join, so copies of a text cost nothing extra."""
-    if texts.isStreaming:
-        raise ValueError(f"n-grams of a stream need a stop list of at most {INLINE_WORDS} rows")
     keyed = texts.withColumn("_text_key", F.sha2(F.array_join(column, " "), 256))
     different = keyed.select("_text_key", column).distinct()
     tokens = different.select("_text_key", F.posexplode(column).alias("pos", "word"))

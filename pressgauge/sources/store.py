@@ -1,34 +1,44 @@
 """An output folder whose Parquet tables change together or not at all.
 
 Overwriting in place leaves a mix of old, new and missing tables when a job stops half way. Here each
-run writes into a new numbered folder, a *release*, and marks it complete at the end::
+run writes into a new folder, a *release*, and ends by publishing a manifest of the parts of every table::
 
-    000000001-run/clean/          the whole table
-    000000001-run/_COMPLETE
-    000000002-run/clean.added/    rows appended to it
-    000000002-run/_COMPLETE
+    000000001-run-5f3a9c1e/clean/          the whole table
+    000000002-run-07b2d4aa/clean.added/    rows appended to it
+    manifests/000000001.json
+    manifests/000000002.json
 
-Readers see only complete releases. Nothing is ever deleted. A store has one writer at a time.
+Readers need only the newest manifest, which they find without listing any folder. Appended parts are merged as
+they pile up, so a table stays in few parts. Nothing is ever deleted. A store has one writer at a time.
 """
 
+import json
 import re
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# A table of updates should be rewritten in one piece when it has this many parts.
-MOST_PARTS = 64
+from pressgauge.session import hadoop_path
+
+# A table of updates should be rewritten in one piece after this many appends.
+MOST_APPENDS = 64
+
+# So many parts of equally many appends become one. A million appends leave under 50 parts, each rewritten 6 times.
+PARTS_PER_MERGE = 8
 
 _RELEASE_NAME = re.compile(r"\d{9}-")
-_COMPLETE = "_COMPLETE"
-_ADDED = ".added"
+_REMEMBERED_LABELS = 16
 _CONCURRENT_WRITES = 6
 
+# For each table, its parts from the oldest on: the folder within the store, and how many appends it holds.
+Tables = dict[str, list[tuple[str, int]]]
+
 
 @dataclass(frozen=True)
 class Release:
@@ -36,10 +46,18 @@ class Release:
 
     spark: SparkSession
     number: int
-    folder: str
+    store_folder: str
+    name: str
+    tables: Tables
+
+    @property
+    def folder(self) -> str:
+        """Where this release writes."""
+        return f"{self.store_folder}/{self.name}"
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table."""
+        self.tables[table] = [(f"{self.name}/{table}", 0)]
         return self._write(table, rows)
 
     def replace_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -52,9 +70,20 @@ class Release:
                 writes[name] = pool.submit(write, name)
             return {name: write.result() for name, write in writes.items()}
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table."""
-        return self._write(table + _ADDED, rows)
+    def append(self, table: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Add ``rows`` to a table. When parts are merged, ``combine`` may reduce their rows, as by adding up counts."""
+        added = self._write(f"{table}.added", rows)
+        parts = [*self.tables.get(table, []), (f"{self.name}/{table}.added", 1)]
+        due, size, others = 1, 1, PARTS_PER_MERGE - 1
+        while [appends for _, appends in parts[-due - others : -due]] == [size] * others:
+            due, size = due + others, size * PARTS_PER_MERGE
+        if due > 1:
+            paths = (f"{self.store_folder}/{part}" for part, _ in parts[-due:])
+            merged = self.spark.read.schema(rows.schema).parquet(*paths)
+            self._write(f"{table}.merged", combine(merged) if combine else merged.hint("rebalance"))
+            parts[-due:] = [(f"{self.name}/{table}.merged", size)]
+        self.tables[table] = parts
+        return added
 
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
         path = f"{self.folder}/{name}"
@@ -68,33 +97,36 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path
-        self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, _ = hadoop_path(spark, self.folder)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._last_seen = {"number": 0, "labels": [], "tables": {}}
 
     @contextmanager
     def release(self, label: str = "run") -> Iterator[Release]:
         """Open a release. It becomes visible when the block ends without an error."""
-        number = 1 + max((int(name.partition("-")[0]) for name in self._releases()), default=0)
-        release = Release(self.spark, number, f"{self.folder}/{number:09d}-{label}")
+        before = self._newest()
+        number = before["number"] + 1
+        name = f"{number:09d}-{label}-{uuid.uuid4().hex[:8]}"
+        release = Release(self.spark, number, self.folder, name, dict(before["tables"]))
         yield release
-        self._files.create(self._path(release.folder, _COMPLETE), False).close()
+        labels = [*before["labels"], label][-_REMEMBERED_LABELS:]
+        draft, final = self._path(f"{self.folder}/manifests/.{name}"), self._manifest_path(number)
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(json.dumps({"number": number, "labels": labels, "tables": release.tables}).encode())
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise FileExistsError(f"another writer has published release {number} of {self.folder}")
 
     def has_release(self, label: str) -> bool:
-        """Whether a release with this label is complete."""
-        labelled = (name for name in self._releases() if name.partition("-")[2] == label)
-        return any(_COMPLETE in self._list(f"{self.folder}/{name}") for name in labelled)
+        """Whether one of the latest complete releases has this label."""
+        return label in self._newest()["labels"]
 
     def parts(self, table: str) -> list[str]:
         """The folders that make up a table, oldest first: its last replacement and what was appended since."""
-        parts = []
-        for name in reversed(self._releases()):
-            contents = self._list(f"{self.folder}/{name}")
-            if _COMPLETE in contents:
-                parts += [f"{self.folder}/{name}/{part}" for part in (table + _ADDED, table) if part in contents]
-                if table in contents:
-                    break
-        return parts[::-1]
+        return [f"{self.folder}/{part}" for part, _ in self._newest()["tables"].get(table, [])]
+
+    def appends(self, table: str) -> int:
+        """How often a table has been appended to since it was last replaced."""
+        return sum(appends for _, appends in self._newest()["tables"].get(table, []))
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """The current rows of a table. The result stays readable while later releases are written.
@@ -110,24 +142,33 @@ class TableStore:
 
     def obsolete_releases(self) -> list[str]:
         """The superseded and abandoned release folders, which a retention job may remove once nobody reads them."""
-        obsolete, replaced, past_newest = [], set(), False
-        for name in reversed(self._releases()):
-            contents = self._list(f"{self.folder}/{name}")
-            tables = {part.removesuffix(_ADDED) for part in contents}
-            if past_newest and (_COMPLETE not in contents or tables <= replaced):
-                obsolete.append(f"{self.folder}/{name}")
-            elif _COMPLETE in contents:
-                replaced |= contents
-                past_newest = True
-        return obsolete[::-1]
-
-    def _releases(self) -> list[str]:
-        if not self._files.exists(self._path(self.folder)):
-            return []
-        return sorted(name for name in self._list(self.folder) if _RELEASE_NAME.match(name))
+        newest = self._newest()
+        needed = {part.partition("/")[0] for parts in newest["tables"].values() for part, _ in parts}
+        unneeded = filter(_RELEASE_NAME.match, self._list(self.folder) - needed) if newest["number"] else []
+        return [f"{self.folder}/{name}" for name in sorted(unneeded) if int(name[:9]) <= newest["number"]]
+
+    def _newest(self) -> dict:
+        """The newest manifest. They are numbered without gaps, so doubling and halving steps find it."""
+        manifest = self._last_seen
+        number, step = manifest["number"], 1
+        while self._is_published(number + step):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            if self._is_published(number + step):
+                number += step
+        if number > manifest["number"]:
+            with closing(self._files.open(self._manifest_path(number))) as stream:
+                manifest = self._last_seen = json.loads(stream.readAllBytes())
+        return manifest
+
+    def _is_published(self, number: int) -> bool:
+        return self._files.exists(self._manifest_path(number))
+
+    def _manifest_path(self, number: int):
+        return self._path(f"{self.folder}/manifests/{number:09d}.json")
 
     def _list(self, folder: str) -> set[str]:
         # The names are joined in the JVM, so that a long listing crosses over in one call.
-        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path(folder)))
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path(folder)))
         joined = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return {path.rpartition("/")[2] for path in joined.splitlines()}

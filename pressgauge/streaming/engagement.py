@@ -4,19 +4,25 @@ A late row must still count, so there is no watermark and the state is kept for
 per publisher, article or reading; the recommended RocksDB state store keeps it off the heap.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pressgauge.defaults import JUNK_SOURCES
 from pressgauge.plans.articles import clean_articles, total_engagements, valid_articles
 from pressgauge.plans.publishers import mean_engagement
 from pressgauge.sources.store import TableStore
 from pressgauge.streaming.runner import read_upserts, start_upserts
 
 
-def track_source_means(raw: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def track_source_means(
+    raw: DataFrame, store: TableStore, every: str | None = None, junk_sources: Collection[str] = JUNK_SOURCES
+) -> StreamingQuery:
     """Keep each publisher's mean reactions, comments and shares current."""
-    return start_upserts(mean_engagement(clean_articles(raw)), store, "source_means", ["source_name"], every)
+    means = mean_engagement(clean_articles(raw, junk_sources))
+    return start_upserts(means, store, "source_means", ["source_name"], every)
 
 
 def source_means(store: TableStore) -> DataFrame:
@@ -24,14 +30,16 @@ def source_means(store: TableStore) -> DataFrame:
     return read_upserts(store, "source_means", ["source_name"])
 
 
-def track_growth(readings: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def track_growth(
+    readings: DataFrame, store: TableStore, every: str | None = None, junk_sources: Collection[str] = JUNK_SOURCES
+) -> StreamingQuery:
     """Keep each article's latest total, and its ``gain`` since the first reading, current.
 
     Readings may come in any order, and one that comes again counts once.
     """
     latest_total = F.max_by("total", "collected_at")
     growth = (
-        valid_articles(readings)
+        valid_articles(readings, junk_sources)
         .select("news_id", "collected_at", total_engagements().alias("total"))
         .where("total IS NOT NULL")
         .dropDuplicates(["news_id", "collected_at"])

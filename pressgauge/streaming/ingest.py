@@ -1,10 +1,13 @@
 """Routing arriving articles to the clean or the quarantine table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from pressgauge.defaults import JUNK_SOURCES
 from pressgauge.plans.articles import CLEAN, TOTAL, status, total_engagements
 from pressgauge.sources.schema import ARTICLE
 from pressgauge.sources.store import Release, TableStore
@@ -13,7 +16,9 @@ from pressgauge.streaming.runner import start
 ROUTED = StructType([*ARTICLE, StructField(TOTAL, LongType()), StructField("status", StringType())])
 
 
-def route_articles(raw: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def route_articles(
+    raw: DataFrame, store: TableStore, every: str | None = None, junk_sources: Collection[str] = JUNK_SOURCES
+) -> StreamingQuery:
     """Append each article, with its total and ``status``, to the table ``clean`` or ``quarantine``."""
 
     def write(batch: DataFrame, release: Release) -> None:
@@ -24,7 +29,8 @@ def route_articles(raw: DataFrame, store: TableStore, every: str | None = None)
         finally:
             batch.unpersist()
 
-    return start(raw.withColumns({TOTAL: total_engagements(), "status": status()}), store, write, every=every)
+    judged = raw.withColumns({TOTAL: total_engagements(), "status": status(junk_sources)})
+    return start(judged, store, write, every=every)
 
 
 def routed_articles(store: TableStore) -> DataFrame:

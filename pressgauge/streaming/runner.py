@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pressgauge.operators.ordering import latest_per_key
-from pressgauge.sources.store import MOST_PARTS, Release, TableStore
+from pressgauge.sources.store import MOST_APPENDS, Release, TableStore
 
 BatchWriter = Callable[[DataFrame, Release], object]
 
@@ -47,7 +47,7 @@ def start_upserts(
 
     def write(changed: DataFrame, release: Release) -> None:
         changed = changed.withColumn("release", F.lit(release.number))
-        if len(store.parts(table)) < MOST_PARTS:
+        if store.appends(table) + 1 < MOST_APPENDS:
             release.append(table, changed)
         else:
             release.replace(table, latest_per_key(changed.union(store.read(table)), keys, "release"))

@@ -9,18 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pressgauge.defaults import BLOCKED_BIGRAMS
+from pressgauge.defaults import BLOCKED_BIGRAMS, JUNK_SOURCES
 from pressgauge.operators.ordering import top_with_ties
+from pressgauge.operators.sizing import broadcast_stored_if_small
 from pressgauge.operators.tokens import word_tokens
 from pressgauge.plans import emotions, polarity, titles
 from pressgauge.plans.articles import clean_articles, labelled_articles
-from pressgauge.session import materialize
+from pressgauge.session import ScratchTable
 from pressgauge.sources.store import Release, TableStore
 from pressgauge.sources.word_lists import WordLists
 from pressgauge.streaming.runner import start
 
 
-def track_polarity(raw: DataFrame, lists: WordLists, store: TableStore, every: str | None = None) -> StreamingQuery:
+def track_polarity(
+    raw: DataFrame,
+    lists: WordLists,
+    store: TableStore,
+    every: str | None = None,
+    junk_sources: Collection[str] = JUNK_SOURCES,
+) -> StreamingQuery:
     """Append the score of each article that has a polar word to the table ``article_polarity``."""
 
     def write(batch: DataFrame, release: Release) -> None:
@@ -28,12 +35,16 @@ def track_polarity(raw: DataFrame, lists: WordLists, store: TableStore, every: s
         scores = polarity.scores(tags, "source_name", "published_at")
         release.append("article_polarity", scores.select(*batch.columns[:-1], "positive", "negative", "diff"))
 
-    texts = clean_articles(raw).select("news_id", "source_name", "published_at", "content")
+    texts = clean_articles(raw, junk_sources).select("news_id", "source_name", "published_at", "content")
     return start(texts, store, write, every=every)
 
 
 def track_daily_emotions(
-    raw: DataFrame, lists: WordLists, store: TableStore, every: str | None = None
+    raw: DataFrame,
+    lists: WordLists,
+    store: TableStore,
+    every: str | None = None,
+    junk_sources: Collection[str] = JUNK_SOURCES,
 ) -> StreamingQuery:
     """Keep the table ``daily_emotions`` current: tags, and articles with any, per day and category."""
 
@@ -45,7 +56,7 @@ def track_daily_emotions(
         totals = _with_stored(counts, store, "daily_emotions").groupBy("day", "category").sum("n_tags", "n_articles")
         release.replace("daily_emotions", totals.toDF(*counts.columns))
 
-    dated = clean_articles(raw).where(F.col("published_at").isNotNull())
+    dated = clean_articles(raw, junk_sources).where(F.col("published_at").isNotNull())
     texts = dated.select("news_id", F.col("published_at").cast("date").alias("day"), "content")
     return start(texts, store, write, every=every)
 
@@ -57,20 +68,32 @@ def track_top_bigrams(
     k: int = 50,
     blocked: Collection[str] = BLOCKED_BIGRAMS,
     every: str | None = None,
+    junk_sources: Collection[str] = JUNK_SOURCES,
+    interest_threshold: float = 0,
 ) -> StreamingQuery:
     """Keep the table ``top_bigrams`` current: the ``k`` commonest pairs in engaged titles, ties included.
 
-    Counts only grow, so a pair can enter the ranking only in a batch that has it. Each batch therefore ranks
-    its own pairs against the previous leaders, not against every pair in the state.
+    Each batch appends its own counts to the table ``bigram_counts``. Counts only grow, so a pair can enter the
+    ranking only in a batch that has it. A batch therefore adds up only its own pairs, and ranks them against the
+    previous leaders.
     """
 
-    def write(changed: DataFrame, release: Release) -> None:
-        contenders = _with_stored(changed, store, "top_bigrams").groupBy("ngram").agg(F.max("n").alias("n"))
-        release.replace("top_bigrams", top_with_ties(materialize(contenders), "n", k))
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("ngram").agg(F.sum("n").alias("n"))
 
-    engaged = titles.engaged_titles(labelled_articles(clean_articles(raw)))
-    counts = titles.bigrams(engaged, stop_words, blocked).groupBy("ngram").agg(F.count("*").alias("n"))
-    return start(counts, store, write, mode="update", every=every)
+    def write(batch: DataFrame, release: Release) -> None:
+        pairs = titles.bigrams(batch, stop_words, blocked).withColumn("n", F.lit(1))
+        added = release.append("bigram_counts", add_up(pairs), combine=add_up)
+        changed = broadcast_stored_if_small(added).select(F.col("ngram").alias("changed"))
+        stored = store.read("bigram_counts", added.schema)
+        totals = add_up(stored.join(changed, F.expr("ngram <=> changed"), "left_semi").union(added))
+        latest = _with_stored(totals, store, "top_bigrams").groupBy("ngram").agg(F.max("n").alias("n"))
+        contenders = ScratchTable(latest, "contenders")
+        release.replace("top_bigrams", top_with_ties(contenders.rows, "n", k))
+        contenders.remove()
+
+    engaged = titles.engaged_titles(labelled_articles(clean_articles(raw, junk_sources), interest_threshold))
+    return start(engaged.select("title"), store, write, every=every)
 
 
 def _with_stored(rows: DataFrame, store: TableStore, table: str) -> DataFrame:

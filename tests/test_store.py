@@ -4,6 +4,8 @@ from types import SimpleNamespace
 import pytest
 
 from pressgauge.session import materialize, new_folder, shared_folder
+from pressgauge.sources import store as store_module
+from pressgauge.sources.store import TableStore
 from tests.helpers import rows_of
 
 
@@ -60,6 +62,33 @@ def test_only_releases_that_no_table_needs_are_obsolete(spark, store):
     assert store.obsolete_releases() == [*superseded, abandoned]
 
 
+def test_the_work_per_batch_and_per_read_does_not_grow_with_the_releases(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 3)
+    monkeypatch.delattr(TableStore, "_list")
+    probes, is_published = [], TableStore._is_published
+    monkeypatch.setattr(TableStore, "_is_published", lambda *arguments: probes.append(1) or is_published(*arguments))
+    work = []
+    for number in range(28):
+        probes.clear()
+        assert not store.has_release(f"batch-{number}")
+        with store.release(f"batch-{number}") as release:
+            release.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        work.append((len(store.parts("numbers")), len(probes)))
+    assert len({looks for _, looks in work}) == 1
+    assert max(parts for parts, _ in work) == 6 and work[-1][0] == 2
+    numbers = TableStore(spark, store.folder).read("numbers")
+    assert ids(numbers) == list(range(28)) and len(numbers.inputFiles()) == 2
+    assert store.appends("numbers") == 28
+
+
+def test_of_two_writers_only_the_first_to_finish_is_published(spark, store):
+    with pytest.raises(FileExistsError), store.release() as slow:
+        slow.replace("a", spark.range(1))
+        with TableStore(spark, store.folder).release() as quick:
+            quick.replace("a", spark.range(2))
+    assert ids(store.read("a")) == [0, 1]
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(LookupError, match="no table 'absent'"):
         store.read("absent")

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pressgauge.queries import incremental, preparation
+from pressgauge.queries import incremental, preparation, words
 from pressgauge.queries.inputs import Inputs
+from pressgauge.sources import store as store_module
 from pressgauge.sources.store import Release
 from pressgauge.sources.tables import stream_table
 from pressgauge.streaming import engagement, ingest, runner, text
@@ -113,8 +114,33 @@ def test_a_pair_that_never_led_a_batch_can_still_take_the_lead(spark, tmp_path,
     assert_same_rows(store.read("top_bigrams"), [("slow burn", 4)])
 
 
+def test_pairs_are_ranked_with_a_stop_list_of_any_length(spark, awkward_dir, tmp_path, store, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 2)
+    rows = awkward_data.tables()["news_articles"]
+    stop_words = word_lists(spark, [*awkward_data.STOP_WORDS, *(f"stop{n}" for n in range(25_000))]).stop_words
+
+    def run():
+        stream = stream_table(spark, str(tmp_path), "news_articles")
+        text.track_top_bigrams(stream, stop_words, store).awaitTermination()
+
+    for first in range(0, len(rows), 110):
+        deliver(tmp_path, "news_articles", rows.slice(first, 110))
+        if first == 110:
+            stop_after_writing(monkeypatch, run)
+        run()
+    expected = [(row["ngram"], row["n"]) for row in defined_rows(words.top_title_bigrams, awkward_dir)]
+    assert_same_rows(store.read("top_bigrams"), expected)
+
+
+def test_a_stream_takes_its_own_junk_publishers(spark, tmp_path, store):
+    deliver(tmp_path, "news_articles", arrow_table([article(1, source_name="Spam"), article(2, source_name="460.0")]))
+    stream = stream_table(spark, str(tmp_path), "news_articles")
+    ingest.route_articles(stream, store, junk_sources=["Spam"]).awaitTermination()
+    assert_same_rows(ingest.routed_articles(store).select("news_id", "status"), [(1, "bad_source"), (2, "clean")])
+
+
 def test_a_running_stream_keeps_its_table_current_and_compact(spark, tmp_path, store, monkeypatch):
-    monkeypatch.setattr(runner, "MOST_PARTS", 2)
+    monkeypatch.setattr(runner, "MOST_APPENDS", 2)
     (tmp_path / "news_articles.parquet").mkdir()
     query = engagement.track_source_means(stream_table(spark, str(tmp_path), "news_articles"), store, every="0 seconds")
     try:
