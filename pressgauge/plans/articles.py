@@ -6,12 +6,13 @@
 
 from collections.abc import Collection
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.defaults import JUNK_SOURCES
-from pressgauge.functions.labels import NO, YES, all_null, recode, threshold_label
+from pressgauge.functions.labels import NO, YES, all_null, recode
 from pressgauge.operators.ordering import number_rows
 from pressgauge.operators.profiling import null_profile
 from pressgauge.sources.schema import COMMENTS, COUNTERS, PLUGIN_COMMENTS, SITE_COMMENTS
@@ -39,8 +40,18 @@ def total_comments() -> Column:
     return F.try_add(SITE_COMMENTS, PLUGIN_COMMENTS)
 
 
+def exact_total() -> Column:
+    """The sum of the four counters as a decimal, which cannot overflow; null if any of them is."""
+    return reduce(add, (F.col(counter).cast("decimal(20)") for counter in COUNTERS))
+
+
 def total_engagements() -> Column:
-    """The sum of the four counters, null if any of them is. A corrupt counter that overflows it gives null too."""
+    """The sum of the four counters, null if any of them is or if it does not fit a bigint."""
+    return F.coalesce(_quick_total(), exact_total().try_cast("long"))
+
+
+def _quick_total() -> Column:
+    """The sum unless a partial sum overflows, which spares nearly all rows the cost of decimals."""
     return reduce(F.try_add, COUNTERS)
 
 
@@ -65,9 +76,13 @@ def clean_articles(raw: DataFrame, junk_sources: Collection[str] = JUNK_SOURCES)
 
 
 def labelled_articles(clean: DataFrame, threshold: float = 0) -> DataFrame:
-    """Replace the counters by ``total_engagements`` and ``interested``: Yes if it is above the threshold."""
-    totalled = clean.withColumn(TOTAL, total_engagements()).drop(*COUNTERS, COMMENTS)
-    return totalled.withColumn("interested", threshold_label(TOTAL, threshold))
+    """Replace the counters by ``total_engagements`` and ``interested``: Yes if their sum is above the threshold.
+
+    A sum that is too large for a total still gives a label.
+    """
+    above = F.coalesce(_quick_total() > threshold, exact_total() > threshold)
+    labels = {TOTAL: total_engagements(), "interested": F.when(above, YES).when(~above, NO)}
+    return clean.withColumns(labels).drop(*COUNTERS, COMMENTS)
 
 
 def fully_counted(labelled: DataFrame) -> DataFrame:
