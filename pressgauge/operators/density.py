@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressgauge.functions.student_t import flush_to_zero
-from pressgauge.operators.quantiles import histogram, with_quartiles
+from pressgauge.operators.quantiles import histogram, quantile, weighted_mean
+from pressgauge.operators.sizing import broadcast_if_small
+from pressgauge.session import stage
 
 
 def kernel_density(
@@ -22,20 +24,10 @@ def kernel_density(
     if points < 2:
         raise ValueError("a grid needs at least two points")
     keys = [*panel, *curve]
-    in_panel, in_curve = Window.partitionBy(*panel), Window.partitionBy(*keys)
     observed, frequency, n = F.col(value), F.col("frequency"), F.col("n")
-    deviation = observed - F.col("total") / n
-    sd = F.sqrt(F.try_divide(F.sum(frequency * deviation * deviation).over(in_curve), n - 1))
-    iqr = F.nullifzero(F.col("q3") - F.col("q1"))
-    counts = histogram(df.dropna(subset=value), keys, value).withColumns(
-        {"lowest": F.min(value).over(in_panel), "highest": F.max(value).over(in_panel)}
-    )
-    kernels = (
-        with_quartiles(counts, keys, value)
-        .withColumns({"n": F.sum(frequency).over(in_curve), "total": F.sum(frequency * observed).over(in_curve)})
-        .withColumn("bandwidth", 0.9 * F.least(sd, iqr / 1.34) * F.pow(n, -0.2))
-        .where(frequency < n)
-    )
+    # Structs are equal when their fields are both null, so joining on one keeps a null curve.
+    counts = stage(histogram(df.dropna(subset=value), keys, value).withColumn("curve", F.struct(*keys)), "histogram")
+    kernels = counts.join(broadcast_if_small(_curves(counts, panel, value)), "curve").where(frequency < n)
 
     bandwidth = F.col("bandwidth")
     x = F.col("lowest") + (F.col("highest") - F.col("lowest")) * (F.col("grid_index") / (points - 1))
@@ -53,3 +45,19 @@ def kernel_density(
             flush_to_zero(F.sum(height * F.exp(z * z / -2))).alias("density"),
         )
     )
+
+
+def _curves(counts: DataFrame, panel: Sequence[str], value: str) -> DataFrame:
+    """One row per ``curve`` with its ``n`` and ``bandwidth``, and the ``lowest`` and ``highest`` value of its panel."""
+    means = counts.groupBy("curve").agg(weighted_mean(value).alias("mean"))
+    n, deviation, quartiles = F.sum("frequency"), F.col(value) - F.col("mean"), quantile(value, [0.25, 0.75])
+    sd = F.sqrt(F.try_divide(F.sum(F.col("frequency") * deviation * deviation), n - 1))
+    bandwidth = 0.9 * F.least(sd, F.nullifzero(quartiles[1] - quartiles[0]) / 1.34) * F.pow(n, -0.2)
+    in_panel = Window.partitionBy(*panel)
+    return (
+        counts.join(broadcast_if_small(means), "curve")
+        .groupBy("curve", *panel)
+        .agg(n.alias("n"), bandwidth.alias("bandwidth"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
+        .withColumns({"lowest": F.min("lowest").over(in_panel), "highest": F.max("highest").over(in_panel)})
+        .drop(*panel)
+    )
