@@ -22,22 +22,20 @@ from pressgauge.session import stage
 # A category's rate is pulled towards the overall one as if by this many rows.
 _CATEGORY_PRIOR = 10
 
-# Precision of the Gaussian prior on a word's weight.
-_WORD_PENALTY = 5
-
 # Weights are added as multiples of this, so that their order cannot make equal texts score differently.
 _WEIGHT_UNIT = 1e-9
 
-_MOST_NEWTON_STEPS = 20
+_MOST_NEWTON_STEPS = 100
 _NEWTON_TOLERANCE = 0.02
 
 
 def fit_and_score(
-    df: DataFrame, unique_key: str, word_array: str, categories: Sequence[str], is_training: Column
+    df: DataFrame, unique_key: str, word_array: str, categories: Sequence[str], is_training: Column, word_penalty: float
 ) -> DataFrame:
     """Learn the column ``label`` from the training rows and give every row a ``probability`` of 1.
 
-    Unseen words and categories add nothing to the overall rate. The input columns are not in the result.
+    ``word_penalty`` is the precision of the Gaussian prior on a word's weight. Unseen words and categories add
+    nothing to the overall rate. The input columns are not in the result.
     """
     kept = [unique_key, *df.drop(unique_key, word_array, *categories).columns]
     rated = _with_category_rate(df, categories, is_training)
@@ -51,7 +49,7 @@ def fit_and_score(
     words = postings.where(is_training).groupBy("word").agg(*sums)
 
     def evidence(word_pull: Column, word_firmness: Column) -> Column:
-        units = (word_pull / (word_firmness + _WORD_PENALTY) / _WEIGHT_UNIT).cast("long")
+        units = (word_pull / (word_firmness + word_penalty) / _WEIGHT_UNIT).cast("long")
         return F.zeroifnull(F.sum(units)) * _WEIGHT_UNIT * share
 
     weighed = stage(
@@ -93,6 +91,6 @@ def _calibrate(training: DataFrame) -> tuple[float, float]:
         # Long steps are shortened, since Newton's method can overshoot far from the optimum.
         fitted += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < _NEWTON_TOLERANCE:
-            break
-    shift, scale = fitted.tolist()
-    return shift, scale
+            shift, scale = fitted.tolist()
+            return shift, scale
+    raise ArithmeticError(f"the calibration did not converge in {_MOST_NEWTON_STEPS} steps")

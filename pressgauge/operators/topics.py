@@ -1,58 +1,88 @@
 """Topics as a mixture of word distributions, fitted by expectation maximisation (Nigam et al., 2000).
 
-Each text belongs to one topic, which suits leads and headlines better than a blend of topics does. Words
-are hashed into a fixed number of buckets, so the model that every task gets has a fixed size: 4 bytes per
-bucket and topic. In a pass, each task adds up the word counts of its own texts and only those are shuffled.
+Each text belongs to one topic, which suits leads and headlines better than a blend of topics does. The model is
+a table with a row per word, so the vocabulary needs no cap. Texts are dealt at random into blocks of bounded size.
+Several random starts compete on one block, and the best is then refined on all of them: in a pass, each block
+gets the rows of its own words and returns their new counts.
 """
 
-from collections.abc import Callable, Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressgauge.functions.text import length_weight
-from pressgauge.session import stage
+from pressgauge.operators.word_mixture import MOST_PASSES, TOLERANCE, Block
+from pressgauge.session import ScratchTable, ship_library, stage
 
-BUCKETS = 1 << 17
 MOST_TOPICS = 128
+WORDS_PER_BLOCK = 1_000_000
 
-# Topics start this close to one another, so that the data decides how they part.
-_START_NOISE = 0.1
 
-# A topic of average size is taken to have every word this many more times than it does, or this share
-# of its size if that is more. Otherwise a few rare words would hold each text in the topic it started in.
-_EXTRA_COUNT = 3
-_EXTRA_SHARE = 5e-5
-
-
-def with_topics(texts: DataFrame, word_array: str, k: int, passes: int = 7, seed: int = 0) -> DataFrame:
+def with_topics(texts: DataFrame, word_array: str, k: int, starts: int = 4, seed: int = 0) -> DataFrame:
     """Add the likeliest of ``k`` topics to each text, numbered from 0; null for a text without words."""
     if not 1 <= k <= MOST_TOPICS:
         raise ValueError(f"k must lie between 1 and {MOST_TOPICS}, not {k}")
-    buckets = F.array_distinct(F.transform(word_array, lambda word: F.pmod(F.hash(word), F.lit(BUCKETS))))
-    hashed = texts.withColumn("_buckets", F.coalesce(buckets, F.array()))
-    documents = stage(hashed.withColumn("_weight", length_weight("_buckets")), "documents")
-    context = texts.sparkSession.sparkContext
-
-    noise = np.random.default_rng(seed).uniform(1 - _START_NOISE, 1 + _START_NOISE, (k, BUCKETS))
-    overall = _expected_counts(documents, context.broadcast(np.zeros((1, BUCKETS), np.float32)), 1)
-    model = context.broadcast(_log_chances(overall * noise))
-    for _ in range(passes):
-        counts = _expected_counts(documents, model, k)
-        model.unpersist()
-        model = context.broadcast(_log_chances(counts))
-
-    topic_shares = _share_function(model)
-
-    @F.arrow_udf("int")
-    def likeliest(buckets: pa.Array, weights: pa.Array) -> pa.Array:
-        return pa.array(topic_shares(buckets, weights.to_numpy()).argmax(axis=0), pa.int32())
-
-    topic = F.when(F.size("_buckets") > 0, likeliest("_buckets", "_weight"))
-    return documents.select(*texts.columns, topic.alias("topic"))
+    ship_library(texts.sparkSession)
+    documents = stage(texts.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    lot, terms = F.xxhash64(*texts.columns).alias("lot"), F.array_distinct(word_array).alias("terms")
+    worded = documents.where(F.size(word_array) > 0).select("_row", lot, terms)
+    total = worded.agg(F.sum(F.size("terms"))).first()[0]
+    if not total:
+        return documents.select(*texts.columns, F.lit(None).cast("int").alias("topic"))
+    block = F.pmod("lot", F.lit(math.ceil(total / WORDS_PER_BLOCK)))
+    blocks = worded.withColumns({"weight": length_weight("terms"), "block": block})
+    return documents.join(_fit(blocks, k, starts, seed), "_row", "left").select(*texts.columns, "topic")
+
+
+def _fit(blocks: DataFrame, k: int, starts: int, seed: int) -> DataFrame:
+    """``_row, topic`` for each text. Each version of the model is removed as soon as the next one is stored."""
+    topics = [f"topic_{index}" for index in range(k)]
+    model_schema = ", ".join(["word string", *(f"{name} double" for name in (*topics, "likelihood"))])
+
+    def search(texts: pa.Table) -> pa.Table:
+        block, words = _as_block(texts.sort_by("lot"))
+        start = texts["start"][0]
+        counts, likelihood = block.search(k, [seed, start.as_py()])
+        rows = _model_rows(words, topics, counts, likelihood)
+        return rows.append_column("start", pa.repeat(start, len(words)))
+
+    def new_counts(texts: pa.Table, known: pa.Table) -> pa.Table:
+        block, words = _as_block(texts)
+        chances, likelihood = block.chances(_counts_of(words, known, topics), np.array(sizes))
+        return _model_rows(words, topics, block.counts(chances), likelihood)
+
+    def likeliest(texts: pa.Table, known: pa.Table) -> pa.Table:
+        block, words = _as_block(texts)
+        chances, _ = block.chances(_counts_of(words, known, topics), np.array(sizes))
+        return pa.table({"_row": texts["_row"], "topic": chances.argmax(axis=0).astype(np.int32)})
+
+    one_block = blocks.where(F.col("block") == blocks.agg(F.min("block")).first()[0])
+    contest = one_block.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(starts))))
+    by_start = contest.repartitionById(starts, "start").groupBy("start")
+    stored = ScratchTable(by_start.applyInArrow(search, f"{model_schema}, start int"), "topic-starts")
+    best, _ = stored.rows.groupBy("start").sum("likelihood").orderBy(F.desc("sum(likelihood)"), "start").first()
+    model = stored.rows.where(F.col("start") == best)
+
+    vocabularies = ScratchTable(blocks.select("block", F.explode("terms").alias("word")).distinct(), "vocabularies")
+    earlier = math.inf
+    for _ in range(MOST_PASSES):
+        *sizes, likelihood = model.agg(*map(F.sum, topics), F.sum("likelihood")).first()
+        pairs = blocks.groupBy("block").cogroup(vocabularies.rows.join(model, "word").groupBy("block"))
+        if abs(likelihood / sum(sizes) - earlier) <= TOLERANCE:
+            assigned = stage(pairs.applyInArrow(likeliest, "_row long, topic int"), "topics")
+            stored.remove()
+            vocabularies.remove()
+            return assigned
+        earlier = likelihood / sum(sizes)
+        counts = pairs.applyInArrow(new_counts, model_schema)
+        superseded, stored = stored, ScratchTable(counts.groupBy("word").sum().toDF(*counts.columns), "topic-model")
+        superseded.remove()
+        model = stored.rows
+    raise ArithmeticError(f"the topics did not converge in {MOST_PASSES} passes")
 
 
 def telling_words(texts: DataFrame, word_array: str, k: int) -> DataFrame:
@@ -66,46 +96,22 @@ def telling_words(texts: DataFrame, word_array: str, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))
 
 
-def _log_chances(counts: np.ndarray) -> np.ndarray:
-    """Smooth each topic in proportion to its size. Equal amounts would let large topics swallow small ones."""
-    sizes = counts.sum(axis=1, keepdims=True) + 1
-    return np.log(counts / sizes + max(_EXTRA_COUNT / sizes.mean(), _EXTRA_SHARE)).astype(np.float32)
-
-
-def _share_function(model: Broadcast) -> Callable[[pa.ListArray, np.ndarray], np.ndarray]:
-    """A function from a batch of texts to their chances of each topic, as a topics-by-texts matrix.
+def _as_block(texts: pa.Table) -> tuple[Block, pa.Array]:
+    """The texts with their words numbered, and the word that each number stands for."""
+    terms = texts["terms"].combine_chunks()
+    coded = terms.flatten().dictionary_encode()
+    numbers = coded.indices.to_numpy().astype(np.intp)
+    return Block(numbers, terms.value_lengths().to_numpy(), texts["weight"].to_numpy()), coded.dictionary
 
-    Nested functions travel to the executors by value, so those need not have this package installed.
-    """
 
-    def topic_shares(buckets: pa.ListArray, weights: np.ndarray) -> np.ndarray:
-        words = buckets.flatten().to_numpy().astype(np.intp)
-        text_of = np.repeat(np.arange(len(buckets)), buckets.value_lengths().to_numpy())
-        fit = weights * np.stack([np.bincount(text_of, topic[words], len(buckets)) for topic in model.value])
-        chances = np.exp(fit - fit.max(axis=0))
-        return chances / chances.sum(axis=0)
+def _model_rows(words: pa.Array, topics: list[str], counts: np.ndarray, likelihood: float) -> pa.Table:
+    """A block's likelihood rides on its first word, so that summing the rows gives that of all blocks."""
+    likelihoods = np.zeros(len(words))
+    likelihoods[0] = likelihood
+    return pa.table([words, *counts, likelihoods], ["word", *topics, "likelihood"])
 
-    return topic_shares
-
-
-def _expected_counts(documents: DataFrame, model: Broadcast, k: int) -> np.ndarray:
-    """One pass: credit each text's words to the topics by its chances of them. Returns topics by buckets."""
-    topic_shares = _share_function(model)
-    topics = [f"topic_{index}" for index in range(k)]
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((k, BUCKETS))
-        for batch in batches:
-            buckets, weights = batch["_buckets"], batch["_weight"].to_numpy()
-            words, lengths = buckets.flatten().to_numpy().astype(np.intp), buckets.value_lengths().to_numpy()
-            for topic, credit in enumerate(topic_shares(buckets, weights) * weights):
-                counts[topic] += np.bincount(words, np.repeat(credit, lengths), BUCKETS)
-        used = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch([used, *counts[:, used]], ["bucket", *topics])
-
-    schema = ", ".join(["bucket bigint", *(f"{topic} double" for topic in topics)])
-    sums = documents.select("_buckets", "_weight").mapInArrow(add_up, schema).groupBy("bucket").sum(*topics)
-    used, *columns = (column.to_numpy() for column in sums.toArrow().columns)
-    counts = np.zeros((k, BUCKETS))
-    counts[:, used] = columns
-    return counts
+def _counts_of(words: pa.Array, model: pa.Table, topics: list[str]) -> np.ndarray:
+    """Topics by ``words``. A word that the model lacks has zeros, and so favours no topic."""
+    rows = model.take(pc.index_in(words, model["word"].combine_chunks()))
+    return np.stack([rows[topic].fill_null(0).to_numpy() for topic in topics])

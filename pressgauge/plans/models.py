@@ -1,11 +1,12 @@
 """Models of engagement: what goes with it, what predicts it, and which patterns and topics there are."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.defaults import TEST_FROM
+from pressgauge.defaults import INTEREST_WORD_PENALTY, TEST_FROM, TOP_ARTICLE_WORD_PENALTY
 from pressgauge.functions.labels import NO, YES, recode
 from pressgauge.functions.text import words
 from pressgauge.operators.classification import fit_and_score
@@ -38,26 +39,56 @@ def engagement_effects(clean: DataFrame, lists: WordLists) -> DataFrame:
     return fit_within_groups(observations, ["source_name"], "log_total", ("top_article", "tone"))
 
 
-def interest_scores(labelled: DataFrame, stop_words: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
+def interest_scores(
+    labelled: DataFrame, stop_words: DataFrame, test_from: str = TEST_FROM, penalty: float = INTEREST_WORD_PENALTY
+) -> DataFrame:
     """``news_id, split, label, probability`` that people engage, from title, publisher and top flag."""
     articles = fully_counted(labelled).withColumn("label", recode("interested", {YES: 1, NO: 0}))
-    return _learn_from_the_past(articles, ["title"], ["source_name", "top_article"], stop_words, test_from)
+    return _learn_from_the_past(articles, ["title"], ["source_name", "top_article"], stop_words, test_from, penalty)
 
 
-def top_article_scores(valid: DataFrame, stop_words: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
+def top_article_scores(
+    valid: DataFrame, stop_words: DataFrame, test_from: str = TEST_FROM, penalty: float = TOP_ARTICLE_WORD_PENALTY
+) -> DataFrame:
     """``news_id, split, label, probability`` that an article is listed as top, from its text and publisher."""
     articles = valid.where("top_article IN (0, 1)").withColumnRenamed("top_article", "label")
-    return _learn_from_the_past(articles, ["title", "content"], ["source_name"], stop_words, test_from)
+    return _learn_from_the_past(articles, ["title", "content"], ["source_name"], stop_words, test_from, penalty)
+
+
+def tune_word_penalty(
+    classifier: Callable[[DataFrame, DataFrame, str, float], DataFrame],
+    articles: DataFrame,
+    stop_words: DataFrame,
+    candidates: Sequence[float] = (2, 5, 20, 80),
+    test_from: str = TEST_FROM,
+) -> float:
+    """The penalty with which a classifier best predicts the last week of its training rows from the weeks before.
+
+    Articles from ``test_from`` on are left out altogether, so they still give an unbiased test afterwards.
+    """
+    training = articles.where(F.col("published_at") < F.lit(test_from).cast("timestamp_ntz"))
+    last_week = (date.fromisoformat(test_from) - timedelta(weeks=1)).isoformat()
+
+    def log_loss(penalty: float) -> float:
+        scored = classifier(training, stop_words, last_week, penalty).where("split = 'test'")
+        return scored.agg(-F.sum(F.log(F.abs(1 - F.col("label") - F.col("probability"))))).first()[0] or 0.0
+
+    return min(candidates, key=log_loss)
 
 
 def _learn_from_the_past(
-    articles: DataFrame, texts: Sequence[str], categories: Sequence[str], stop_words: DataFrame, test_from: str
+    articles: DataFrame,
+    texts: Sequence[str],
+    categories: Sequence[str],
+    stop_words: DataFrame,
+    test_from: str,
+    penalty: float,
 ) -> DataFrame:
     """Split by time, not at random, so that a running story cannot leak from training into the test."""
     split = F.when(F.col("published_at") < F.lit(test_from).cast("timestamp_ntz"), "train").otherwise("test")
     examples = remaining_words(articles, words(F.concat_ws(" ", *texts)), stop_words, into="words")
     examples = examples.select("news_id", split.alias("split"), "label", *categories, "words")
-    return fit_and_score(examples, "news_id", "words", categories, F.col("split") == "train")
+    return fit_and_score(examples, "news_id", "words", categories, F.col("split") == "train", penalty)
 
 
 def engagement_segments(clean: DataFrame, k: int = 5, tolerance: float = 0.015) -> DataFrame:

@@ -1,14 +1,18 @@
 import random
 from collections import Counter
 from datetime import datetime
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from pressgauge.functions.text import words
+from pressgauge.operators.tokens import remaining_words
 from pressgauge.operators.topics import telling_words, with_topics
 from pressgauge.plans import articles
 from pressgauge.plans import models as model_plans
 from pressgauge.queries import models, preparation, sentiment
+from pressgauge.queries.inputs import Inputs
 from pressgauge.sources.schema import COUNTERS, METRICS
 from tests.brute_force import area_under_curve, grouped
 from tests.helpers import article, articles_frame, defined_rows, frame, rows_of, word_lists
@@ -92,6 +96,41 @@ def test_a_model_with_nothing_to_learn_gives_the_base_rate(spark, published_at):
     assert len(scored) == 8 and all(0 < row.probability <= 0.5 for row in scored)
 
 
+def test_the_penalty_is_tuned_on_the_last_training_week_alone(spark):
+    days = [datetime(2024, 4, 1), datetime(2024, 4, 15), LATER]
+    rows = [article(n, title=["dull", "hot"][n % 2], top_article=n % 2, published_at=days[n % 3]) for n in range(90)]
+    seen = set()
+
+    def classifier(*arguments):
+        scored = model_plans.top_article_scores(*arguments)
+        seen.update((days[row.news_id % 3], row.split) for row in scored.collect())
+        return scored
+
+    valid, stop_words = articles_frame(spark, rows), word_lists(spark).stop_words
+    assert model_plans.tune_word_penalty(classifier, valid, stop_words, candidates=(1e6, 1)) == 1
+    assert seen == {(days[0], "train"), (days[1], "test")}
+
+
+def test_a_calibration_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("pressgauge.operators.classification._MOST_NEWTON_STEPS", 1)
+    valid = articles_frame(spark, [article(n, title=["dull", "hot"][n % 2], top_article=n % 2) for n in range(60)])
+    with pytest.raises(ArithmeticError):
+        model_plans.top_article_scores(valid, word_lists(spark).stop_words)
+
+
+def test_topics_agree_with_the_sections_of_the_urls_and_differ_from_each_other(spark, data_root, monkeypatch):
+    monkeypatch.setattr("pressgauge.operators.topics.WORDS_PER_BLOCK", 200_000)
+    inputs = Inputs(spark, str(data_root / "sf0.1"))
+    texts = inputs.clean.selectExpr("split_part(url, '/', 4) AS section", "concat_ws(' ', title, content) AS text")
+    assigned = with_topics(remaining_words(texts, words("text"), inputs.stop_words, into="text"), "text", 12)
+    sections = grouped(rows_of(assigned.dropna().select("topic", "section")))
+    commonest = [Counter(own).most_common(1)[0] for own in sections.values()]
+    assert len(dict(commonest)) == 12
+    assert sum(n for _, n in commonest) > 0.95 * sum(map(len, sections.values()))
+    telling = [set(row.top_words.split()) for row in telling_words(assigned, "text", 10).collect()]
+    assert max(len(one & other) for one, other in combinations(telling, 2)) <= 2
+
+
 def test_planted_topics_are_recovered(spark):
     rng = random.Random(0)
     subjects = {name: [f"{name}{n}" for n in range(25)] for name in ("sport", "money", "storm")}
