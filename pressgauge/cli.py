@@ -1,20 +1,30 @@
-"""The command line: list the queries, run one, or run a whole report on a folder of CSV files."""
+"""The command line: list the queries, run one, explain articles, or run a whole report on a folder of CSV files."""
 
 import argparse
 import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import fields
+from functools import partial
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
-from pressgauge.jobs.reports import engagement_report, title_and_text_report
+from pressgauge.jobs.reports import Settings, engagement_report, title_and_text_report
+from pressgauge.plans.polarity import explain_articles
 from pressgauge.queries.catalog import all_queries
 from pressgauge.session import build_session
 from pressgauge.sources.store import TableStore
+from pressgauge.sources.tables import read_table
 from pressgauge.sources.word_lists import read_word_lists
 
-REPORTS = {"engagement": engagement_report, "title-and-text": title_and_text_report}
+REPORTS = {
+    "engagement": engagement_report,
+    "engagement-detailed": partial(engagement_report, detailed=True),
+    "title-and-text": title_and_text_report,
+}
+LINE_BREAKS = {"lf": "\n", "crlf": "\r\n"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -39,19 +49,50 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one query on a data folder")
     run.add_argument("query", type=_query_name)
-    run.add_argument("--data", required=True, help="folder of input tables")
-    run.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
     run.set_defaults(command=_run)
 
+    explain = commands.add_parser("explain", help="list the polar words of chosen articles, or say why they have none")
+    explain.add_argument("ids", type=int, nargs="*", metavar="news_id")
+    explain.add_argument("--ids-from", help="Parquet table with a column news_id of further articles")
+    explain.set_defaults(command=_explain)
+
+    for command in (run, explain):
+        command.add_argument("--data", required=True, help="folder of input tables")
+        command.add_argument("--output", help="new folder for the result as Parquet; without it, rows are shown")
+        command.add_argument("--rows", type=int, default=50, help="how many rows to show")
+
     report = commands.add_parser("report", help="run a whole analysis on CSV exports")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--csv", required=True, help="CSV file or folder of them, plain or gzip")
     report.add_argument("--word-lists", required=True, help="folder with the stop words and the two lexicons")
     report.add_argument("--output", required=True, help="folder that gets a new release of the report's tables")
+    for command in (explain, report):
+        _add_names(command, "junk_sources", "publishers that are set aside as broken records")
+    _add_names(report, "excluded_sources", "publishers whose best top and other articles are not compared")
+    _add_names(report, "record_sources", "publishers whose article is stored if it has the most reactions of all")
+    _add_names(report, "blocked_bigrams", "lower-case word pairs that are left out of the title ranking")
+    usual = Settings()
+    report.add_argument(
+        "--interest-threshold", type=float, default=usual.interest_threshold, help="total above which people engaged"
+    )
+    report.add_argument("--confidence", type=_share, default=usual.confidence, help="level of the intervals")
+    report.add_argument("--line-break", choices=LINE_BREAKS, help="what ends records; naming it keeps quoted breaks")
+    report.add_argument("--max-fields", type=int, default=usual.max_fields, help="most fields that a record can have")
     report.set_defaults(command=_report)
     return parser
 
 
+def _add_names(command: argparse.ArgumentParser, setting: str, purpose: str) -> None:
+    flag = f"--{setting.replace('_', '-')}"
+    command.add_argument(flag, nargs="*", metavar="NAME", default=getattr(Settings(), setting), help=purpose)
+
+
+def _share(text: str) -> float:
+    if not 0 < float(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text} does not lie between 0 and 1")
+    return float(text)
+
+
 def _query_name(name: str) -> str:
     if name not in all_queries():
         raise argparse.ArgumentTypeError(f"there is no query {name!r}; see 'pressgauge list'")
@@ -63,15 +104,31 @@ def _list(_options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    result = all_queries()[options.query](build_session(options.master), options.data)
+    _deliver(all_queries()[options.query](build_session(options.master), options.data), options)
+
+
+def _explain(options: argparse.Namespace) -> None:
+    if not options.ids and not options.ids_from:
+        sys.exit("pressgauge: name at least one news_id, or a table of them with --ids-from")
+    spark = build_session(options.master)
+    ids = spark.createDataFrame([(news_id,) for news_id in options.ids], "news_id long")
+    if options.ids_from:
+        ids = ids.union(spark.read.parquet(options.ids_from).select("news_id"))
+    raw, lists = read_table(spark, options.data, "news_articles"), read_word_lists(spark, options.data, emotion=False)
+    _deliver(explain_articles(raw, ids, lists, options.junk_sources).orderBy("news_id", "pos", "sentiment"), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(truncate=60)
+        result.show(options.rows, truncate=60)
 
 
 def _report(options: argparse.Namespace) -> None:
+    chosen = {field.name: getattr(options, field.name) for field in fields(Settings)}
+    settings = Settings(**chosen | {"line_break": LINE_BREAKS.get(options.line_break)})
     spark = build_session(options.master)
     store = TableStore(spark, options.output)
-    REPORTS[options.name](options.csv, read_word_lists(spark, options.word_lists), store)
+    REPORTS[options.name](options.csv, read_word_lists(spark, options.word_lists), store, settings)
     print(f"The report's figures are in {store.parts('figures')[-1]}, beside its other tables.")

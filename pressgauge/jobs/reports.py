@@ -4,24 +4,44 @@ Besides a table per section, a report stores and returns ``figures``: the headli
 as ``section, item, measure, value``, so that runs can be compared row by row.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressgauge import defaults
 from pressgauge.operators.ordering import number_rows
 from pressgauge.operators.profiling import frequency_table
+from pressgauge.operators.quantiles import numeric_summary
 from pressgauge.operators.sizing import broadcast_if_small
 from pressgauge.operators.tokens import tag_words, word_tokens
 from pressgauge.plans import articles, distributions, emotions, polarity, publishers, titles, top_articles
 from pressgauge.session import stage
-from pressgauge.sources.csv_export import read_export
+from pressgauge.sources.csv_export import MAX_FIELDS, read_export
 from pressgauge.sources.store import Release, TableStore
 from pressgauge.sources.word_lists import WordLists
 
 
+@dataclass(frozen=True)
+class Settings:
+    """What a report needs to know about its export, and the choices of its reader."""
+
+    junk_sources: Collection[str] = defaults.JUNK_SOURCES
+    excluded_sources: Collection[str] = defaults.ALWAYS_TOP_SOURCES
+    record_sources: Collection[str] = defaults.RECORD_SOURCES
+    blocked_bigrams: Collection[str] = defaults.BLOCKED_BIGRAMS
+    interest_threshold: float = 0
+    confidence: float = defaults.CONFIDENCE
+    line_break: str | None = None
+    max_fields: int = MAX_FIELDS
+
+    def __post_init__(self):
+        if not 0 < self.confidence < 1:
+            raise ValueError(f"the confidence must lie between 0 and 1, not {self.confidence}")
+
+
 @dataclass(frozen=True)
 class Section:
     """A table of a report. ``item`` names its rows and ``measures`` are its reported columns, if it has any.
@@ -39,29 +59,31 @@ class Section:
         numbers = table.withColumns({name: F.col(name).cast("double") for name in self.measures})
         if self.named_by:
             return numbers.select(self.item, self.named_by, *self.measures).toDF("item", "measure", "value")
-        return numbers.unpivot(F.col(self.item).alias("item"), [*self.measures], "measure", "value")
+        item = F.col(self.item) if self.item else F.lit(None).cast("string")
+        return numbers.withColumn("item", item).unpivot("item", [*self.measures], "measure", "value")
 
 
 def engagement_report(
-    csv_folder: str, lists: WordLists, store: TableStore, *, line_break: str | None = None
+    csv_folder: str, lists: WordLists, store: TableStore, settings: Settings = Settings(), *, detailed: bool = False
 ) -> DataFrame:
     """Analyse publishers, top articles, titles, emotions and polarity, scoring only real content.
 
     An export's row index may be missing or repeat, so each record gets a fresh ``news_id`` and keeps the
-    index as ``row_index``.
+    index as ``row_index``. The ``detailed`` figures add the confidence intervals and the summary of the totals.
     """
     with store.release() as release:
-        raw = release.replace("articles", _with_fresh_ids(read_export(store.spark, csv_folder, line_break)))
-        valid = articles.valid_articles(raw)
-        clean = articles.clean_articles(raw)
-        labelled = articles.labelled_articles(clean)
+        raw = release.replace("articles", _read_with_fresh_ids(store, csv_folder, settings))
+        valid = articles.valid_articles(raw, settings.junk_sources)
+        clean = articles.clean_articles(raw, settings.junk_sources)
+        labelled = articles.labelled_articles(clean, settings.interest_threshold)
         corpus = articles.corpus(labelled)
         tokens = _lexicon_tokens(corpus, lists)
+        emotion_counts = _emotion_counts(tokens, lists)
         scores = stage(polarity.scores(polarity.polarity_tags(tokens, lists), "source_name"), "scores")
         sections = {
             "clean": Section(lambda: clean),
             "labelled": Section(lambda: labelled),
-            "quarantine": Section(lambda: articles.malformed_articles(raw)),
+            "quarantine": Section(lambda: articles.malformed_articles(raw, settings.junk_sources)),
             "articles_per_source": Section(lambda: articles.articles_per_source(raw), "source_name", ["n"]),
             "missing_value_audit": Section(
                 lambda: articles.missing_values(_as_exported(valid)), "column_name", ["n_null"]
@@ -75,33 +97,44 @@ def engagement_report(
                 ["number_of_top_articles_without_engagements"],
             ),
             "top_article_significance": Section(
-                lambda: top_articles.significance(clean), "metric", ["t", "df", "p_value"]
+                lambda: top_articles.significance(clean, settings.confidence),
+                "metric",
+                ["t", "df", "p_value", *(["ci_low", "ci_high"] if detailed else [])],
             ),
             "max_engagement_gap": Section(
-                lambda: top_articles.best_article_gap(clean), "source_name", ["difference"], named_by="category"
+                lambda: top_articles.best_article_gap(clean, settings.excluded_sources),
+                "source_name",
+                ["difference"],
+                named_by="category",
+            ),
+            "most_reacted_article": Section(lambda: publishers.most_reacted(clean, settings.record_sources)),
+            "total_engagement_summary": Section(
+                lambda: numeric_summary(labelled, articles.TOTAL),
+                measures=["min", "q1", "median", "mean", "q3", "max"] if detailed else [],
             ),
             "engagement_distribution": Section(lambda: distributions.log_box_stats(clean)),
             "engagement_correlation": Section(lambda: distributions.correlations(clean)),
-            "top_title_bigrams": Section(lambda: titles.top_bigrams(labelled, lists.stop_words), "ngram", ["n"]),
-            "article_polarity": Section(lambda: polarity.scored_corpus(scores, corpus)),
+            "top_title_bigrams": Section(lambda: _top_bigrams(labelled, lists, settings), "ngram", ["n"]),
+            "emotion_radar_table": Section(lambda: emotions.radar_table(emotion_counts)),
+            "article_polarity": Section(lambda: polarity.scored_texts(corpus, "text", lists)),
             "source_polarity": Section(lambda: polarity.source_boxes(scores), "source_name", ["q1", "median", "q3"]),
             "polarity_extremes": Section(lambda: polarity.with_links(polarity.extremes(scores), labelled)),
-            **_shared_sections(labelled, tokens, lists),
+            **_shared_sections(labelled, tokens, emotion_counts, lists),
         }
         return _write_sections(release, sections)
 
 
 def title_and_text_report(
-    csv_folder: str, lists: WordLists, store: TableStore, *, line_break: str | None = None
+    csv_folder: str, lists: WordLists, store: TableStore, settings: Settings = Settings()
 ) -> DataFrame:
     """Analyse title words and sentiment, with descriptions standing in for missing content.
 
     The labelled articles are renumbered from 1 without gaps, in order of the export's ``row_index``.
     """
     with store.release() as release:
-        raw = _with_fresh_ids(read_export(store.spark, csv_folder, line_break))
-        clean = stage(articles.clean_articles(raw), "clean")
-        labelled = articles.labelled_articles(clean)
+        raw = _read_with_fresh_ids(store, csv_folder, settings)
+        clean = stage(articles.clean_articles(raw, settings.junk_sources), "clean")
+        labelled = articles.labelled_articles(clean, settings.interest_threshold)
         tokens = _lexicon_tokens(articles.corpus(labelled, fall_back=True), lists)
         sections = {
             "labelled": Section(lambda: _renumbered(labelled)),
@@ -111,16 +144,21 @@ def title_and_text_report(
                 [*publishers.AVERAGES.values()],
             ),
             "top_title_words": Section(lambda: titles.top_words(labelled, lists.stop_words), "word", ["n", "weight"]),
-            "top_title_bigrams": Section(
-                lambda: titles.top_bigrams(labelled, lists.stop_words), "ngram", ["n", "weight"]
-            ),
-            **_shared_sections(labelled, tokens, lists),
+            "top_title_bigrams": Section(lambda: _top_bigrams(labelled, lists, settings), "ngram", ["n", "weight"]),
+            **_shared_sections(labelled, tokens, _emotion_counts(tokens, lists), lists),
         }
         return _write_sections(release, sections)
 
 
-def _shared_sections(labelled: DataFrame, tokens: DataFrame, lists: WordLists) -> dict[str, Section]:
-    counts = emotions.tag_counts(emotions.emotion_tags(tokens, lists), [*emotions.COHORTS])
+def _top_bigrams(labelled: DataFrame, lists: WordLists, settings: Settings) -> DataFrame:
+    return titles.top_bigrams(labelled, lists.stop_words, blocked=settings.blocked_bigrams)
+
+
+def _emotion_counts(tokens: DataFrame, lists: WordLists) -> DataFrame:
+    return emotions.tag_counts(emotions.emotion_tags(tokens, lists), [*emotions.COHORTS])
+
+
+def _shared_sections(labelled: DataFrame, tokens: DataFrame, counts: DataFrame, lists: WordLists) -> dict[str, Section]:
     means = ["mean_yes", "mean_no"]
     return {
         "interest_split": Section(lambda: frequency_table(labelled, "interested"), "interested", ["n"]),
@@ -132,8 +170,9 @@ def _shared_sections(labelled: DataFrame, tokens: DataFrame, lists: WordLists) -
     }
 
 
-def _with_fresh_ids(records: DataFrame) -> DataFrame:
+def _read_with_fresh_ids(store: TableStore, csv_folder: str, settings: Settings) -> DataFrame:
     """The ids follow from each record's place in its partition, so store the result before using them."""
+    records = read_export(store.spark, csv_folder, settings.line_break, settings.max_fields)
     indexed = records.withColumnRenamed("news_id", "row_index")
     return indexed.select(F.monotonically_increasing_id().alias("news_id"), "*")
 

@@ -5,16 +5,21 @@ both. Negation and length are ignored, so :func:`explain_scores` is there to che
 article without polar words has no score, which is not the same as a score of 0.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressgauge.defaults import JUNK_SOURCES
+from pressgauge.functions.labels import recode
+from pressgauge.functions.text import words
 from pressgauge.operators.ordering import top_per_group
 from pressgauge.operators.quantiles import box_outliers, box_stats, histogram, quantile, weighted_mean, weighted_sum
 from pressgauge.operators.reshape import row_array
 from pressgauge.operators.significance import sample_from_sums, welch_test
 from pressgauge.operators.sizing import broadcast_if_small
-from pressgauge.operators.tokens import tag_words, word_tokens
-from pressgauge.plans.articles import TOTAL, fully_counted
+from pressgauge.operators.tokens import inline_test, tag_words, word_tokens
+from pressgauge.plans.articles import CLEAN, TOTAL, fully_counted, status
 from pressgauge.plans.publishers import cohort_sizes
 from pressgauge.session import materialize, stage
 from pressgauge.sources.word_lists import NEGATIVE, POSITIVE, WordLists
@@ -62,9 +67,22 @@ def tone(diff: Column | str) -> Column:
     return F.when(sign > 0, POSITIVE).when(sign < 0, NEGATIVE).when(sign == 0, "balanced").otherwise("unscored")
 
 
-def scored_corpus(article_scores: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Attach each scored article's publisher, cohorts and text."""
-    return broadcast_if_small(article_scores.select("news_id", NEGATIVE, POSITIVE, "diff")).join(corpus, "news_id")
+def scored_texts(texts: DataFrame, text: str, lists: WordLists) -> DataFrame:
+    """``news_id, negative, positive, diff`` and the other columns of each article whose ``text`` has a polar word.
+
+    Words are counted within their row, so the texts are read once and never shuffled. Only a lexicon too long to
+    become part of the plan is joined, with the same result.
+    """
+    sides = (NEGATIVE, POSITIVE)
+    columns = ["news_id", *sides, "diff", *texts.drop("news_id").columns]
+    tests = {side: inline_test(lists.polarities.where(F.col("sentiment") == side)) for side in sides}
+    if None in tests.values():
+        tags = polarity_tags(word_tokens(texts.select("news_id", text), text), lists)
+        return texts.join(broadcast_if_small(scores(tags)), "news_id").select(*columns)
+    counts = ", ".join(f"bigint(size(filter(_words, w -> {test}))) AS {side}" for side, test in tests.items())
+    # As a generator the counts are computed once; a plain column would be computed again for the filter.
+    counted = texts.withColumn("_words", words(text)).select("*", F.expr(f"inline(array(struct({counts})))"))
+    return counted.withColumn("diff", difference()).dropna(subset="diff").select(*columns)
 
 
 def source_boxes(source_scores: DataFrame) -> DataFrame:
@@ -99,6 +117,69 @@ def explain_scores(corpus: DataFrame, chosen: DataFrame, lists: WordLists) -> Da
     return polarity_tags(word_tokens(texts, "text"), lists)
 
 
+def explain_articles(
+    raw: DataFrame, ids: DataFrame, lists: WordLists, junk_sources: Collection[str] = JUNK_SOURCES
+) -> DataFrame:
+    """For each ``news_id`` of ``ids``, the article's ``diff`` and its polar words, one to a row.
+
+    An id without a score gets a single row whose ``status`` says why: it is ``unknown``, was ``dropped`` in
+    cleaning, has ``no_content`` or has ``no_polar_words``.
+    """
+    wanted = ids.select(F.col("news_id").cast("long")).distinct()
+    found = raw.join(broadcast_if_small(wanted), "news_id", "left_semi")
+    obstacle = F.when(status(junk_sources) != CLEAN, "dropped").when(F.col("content").isNull(), "no_content")
+    text = F.when(obstacle.isNull(), F.col("content")).alias("text")
+    reason = F.coalesce(obstacle, F.lit("no_polar_words")).alias("reason")
+    tokens = word_tokens(found.select("news_id", "source_name", "url", reason, text), "text", keep_empty=True)
+    is_polar, diff = F.col("sentiment").isNotNull(), F.col("diff")
+    explained = (
+        tag_words(tokens, lists.polarities, keep_unlisted=True)
+        .where(is_polar | (F.zeroifnull("pos") == 0))
+        .withColumn("diff", F.sum(_value()).over(Window.partitionBy("news_id")))
+        .where(is_polar | diff.isNull())
+    )
+    return wanted.join(explained, "news_id", "left").select(
+        "news_id",
+        F.coalesce(F.when(is_polar, "scored"), "reason", F.lit("unknown")).alias("status"),
+        "source_name",
+        "url",
+        diff,
+        *(F.when(is_polar, F.col(name)).alias(name) for name in ("pos", "word", "sentiment")),
+    )
+
+
+def lexicon_disagreement(tokens: DataFrame, lists: WordLists) -> DataFrame:
+    """The words in use whose value, 1, -1 or 0, differs between the polarity and the emotion lexicon.
+
+    ``gap`` is how much a word moves the tone of the whole corpus, and ``n_tipped`` counts the articles whose diff
+    would get another sign if this word alone took its emotion value.
+    """
+    names = ["polarity_value", "emotion_value"]
+    polar, emotional = (
+        lexicon.select("word", _value().alias(name)).dropna()
+        for name, lexicon in zip(names, (lists.polarities, lists.emotions))
+    )
+    both = polar.unionByName(emotional, allowMissingColumns=True)
+    values = both.groupBy("word").agg(*(F.zeroifnull(F.sum(name)).cast("int").alias(name) for name in names))
+    uses = tag_words(tokens.select("news_id", "word"), values).groupBy("news_id", "word", *names).count()
+    diff, shift = F.col("diff"), F.col("count") * (F.col("emotion_value") - F.col("polarity_value"))
+    return (
+        uses.withColumn("diff", F.sum(F.col("count") * F.col("polarity_value")).over(Window.partitionBy("news_id")))
+        .where(shift != 0)
+        .groupBy("word", *names)
+        .agg(
+            F.sum("count").alias("n"),
+            F.count("*").alias("n_articles"),
+            F.sum(shift).alias("gap"),
+            F.count_if(F.signum(diff) != F.signum(diff + shift)).alias("n_tipped"),
+        )
+    )
+
+
+def _value() -> Column:
+    return recode("sentiment", {POSITIVE: 1, NEGATIVE: -1})
+
+
 def source_significance(source_scores: DataFrame) -> DataFrame:
     """Welch's test of each publisher's mean diff against that of all others.
 

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pressgauge.operators.correlation import log_log_points, spearman
 from pressgauge.operators.profiling import frequency_table
 from pressgauge.operators.quantiles import numeric_summary
-from pressgauge.plans import distributions, top_articles
+from pressgauge.plans import distributions, growth, top_articles
 from pressgauge.plans.articles import TOTAL
 from pressgauge.queries.inputs import Inputs
 from pressgauge.sources.schema import METRICS
+from pressgauge.sources.tables import read_table
 
 
 def total_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +90,8 @@ def engagement_scatter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def engagement_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 1,000 top and 1,000 other articles for a scatter plot, the same ones on every run."""
     return distributions.scatter_sample(Inputs(spark, data_dir).clean)
+
+
+def engagement_growth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how engagement builds with age per publisher and top flag, to tell when counts have settled."""
+    return growth.growth_curve(read_table(spark, data_dir, "article_refreshes"))

@@ -1,5 +1,7 @@
 """Queries that start from the records of a CSV export."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pressgauge.functions.labels import recode
@@ -10,6 +12,18 @@ from pressgauge.session import new_folder
 from pressgauge.sources.csv_export import LANDED_LINE_BREAK, find_problems, land_records, read_export, read_inferred
 from pressgauge.sources.tables import read_table
 
+_USUAL_SETTINGS = reports.Settings(line_break=LANDED_LINE_BREAK)
+
+# A stricter reading of the same export: the sports feed is junk too, and interest starts above 13.
+_OWN_SETTINGS = replace(
+    _USUAL_SETTINGS,
+    junk_sources=("460.0", "Zelvikar Sport"),
+    excluded_sources=("Kestravel Wire",),
+    blocked_bigrams=("varnholt ledger", "ambrisk business"),
+    interest_threshold=13,
+    confidence=0.95,
+)
+
 
 def article_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the gzip CSV export into a stored, typed article table without losing malformed records."""
@@ -26,13 +40,19 @@ def csv_parse_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole engagement analysis from CSV files, store its tables and return its figures."""
     lists, store = Inputs(spark, data_dir).all_lists, new_store(spark, "engagement-report")
-    return reports.engagement_report(_landed(spark, data_dir), lists, store, line_break=LANDED_LINE_BREAK)
+    return reports.engagement_report(_landed(spark, data_dir), lists, store, _USUAL_SETTINGS)
+
+
+def report_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole engagement analysis in detail, with other junk publishers, blocklist, cut and confidence."""
+    lists, store = Inputs(spark, data_dir).all_lists, new_store(spark, "own-report")
+    return reports.engagement_report(_landed(spark, data_dir), lists, store, _OWN_SETTINGS, detailed=True)
 
 
 def title_and_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole title and text analysis from CSV files, store its tables and return its figures."""
     lists, store = Inputs(spark, data_dir).all_lists, new_store(spark, "text-report")
-    return reports.title_and_text_report(_landed(spark, data_dir), lists, store, line_break=LANDED_LINE_BREAK)
+    return reports.title_and_text_report(_landed(spark, data_dir), lists, store, _USUAL_SETTINGS)
 
 
 def inferred_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pressgauge.defaults import EXAMPLE_ARTICLE
 from pressgauge.jobs.sentiment import store_sentiment_tables
 from pressgauge.plans import coverage, emotions, polarity
 from pressgauge.queries.inputs import ContentInputs, Inputs, new_store
+from pressgauge.sources.tables import read_table
 
 
 def emotion_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +61,8 @@ def top_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each article by its positive minus its negative words, beside its cohorts and text."""
-    scores = polarity.scores(ContentInputs(spark, data_dir).polarity_tags)
-    return polarity.scored_corpus(scores, Inputs(spark, data_dir).corpus)
+    inputs = Inputs(spark, data_dir)
+    return polarity.scored_texts(inputs.corpus, "text", inputs.polarity_lists)
 
 
 def source_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +94,19 @@ def polarity_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     return polarity.explain_scores(inputs.corpus, lowest, inputs.polarity_lists)
 
 
+def explain_chosen_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the polarity of a standing example and of every article that was read again, or say why it has none."""
+    example = spark.range(EXAMPLE_ARTICLE, EXAMPLE_ARTICLE + 1, numPartitions=1)
+    ids, inputs = read_table(spark, data_dir, "article_refreshes").select("news_id"), Inputs(spark, data_dir)
+    return polarity.explain_articles(inputs.raw, ids.union(example), inputs.polarity_lists)
+
+
+def lexicon_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the words on whose tone the two lexicons disagree, and how many articles each of them tips."""
+    inputs = ContentInputs(spark, data_dir)
+    return polarity.lexicon_disagreement(inputs.tokens, inputs.all_lists)
+
+
 def engagement_by_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the engagement of positive, negative, balanced and unscored articles."""
     inputs = ContentInputs(spark, data_dir)

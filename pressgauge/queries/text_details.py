@@ -120,9 +120,7 @@ def polarity_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each engaged title by its positive minus its negative words, beside the title itself."""
-    texts = engaged_titles(spark, data_dir)
-    tags = polarity.polarity_tags(word_tokens(texts, "title"), Inputs(spark, data_dir).polarity_lists)
-    return polarity.scored_corpus(polarity.scores(tags), texts)
+    return polarity.scored_texts(engaged_titles(spark, data_dir), "title", Inputs(spark, data_dir).polarity_lists)
 
 
 def strongly_polar_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ import pytest
 from pressgauge import cli
 from pressgauge.sources.store import TableStore
 from tests.awkward_data import HEADER
-from tests.helpers import rows_of
+from tests.brute_force import grouped
+from tests.helpers import assert_same_rows, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -43,3 +44,38 @@ def test_report_reads_a_single_gzip_file(spark, awkward_dir, tmp_path):
     export.write_bytes(gzip.compress(f"{HEADER}\n0,,Wire,,Good news,,,,,All good,1.0,6.0,0,0,0\n".encode()))
     cli.main(["report", "title-and-text", "--csv", str(export), "--word-lists", awkward_dir, "--output", output])
     assert rows_of(TableStore(spark, output).read("top_title_bigrams")) == [("good news", 1, 180.0)]
+
+
+def test_a_report_follows_the_settings_it_is_given(spark, awkward_dir, tmp_path):
+    # Publisher, title, top flag and reactions of made-up articles.
+    rows = [("Wire", "Good news daily", 1, 10), ("Wire", "Good news", 1, 20), ("Wire", "Grim day", 0, 1)]
+    rows += [("460.0", "Grim day", 0, 3), ("Spam", "Buy now", 0, 500)]
+    records = [f"0,,{source},,{title},,,,,good,{top},{reactions},0,0,0" for source, title, top, reactions in rows]
+    (tmp_path / "articles.csv").write_text("\n".join([HEADER, *records]))
+    paths = ["--csv", str(tmp_path / "articles.csv"), "--word-lists", awkward_dir, "--output", str(tmp_path / "out")]
+    settings = ["--junk-sources", "Spam", "--excluded-sources", "460.0", "--record-sources", "Wire"]
+    settings += ["--blocked-bigrams", "good news", "--interest-threshold", "2", "--confidence", "0.5"]
+    cli.main(["report", "engagement-detailed", *paths, *settings, "--line-break", "lf"])
+
+    store = TableStore(spark, str(tmp_path / "out"))
+    figures = grouped((section, row) for section, *row in rows_of(store.read("figures")))
+    assert_same_rows(figures["articles_per_source"], [("Wire", "n", 3.0), ("460.0", "n", 1.0), ("Spam", "n", 1.0)])
+    assert_same_rows(figures["interest_split"], [("Yes", "n", 3.0), ("No", "n", 1.0)])
+    assert_same_rows(figures["top_title_bigrams"], [("news daily", "n", 1.0), ("grim day", "n", 1.0)])
+    gaps = [("Wire", "Reaction", 19.0), ("Wire", "Share", 0.0), ("Wire", "Comment", 0.0)]
+    assert_same_rows(figures["max_engagement_gap"], gaps)
+    summary = {"min": 1.0, "q1": 2.5, "median": 6.5, "mean": 8.5, "q3": 12.5, "max": 20.0}
+    assert_same_rows(figures["total_engagement_summary"], [(None, *entry) for entry in summary.items()])
+    # The means differ by 13 with a standard error of 26 ** 0.5; half of a t distribution lies within about 1 of 0.
+    test = {measure: value for metric, measure, value in figures["top_article_significance"] if "reaction" in metric}
+    assert (test["ci_low"], test["ci_high"]) == pytest.approx((13 - 26**0.5, 13 + 26**0.5), abs=0.3)
+    assert [store.read(name).count() for name in ("most_reacted_article", "emotion_radar_table")] == [1, 8]
+    assert rows_of(store.read("quarantine").select("source_name")) == [("Spam",)]
+
+
+def test_articles_are_explained_by_id(spark, awkward_dir, tmp_path):
+    cli.main(["explain", "1", "1", "77777", "-70", "--data", awkward_dir, "--output", str(tmp_path / "out")])
+    explained = spark.read.parquet(str(tmp_path / "out")).select("news_id", "status", "diff", "pos", "word")
+    nothing = (None, None, None)
+    expected = [(1, "scored", 1, 1, "good"), (77777, "unknown", *nothing), (-70, "no_content", *nothing)]
+    assert_same_rows(explained, expected)

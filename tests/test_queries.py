@@ -1,6 +1,8 @@
 """Checks that apply to every ready-made query."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import NamedTuple
 
 import pytest
@@ -11,6 +13,8 @@ from tests import awkward_data
 from tests.helpers import arrow_table, article, assert_same_rows, plan_of, run_sql
 
 QUERIES = all_queries()
+# The columns and types that users of the main queries rely on.
+SCHEMAS = json.loads(Path(__file__).with_name("result_schemas.json").read_text())
 ADDING_COUNTERS = (publishers.__name__, engagement.__name__, models.__name__)
 
 # How many rows the queries with a fixed layout return for tables without rows. All others return none.
@@ -24,10 +28,12 @@ ROWS_FOR_NO_INPUT = {
     "engagement_rank_correlation": 3,
     "engagement_regression": 2,
     "engagement_report": 15 + 9,
+    "explain_chosen_articles": 1,
     "labelled_nulls": 13,
     "missing_value_audit": 15,
     "missing_values_by_table": 31,
     "polarity_range": 1,
+    "report_with_settings": 15 + 15 + 6,
     "text_column_profile": 8,
     "top_article_significance": 3,
     "total_engagement_significance": 1,
@@ -52,6 +58,7 @@ def overflowing_dir(tmp_path_factory):
 
 class Outcome(NamedTuple):
     columns: list[str]
+    schema: str
     plan: str
     rows: list
 
@@ -66,7 +73,8 @@ def outcome(request, spark):
 
     def run(name, folder):
         result = QUERIES[name](spark, folder)
-        return Outcome(result.columns, plan_of(result), result.collect())
+        schema = ", ".join(f"{column} {kind}" for column, kind in result.dtypes)
+        return Outcome(result.columns, schema, plan_of(result), result.collect())
 
     def fetch(test, folder):
         for case in request.session.items:
@@ -90,8 +98,11 @@ def test_query_agrees_with_its_sql(request, outcome, data_dir, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_tables_without_rows(request, outcome, empty_dir, name):
-    assert len(outcome(request.node, empty_dir).rows) == ROWS_FOR_NO_INPUT.get(name, 0)
+def test_query_keeps_its_schema_on_tables_without_rows(request, outcome, empty_dir, name):
+    result = outcome(request.node, empty_dir)
+    assert len(result.rows) == ROWS_FOR_NO_INPUT.get(name, 0)
+    if name in SCHEMAS:
+        assert result.schema == SCHEMAS[name]
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__ in ADDING_COUNTERS])
@@ -99,5 +110,13 @@ def test_corrupt_counters_cannot_stop_a_query(request, outcome, overflowing_dir,
     outcome(request.node, overflowing_dir)
 
 
+def test_every_article_with_four_counters_is_counted_though_its_total_overflows(spark, overflowing_dir):
+    assert_same_rows(engagement.interest_split(spark, overflowing_dir), [("Yes", 12), ("No", 3)])
+
+
+def test_every_fixed_schema_belongs_to_a_query():
+    assert set(SCHEMAS) <= set(QUERIES)
+
+
 def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in QUERIES.values())

@@ -1,12 +1,14 @@
 """The plans have the shapes that large inputs need, and the paths taken for large inputs give the same rows."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from pressgauge.operators import sizing, tokens
+from pressgauge.operators import graph, sizing, tokens
 from pressgauge.queries.catalog import all_queries, defining_sql
+from pressgauge.session import shared_folder
 from tests.helpers import assert_same_rows, plan_of, run_sql
 
 QUERIES = all_queries()
@@ -113,3 +115,45 @@ def test_a_ranking_and_its_threshold_share_one_count(spark, awkward_dir, name):
     result.collect()
     # One subquery finds the threshold and one the highest count; the plan prints each of them twice.
     assert len(set(re.findall(r"ReusedExchange \[(?:word|ngram)#\d+, count#", plan_of(result)))) == 2
+
+
+@pytest.mark.parametrize("name", ["article_polarity", "title_polarity"])
+def test_texts_are_scored_where_they_are_read_however_many_there_are(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(sizing, "SMALL_FILE_BYTES", -1)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
+    assert plan.count("FileScan") == plan.count("regexp_extract_all") == 1
+    assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("name", ["engagement_density", "total_engagement_density"])
+def test_densities_bring_no_histogram_into_one_task(spark, awkward_dir, name):
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
+    assert "SinglePartition" not in plan
+    assert not re.search("Window .*frequency", plan)
+
+
+def test_a_hot_key_is_split_before_an_aggregation_in_a_session_with_default_settings(spark, nothing_is_small):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "10k")
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    rows = session.range(90_000, numPartitions=8).select(key.alias("key"), F.expr("md5(string(id)) AS text"))
+    joined = rows.join(sizing.broadcast_if_small(rows.groupBy("key").count()), "key")
+    summed = joined.groupBy("key").agg(F.sum(F.hash("text", "count")))
+    assert len(summed.collect()) == 1000
+    assert "skew=true" in plan_of(summed)
+
+
+@pytest.mark.parametrize("iteration", [graph.connected_components, graph.page_rank])
+def test_an_iteration_leaves_only_its_result_in_the_shared_folder(spark, iteration):
+    def stored():
+        return set(Path(shared_folder(spark)).glob("*/*"))
+
+    before = stored()
+    result = iteration(spark.range(40, numPartitions=1).selectExpr("id AS a", "id + 1 AS b", "id + 1 AS weight"))
+    assert len(stored() - before) == 1
+    assert result.count() == 41
