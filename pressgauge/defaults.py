@@ -37,8 +37,8 @@ RADAR_MIN = 0.0
 TEST_FROM = "2024-04-22"
 
 # How strongly each classifier holds a word's weight to zero, as chosen by plans.models.tune_word_penalty.
-INTEREST_WORD_PENALTY = 5
-TOP_ARTICLE_WORD_PENALTY = 5
+INTEREST_WORD_PENALTY = 2
+TOP_ARTICLE_WORD_PENALTY = 2
 
 # An article that is explained along with those that were read again.
 EXAMPLE_ARTICLE = 1890

@@ -59,7 +59,7 @@ def tune_word_penalty(
     classifier: Callable[[DataFrame, DataFrame, str, float], DataFrame],
     articles: DataFrame,
     stop_words: DataFrame,
-    candidates: Sequence[float] = (2, 5, 20, 80),
+    candidates: Sequence[float] = (0.5, 1, 2, 5, 20),
     test_from: str = TEST_FROM,
 ) -> float:
     """The penalty with which a classifier best predicts the last week of its training rows from the weeks before.
