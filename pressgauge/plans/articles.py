@@ -6,7 +6,6 @@
 
 from collections.abc import Collection
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +41,7 @@ def total_comments() -> Column:
 
 def exact_total() -> Column:
     """The sum of the four counters as a decimal, which cannot overflow; null if any of them is."""
-    return reduce(add, (F.col(counter).cast("decimal(20)") for counter in COUNTERS))
+    return F.expr(" + ".join(f"CAST({counter} AS decimal(20))" for counter in COUNTERS))
 
 
 def total_engagements() -> Column:
@@ -52,7 +51,7 @@ def total_engagements() -> Column:
 
 def _quick_total() -> Column:
     """The sum unless a partial sum overflows, which spares nearly all rows the cost of decimals."""
-    return reduce(F.try_add, COUNTERS)
+    return F.expr(reduce(lambda total, counter: f"try_add({total}, {counter})", COUNTERS))
 
 
 def valid_articles(raw: DataFrame, junk_sources: Collection[str] = JUNK_SOURCES) -> DataFrame:
