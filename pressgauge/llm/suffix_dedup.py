@@ -78,7 +78,9 @@ def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex, whole_characters
     spans = parcels.map_buckets(
         excerpts, _excerpt(layout), lambda _, records: _compare(records, layout), "doc long, variant long, span long"
     )
-    marked = rows.join(spans.groupBy(*_KEY).agg(F.collect_list("span").alias("spans")), _KEY, "left")
+    # Every repeat of a row reports the same spans, and a set of them cannot outgrow the text.
+    collect = F.collect_list if layout.unique_ids else F.collect_set
+    marked = rows.join(spans.groupBy(*_KEY).agg(collect("span").alias("spans")), _KEY, "left")
     cut = marked.withColumn("cut", _cut(text_or_empty("row.text").cast("binary"), F.col("spans"), whole_characters))
     return unwrap_rows(cut, removed=F.col("cut.removed"), kept=F.col("cut.kept"))
 

@@ -107,6 +107,8 @@ class SuffixIndex:
         rank = next(rank for rank in count() if rank not in self._levels)
         key = [column.alias(name) for name, column in layout.document_key().items()]
         texts = batch.select(*key, text_or_empty().alias("text"))
+        if not layout.unique_ids:
+            texts = texts.dropDuplicates(["doc", "variant"])
         runs = texts.mapInArrow(lambda batches: _sorted_runs(batches, layout), parcels.PARCELS)
         scanned = parcels.map_buckets(
             reduce(DataFrame.unionByName, self._levels.values(), runs),
