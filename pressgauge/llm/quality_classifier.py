@@ -16,7 +16,9 @@ from pressgauge.llm.chain_crf import ChainCrf
 from pressgauge.llm.columns import text_or_empty, unwrap_rows, wrap_rows
 from pressgauge.llm.tasks import bytes_of, map_texts, offsets_of, run_starts
 
-_KINDS_OF_BYTES = (string.ascii_uppercase, string.digits, string.whitespace, ".,;:", "!?", "#*$%&|<>{}[]=^~\\_+@/")
+# Punctuation of sentences, of emphasis, of decoration, of markup and menus, and of addresses.
+_KINDS_OF_MARKS = (".,;:", "!?", "#*$%&", "|<>{}[]^~\\", "_+@/=")
+_KINDS_OF_BYTES = (string.ascii_uppercase, string.digits, string.whitespace, *_KINDS_OF_MARKS)
 _KIND_NUMBERS = {ord(member): kind for kind, members in enumerate(_KINDS_OF_BYTES, 1) for member in members}
 _KIND_OF_BYTE = np.array([_KIND_NUMBERS.get(byte, 0) for byte in range(256)], np.uint8)
 _SHARES = len(_KINDS_OF_BYTES) + 2
