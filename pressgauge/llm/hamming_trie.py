@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.llm.components import unite
-from pressgauge.llm.tasks import group_count, offsets_of, run_starts, ship_library
+from pressgauge.llm.tasks import group_count, offsets_of, run_starts
 from pressgauge.operators.sizing import broadcast_if_small
-from pressgauge.session import stage
+from pressgauge.session import ship_library, stage
 
 # The most fingerprints below one pair of nodes that a task takes, and about how many it takes at a time.
 FINGERPRINTS_PER_TASK = 50_000
@@ -45,19 +45,19 @@ def spanning_links(fingerprints: DataFrame, budget: int) -> DataFrame:
 
     ready, rows = [], 0
     while True:
-        pairs = members.groupBy(*_PAIR).agg(F.count("*").alias("size"), F.min("own"), F.max("own"))
-        pairs = pairs.where((F.col("min(own)") == F.col("low")) & (F.col("max(own)") == F.col("high")))
-        pairs = stage(pairs.where("size > 1").select(*_PAIR, "size"), "node-pairs")
-        fits = F.col("size") <= max(FINGERPRINTS_PER_TASK, 2)
-        fitting_rows, oversized = pairs.agg(F.sum(F.when(fits, F.col("size"))), F.count_if(~fits)).first()
-        members = members.join(broadcast_if_small(pairs), _PAIR)
-        ready.append(members.where(fits))
-        rows += fitting_rows or 0
-        if not oversized:
+        # A pair with one empty node has nothing to link.
+        whole = (F.min("own") == F.col("low")) & (F.max("own") == F.col("high"))
+        pairs = members.groupBy(*_PAIR).agg(F.count("*").alias("size"), whole.alias("whole"))
+        oversized = stage(pairs.where(F.col("size") > max(FINGERPRINTS_PER_TASK, 2)), "node-pairs")
+        rows += members.count()
+        if oversized.isEmpty():
+            ready.append(members)
             break
+        sized = members.join(broadcast_if_small(oversized), _PAIR, "left")
+        ready.append(sized.where(F.col("size").isNull()).select(*members.columns))
         bits = min(_BITS_PER_SHUFFLE, _BITS - depth)
         depth += bits
-        members = stage(_descend(members.where(~fits), bits, depth, budget), "node-members")
+        members = stage(_descend(sized.where("whole"), bits, depth, budget), "node-members")
 
     share = F.pmod(F.xxhash64(*_PAIR), F.lit(group_count(spark, rows, FINGERPRINTS_PER_TASK)))
     shares = reduce(DataFrame.unionByName, ready).select(*_PAIR, "own", "path", "node", share.alias("share"))
@@ -107,7 +107,8 @@ def _walk(members: pa.Table, budget: int) -> pa.Table:
         return offsets_of(paths >> (_BITS - 1 - depth) & 1 == 0).astype(np.int32)
 
     roots = np.arange(len(nodes))
-    stack = [(depth, pairs[:, depths[starts] == depth]) for depth in np.unique(depths).tolist()]
+    whole = (second > starts) | (members["low"].to_numpy() == members["high"].to_numpy())[order[starts]]
+    stack = [(depth, pairs[:, whole & (depths[starts] == depth)]) for depth in np.unique(depths).tolist()]
     while stack:
         depth, pairs = stack.pop()
         a, a_end, b, b_end, _ = pairs
