@@ -12,11 +12,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.llm.columns import text_or_empty, unwrap_rows, wrap_rows
 from pressgauge.llm.tasks import map_texts
+from pressgauge.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 
@@ -43,6 +44,7 @@ _MOST_MACHINES = 2048
 _GRAM_MASKS = np.array([[0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _ASCII_NON_LETTERS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 _BYTES_PER_STEP = 1 << 18
+_SPARE_ROWS = 100
 _TOLERANCE = 0.02
 
 # A text on the margin of a machine wins with a confidence of 0.98.
@@ -101,7 +103,7 @@ def fit(
     """
     usable = labelled.select(text_or_empty().alias("text"), "lang").where(F.col("lang").isNotNull() & _has_letter())
     usable = usable.withColumn("lot", F.xxhash64("text"))
-    last_lots = _last_lots(usable, rows_per_language)
+    last_lots = _last_lots(usable, rows_per_language + _SPARE_ROWS)
     members = defaultdict(list)
     for language in sorted(last_lots):
         members[families.get(language, f"only {language}")].append(language)
@@ -113,7 +115,8 @@ def fit(
     weights = np.zeros((len(duels), _FEATURES), np.float32)
     if duels:
         last_lot = F.create_map(*(F.lit(value) for entry in last_lots.items() for value in entry))[F.col("lang")]
-        sample = usable.where(F.col("lot") <= last_lot).dropDuplicates(["lang", "lot"])
+        drawn = usable.where(F.col("lot") <= last_lot).dropDuplicates(["lang", "lot"])
+        sample = top_per_group(drawn, ["lang"], "lot", rows_per_language)
         for duel, fitted in _fit_machines(sample, [pair for _, pair in duels], cost).collect():
             weights[duel] = np.frombuffer(fitted, np.float32)
     tournaments = {
@@ -154,12 +157,10 @@ def _has_letter() -> Column:
 
 
 def _last_lots(usable: DataFrame, rows_per_language: int) -> dict[str, int]:
-    """For each language, the highest of its lowest different lots. No text is shuffled to find it."""
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("lot"))
-    lots = usable.select("lang", "lot").distinct()
-    lowest = lots.withColumn("rank", rank).where(F.col("rank") <= rows_per_language)
+    """For each language, the lot up to which about so many of its different texts lie, however many it has."""
     # Any more languages than this would need too many machines, however they are grouped.
-    return dict(lowest.groupBy("lang").agg(F.max("lot")).orderBy("lang").limit(_MOST_MACHINES + 2).collect())
+    sizes = usable.groupBy("lang").agg(F.count_distinct("lot")).orderBy("lang").limit(_MOST_MACHINES + 2).collect()
+    return {language: (min(rows_per_language, size) << 64) // size - (1 << 63) - 1 for language, size in sizes}
 
 
 def _fit_machines(sample: DataFrame, pairs: list[tuple[list[str], list[str]]], cost: float) -> DataFrame:
