@@ -52,22 +52,26 @@ def remaining_words(texts: DataFrame, word_array: Column, stop_words: DataFrame,
     With a stop list of ordinary size nothing is shuffled. A longer one is joined, with the same result.
     """
     texts = texts.withColumn(into, word_array)
-    is_stop_word = inline_test(stop_words)
-    if is_stop_word is None:
+    tests = inline_tests(stop_words, F.lit(True))
+    if tests is None:
         return _remove_by_join(texts, into, stop_words)
-    return texts.withColumn(into, F.expr(f"filter(`{into}`, w -> NOT {is_stop_word})"))
-
-
-def inline_test(word_list: DataFrame) -> str | None:
-    """SQL for whether ``w`` is a ``word`` of the list, or None if the list is too long to become part of a plan."""
-    in_hex = word_list.select(F.hex("word"))
-    for candidates in (in_hex, in_hex.distinct()):
-        listed = candidates.limit(INLINE_WORDS + 1).collect()
-        if len(listed) <= INLINE_WORDS:
-            # One parsed expression is far quicker to build than a literal per word.
-            literals = ", ".join(sorted({_literal(word) for (word,) in listed if word}))
-            return f"w IN ({literals})" if literals else "false"
-    return None
+    return texts.withColumn(into, F.expr(f"filter(`{into}`, w -> NOT {tests[0]})"))
+
+
+def inline_tests(word_list: DataFrame, *conditions: Column) -> list[str] | None:
+    """For each condition, SQL for whether ``w`` is the ``word`` of an entry that meets it.
+
+    It is None if the list has too many different entries to become part of a plan.
+    """
+    entries = word_list.select(F.hex("word"), F.array(*conditions))
+    listed = entries.limit(INLINE_WORDS + 1).collect()
+    if len(listed) > INLINE_WORDS:
+        listed = entries.distinct().limit(INLINE_WORDS + 1).collect()
+    if len(listed) > INLINE_WORDS:
+        return None
+    # One parsed expression is far quicker to build than a literal per word.
+    chosen = ({_literal(word) for word, meets in listed if word and meets[index]} for index in range(len(conditions)))
+    return [f"w IN ({', '.join(sorted(literals))})" if literals else "false" for literals in chosen]
 
 
 def _literal(in_hex: str) -> str:

@@ -18,7 +18,7 @@ from pressgauge.operators.quantiles import box_outliers, box_stats, histogram, q
 from pressgauge.operators.reshape import row_array
 from pressgauge.operators.significance import sample_from_sums, welch_test
 from pressgauge.operators.sizing import broadcast_if_small
-from pressgauge.operators.tokens import inline_test, tag_words, word_tokens
+from pressgauge.operators.tokens import inline_tests, tag_words, word_tokens
 from pressgauge.plans.articles import CLEAN, TOTAL, fully_counted, status
 from pressgauge.plans.publishers import cohort_sizes
 from pressgauge.session import materialize, stage
@@ -75,11 +75,11 @@ def scored_texts(texts: DataFrame, text: str, lists: WordLists) -> DataFrame:
     """
     sides = (NEGATIVE, POSITIVE)
     columns = ["news_id", *sides, "diff", *texts.drop("news_id").columns]
-    tests = {side: inline_test(lists.polarities.where(F.col("sentiment") == side)) for side in sides}
-    if None in tests.values():
+    tests = inline_tests(lists.polarities, *(F.col("sentiment") == side for side in sides))
+    if tests is None:
         tags = polarity_tags(word_tokens(texts.select("news_id", text), text), lists)
         return texts.join(broadcast_if_small(scores(tags)), "news_id").select(*columns)
-    counts = ", ".join(f"bigint(size(filter(_words, w -> {test}))) AS {side}" for side, test in tests.items())
+    counts = ", ".join(f"bigint(size(filter(_words, w -> {test}))) AS {side}" for side, test in zip(sides, tests))
     # As a generator the counts are computed once; a plain column would be computed again for the filter.
     counted = texts.withColumn("_words", words(text)).select("*", F.expr(f"inline(array(struct({counts})))"))
     return counted.withColumn("diff", difference()).dropna(subset="diff").select(*columns)
