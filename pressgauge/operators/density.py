@@ -26,8 +26,8 @@ def kernel_density(
     keys = [*panel, *curve]
     observed, frequency, n = F.col(value), F.col("frequency"), F.col("n")
     # Structs are equal when their fields are both null, so joining on one keeps a null curve.
-    counts = stage(histogram(df.dropna(subset=value), keys, value).withColumn("curve", F.struct(*keys)), "histogram")
-    kernels = counts.join(broadcast_if_small(_curves(counts, panel, value)), "curve").where(frequency < n)
+    counts = stage(histogram(df.dropna(subset=value), keys, value).withColumn("_curve", F.struct(*keys)), "histogram")
+    kernels = counts.join(broadcast_if_small(_curves(counts, panel, value)), "_curve").where(frequency < n)
 
     bandwidth = F.col("bandwidth")
     x = F.col("lowest") + (F.col("highest") - F.col("lowest")) * (F.col("grid_index") / (points - 1))
@@ -48,15 +48,15 @@ def kernel_density(
 
 
 def _curves(counts: DataFrame, panel: Sequence[str], value: str) -> DataFrame:
-    """One row per ``curve`` with its ``n`` and ``bandwidth``, and the ``lowest`` and ``highest`` value of its panel."""
-    means = counts.groupBy("curve").agg(weighted_mean(value).alias("mean"))
-    n, deviation, quartiles = F.sum("frequency"), F.col(value) - F.col("mean"), quantile(value, [0.25, 0.75])
+    """One row per curve with its ``n`` and ``bandwidth``, and the ``lowest`` and ``highest`` value of its panel."""
+    means = counts.groupBy("_curve").agg(weighted_mean(value).alias("_mean"))
+    n, deviation, quartiles = F.sum("frequency"), F.col(value) - F.col("_mean"), quantile(value, [0.25, 0.75])
     sd = F.sqrt(F.try_divide(F.sum(F.col("frequency") * deviation * deviation), n - 1))
     bandwidth = 0.9 * F.least(sd, F.nullifzero(quartiles[1] - quartiles[0]) / 1.34) * F.pow(n, -0.2)
     in_panel = Window.partitionBy(*panel)
     return (
-        counts.join(broadcast_if_small(means), "curve")
-        .groupBy("curve", *panel)
+        counts.join(broadcast_if_small(means), "_curve")
+        .groupBy("_curve", *panel)
         .agg(n.alias("n"), bandwidth.alias("bandwidth"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
         .withColumns({"lowest": F.min("lowest").over(in_panel), "highest": F.max("highest").over(in_panel)})
         .drop(*panel)
