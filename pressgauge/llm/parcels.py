@@ -9,7 +9,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from pressgauge.llm.tasks import run_starts, scramble
+from pressgauge.llm.tasks import frees_memory, run_starts, scramble
 
 PARCELS = "bucket int, tag int, records binary"
 
@@ -53,6 +53,7 @@ def map_buckets(
 ) -> DataFrame:
     """Call ``function`` for each bucket with a stream of its ``(tag, records)``, in the order of their tags."""
 
+    @frees_memory
     def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for bucket, group in groupby(rows, itemgetter(0)):

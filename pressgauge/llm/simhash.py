@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pressgauge.llm.columns import id_order, is_key, let, text_or_empty, text_variant, unwrap_rows, words, wrap_rows
 from pressgauge.llm.components import smallest_reachable
 from pressgauge.llm.hamming_trie import spanning_links
+from pressgauge.llm.tasks import frees_memory
 from pressgauge.operators.ordering import latest_per_key
 from pressgauge.operators.sizing import broadcast_if_small
 from pressgauge.session import ship_library, stage
@@ -41,6 +42,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return unwrap_rows(hashed, fingerprint=F.arrow_udf(_majority_bits, "long")("hashes"))
 
 
+@frees_memory
 def _majority_bits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for lists in batches:
         votes = np.zeros((len(lists), 64), np.int64)

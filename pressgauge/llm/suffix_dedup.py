@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pressgauge.llm import parcels
 from pressgauge.llm.columns import is_key, text_or_empty, unwrap_rows, wrap_rows
 from pressgauge.llm.suffix_index import OFFSET_BITS, Layout, SuffixIndex
-from pressgauge.llm.tasks import bytes_of, group_count, ranks_within, run_starts
+from pressgauge.llm.tasks import bytes_of, frees_memory, group_count, ranks_within, run_starts
 from pressgauge.operators.sizing import broadcast_if_small
 from pressgauge.session import ship_library
 
@@ -114,6 +114,7 @@ def _excerpt(layout: Layout) -> np.dtype:
     return np.dtype([context, ("near", "<i2"), ("far", "<i2"), ("together", "<i2"), *place])
 
 
+@frees_memory
 def _deal_excerpts(batches: Iterator[pa.RecordBatch], layout: Layout, buckets: int) -> Iterator[pa.RecordBatch]:
     """Address excerpts to the buckets in which they meet their equals. Copies within the task are settled here."""
     found = (excerpts for batch in batches for excerpts in _read_excerpts(batch, layout))
@@ -254,6 +255,7 @@ def _span_rows(excerpts: np.ndarray, layout: Layout) -> pa.RecordBatch:
 
 
 def _cut(text: Column, spans: Column, whole_characters: bool) -> Column:
+    @frees_memory
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, span_lists in batches:
             for start in range(0, len(texts), _ROWS_PER_STEP):

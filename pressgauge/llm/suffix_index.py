@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.llm import parcels
 from pressgauge.llm.columns import id_order, text_or_empty, text_variant
-from pressgauge.llm.tasks import GOLDEN, bytes_of, group_count, run_starts, scramble
+from pressgauge.llm.tasks import GOLDEN, bytes_of, frees_memory, group_count, run_starts, scramble
 from pressgauge.session import ScratchTable, ship_library, stage
 
 # A place is an anchor's position, then its distance from the first and from the last window that chose it.
@@ -150,6 +150,7 @@ class SuffixIndex:
                 self._own_tables.pop(rank).remove()
 
 
+@frees_memory
 def _sorted_runs(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Sort a task's anchors in runs. Equal heads match here and go on as one, so no bucket can get hot."""
     anchors = (suffixes for batch in batches for suffixes in _anchors(batch, layout))

@@ -1,7 +1,10 @@
 """Running NumPy and Arrow code inside Spark tasks, in steps of bounded size."""
 
+import ctypes
 import math
+import platform
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +24,26 @@ def group_count(spark: SparkSession, total: int, per_group: int) -> int:
     return max(math.ceil(total / per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def frees_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a generator over a task's batches hand the memory that it used back to the system when it ends.
+
+    Spark keeps idle Python workers for later tasks, and the allocators of each would hold on to its highest use.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator, *settings: object) -> Iterator:
+        yield from task(batches, *settings)
+        pa.default_memory_pool().release_unused()
+        if platform.libc_ver()[0] == "glibc":
+            ctypes.CDLL(None).malloc_trim(0)
+
+    return run
+
+
 def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], return_type: str) -> Column:
     """Apply ``function`` to blocks of whole texts of about two megabytes. Null is passed as the empty text."""
 
+    @frees_memory
     def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             texts = texts.cast(pa.large_string()).fill_null("")
