@@ -82,6 +82,12 @@ def test_emotion_means_divide_by_matched_articles(spark):
     assert_same_rows(means, [("fear", 1.0, None), ("joy", 0.5, None)])
 
 
+def test_categories_beyond_the_usual_ten_are_counted_and_match_articles(spark):
+    lists = word_lists(spark, emotions=[("dread", "fear"), ("dread", "awe"), ("vast", "awe"), ("glee", "joy")])
+    tags = emotions.emotion_tags(content_tokens(spark, ["dread dread", "vast", "table"]), lists)
+    assert_same_rows(emotions.tag_counts(tags, []), [(None, 2), ("fear", 2), ("awe", 3)])
+
+
 def test_an_article_without_polar_words_has_no_score(spark):
     lists = word_lists(spark, ["well"], polarities=[("good", "positive"), ("bad", "negative"), ("well", "positive")])
     tags = polarity.polarity_tags(content_tokens(spark, ["good bad", "bad bad", "table", "well"]), lists)
