@@ -1,14 +1,17 @@
 """Linking 64-bit fingerprints that differ in few bits, by a self-join of their binary trie.
 
 The join walks down pairs of nodes, adds up the bits in which their paths differ, and abandons a pair as soon as
-that exceeds the budget. Fingerprints within the budget agree in one of any ``budget`` + 1 disjoint blocks of bits,
-so there is a trie for each block that starts with it, and the walk starts below that block with no error spent.
+that exceeds the budget. Cut into blocks of bits, fingerprints within the budget agree in all but ``budget`` of the
+blocks (Manku et al., 2007). So each choice of that many agreeing blocks has a trie that starts with them, and the
+walk starts below them with no error spent. A larger corpus gets more blocks, which keeps those first nodes small.
 
 Spark walks the pairs of nodes that are too large for one task, such as those of a large group of near copies.
 Tasks walk the rest and return only a spanning forest of what they find, never all pairs of a group.
 """
 
 from functools import cache, reduce
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,10 @@ from pressgauge.session import ship_library, stage
 # The most fingerprints below one pair of nodes that a task takes, and about how many it takes at a time.
 FINGERPRINTS_PER_TASK = 50_000
 
+# Blocks are added until the nodes where walks start hold so many fingerprints on average, or the tries are too many.
+_FINGERPRINTS_PER_START = 4096
+_MOST_TRIES = 64
+
 _BITS = 64
 _BITS_PER_SHUFFLE = 4
 _PAIRS_PER_STEP = 50_000
@@ -38,18 +45,19 @@ def spanning_links(fingerprints: DataFrame, budget: int) -> DataFrame:
         raise ValueError(f"the budget must be from 0 to {_BITS - 1} bits")
     spark = fingerprints.sparkSession
     ship_library(spark)
-    depth = _BITS // max(budget + 1, 2)
-    paths = F.array(*(_rotate_left(F.col("node"), block * depth) for block in range(budget + 1)))
-    members = fingerprints.select("node", F.posexplode(paths).alias("trie", "path"))
+    count = fingerprints.count()
+    blocks, leading = choose_blocks(count, budget)
+    depth = _start_depth(blocks, leading)
+    paths = [_path(blocks, first) for first in combinations(range(blocks), leading)]
+    members = fingerprints.select("node", F.posexplode(F.array(*paths)).alias("trie", "path"))
     members = _pair_with(members, _prefix(depth), depth)
 
-    ready, rows = [], 0
+    ready, rows = [], count * len(paths)
     while True:
         # A pair with one empty node has nothing to link.
         whole = (F.min("own") == F.col("low")) & (F.max("own") == F.col("high"))
         pairs = members.groupBy(*_PAIR).agg(F.count("*").alias("size"), whole.alias("whole"))
         oversized = stage(pairs.where(F.col("size") > max(FINGERPRINTS_PER_TASK, 2)), "node-pairs")
-        rows += members.count()
         if oversized.isEmpty():
             ready.append(members)
             break
@@ -58,14 +66,35 @@ def spanning_links(fingerprints: DataFrame, budget: int) -> DataFrame:
         bits = min(_BITS_PER_SHUFFLE, _BITS - depth)
         depth += bits
         members = stage(_descend(sized.where("whole"), bits, depth, budget), "node-members")
+        rows += members.count()
 
     share = F.pmod(F.xxhash64(*_PAIR), F.lit(group_count(spark, rows, FINGERPRINTS_PER_TASK)))
     shares = reduce(DataFrame.unionByName, ready).select(*_PAIR, "own", "path", "node", share.alias("share"))
     return shares.groupBy("share").applyInArrow(lambda table: _walk(table, budget), "a long, b long")
 
 
-def _rotate_left(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, _BITS - bits)) if bits else value
+def choose_blocks(count: int, budget: int) -> tuple[int, int]:
+    """Into how many blocks to cut ``count`` fingerprints, and how many lead a trie. Any choice finds every link."""
+    blocks, leading = max(budget, 1) + 1, 1
+    while count > _FINGERPRINTS_PER_START << _start_depth(blocks, leading):
+        if comb(blocks + 1, leading + 1) > _MOST_TRIES:
+            break
+        blocks, leading = blocks + 1, leading + 1
+    return blocks, leading
+
+
+def _start_depth(blocks: int, leading: int) -> int:
+    return _BITS // blocks * leading
+
+
+def _path(blocks: int, first: tuple[int, ...]) -> Column:
+    """The fingerprint with the blocks ``first`` moved to the front. Bits that fill no block stay at the end."""
+    width = _BITS // blocks
+    path = F.col("node").bitwiseAND((1 << _BITS % blocks) - 1)
+    for place, block in enumerate([*first, *(block for block in range(blocks) if block not in first)]):
+        bits = F.shiftrightunsigned("node", _BITS - (block + 1) * width).bitwiseAND((1 << width) - 1)
+        path = path.bitwiseOR(F.shiftleft(bits, _BITS - (place + 1) * width))
+    return path
 
 
 def _prefix(depth: int) -> Column:

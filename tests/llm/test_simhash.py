@@ -55,6 +55,22 @@ def test_the_trie_join_connects_what_all_pairs_would(spark, monkeypatch, budget,
     assert smallest_reachable(prints, lambda i, j: (prints[i], prints[j]) in found) == expected
 
 
+@pytest.mark.parametrize("count, layout", [(0, (4, 1)), (10**8, (4, 1)), (4 * 10**10, (5, 2)), (10**12, (6, 3))])
+def test_a_larger_corpus_gets_more_blocks(count, layout):
+    assert hamming_trie.choose_blocks(count, budget=3) == layout
+
+
+@pytest.mark.parametrize("layout", [(4, 1), (5, 2), (6, 3), (7, 4)])
+def test_any_number_of_blocks_finds_the_pairs_at_the_budget_and_none_beyond(spark, monkeypatch, layout):
+    monkeypatch.setattr(hamming_trie, "choose_blocks", lambda count, budget: layout)
+    chance = random.Random(0)
+    originals = [chance.getrandbits(64) for _ in range(3000)]
+    flips = [sum(1 << bit for bit in chance.sample(range(64), chance.choice([1, 3, 3, 4]))) for _ in originals]
+    pairs = [sorted([signed(value), signed(value ^ flip)]) for value, flip in zip(originals, flips)]
+    links = hamming_trie.spanning_links(frame(spark, [(value,) for pair in pairs for value in pair], "node long"), 3)
+    assert {(b, a) for a, b in rows_of(links)} == {(a, b) for a, b in pairs if distance(a, b) <= 3}
+
+
 @pytest.mark.parametrize("links_per_task", [0, 100])
 def test_components_are_the_same_in_one_task_and_by_shuffles(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
