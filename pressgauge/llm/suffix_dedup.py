@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.llm import parcels
 from pressgauge.llm.columns import is_key, text_or_empty, unwrap_rows, wrap_rows
-from pressgauge.llm.suffix_index import OFFSET_BITS, Layout, SuffixIndex
+from pressgauge.llm.suffix_index import OFFSET_BITS, Layout, SuffixIndex, total_text_bytes
 from pressgauge.llm.tasks import bytes_of, frees_memory, group_count, ranks_within, run_starts
 from pressgauge.operators.sizing import broadcast_if_small
 from pressgauge.session import ship_library
@@ -50,10 +50,10 @@ def remove_repeats(
     id are ordered by their hash. Rows equal in id and text are one document and get the same result. An empty
     table gives an empty one.
     """
-    text_bytes = docs.agg(F.sum(F.octet_length(text_or_empty()))).first()[0] or 0
+    text_bytes, ranges = total_text_bytes(docs), _id_ranges(docs, batches)
     index = SuffixIndex.create(docs.sparkSession, text_bytes, min_length, is_key(docs, "doc_id"))
-    for batch in _id_ranges(docs, batches):
-        index.add(batch)
+    for batch in ranges:
+        index.add(batch, text_bytes // len(ranges))
     index.finish()
     return remove_indexed_repeats(docs, index, whole_characters)
 

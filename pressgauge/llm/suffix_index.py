@@ -7,12 +7,13 @@ log2(n) + 1 levels and a suffix is rewritten at most log2(n) times.
 The arrays are sampled with minimizers (Grabowski and Raniszewski, 2015). Every window of ``min_length`` bytes
 chooses, from its content alone, one suffix that starts in it: its anchor. Equal windows thus have anchors with
 the same head, meaning the same first ``head_length`` bytes, and no repeated window can be missed. Suffixes are
-sorted by their heads, and an array is spread over buckets in such a way that equal heads share one.
+sorted by their heads, and an array is spread over buckets in such a way that equal heads share one. A task
+holds one bucket at a time, so the buckets are split whenever the corpus outgrows them.
 """
 
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
-from functools import reduce
+from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -29,6 +30,9 @@ from pressgauge.session import ScratchTable, ship_library, stage
 # A place is an anchor's position, then its distance from the first and from the last window that chose it.
 OFFSET_BITS = 16
 
+# A bucket holds the suffixes of at most about this much text.
+TEXT_BYTES_PER_BUCKET = 12 << 20
+
 _MATCHES = "doc long, variant long, place long, head long"
 _SCAN_RESULT = pa.schema(
     {"bucket": pa.int32(), "tag": pa.int32(), "records": pa.binary()}
@@ -40,7 +44,11 @@ _MATCHED_IN_TASK, _NEW_RUN = -2, -1
 
 _SLICE_BITS = 17
 _SUFFIXES_PER_RUN = 300_000
-_TEXT_BYTES_PER_BUCKET = 12 << 20
+
+
+def total_text_bytes(docs: DataFrame) -> int:
+    """The size of all texts in UTF-8."""
+    return docs.agg(F.sum(F.octet_length(text_or_empty()))).first()[0] or 0
 
 
 @dataclass(frozen=True)
@@ -71,8 +79,9 @@ class Layout:
 class SuffixIndex:
     """Finds the anchors that share their head with another, in batches that may arrive in any order."""
 
-    def __init__(self, spark: SparkSession, layout: Layout):
+    def __init__(self, spark: SparkSession, layout: Layout, text_bytes: int = 0):
         self.layout = layout
+        self._text_bytes = text_bytes
         self._levels: dict[int, DataFrame] = {}
         self._own_tables: dict[int, ScratchTable] = {}
         self._matches = [spark.createDataFrame([], _MATCHES).limit(0)]
@@ -81,13 +90,13 @@ class SuffixIndex:
     def create(
         cls, spark: SparkSession, expected_bytes: int, min_length: int = 100, unique_ids: bool = False
     ) -> "SuffixIndex":
-        """An empty index with enough buckets for ``expected_bytes`` of text.
+        """An empty index that takes ``expected_bytes`` of text before it has to split its buckets.
 
         It is smaller if the caller promises ``unique_ids``: that no id of any batch is null or repeated.
         """
         if not 8 <= min_length <= 1000:
             raise ValueError("min_length must be from 8 to 1000 bytes")
-        buckets = group_count(spark, expected_bytes, _TEXT_BYTES_PER_BUCKET)
+        buckets = group_count(spark, expected_bytes, TEXT_BYTES_PER_BUCKET)
         return cls(spark, Layout(min_length, max(8, min(min_length // 4 + 3, 32)), buckets, unique_ids))
 
     @property
@@ -100,9 +109,14 @@ class SuffixIndex:
         """``doc, variant, place`` and a hash of the ``head`` of each anchor whose head is not the only one."""
         return reduce(DataFrame.unionByName, self._matches)
 
-    def add(self, batch: DataFrame) -> None:
-        """Index the ``doc_id, text`` rows of a batch, note their matches and merge the levels that are due."""
+    def add(self, batch: DataFrame, text_bytes: int | None = None) -> None:
+        """Index the ``doc_id, text`` rows of a batch, note their matches and merge the levels that are due.
+
+        An estimate of the batch's ``text_bytes`` spares the pass that would measure them.
+        """
         ship_library(batch.sparkSession)
+        self._text_bytes += total_text_bytes(batch) if text_bytes is None else text_bytes
+        self._split_full_buckets()
         layout = self.layout
         rank = next(rank for rank in count() if rank not in self._levels)
         key = [column.alias(name) for name, column in layout.document_key().items()]
@@ -128,12 +142,15 @@ class SuffixIndex:
         levels = reduce(DataFrame.unionByName, self._levels.values(), spark.createDataFrame([], parcels.PARCELS))
         levels.write.partitionBy("tag").parquet(f"{folder}/levels")
         self.matches.write.parquet(f"{folder}/matches")
-        spark.createDataFrame([asdict(self.layout)]).write.parquet(f"{folder}/layout")
+        settings = asdict(self.layout) | {"text_bytes": self._text_bytes}
+        spark.createDataFrame([settings]).write.parquet(f"{folder}/layout")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SuffixIndex":
         """Continue a saved index. The folder is only read."""
-        index = cls(spark, Layout(**spark.read.parquet(f"{folder}/layout").first().asDict()))
+        settings = spark.read.parquet(f"{folder}/layout").first().asDict()
+        text_bytes = settings.pop("text_bytes")
+        index = cls(spark, Layout(**settings), text_bytes)
         levels = spark.read.schema(parcels.PARCELS).parquet(f"{folder}/levels")
         index._levels = {tag: levels.where(F.col("tag") == tag) for (tag,) in levels.select("tag").distinct().collect()}
         index._matches.append(spark.read.schema(_MATCHES).parquet(f"{folder}/matches"))
@@ -143,6 +160,23 @@ class SuffixIndex:
         """Free the storage of the levels when no batch is to follow. The matches stay."""
         self._drop_levels(list(self._levels))
 
+    def _split_full_buckets(self) -> None:
+        """Double the buckets as often as the text needs, so the levels are rewritten once per doubling of it."""
+        buckets = self.layout.buckets
+        while buckets * TEXT_BYTES_PER_BUCKET < self._text_bytes:
+            buckets *= 2
+        if buckets == self.layout.buckets:
+            return
+        layout = replace(self.layout, buckets=buckets)
+        split = partial(_split_parcels, layout=layout)
+        tables = {
+            rank: ScratchTable(level.mapInArrow(split, parcels.PARCELS), "suffix-level")
+            for rank, level in self._levels.items()
+        }
+        self._drop_levels(list(tables))
+        self.layout, self._own_tables = layout, tables
+        self._levels = {rank: table.rows for rank, table in tables.items()}
+
     def _drop_levels(self, ranks: list[int]) -> None:
         for rank in ranks:
             del self._levels[rank]
@@ -150,6 +184,13 @@ class SuffixIndex:
                 self._own_tables.pop(rank).remove()
 
 
+def _split_parcels(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for tag, parcel in zip(batch["tag"].to_pylist(), batch["records"]):
+            suffixes = parcels.unpack(parcel.as_py(), layout.suffix)
+            yield parcels.pack(suffixes, _head_hashes(suffixes) % layout.buckets, tag)
+
+
 @frees_memory
 def _sorted_runs(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Sort a task's anchors in runs. Equal heads match here and go on as one, so no bucket can get hot."""

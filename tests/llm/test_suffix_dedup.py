@@ -6,7 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from pressgauge.llm import suffix_dedup
+from pressgauge.llm import suffix_dedup, suffix_index
 from pressgauge.llm.suffix_dedup import remove_indexed_repeats, remove_repeats, without_repeats
 from pressgauge.llm.suffix_index import SuffixIndex
 from pressgauge.session import shared_folder
@@ -82,6 +82,22 @@ def test_levels_merge_like_a_binary_counter_and_survive_saving(spark, tmp_path):
     assert_same_rows(outcome(remove_indexed_repeats(documents(spark, rows), index)), brute_force(rows, 100))
 
 
+def test_an_index_that_outgrows_its_buckets_splits_them_and_loses_no_match(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(suffix_index, "TEXT_BYTES_PER_BUCKET", 250)
+    rows = [(doc_id, f"{prose(doc_id % 4, 30, 'es')} {prose(doc_id, 30)}") for doc_id in range(24)]
+    index = SuffixIndex.create(spark, expected_bytes=0, unique_ids=True)
+    index.add(documents(spark, rows[:2]))
+    index.add(documents(spark, rows[2:3]))
+    assert index.layout.buckets == 8
+    index.save(str(tmp_path / "index"))
+    index = SuffixIndex.load(spark, str(tmp_path / "index"))
+    index.add(documents(spark, rows[3:]))
+    needed = sum(len(text.encode()) for _, text in rows) / 250
+    assert 32 < needed <= index.layout.buckets < 2 * needed and index.level_sizes == [1, 2]
+    assert_same_rows(outcome(remove_indexed_repeats(documents(spark, rows), index)), brute_force(rows, 100))
+    assert SuffixIndex.load(spark, str(tmp_path / "index")).level_sizes == [2]
+
+
 def test_shortened_texts_stay_valid_and_texts_are_shuffled_once(spark, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     middle = "".join(map(str, range(100, 140)))
