@@ -58,7 +58,7 @@ def near_duplicate_vectors(
 
     sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(sample_size).toArrow()["vector"]
     forest = Forest.grow(sample.combine_chunks(), nodes.count(), min_cosine, recall, leaf_size, spill, seed)
-    found = stage(_find_links(_with_leaves(nodes, forest), min_cosine), "found")
+    found = stage(_find_links(_with_leaves(nodes, forest), forest, min_cosine), "found")
 
     counts = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     links = found.select(F.col("node").alias("a"), F.col("root").alias("b")).where("a <> b").distinct()
@@ -83,7 +83,7 @@ def _with_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
     return stage(routed, "leaves")
 
 
-def _find_links(routed: DataFrame, min_cosine: float) -> DataFrame:
+def _find_links(routed: DataFrame, forest: Forest, min_cosine: float) -> DataFrame:
     """Rows that give a ``node`` some of its ``partners`` and tie it to a ``root`` that it is connected with."""
     leaf = F.explode("leaves").alias("leaf")
     sizes = routed.select(leaf).groupBy("leaf").agg(F.count("*").alias("size"))
@@ -92,10 +92,9 @@ def _find_links(routed: DataFrame, min_cosine: float) -> DataFrame:
     cliques = stage(_cliques(crowd, min_cosine), "cliques")
 
     members = routed.join(cliques.select("node", "clique"), "node", "left").select("*", leaf)
-    earlier = F.filter("leaves", lambda other: other < F.col("leaf"))
-    blocks = _pair_blocks(members.withColumn("earlier", earlier).drop("leaves"), crowded)
+    blocks = _pair_blocks(members.drop("leaves"), crowded)
     compared = blocks.groupBy("leaf", "low", "high").applyInArrow(
-        lambda table: _compare(table, min_cosine), "node long, partners long, root long"
+        lambda table: _compare(table, forest, min_cosine), "node long, partners long, root long"
     )
 
     totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
@@ -150,9 +149,10 @@ def _pair_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
     return paired.select(*members.columns, "block", *pair)
 
 
-def _compare(members: pa.Table, min_cosine: float) -> pa.Table:
+def _compare(members: pa.Table, forest: Forest, min_cosine: float) -> pa.Table:
     """Verify the pairs of one pair of blocks that no clique and no earlier leaf accounts for."""
     members = members.sort_by("node").combine_chunks().to_batches()[0]
+    leaf = members["leaf"][0].as_py()
     [(_, units)] = unit_vectors(members["vector"])
     linked = np.triu(units @ units.T >= min_cosine, 1)
     if members["low"][0] != members["high"][0]:
@@ -163,10 +163,7 @@ def _compare(members: pa.Table, min_cosine: float) -> pa.Table:
 
     cliques = members["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
     linked &= (cliques[:, None] != cliques) | (cliques < 0)
-    leaves, columns = np.unique(members["earlier"].flatten().to_numpy(), return_inverse=True)
-    reached = np.zeros((len(members), len(leaves)), np.float32)
-    reached[members["earlier"].value_parent_indices().to_numpy(), columns] = 1
-    linked &= reached @ reached.T == 0
+    linked = forest.first_met_in(leaf, members["vector"], linked)
 
     nodes, partners = members["node"].to_numpy(), (linked | linked.T) @ members["copies"].to_numpy()
     roots = unite(np.arange(len(members)), *np.nonzero(linked))

@@ -7,6 +7,7 @@ median spill into both children, so a close pair is parted only if it straddles
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
@@ -23,6 +24,10 @@ _MOST_LEVELS = 46
 # A node's number has its tree above these bits, and below them a 1 followed by the turns that lead to it.
 _PATH_BITS = 48
 
+# Vectors and directions are rounded to so many binary places. Projections are then exact in any order of summation,
+# so a vector takes the same turns in every task.
+_PLACES = 20
+
 
 def unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length among the finite, non-zero vectors: their row numbers, and the vectors scaled to norm one."""
@@ -79,12 +84,34 @@ class Forest:
         for batch in batches:
             for start in range(0, len(batch), _VECTORS_PER_STEP):
                 vectors = batch[start : start + _VECTORS_PER_STEP]
-                projections = _project(vectors, self.seed)
-                rows, nodes = self._roots(len(vectors), np.arange(self.trees))
-                for _ in range(self.depth):
-                    rows, nodes = self._children(projections, rows, nodes)
-                leaves = scramble(scramble(nodes) + vectors.value_lengths().to_numpy().astype(np.uint64)[rows])
-                yield pa.ListArray.from_arrays(offsets_of(np.bincount(rows)), leaves.view(np.int64)[np.argsort(rows)])
+                lengths = vectors.value_lengths().to_numpy()
+                rows, leaves = self._route(_project(vectors, self.seed), lengths, np.arange(self.trees))
+                yield pa.ListArray.from_arrays(offsets_of(np.bincount(rows)), leaves[np.argsort(rows)])
+
+    def first_met_in(self, leaf: int, vectors: pa.Array, pairs: np.ndarray) -> np.ndarray:
+        """Of the ``pairs`` of a leaf's vectors that a matrix marks, those which share no leaf with a lower number.
+
+        The vectors are sent down the trees again, which is cheaper than shuffling a list of all their leaves to
+        each of them: close pairs meet in one of the first trees, and the others need not be tried.
+        """
+        projections, lengths, pairs = _project(vectors, self.seed), vectors.value_lengths().to_numpy(), pairs.copy()
+        for tree in range((leaf >> _PATH_BITS) + 1):
+            unsettled = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
+            if not len(unsettled):
+                break
+            rows, leaves = self._route(projections[unsettled], lengths[unsettled], np.array([tree]))
+            earlier, columns = np.unique(leaves[leaves < leaf], return_inverse=True)
+            reached = np.zeros((len(unsettled), len(earlier)), np.float32)
+            reached[rows[leaves < leaf], columns] = 1
+            pairs[np.ix_(unsettled, unsettled)] &= reached @ reached.T == 0
+        return pairs
+
+    def _route(self, projections: np.ndarray, lengths: np.ndarray, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row with each leaf that it reaches. A leaf's number is its node's, with the path salted by length."""
+        rows, nodes = self._roots(len(projections), trees)
+        for _ in range(self.depth):
+            rows, nodes = self._children(projections, rows, nodes)
+        return rows, nodes ^ (scramble(lengths) % (1 << _PATH_BITS)).astype(np.int64)[rows]
 
     def _fit(self, projections: np.ndarray) -> "Forest":
         forest = replace(self, overall_medians=np.median(projections, axis=0))
@@ -129,10 +156,19 @@ def _direction(nodes: np.ndarray) -> np.ndarray:
 def _project(vectors: pa.Array, seed: int) -> np.ndarray:
     projections = np.empty((len(vectors), _DIRECTIONS))
     for rows, units in unit_vectors(vectors):
-        projections[rows] = units @ np.random.default_rng(seed).standard_normal((units.shape[1], _DIRECTIONS))
+        projections[rows] = _rounded(units) @ _direction_pool(units.shape[1], seed)
     return projections
 
 
+@lru_cache(maxsize=1)
+def _direction_pool(length: int, seed: int) -> np.ndarray:
+    return _rounded(np.random.default_rng(seed).standard_normal((length, _DIRECTIONS)))
+
+
+def _rounded(values: np.ndarray) -> np.ndarray:
+    return np.rint(values * (1 << _PLACES)) / (1 << _PLACES)
+
+
 def _unlinked_to_earlier(vectors: pa.Array, min_cosine: float) -> np.ndarray:
     unlinked = np.ones(len(vectors), bool)
     for rows, units in unit_vectors(vectors):
