@@ -1,6 +1,7 @@
 """Shuffling very many small records as compressed parcels, which spares Spark a row for each of them."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -13,12 +14,51 @@ from pressgauge.llm.tasks import frees_memory, run_starts, scramble
 
 PARCELS = "bucket int, tag int, records binary"
 
+# The most addresses among which a task divides its records. With more, parcels would shrink to single records.
+FAN_OUT = 4096
+
 _ARROW_PARCELS = pa.schema({"bucket": pa.int32(), "tag": pa.int32(), "records": pa.binary()})
 _RECORDS_PER_PARCEL = 8192
+_BYTES_PER_RELAY_STEP = 16 << 20
 
 TaggedRecords = Iterator[tuple[int, np.ndarray]]
 
 
+class Route:
+    """The way of records to their buckets. If these are very many, it leads over relays that pack the parcels anew.
+
+    Each hop multiplies the addresses by the fan-out, so a single relay serves over sixteen million buckets.
+    """
+
+    def __init__(self, dtype: np.dtype, buckets: int):
+        self._dtype, self._buckets, self._fan_out = dtype, buckets, FAN_OUT
+        self._labelled = np.dtype([*dtype.descr, ("bucket", "<i4")])
+
+    def send(self, records: np.ndarray, keys: np.ndarray, tag: int) -> pa.RecordBatch:
+        """Parcels for the first hop. Records with equal whole-number ``keys`` will meet in one bucket."""
+        return self._address(records, (keys % self._buckets).astype("<i4"), tag, self._fan_out)
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """Take parcels from :meth:`send` over the relays, if any, so that each is addressed to its bucket."""
+        addresses = self._fan_out
+        while addresses < self._buckets:
+            addresses *= self._fan_out
+            sent = map_buckets(sent, self._labelled, partial(self._relay, addresses), PARCELS)
+        return sent
+
+    def _address(self, records: np.ndarray, buckets: np.ndarray, tag: int, addresses: int) -> pa.RecordBatch:
+        if addresses < self._buckets:
+            records = np.hstack([byte_table(records), byte_table(buckets)]).ravel().view(self._labelled)
+            buckets = buckets % addresses
+        return pack(records, buckets, tag)
+
+    def _relay(self, addresses: int, _: int, arrivals: TaggedRecords) -> Iterator[pa.RecordBatch]:
+        for tag, arrays in by_tag(arrivals):
+            for labelled in gather(arrays, _BYTES_PER_RELAY_STEP // self._labelled.itemsize):
+                records = byte_table(labelled)[:, : self._dtype.itemsize].ravel().view(self._dtype)
+                yield self._address(records, labelled["bucket"], tag, addresses)
+
+
 def pack(records: np.ndarray, buckets: np.ndarray | int, tag: int = 0) -> pa.RecordBatch:
     """Parcels of a structured array, addressed to each record's bucket. Records keep their order within a bucket."""
     buckets = np.broadcast_to(buckets, len(records))

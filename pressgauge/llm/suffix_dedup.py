@@ -70,11 +70,12 @@ def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex, whole_characters
     """Like :func:`remove_repeats`, for documents that have all been added to ``index``."""
     ship_library(docs.sparkSession)
     layout = index.layout
-    buckets = group_count(docs.sparkSession, index.matches.count(), _EXCERPTS_PER_STEP)
+    route = parcels.Route(_excerpt(layout), group_count(docs.sparkSession, index.matches.count(), _EXCERPTS_PER_STEP))
     # Both joins read these same columns, so Spark shuffles the texts once and reuses the result.
     rows = wrap_rows(docs, **layout.document_key())
     matched = rows.join(_anchors_by_document(index), _KEY)
-    excerpts = matched.mapInArrow(lambda batches: _deal_excerpts(batches, layout, buckets), parcels.PARCELS)
+    sent = matched.mapInArrow(lambda batches: _deal_excerpts(batches, layout, route), parcels.PARCELS)
+    excerpts = route.deliver(sent)
     spans = parcels.map_buckets(
         excerpts, _excerpt(layout), lambda _, records: _compare(records, layout), "doc long, variant long, span long"
     )
@@ -115,19 +116,19 @@ def _excerpt(layout: Layout) -> np.dtype:
 
 
 @frees_memory
-def _deal_excerpts(batches: Iterator[pa.RecordBatch], layout: Layout, buckets: int) -> Iterator[pa.RecordBatch]:
+def _deal_excerpts(batches: Iterator[pa.RecordBatch], layout: Layout, route: parcels.Route) -> Iterator[pa.RecordBatch]:
     """Address excerpts to the buckets in which they meet their equals. Copies within the task are settled here."""
     found = (excerpts for batch in batches for excerpts in _read_excerpts(batch, layout))
     for excerpts in parcels.gather(found, _EXCERPTS_PER_STEP // 2):
         excerpts, copies = _earliest_copies(excerpts)
-        yield _settled(copies, buckets)
+        yield _settled(copies, route)
         for together in np.unique(excerpts["together"]).tolist():
             for parts in _parts(excerpts.compress(excerpts["together"] == together), together, layout):
                 parts, copies = _earliest_copies(parts)
-                yield _settled(copies, buckets)
+                yield _settled(copies, route)
                 cores = sliding_window_view(parcels.byte_table(parts["context"]), layout.min_length - together + 1, 1)
                 shared = cores[np.arange(len(parts)), layout.reach - parts["near"] // together * together]
-                yield parcels.pack(parts, parcels.hash_rows(shared) % buckets, _OPEN)
+                yield route.send(parts, parcels.hash_rows(shared), _OPEN)
 
 
 def _read_excerpts(batch: pa.RecordBatch, layout: Layout) -> Iterator[np.ndarray]:
@@ -189,9 +190,9 @@ def _moments(excerpts: np.ndarray) -> np.ndarray:
     return np.cumsum(run_starts(excerpts["doc"]) | run_starts(excerpts["variant"]) | run_starts(excerpts["anchor"]))
 
 
-def _settled(copies: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _settled(copies: np.ndarray, route: parcels.Route) -> pa.RecordBatch:
     copies["context"] = b""
-    return parcels.pack(copies, (copies["doc"] ^ copies["variant"]) % buckets, _SETTLED)
+    return route.send(copies, copies["doc"] ^ copies["variant"], _SETTLED)
 
 
 def _compare(records: parcels.TaggedRecords, layout: Layout) -> Iterator[pa.RecordBatch]:

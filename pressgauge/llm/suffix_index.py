@@ -123,7 +123,8 @@ class SuffixIndex:
         texts = batch.select(*key, text_or_empty().alias("text"))
         if not layout.unique_ids:
             texts = texts.dropDuplicates(["doc", "variant"])
-        runs = texts.mapInArrow(lambda batches: _sorted_runs(batches, layout), parcels.PARCELS)
+        route = parcels.Route(layout.suffix, layout.buckets)
+        runs = route.deliver(texts.mapInArrow(lambda batches: _sorted_runs(batches, layout, route), parcels.PARCELS))
         scanned = parcels.map_buckets(
             reduce(DataFrame.unionByName, self._levels.values(), runs),
             layout.suffix,
@@ -192,13 +193,13 @@ def _split_parcels(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterato
 
 
 @frees_memory
-def _sorted_runs(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+def _sorted_runs(batches: Iterator[pa.RecordBatch], layout: Layout, route: parcels.Route) -> Iterator[pa.RecordBatch]:
     """Sort a task's anchors in runs. Equal heads match here and go on as one, so no bucket can get hot."""
     anchors = (suffixes for batch in batches for suffixes in _anchors(batch, layout))
     for suffixes in parcels.gather(anchors, _SUFFIXES_PER_RUN):
         run, matched = _merge([suffixes])
-        yield parcels.pack(run, _head_hashes(run) % layout.buckets, _NEW_RUN)
-        yield parcels.pack(matched, scramble(matched["doc"] ^ matched["variant"]) % layout.buckets, _MATCHED_IN_TASK)
+        yield route.send(run, _head_hashes(run), _NEW_RUN)
+        yield route.send(matched, scramble(matched["doc"] ^ matched["variant"]), _MATCHED_IN_TASK)
 
 
 def _anchors(batch: pa.RecordBatch, layout: Layout) -> Iterator[np.ndarray]:

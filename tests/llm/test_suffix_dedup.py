@@ -6,7 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from pressgauge.llm import suffix_dedup, suffix_index
+from pressgauge.llm import parcels, suffix_dedup, suffix_index
 from pressgauge.llm.suffix_dedup import remove_indexed_repeats, remove_repeats, without_repeats
 from pressgauge.llm.suffix_index import SuffixIndex
 from pressgauge.session import shared_folder
@@ -65,6 +65,13 @@ def test_many_partial_matches_whether_or_not_their_heads_are_split(spark, monkey
     assert_same_rows(outcome(remove_repeats(documents(spark, rows), min_length=19, batches=1)), expected)
 
 
+def test_the_result_is_the_same_over_relays(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    rows = two_letter_texts(100)
+    result = remove_repeats(documents(spark, rows), min_length=19, batches=2)
+    assert_same_rows(outcome(result), brute_force(rows, 19))
+
+
 def test_levels_merge_like_a_binary_counter_and_survive_saving(spark, tmp_path):
     rows = [(doc_id, f"{prose(doc_id, 30)} {prose(doc_id % 7, 25, 'es')} {prose(-doc_id, 9)}") for doc_id in range(15)]
     stored_before = set(Path(shared_folder(spark)).glob("*/suffix-level-*"))
