@@ -1,7 +1,8 @@
 """Article exports as RFC 4180 CSV, plain or gzip-compressed.
 
-Fields are read as text and converted one by one. Spark's own conversions would lose ``6.0`` as an
-integer and a time with an offset, and would let one bad field hide the state of its neighbours.
+A file is first cut into the texts of its records, by which headers are told. The others are split into fields,
+which are converted one by one. Spark's own conversions would lose ``6.0`` as an integer and a time with an offset,
+and would let one bad field hide the state of its neighbours.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,12 +30,14 @@ _TEXT_FIELDS = [StructField(name, StringType()) for name in ARTICLE.names]
 _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _FILE_OPTIONS = {**_DIALECT, "multiLine": "true", "recursiveFileLookup": "true"}
 
-# The parser repeats the text of a record whose number of fields is not that of the schema. Spare fields, which
-# are never read, make it do so for sound records too.
-_SPARE_FIELDS = [StructField(f"spare{number}", StringType()) for number in range(52)]
-_FIELDS_AND_TEXT = StructType([*_TEXT_FIELDS, *_SPARE_FIELDS, StructField("record_text", StringType())])
+# The parser gives the text of every record that is wider than the schema. The only record that comes without its text
+# is thus a lone field, which cannot be a header and needs no splitting.
+_INDEX_AND_TEXT = "news_id string, record_text string"
 _RECORD_OPTIONS = {**_FILE_OPTIONS, "columnNameOfCorruptRecord": "record_text"}
 
+# from_csv() takes the non-character U+FFFF for the end of the record, so it is escaped with another one.
+_ESCAPES = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1"}
+
 
 def read_export(
     spark: SparkSession, path: str, line_break: str | None = None, max_fields: int = MAX_FIELDS
@@ -42,17 +45,16 @@ def read_export(
     """Read a CSV file or a tree of them as typed articles, one row per record however malformed.
 
     Missing trailing fields and values that do not fit their type are null; surplus fields are ignored.
-    Unless it is given, the ``line_break`` that ends records is taken from the first line of each file, and
-    becomes a line feed where it occurs inside a field.
+    Unless it is given, the ``line_break`` that ends records is taken from the first line of each file.
     """
     reader = spark.read.options(**_RECORD_OPTIONS, maxColumns=max_fields)
-    fields = _without_headers(reader.csv(path, _FIELDS_AND_TEXT, lineSep=line_break))
+    records = reader.csv(path, _INDEX_AND_TEXT, lineSep=line_break)
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     cores, total = spark.sparkContext.defaultParallelism, estimated_bytes(files)
     if total >= SPREAD_FROM_BYTES and files.agg(F.max("length")).first()[0] >= 2 * total / cores:
         # A file cannot be split, so the task that parses a large one hands all further work on to the other cores.
-        fields = fields.repartition(cores)
-    return _typed_articles(fields)
+        records = records.repartition(cores)
+    return _typed_articles(records, max_fields)
 
 
 def stream_export(
@@ -60,7 +62,7 @@ def stream_export(
 ) -> DataFrame:
     """Like :func:`read_export`, for the files that arrive in a folder."""
     reader = spark.readStream.options(**_RECORD_OPTIONS, maxColumns=max_fields, maxBytesPerTrigger=batch_bytes(spark))
-    return _typed_articles(_without_headers(reader.csv(folder, _FIELDS_AND_TEXT, lineSep=line_break)))
+    return _typed_articles(reader.csv(folder, _INDEX_AND_TEXT, lineSep=line_break), max_fields)
 
 
 def read_inferred(
@@ -85,13 +87,25 @@ def _is_header(text: Column) -> Column:
     return text.startswith(HEADER_START)
 
 
-def _without_headers(fields: DataFrame) -> DataFrame:
-    # A record that fills the spare fields exactly comes without its text, which is then put together again.
-    start = F.concat(F.coalesce("news_id", F.lit("")), F.lit(","), F.coalesce("source_id", F.lit("")), F.lit(","))
-    return fields.where(~_is_header(F.coalesce("record_text", start))).select(*ARTICLE.names)
+def _split(text: Column, fields: list[StructField], max_fields: int, **options: str) -> Column:
+    """A record's fields as a struct. Each still has to be passed through :func:`_unescaped`."""
+    for character, escape in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return F.from_csv(text, StructType(fields).simpleString(), {**_DIALECT, "maxColumns": max_fields, **options})
+
 
+def _unescaped(field: Column) -> Column:
+    for character, escape in reversed(_ESCAPES.items()):
+        field = F.replace(field, F.lit(escape), F.lit(character))
+    return field
 
-def _typed_articles(fields: DataFrame) -> DataFrame:
+
+def _typed_articles(records: DataFrame, max_fields: int) -> DataFrame:
+    text = F.col("record_text")
+    is_header = F.col("news_id").isNull() & text.isNotNull() & _is_header(text)
+    # As a generator the record is split once, however many filters use its fields.
+    split = records.where(~is_header).select("news_id", F.explode(F.array(_split(text, _TEXT_FIELDS, max_fields))))
+    fields = split.select("news_id", *(_unescaped(F.col("col")[name]).alias(name) for name in ARTICLE.names[1:]))
     texts = fields.select(*(present_text(name).alias(name) for name in ARTICLE.names))
     return texts.select(*(typed_value(F.col(field.name), field.dataType).alias(field.name) for field in ARTICLE))
 
@@ -122,11 +136,8 @@ def find_problems(records: DataFrame, max_fields: int = MAX_FIELDS) -> DataFrame
     text = F.col("record_text")
     checked = [field for field in ARTICLE if not isinstance(field.dataType, StringType)]
     # The parser repeats a record in this extra field if its number of fields is wrong and it is not empty.
-    schema = StructType([*_TEXT_FIELDS, StructField("misshapen", StringType())])
-    # It takes the non-character U+FFFF for the end of the record, which would hide the remaining fields.
-    parseable = F.replace(text, F.lit("\uffff"), F.lit("\ufffd"))
-    options = {**_DIALECT, "columnNameOfCorruptRecord": "misshapen", "maxColumns": max_fields}
-    parsed = F.from_csv(parseable, schema.simpleString(), options)
+    fields = [*_TEXT_FIELDS, StructField("misshapen", StringType())]
+    parsed = _split(text, fields, max_fields, columnNameOfCorruptRecord="misshapen")
     misshapen = F.when(text == "", text).otherwise(F.col("fields.misshapen"))
     commas = F.regexp_replace(misshapen, r'"[^"]*"|[^",]+', "")
     values = (
@@ -136,7 +147,7 @@ def find_problems(records: DataFrame, max_fields: int = MAX_FIELDS) -> DataFrame
             "record_id",
             "file_name",
             (F.length(commas) + 1).cast("string").alias("field_count"),
-            *(present_text(f"fields.{field.name}").alias(field.name) for field in checked),
+            *(present_text(_unescaped(F.col("fields")[field.name])).alias(field.name) for field in checked),
         )
     )
     problems = [_problem("*", "field_count", F.col("field_count"))]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pressgauge.operators.profiling import null_profile, reduce_columns
 from pressgauge.queries import incremental, ingestion
 from pressgauge.sources import csv_export
-from pressgauge.sources.csv_export import land_records, read_export, read_inferred
+from pressgauge.sources.csv_export import land_records, read_export, read_inferred, stream_export
 from pressgauge.sources.schema import ARTICLE
 from tests import brute_force
 from tests.awkward_data import HEADER, as_record, write_tables
@@ -79,6 +79,24 @@ def test_very_wide_records_and_header_look_alikes_are_data_for_every_reader(spar
     assert_same_rows(ingestion.csv_parse_problems(spark, folder), expected)
 
 
+@pytest.mark.parametrize("filler", ["1", ""], ids=["filled", "blank"])
+def test_headers_and_their_look_alikes_are_told_apart_at_every_width(spark, tmp_path, filler):
+    # Made-up records of 1 to 200 fields. Only those that start with the first of these are headers.
+    starts = [",source_id", '"",source_id', ',"source_id"', " ,source_id", ",source_id "]
+    texts = ['""', "7", *(start + f",{filler}" * more for start in starts for more in range(199))]
+    expected = [brute_force.parse_record(text) for text in texts if not text.startswith(",source_id,")]
+    assert len(expected) == len(texts) - 198
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "a.csv").write_text("\n".join(texts))
+    articles = read_export(spark, str(tmp_path / "export"))
+    assert_same_rows(articles, expected)
+    assert articles.count() == articles.select("title").count() == len(expected)
+
+    stream = stream_export(spark, str(tmp_path / "export")).writeStream.trigger(availableNow=True)
+    stream.start(str(tmp_path / "streamed"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "streamed")), expected)
+
+
 @pytest.mark.parametrize("largest, is_spread", [(10, False), (5000, True)])
 def test_rows_are_spread_if_one_file_dwarfs_the_others(spark, tmp_path, monkeypatch, largest, is_spread):
     monkeypatch.setattr(csv_export, "SPREAD_FROM_BYTES", 100)
@@ -105,7 +123,7 @@ def test_either_line_break_ends_a_record(spark, tmp_path, line_break, is_given):
     path.write_bytes(line_break.join([HEADER, record, ""]).encode())
     (row,) = read_export(spark, str(path), line_break if is_given else None).collect()
     assert (row.published_at, row.engagement_comment_plugin_count) == (datetime(2024, 3, 4), 5)
-    assert row.content == ("a\r\nb" if is_given else "a\r\nb".replace(line_break, "\n"))
+    assert row.content == "a\r\nb"
 
 
 def test_inference_names_the_index_and_finds_types(spark, tmp_path):
@@ -130,7 +148,7 @@ def test_inferred_columns_are_those_of_the_header(spark, data_root):
 def test_random_mixes_of_special_characters_survive_the_round_trip(spark, tmp_path):
     # Made-up records that consist of little but the characters with a meaning in CSV.
     rng = random.Random(0)
-    pieces = ['"', '"', ",", "\n", "\r", "\\", " ", "\t", "a", "6", "NA", "é", "#"]
+    pieces = ['"', '"', ",", "\n", "\r", "\\", " ", "\t", "a", "6", "NA", "é", "#", "\ufffe", "\uffff", "1"]
     texts = [
         as_record(
             ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(rng.choice([1, 9, 15, 15, 17]))],
