@@ -5,8 +5,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from py4j.java_gateway import JavaObject
@@ -35,6 +36,9 @@ _PACKAGE = Path(__file__).resolve().parent
 _supplied_applications: set[str] = set()
 _supplying = threading.Lock()
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_removals: ContextVar[list[Callable[[], None]]] = ContextVar("removals")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, which ``settings`` may override."""
@@ -64,17 +68,45 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables and checkpoints that this thread makes within the block when it ends.
+
+    Whatever is to outlast the block has to be written elsewhere. Spark meanwhile drops the shuffle files of each
+    finished query, which would otherwise fill the executors' disks until they happen to become garbage.
+    """
+    removals, usual = [], spark.conf.get(_DROP_SHUFFLE_FILES)
+    outer = _removals.set(removals)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        _removals.reset(outer)
+        if usual != "true":
+            spark.conf.set(_DROP_SHUFFLE_FILES, usual)
+        for remove in removals:
+            remove()
+
+
+def stage_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Like :func:`stage` for the result of ``build``, whose own scratch tables are removed once that is stored."""
+    folder = ScratchFolder(spark, purpose)
+    with temporary_tables(spark):
+        return folder.write(build())
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and checkpoint it in the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return Checkpoint(df).rows
 
 
 class Checkpoint:
     """A materialized table that its maker can remove once nothing will read its ``rows`` again."""
 
     def __init__(self, df: DataFrame):
-        self.rows = materialize(df)
+        shared_folder(df.sparkSession)
+        self.rows = df.checkpoint()
+        _removals.get([]).append(self.remove)
 
     def remove(self) -> None:
         """Let Spark delete the files of this checkpoint now, rather than when it is garbage."""
@@ -91,20 +123,32 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return ScratchTable(df, purpose).rows
 
 
-class ScratchTable:
-    """A staged table that its maker can remove once nothing will read its ``rows`` again."""
+class ScratchFolder:
+    """A fresh ``path`` in the shared folder, which its maker can remove once nothing will read it again."""
 
-    def __init__(self, df: DataFrame, purpose: str):
-        self._path = new_folder(df.sparkSession, purpose)
-        df.write.parquet(self._path)
-        self.rows = df.sparkSession.read.schema(df.schema).parquet(self._path)
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self.path = spark, new_folder(spark, purpose)
+        _removals.get([]).append(self.remove)
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` here, and return it as read back."""
+        df.write.parquet(self.path)
+        return self._spark.read.schema(df.schema).parquet(self.path)
 
     def remove(self) -> None:
-        """Delete the folder that this object wrote."""
-        file_system, path = hadoop_path(self.rows.sparkSession, self._path)
+        """Delete the folder that this object made."""
+        file_system, path = hadoop_path(self._spark, self.path)
         file_system.delete(path, True)
 
 
+class ScratchTable(ScratchFolder):
+    """A staged table that its maker can remove once nothing will read its ``rows`` again."""
+
+    def __init__(self, df: DataFrame, purpose: str):
+        super().__init__(df.sparkSession, purpose)
+        self.rows = self.write(df)
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location, which reach every store that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -57,9 +57,14 @@ class Release:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table."""
-        self.tables[table] = [(f"{self.name}/{table}", 0)]
+        self.reserve(table)
         return self._write(table, rows)
 
+    def reserve(self, table: str) -> str:
+        """The new folder of a table whose whole content the caller writes in a layout of its own."""
+        self.tables[table] = [(f"{self.name}/{table}", 0)]
+        return f"{self.folder}/{table}"
+
     def replace_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and write independent tables side by side, so that small stages do not leave cores idle."""
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
@@ -120,6 +125,10 @@ class TableStore:
         """Whether one of the latest complete releases has this label."""
         return label in self._newest()["labels"]
 
+    def newest_label(self) -> str | None:
+        """The label of the newest complete release, if there is one."""
+        return next(reversed(self._newest()["labels"]), None)
+
     def parts(self, table: str) -> list[str]:
         """The folders that make up a table, oldest first: its last replacement and what was appended since."""
         return [f"{self.folder}/{part}" for part, _ in self._newest()["tables"].get(table, [])]

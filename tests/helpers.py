@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pressgauge.queries.catalog import defining_sql
+from pressgauge.session import shared_folder
 from pressgauge.sources.schema import ARTICLE, COUNTERS, READING, TABLES
 from pressgauge.sources.word_lists import WordLists
 
@@ -97,6 +98,20 @@ def defined_rows(query, folder):
     return [dict(zip(columns, row)) for row in rows]
 
 
+def shuffled_bytes(spark, action):
+    """How many bytes the tasks of a local session write to shuffles while ``action`` runs."""
+    source = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    counter = source.metricRegistry().counter("shuffleBytesWritten")
+    before = counter.getCount()
+    action()
+    return counter.getCount() - before
+
+
+def scratch_tables(spark):
+    """The tables and checkpoints in the shared folder."""
+    return {path for path in Path(shared_folder(spark)).glob("*/*") if not path.name.startswith("code-")}
+
+
 def plan_of(df):
     """The physical plan as text; the final one if ``df`` has been collected."""
     return df._jdf.queryExecution().executedPlan().toString()
