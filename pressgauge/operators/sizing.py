@@ -27,6 +27,12 @@ def measured_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether a table that is read straight from storage may be broadcast."""
+    file_bytes = estimated_bytes(stored)
+    return file_bytes <= SMALL_FILE_BYTES or file_bytes <= BROADCAST_BYTES and measured_bytes(stored) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join, such as a word list or a table with a row per publisher.
 
@@ -41,8 +47,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 def broadcast_stored_if_small(stored: DataFrame) -> DataFrame:
     """Like :func:`broadcast_if_small` for a table that is read straight from storage, and so needs no copy."""
-    file_bytes = estimated_bytes(stored)
-    if file_bytes <= SMALL_FILE_BYTES or (file_bytes <= BROADCAST_BYTES and measured_bytes(stored) <= BROADCAST_BYTES):
+    if is_small(stored):
         return F.broadcast(stored)
     # By default Spark leaves a hot key whole where splitting it costs a shuffle. A caller's own choice stands.
     if stored.sparkSession.conf.get(_ALWAYS_SPLIT_HOT_KEYS, None) is None:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from pressgauge.operators import graph, sizing, tokens
+from pressgauge.operators import graph, sizing
 from pressgauge.queries.catalog import all_queries, defining_sql
 from pressgauge.session import shared_folder
 from tests.helpers import assert_same_rows, plan_of, run_sql
@@ -14,14 +14,6 @@ from tests.helpers import assert_same_rows, plan_of, run_sql
 QUERIES = all_queries()
 
 
-@pytest.fixture
-def nothing_is_small(monkeypatch, set_conf):
-    monkeypatch.setattr(sizing, "SMALL_FILE_BYTES", -1)
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(tokens, "INLINE_WORDS", 0)
-    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-
-
 @pytest.mark.parametrize(
     "name",
     [
