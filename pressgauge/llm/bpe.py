@@ -74,6 +74,17 @@ class Codec:
 
         return self.map_ids(text, with_text, "ids array<int>, decoded string")
 
+    def count_between(self, text: Column, separator: str) -> Column:
+        """The number of tokens in a text, if the matches of the pattern ``separator`` part it and are left out."""
+        coder = self._coder
+
+        def count(texts: pa.Array) -> pa.Array:
+            stretches = pc.split_pattern_regex(texts, separator)
+            before = offsets_of(coder.value.encode(stretches.flatten()).value_lengths())
+            return pa.array(np.diff(before[offsets_of(stretches.value_lengths())]))
+
+        return map_texts(text, count, "long")
+
     def map_ids(self, text: Column, function: Callable[[pa.ListArray], pa.Array], return_type: str) -> Column:
         """Apply ``function`` to the ids of each block of texts before they leave the task."""
         coder = self._coder
