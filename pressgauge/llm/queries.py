@@ -5,7 +5,16 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.llm import language_id, packing, quality_classifier, quality_rules, simhash
+from pressgauge.llm import (
+    chat_format,
+    fill_in_middle,
+    language_id,
+    merkle,
+    packing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+)
 from pressgauge.llm.bpe import Codec, tokenizer_file
 from pressgauge.llm.columns import text_or_empty
 from pressgauge.llm.embedding_dedup import near_duplicate_vectors
@@ -34,6 +43,32 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
 FROM ranked
 """
 
+# What infilling_examples returns, for DuckDB.
+INFILLING_EXAMPLES_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [CAST('0x' || sha256(concat('7:', doc_id))[place:place + 7] AS BIGINT) FOR place IN [1, 9, 17, 25]] AS h
+    FROM documents
+),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           coalesce(array_to_string(lines[:low], ''), '') AS prefix,
+           coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(lines[high + 1:], ''), '') AS suffix,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN concat('<P>', prefix, '<S>', suffix, '<M>', middle)
+                        WHEN 'spm' THEN concat('<S>', suffix, '<P>', prefix, '<M>', middle)
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table, spread over the cores if it is a single small file."""
@@ -149,3 +184,56 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, new_folder(spark, "archive")).write(spark.read.parquet(f"{folder}/pages.parquet"), now)
     records = resolve_revisits(stage(archive.read().drop("payload"), "records"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format ``conv_id, turn, role, text`` rows, and describe each conversation as it is read back from the result."""
+    codec = Codec(turns.sparkSession, tokenizer_file(TOKENIZER))
+    formatted, text = chat_format.format_conversations(chat_format.text_messages(turns), codec), F.col("text")
+    read = formatted.withColumns(
+        {"turns": chat_format.read_turns(text), "masked": chat_format.read_masked(text, F.col("loss_spans"))}
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["content"], F.lit("")))
+    segments = read.select(
+        "conv_id",
+        "segment",
+        "whole",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(lines, "").alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.col("masked").alias("loss_sha256"),
+        F.length(text).cast("long").alias("formatted_chars"),
+        F.size("attachments").cast("long").alias("n_attachments"),
+        "n_tokens",
+    )
+    return chat_format.conversation_digests(segments)
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Move a run of lines of every document to its end, giving digests of the result and of the restored text."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return fill_in_middle.transform(docs, unit="line", seed=7, percent=100, suffix_first_percent=50).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def manifest_audit(docs: DataFrame) -> DataFrame:
+    """Prove every document in a ternary manifest, and test the proof on it with its ``presented`` text in place."""
+    described = ["doc_id", "source", "lang", "n_chars"]
+    digests = [merkle.leaf_digest([*described, text]) for text in ("text", "presented")]
+    leaves = docs.select("doc_id", "source", *digests).toDF("doc_id", "source", "leaf", "presented")
+    proven = merkle.with_proofs(leaves, arity=3).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        merkle.fold(F.col("presented"), F.col("proof")).alias("folded_root"),
+    )
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))

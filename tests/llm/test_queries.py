@@ -126,3 +126,11 @@ def test_archived_pages(run, folder):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{folder}/pages.parquet").create_view("pages")
         assert_same_rows(run(queries.archived_pages, schema), connection.sql(queries.ARCHIVED_PAGES_SQL).fetchall())
+
+
+def test_infilling_examples(run, folder):
+    lengths, digests = "prefix_chars bigint, middle_chars bigint", "output_sha256 string, restored_sha256 string"
+    rows = run(queries.infilling_examples, f"doc_id bigint, n bigint, form string, {lengths}, {digests}")
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        assert_same_rows(rows, connection.sql(queries.INFILLING_EXAMPLES_SQL).fetchall())
