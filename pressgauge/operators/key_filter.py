@@ -30,6 +30,14 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return candidates.join(sizing.broadcast_stored_if_small(listed), key).select(*rows.columns)
 
 
+def flag_ids(rows: DataFrame, ids: DataFrame, key: str, flag: str) -> DataFrame:
+    """All rows, with a new column ``flag`` that says whether :func:`rows_with_ids` would pick them."""
+    listed = stage(ids.select(key, F.lit(True).alias(flag)).dropna().distinct(), "ids")
+    candidates, others = (rows, rows.limit(0)) if sizing.is_small(listed) else IdFilter(listed, key).split(rows, key)
+    joined = candidates.join(sizing.broadcast_stored_if_small(listed), key, "left")
+    return joined.select(*rows.columns, F.isnotnull(flag).alias(flag)).union(others.withColumn(flag, F.lit(False)))
+
+
 class IdFilter:
     """A Bloom filter of the whole numbers in a column of a table, which is read twice."""
 

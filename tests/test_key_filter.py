@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressgauge.operators import key_filter
-from pressgauge.operators.key_filter import IdFilter, rows_with_ids
+from pressgauge.operators.key_filter import IdFilter, flag_ids, rows_with_ids
 from tests.helpers import assert_same_rows, frame, rows_of, shuffled_bytes
 
 
@@ -18,6 +18,7 @@ def test_listed_rows_are_kept_once_each_whatever_repeats_and_nulls_the_list_has(
     ids = frame(spark, [(1,), (1,), (-2,), (None,), (1 << 40,)], "id long")
     assert_same_rows(rows_with_ids(rows, ids, "id"), [("a", 1), ("a", 1), ("b", -2)])
     assert rows_of(rows_with_ids(rows, ids.limit(0), "id")) == []
+    assert_same_rows(flag_ids(rows, ids, "id", "listed"), [(*row, row[0] < "c") for row in rows_of(rows)])
 
 
 def test_rows_that_are_not_listed_stay_out_of_the_shuffle(spark, nothing_is_small):
