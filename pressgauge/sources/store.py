@@ -9,7 +9,8 @@ run writes into a new folder, a *release*, and ends by publishing a manifest of
     manifests/000000002.json
 
 Readers need only the newest manifest, which they find without listing any folder. Appended parts are merged as
-they pile up, so a table stays in few parts. Nothing is ever deleted. A store has one writer at a time.
+they pile up, so a table stays in few parts. Nothing is deleted, unless a job removes a release that it has
+itself written and superseded. A store has one writer at a time.
 """
 
 import json
@@ -65,6 +66,19 @@ class Release:
         self.tables[table] = [(f"{self.name}/{table}", 0)]
         return f"{self.folder}/{table}"
 
+    def rename(self, table: str, name: str) -> None:
+        """Give a table another name, in place of any table that has it. No file is moved."""
+        self.tables[name] = self.tables.pop(table)
+
+    def drop(self, table: str) -> None:
+        """Leave a table out from this release on. Its files stay for those who still read them."""
+        del self.tables[table]
+
+    def remove(self) -> None:
+        """Delete the folder that this release made, once later ones have replaced all that it wrote."""
+        file_system, path = hadoop_path(self.spark, self.folder)
+        file_system.delete(path, True)
+
     def replace_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and write independent tables side by side, so that small stages do not leave cores idle."""
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
@@ -137,7 +151,7 @@ class TableStore:
         """How often a table has been appended to since it was last replaced."""
         return sum(appends for _, appends in self._newest()["tables"].get(table, []))
 
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The current rows of a table. The result stays readable while later releases are written.
 
         If its ``schema`` is given, a table that has not been written yet is empty rather than an error.

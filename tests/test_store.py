@@ -107,3 +107,17 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_tables_are_renamed_and_dropped_without_touching_their_files(spark, store):
+    with store.release() as draft:
+        draft.replace("draft", spark.range(1))
+    with store.release() as release:
+        written = release.replace_all({"draft": lambda: spark.range(2), "aside": lambda: spark.range(3)})
+    with store.release("final") as release:
+        release.rename("draft", "result")
+        release.drop("aside")
+    assert store.obsolete_releases() == [draft.folder] and store.newest_label() == "final"
+    draft.remove()
+    assert store.obsolete_releases() == store.parts("draft") == store.parts("aside") == []
+    assert (store.read("result").count(), written["aside"].count()) == (2, 3)
