@@ -1,12 +1,13 @@
-"""Language identification in two steps: first the family, then the language within it.
+"""Language identification from the top down: first the family, then the language within it.
 
-Both steps are tournaments of one-versus-one linear support vector machines over hashed byte n-grams. A machine
-for two related languages sees only those two, so it spends its weights on what tells them apart.
+Every step is a tournament of one-versus-one linear support vector machines over hashed byte n-grams. A machine
+for two related languages sees only those two, so it spends its weights on what tells them apart. The families are
+learned from the texts, and there are at most four machines for each language.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -16,30 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.llm.columns import text_or_empty, unwrap_rows, wrap_rows
+from pressgauge.llm.language_families import MOST_MEMBERS, Family, languages_of, learn_families, with_subfamilies
 from pressgauge.llm.tasks import map_texts
 from pressgauge.operators.ordering import top_per_group
+from pressgauge.operators.sizing import broadcast_if_small, broadcast_stored_if_small
+from pressgauge.session import stage, temporary_tables
 
 UNDETERMINED = "und"
 
-# ISO 639-1 codes by language family.
-FAMILY_MEMBERS = {
-    "baltic": "lt lv",
-    "celtic": "br cy ga gd",
-    "germanic": "af da de en fo is nb nl nn no sv",
-    "indo-iranian": "bn fa gu hi mr ne pa ps ur",
-    "malayo-polynesian": "id jv ms tl",
-    "romance": "ca es fr gl it pt ro",
-    "semitic": "am ar he mt",
-    "slavic": "be bg bs cs hr mk pl ru sk sl sr uk",
-    "turkic": "az kk ky tr uz",
-    "uralic": "et fi hu",
-}
-FAMILIES = {code: family for family, codes in FAMILY_MEMBERS.items() for code in codes.split()}
-
-_FEATURE_BITS = 13
-_FEATURES = 1 << _FEATURE_BITS
-# Bounds the model that is sent to every executor at 64 MB.
-_MOST_MACHINES = 2048
+_MOST_FEATURE_BITS = 13
+_WEIGHT_BYTES = 4
 
 _GRAM_MASKS = np.array([[0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _ASCII_NON_LETTERS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
@@ -47,90 +34,93 @@ _BYTES_PER_STEP = 1 << 18
 _SPARE_ROWS = 100
 _TOLERANCE = 0.02
 
+# A label with fewer texts than this may be a stray one, so against better attested ones its texts count for less.
+_WELL_ATTESTED = 100
+
 # A text on the margin of a machine wins with a confidence of 0.98.
 _SHARPNESS = 4.0
 
-
-@dataclass(frozen=True)
-class Tournament:
-    """A choice among ``entrants``, with a row of ``weights`` for each pair, positive for the pair's first."""
-
-    entrants: list[str]
-    weights: np.ndarray
-
-    def play(self, features: np.ndarray) -> tuple[str, float]:
-        """The entrant with the most wins, then with the best worst margin, and that margin as a confidence."""
-        if len(self.entrants) == 1:
-            return self.entrants[0], 1.0
-        margins = [[] for _ in self.entrants]
-        pairs = combinations(margins, 2)
-        for (first, second), margin in zip(pairs, (self.weights @ features).tolist()):
-            first.append(margin)
-            second.append(-margin)
-        records = [(sum(margin > 0 for margin in own), min(own)) for own in margins]
-        best = max(records)
-        return self.entrants[records.index(best)], (1 + np.tanh(_SHARPNESS * best[1] / 2)) / 2
+# The places and the values of the features that a text has.
+_Sparse = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tournament among the families, and one within each."""
+    """The ``families``, and for each one with several members the weights of its ``machines``.
+
+    Those are a row for each pair of members, positive for the pair's first, over 2 ** ``feature_bits`` features.
+    """
 
-    families: Tournament
-    languages: dict[str, Tournament]
+    families: Family
+    machines: Mapping[Family, np.ndarray]
+    feature_bits: int
 
     def identify(self, texts: pa.Array) -> pa.Array:
-        """The ``language`` of each text and the product of the confidences of both steps as its ``score``."""
-        results = [self._identify(_features(text)) for text in _lower_case_bytes(texts)]
+        """The ``language`` of each text, and the product of the confidences of all steps as its ``score``."""
+        results = [self._identify(_features(text, self.feature_bits)) for text in _lower_case_bytes(texts)]
         return pa.array(results, pa.struct({"language": pa.string(), "score": pa.float64()}))
 
     def _identify(self, features: np.ndarray) -> tuple[str, float]:
-        if not self.languages:
-            return UNDETERMINED, 0.0
-        family, family_confidence = self.families.play(features)
-        language, confidence = self.languages[family].play(features)
-        return language, family_confidence * confidence
+        chosen, score = self.families or UNDETERMINED, float(bool(self.families))
+        while not isinstance(chosen, str):
+            chosen, confidence = self._play(chosen, features) if len(chosen) > 1 else (chosen[0], 1.0)
+            score *= confidence
+        return chosen, score
+
+    def _play(self, family: Family, features: np.ndarray) -> tuple[str | Family, float]:
+        """The member with the most wins, then with the best worst margin, and that margin as a confidence."""
+        margins = [[] for _ in family]
+        for (first, second), margin in zip(combinations(margins, 2), (self.machines[family] @ features).tolist()):
+            first.append(margin)
+            second.append(-margin)
+        records = [(sum(margin > 0 for margin in own), min(own)) for own in margins]
+        best = max(records)
+        return family[records.index(best)], (1 + np.tanh(_SHARPNESS * best[1] / 2)) / 2
 
 
 def fit(
-    labelled: DataFrame, families: Mapping[str, str] = FAMILIES, rows_per_language: int = 600, cost: float = 10.0
+    labelled: DataFrame,
+    rows_per_language: int = 600,
+    rows_per_family: int = 1200,
+    cost: float = 10.0,
+    model_bytes: int = 64 << 20,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``rows_per_language`` different whole texts per language.
 
-    The texts are drawn by their hash, and every machine is fitted in a task of its own. A language that
-    ``families`` lacks is a family by itself. Rows without a language or a letter are ignored, and so are repeats.
-    With no rows left, the model calls everything undetermined.
+    Every value of ``lang`` is learned, even from a single text. The texts are drawn by their hash. Against other
+    families, a family's languages share ``rows_per_family`` evenly, with at least one each. The machines of a family
+    are fitted in a task of their own. N-grams are hashed to as many features as let the weights fit ``model_bytes``:
+    by default 8,192 for up to 512 languages, and half as many each time that number doubles.
+
+    Rows without a language or a letter are ignored, and so are repeats. With no rows left, the model calls everything
+    undetermined.
     """
-    usable = labelled.select(text_or_empty().alias("text"), "lang").where(F.col("lang").isNotNull() & _has_letter())
-    usable = usable.withColumn("lot", F.xxhash64("text"))
-    last_lots = _last_lots(usable, rows_per_language + _SPARE_ROWS)
-    members = defaultdict(list)
-    for language in sorted(last_lots):
-        members[families.get(language, f"only {language}")].append(language)
-    contests = {None: dict(members)} | {name: {code: [code] for code in codes} for name, codes in members.items()}
-    duels = [(contest, pair) for contest, sides in contests.items() for pair in combinations(sides.values(), 2)]
-    if len(duels) > _MOST_MACHINES:
-        raise ValueError(f"these languages need over {_MOST_MACHINES} machines; group them in families")
-
-    weights = np.zeros((len(duels), _FEATURES), np.float32)
-    if duels:
-        last_lot = F.create_map(*(F.lit(value) for entry in last_lots.items() for value in entry))[F.col("lang")]
-        drawn = usable.where(F.col("lot") <= last_lot).dropDuplicates(["lang", "lot"])
-        sample = top_per_group(drawn, ["lang"], "lot", rows_per_language)
-        for duel, fitted in _fit_machines(sample, [pair for _, pair in duels], cost).collect():
-            weights[duel] = np.frombuffer(fitted, np.float32)
-    tournaments = {
-        contest: Tournament(list(sides), weights[[duel for duel, (own, _) in enumerate(duels) if own == contest]])
-        for contest, sides in contests.items()
-    }
-    return LanguageModel(tournaments.pop(None), tournaments)
+    usable = labelled.select(text_or_empty().alias("text"), F.col("lang").cast("string"))
+    usable = usable.where(F.col("lang").isNotNull() & _has_letter()).withColumn("lot", F.xxhash64("text"))
+    with temporary_tables(labelled.sparkSession):
+        sizes = stage(usable.groupBy("lang").agg(F.count_distinct("lot").alias("size")), "languages")
+        affordable = model_bytes // (_WEIGHT_BYTES * MOST_MEMBERS // 2 * max(sizes.count(), 1))
+        bits = min(max(affordable.bit_length() - 1, 1), _MOST_FEATURE_BITS)
+        sample = stage(_described_sample(usable, sizes, rows_per_language, bits), "language-sample")
+
+        summaries = sample.groupBy("lang").applyInArrow(
+            lambda examples: _profile(examples, bits), "lang string, size long, profile binary"
+        )
+        languages = summaries.collect()
+        families = learn_families({row.lang: np.frombuffer(row.profile, np.float32) for row in languages})
+        contests = [family for family in with_subfamilies(families) if len(family) > 1]
+        roles = _roles(contests, {row.lang: row.size for row in languages}, rows_per_family)
+        fitted = _fit_contests(sample, roles, len(contests), bits, cost).collect() if contests else []
+    machines = {contests[number]: np.frombuffer(rows, np.float32).reshape(-1, 1 << bits) for number, rows in fitted}
+    return LanguageModel(families, machines, bits)
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and a confidence ``score`` from 0 to 1, replacing any columns of those names.
 
     Only the whole ``text`` is read, whatever its length, so equal texts get equal results. A text that is null or
-    has no letter gets ``und`` and 0. A tie goes to the first code in sorted order. An empty table stays empty.
+    has no letter gets ``und`` and 0. A tie goes to the member whose languages include the first in sorted order. An
+    empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     found = map_texts(text_or_empty(), lambda texts: shared.value.identify(texts), "language string, score double")
@@ -146,7 +136,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
     A model that knows no language has no ground to reject a text, except that it has no letter.
     """
-    if not model.languages:
+    if not model.families:
         return docs.where(_has_letter())
     predicted = predict(wrap_rows(docs.where(_has_letter()), text=F.col("text")), model)
     return unwrap_rows(predicted.where(F.col("score") >= min_score))
@@ -156,69 +146,105 @@ def _has_letter() -> Column:
     return text_or_empty().rlike(r"\p{L}")
 
 
-def _last_lots(usable: DataFrame, rows_per_language: int) -> dict[str, int]:
-    """For each language, the lot up to which about so many of its different texts lie, however many it has."""
-    # Any more languages than this would need too many machines, however they are grouped.
-    sizes = usable.groupBy("lang").agg(F.count_distinct("lot")).orderBy("lang").limit(_MOST_MACHINES + 2).collect()
-    return {language: (min(rows_per_language, size) << 64) // size - (1 << 63) - 1 for language, size in sizes}
-
-
-def _fit_machines(sample: DataFrame, pairs: list[tuple[list[str], list[str]]], cost: float) -> DataFrame:
-    """``duel, weights`` for each pair of sets of languages."""
-    roles = [
-        {"lang": language, "duel": duel, "side": side}
-        for duel, pair in enumerate(pairs)
-        for side, languages in zip((1, -1), pair)
-        for language in languages
-    ]
-    roles = sample.sparkSession.createDataFrame(pa.Table.from_pylist(roles))
-    sparse = map_texts(F.col("text"), _sparse_features, "places binary, values binary").alias("features")
-    examples = sample.select("lang", "lot", sparse).join(F.broadcast(roles), "lang")
-    by_duel = examples.select("duel", "side", "lot", "features.*").repartition(len(pairs), "duel").groupBy("duel")
-    return by_duel.applyInArrow(lambda table: _fit_machine(table, cost), "duel long, weights binary")
-
-
-def _fit_machine(examples: pa.Table, cost: float) -> pa.Table:
+def _described_sample(usable: DataFrame, sizes: DataFrame, rows_per_language: int, bits: int) -> DataFrame:
+    """``lang``, a ``rank`` within it and the features of the drawn texts. Few others are shuffled to draw them."""
+    place = (F.col("lot") / 2.0**64 + 0.5) * F.col("size")
+    drawn = usable.join(broadcast_stored_if_small(sizes), "lang").where(place <= rows_per_language + _SPARE_ROWS)
+    sample = top_per_group(drawn.dropDuplicates(["lang", "lot"]), ["lang"], "lot", rows_per_language)
+    sparse = map_texts(F.col("text"), partial(_sparse_features, bits=bits), "places binary, values binary")
+    return sample.select("lang", "rank", "lot", sparse.alias("features")).select("lang", "rank", "lot", "features.*")
+
+
+def _profile(examples: pa.Table, bits: int) -> pa.Table:
+    """The direction of the mean of one language's feature vectors."""
+    total = np.zeros(1 << bits, np.float32)
+    for places, values in _vectors(examples.sort_by("lot")):
+        total[places] += values
+    profile = total / np.linalg.norm(total)
+    return pa.table({"lang": examples["lang"][:1], "size": [len(examples)], "profile": [profile.tobytes()]})
+
+
+def _roles(contests: list[Family], sizes: Mapping[str, int], rows_per_family: int) -> pa.Table:
+    """For which ``member`` of which ``contest`` each language stands, and with what ``quota`` of its ``size``."""
+    roles = []
+    for contest, family in enumerate(contests):
+        for number, member in enumerate(family):
+            languages = sorted(languages_of(member), key=sizes.get)
+            room = sizes[member] if isinstance(member, str) else rows_per_family
+            for served, language in enumerate(languages):
+                quota = max(min(sizes[language], room // (len(languages) - served)), 1)
+                roles.append(dict(lang=language, size=sizes[language], contest=contest, member=number, quota=quota))
+                room -= quota
+    return pa.Table.from_pylist(roles)
+
+
+def _fit_contests(sample: DataFrame, roles: pa.Table, contests: int, bits: int, cost: float) -> DataFrame:
+    """``contest, weights``: the machines for all pairs of members of each contest, end to end."""
+
+    def fit_pairs(examples: pa.Table) -> pa.Table:
+        order = np.lexsort((examples["member"], examples["lot"]))
+        members, vectors = examples["member"].to_numpy(), _vectors(examples)
+        trust = np.sqrt(examples["size"].to_numpy().clip(max=_WELL_ATTESTED))
+        machines = []
+        for pair in combinations(range(members.max() + 1), 2):
+            rows = order[np.isin(members[order], pair)]
+            sides = np.where(members[rows] == pair[0], 1, -1).tolist()
+            costs = cost * trust[rows] / trust[rows].max()
+            machines.append(_fit_machine([vectors[row] for row in rows], sides, costs, bits))
+        return pa.table({"contest": examples["contest"][:1], "weights": [np.array(machines, np.float32).tobytes()]})
+
+    cast = sample.join(broadcast_if_small(sample.sparkSession.createDataFrame(roles)), "lang").where("rank <= quota")
+    by_contest = cast.select("contest", "member", "size", "lot", "places", "values").repartition(contests, "contest")
+    return by_contest.groupBy("contest").applyInArrow(fit_pairs, "contest long, weights binary")
+
+
+def _fit_machine(vectors: list[_Sparse], sides: list[int], costs: np.ndarray, bits: int) -> np.ndarray:
     """Minimise the squared hinge loss by dual coordinate descent (Hsieh et al., 2008), until it has converged."""
-    order = np.lexsort((examples["side"], examples["lot"])).tolist()
-    sides = examples["side"].to_pylist()
-    places = [np.frombuffer(cell.as_buffer(), np.uint16) for cell in examples["places"]]
-    values = [np.frombuffer(cell.as_buffer(), np.float32) for cell in examples["values"]]
-    weights, duals, ridge = np.zeros(_FEATURES), [0.0] * len(sides), 1 / (2 * cost)
+    weights, duals, ridges = np.zeros(1 << bits), [0.0] * len(sides), (1 / (2 * costs)).tolist()
     random = np.random.default_rng(0)
     largest_step = np.inf
     while largest_step > _TOLERANCE:
         largest_step = 0.0
-        for row in random.permutation(order).tolist():
-            slope = sides[row] * (weights.take(places[row]) @ values[row]) - 1 + ridge * duals[row]
+        for row in random.permutation(len(sides)).tolist():
+            places, values = vectors[row]
+            slope = sides[row] * (weights.take(places) @ values) - 1 + ridges[row] * duals[row]
             # Feature vectors have length one.
-            step = max(-slope / (1 + ridge), -duals[row])
+            step = max(-slope / (1 + ridges[row]), -duals[row])
             if step:
                 duals[row] += step
-                weights[places[row]] += step * sides[row] * values[row]
+                weights[places] += step * sides[row] * values
                 largest_step = max(largest_step, abs(step))
-    return pa.table({"duel": examples["duel"][:1], "weights": [weights.astype(np.float32).tobytes()]})
+    return weights
 
 
 def _lower_case_bytes(texts: pa.Array) -> list[bytes]:
     return pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
 
 
-def _features(text: bytes) -> np.ndarray:
+def _features(text: bytes, bits: int) -> np.ndarray:
     """The square roots of the shares of a text's hashed runs of two, three and four bytes."""
     padded = b" " + text.translate(_ASCII_NON_LETTERS_TO_SPACE) + b"   "
     windows = np.ndarray(len(padded) - 3, "<u4", padded, strides=1)
-    counts = np.zeros(_FEATURES, np.float32)
+    counts = np.zeros(1 << bits, np.float32)
     for start in range(0, len(windows), _BYTES_PER_STEP):
         step = windows[start : start + _BYTES_PER_STEP].copy()
         grams = step[step & 0xFFFF != 0x2020] & _GRAM_MASKS
-        counts += np.bincount((grams * np.uint32(0x9E3779B1) >> 32 - _FEATURE_BITS).ravel(), minlength=_FEATURES)
+        counts += np.bincount((grams * np.uint32(0x9E3779B1) >> 32 - bits).ravel(), minlength=len(counts))
     return np.sqrt(counts / max(counts.sum(), 1))
 
 
-def _sparse_features(texts: pa.Array) -> pa.Array:
+def _sparse_features(texts: pa.Array, bits: int) -> pa.Array:
     rows = []
-    for features in map(_features, _lower_case_bytes(texts)):
+    for text in _lower_case_bytes(texts):
+        features = _features(text, bits)
         places = np.flatnonzero(features)
         rows.append((places.astype(np.uint16).tobytes(), features[places].tobytes()))
     return pa.array(rows, pa.struct({"places": pa.binary(), "values": pa.binary()}))
+
+
+def _vectors(examples: pa.Table) -> list[_Sparse]:
+    """Undo :func:`_sparse_features` without copying."""
+    return [
+        (np.frombuffer(places.as_buffer(), np.uint16), np.frombuffer(values.as_buffer(), np.float32))
+        for places, values in zip(examples["places"], examples["values"])
+    ]

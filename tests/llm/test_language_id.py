@@ -1,9 +1,16 @@
+import math
+import random
+import re
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pressgauge.llm import language_id
-from tests.helpers import assert_same_rows, frame, rows_of
+from pressgauge.llm.language_families import MOST_MEMBERS, languages_of, learn_families, with_subfamilies
+from tests.helpers import assert_same_rows, frame, rows_of, scratch_tables
 from tests.llm.samples import ODD_ROWS, SYLLABLES, documents, prose
 
 TRAINING = [(prose(seed, 40, language), language) for language in SYLLABLES for seed in range(30)]
@@ -13,17 +20,113 @@ def labelled(spark, rows):
     return frame(spark, rows, "text string, lang string")
 
 
+def dialect(family, language, seed):
+    """Made-up words from the syllables of a family and a few of the language's own."""
+
+    def syllables(owner, count):
+        letters = random.Random(owner)
+        return ["".join(letters.choices("abcdefghijklmnopqrstuvwxyzäñø", k=3)) for _ in range(count)]
+
+    known, chance = syllables(family, 14) + syllables(f"{family} {language}", 6), random.Random(seed)
+    return " ".join("".join(chance.choices(known, k=2)) for _ in range(60))
+
+
+def plain_features(text, bits):
+    data = b" " + re.sub(rb"[^a-z\x80-\xff]", b" ", text.lower().encode()) + b"   "
+    grams = [data[at : at + size] for at in range(len(data) - 3) if data[at : at + 2] != b"  " for size in (2, 3, 4)]
+    counts = Counter(int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 32 - bits for gram in grams)
+    return np.array([math.sqrt(counts[place] / len(grams)) for place in range(1 << bits)])
+
+
+def plain_machine(rows, first, second, bits, cost=10):
+    """The exact minimum of the squared hinge loss, by Newton steps on the examples within the margin."""
+    sides = dict.fromkeys(languages_of(first), 1) | dict.fromkeys(languages_of(second), -1)
+    signed = np.array([sides[lang] * plain_features(text, bits) for text, lang in rows if lang in sides])
+    weights = np.zeros(1 << bits)
+    for _ in range(30):
+        within = signed[signed @ weights < 1]
+        weights = within.T @ np.linalg.solve(within @ within.T + np.eye(len(within)) / (2 * cost), np.ones(len(within)))
+    return weights
+
+
+def plain_tournament(family, margin):
+    """The language and score that follow from ``margin(family, first, second)``, in favour of the earlier member."""
+    if isinstance(family, str):
+        return family, 1.0
+    table = {(a, b): margin(family, a, b) for a, b in combinations(family, 2)}
+    table |= {(b, a): -value for (a, b), value in table.items()}
+    results = {member: [table[member, other] for other in family if other != member] for member in family}
+    winner = max(family, key=lambda own: (sum(value > 0 for value in results[own]), min(results[own], default=0)))
+    language, score = plain_tournament(winner, margin)
+    return language, score / (1 + math.exp(-4 * min(results[winner], default=math.inf)))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return language_id.fit(labelled(spark, TRAINING), rows_per_language=20)
 
 
 def test_families_are_told_apart_first_and_related_languages_within_them(model):
-    assert model.families.entrants == ["germanic", "romance"]
-    assert {name: own.entrants for name, own in model.languages.items()} == {
-        "germanic": ["de", "nl"],
-        "romance": ["es", "pt"],
-    }
+    assert model.families == (("de", "nl"), ("es", "pt"))
+    assert {family: len(weights) for family, weights in model.machines.items()} == dict.fromkeys(
+        [model.families, *model.families], 1
+    )
+
+
+def test_predictions_equal_those_of_plain_machines(spark):
+    model = language_id.fit(labelled(spark, TRAINING))
+    machines = {family: plain_machine(TRAINING, *family, model.feature_bits) for family in model.machines}
+    mixtures = [f"{prose(1, 30, one)} {prose(2, 10, other)}" for one in SYLLABLES for other in SYLLABLES]
+    for row in language_id.predict(documents(spark, list(enumerate(mixtures))), model).collect():
+        features = plain_features(row.text, model.feature_bits)
+        language, score = plain_tournament(model.families, lambda family, *_: machines[family] @ features)
+        assert (row.lang_pred, row.score) == (language, pytest.approx(score, abs=0.02))
+
+
+def test_tournaments_equal_plain_ones_with_circles_and_ties(spark):
+    families, chance = (("a", "d", "e"), ("b",), (("c", "f"), ("g", "h", "i", "j"))), np.random.default_rng(0)
+    docs, features = documents(spark, [(1, "word")]), plain_features("word", 1)
+    for strength in (0, 1, 1, 1, 1, 2, 2):
+        leanings = {
+            family: {pair: chance.integers(-strength, strength + 1) for pair in combinations(family, 2)}
+            for family in with_subfamilies(families)
+        }
+        machines = {family: np.outer(list(own.values()), features) for family, own in leanings.items()}
+        expected = plain_tournament(families, lambda family, *pair: leanings[family][pair])
+        predicted = language_id.predict(docs, language_id.LanguageModel(families, machines, feature_bits=1))
+        assert_same_rows(predicted.select("lang_pred", "score"), [expected], relative=1e-5)
+        assert strength or expected == ("a", 0.25)
+
+
+@pytest.mark.parametrize("model_bytes, bits", [(64 << 20, 13), (4 << 20, 10)])
+def test_two_hundred_languages_of_which_some_have_one_text(spark, model_bytes, bits):
+    sizes = {(family, language): 1 if language < 2 else 6 for family in range(25) for language in range(8)}
+    rows = [(dialect(*name, f"{name} {seed}"), str(name)) for name, size in sizes.items() for seed in range(size)]
+    before = scratch_tables(spark)
+    model = language_id.fit(labelled(spark, rows), model_bytes=model_bytes)
+    assert sorted(languages_of(model.families)) == sorted(map(str, sizes)) and scratch_tables(spark) <= before
+    assert model.feature_bits == bits and sum(weights.nbytes for weights in model.machines.values()) <= model_bytes
+    unseen = [(dialect(*name, f"unseen {name}"), str(name)) for name, size in sizes.items() if size > 1]
+    assert language_id.predict(labelled(spark, unseen), model).where("lang = lang_pred").count() >= 0.98 * len(unseen)
+
+
+def test_one_text_teaches_a_distinct_language_but_a_stray_label_takes_no_texts_from_a_known_one(spark):
+    rows = [*TRAINING, (dialect(0, 0, "seen"), "rare"), (prose(99, 40, "de"), "stray")]
+    unseen = [(dialect(0, 0, "unseen"), "rare"), *((prose(seed, 40, "de"), "de") for seed in range(100, 150))]
+    model = language_id.fit(labelled(spark, rows))
+    assert language_id.predict(labelled(spark, unseen), model).where("lang <> lang_pred").collect() == []
+
+
+@pytest.mark.parametrize("profiles", [np.ones((500, 3)), np.diag(1.1 ** np.arange(500))], ids=["equal", "outlying"])
+def test_families_stay_small_and_shallow_for_any_profiles(profiles):
+    def depth(member):
+        return 0 if isinstance(member, str) else 1 + max(map(depth, member))
+
+    families = learn_families({str(number): profile for number, profile in enumerate(profiles)})
+    sizes = [len(family) for family in with_subfamilies(families)]
+    assert len(set(languages_of(families))) == len(languages_of(families)) == 500
+    assert max(sizes) <= MOST_MEMBERS and sum(math.comb(size, 2) for size in sizes) <= 4 * 500
+    assert depth(families) <= 1 + math.log(500 / MOST_MEMBERS, 4 / 3)
 
 
 def test_unseen_texts_get_their_language(spark, model):
@@ -36,8 +139,8 @@ def test_unseen_texts_get_their_language(spark, model):
 def test_unusable_rows_repeats_and_partitioning_do_not_change_the_model(spark, model):
     noise = [(None, "xx"), ("123", "yy"), ("no label", None), *TRAINING[:1] * 50]
     other = language_id.fit(labelled(spark, noise + TRAINING[::-1]).repartition(5), rows_per_language=20)
-    assert np.array_equal(other.families.weights, model.families.weights)
-    assert np.array_equal(other.languages["germanic"].weights, model.languages["germanic"].weights)
+    assert other.families == model.families
+    assert all(np.array_equal(other.machines[family], weights) for family, weights in model.machines.items())
 
 
 def test_odd_rows(spark, model):
@@ -58,10 +161,11 @@ def test_texts_in_no_known_language_are_rejected(spark, model):
     assert_same_rows(language_id.keep_identified(docs, model), [(*rows[0], "mine")])
 
 
-def test_a_language_without_a_known_family_is_its_own(spark):
-    rows = [(text, {"de": "x1", "es": "x2"}.get(language, language)) for text, language in TRAINING]
+@pytest.mark.parametrize("names", [("DE", "NL", "ES", "PT"), ("x1", "x3", "x2", "x4")])
+def test_the_hierarchy_does_not_depend_on_what_the_languages_are_called(spark, names):
+    rows = [(text, dict(zip(SYLLABLES, names))[language]) for text, language in TRAINING]
     model = language_id.fit(labelled(spark, rows))
-    assert len(model.families.entrants) == 4
+    assert model.families == (names[:2], names[2:])
     assert language_id.predict(labelled(spark, rows), model).where("lang <> lang_pred").isEmpty()
 
 
