@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+ELEMENTS_PER_CHUNK = 1 << 15
+
 _MOST_EVIDENCE = 200.0
 _REMEMBERED_STEPS = 20
 _RELATIVE_TOLERANCE = 1e-6
@@ -21,23 +23,38 @@ class ChainCrf:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def marginals(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """For each element, the probability of good given its whole chain."""
-        return self.forward_backward(features, first)[0][:, 1].sum(axis=0)
+    def marginals(self, evidence: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """For each element, the probability of good given its whole chain, from its features times the weights.
+
+        The elements are taken in chunks. All that the rest of a chain tells a chunk is one message from either side,
+        so the working memory does not grow with the chains.
+        """
+        chunks = [slice(start, start + ELEMENTS_PER_CHUNK) for start in range(0, len(first), ELEMENTS_PER_CHUNK)]
+        from_behind = [np.ones(2)]
+        for chunk in chunks[:0:-1]:
+            steps = self._steps(evidence[chunk], first[chunk])
+            from_behind.append(_backward(steps, first[chunk], from_behind[-1])[:, 0].copy())
+        good, from_before = np.empty(len(first)), np.ones(2)
+        for chunk in chunks:
+            steps = self._steps(evidence[chunk], first[chunk])
+            forward = _forward(steps, first[chunk], from_before)
+            beliefs = (forward * _backward(steps, first[chunk], from_behind.pop()))[:, 1:]
+            good[chunk], from_before = beliefs[1] / beliefs.sum(axis=0), forward[:, -1]
+        return good
 
     def forward_backward(self, features: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, float]:
         """The probabilities ``[i, j, t]`` of the labels i before element t and j at it, and the log partition sum."""
-        evidence = (features @ self.weights).clip(-_MOST_EVIDENCE, _MOST_EVIDENCE)
-        steps = np.where(first, 1.0, np.exp(self.transitions)[..., None])
-        steps[:, 1] *= np.exp(evidence)
-        longest = np.diff(np.flatnonzero(first), append=len(first)).max()
-        # A chain's first step ignores the label before it, which makes neighbouring chains independent.
-        forward = _running_products(steps, longest).sum(axis=0)
-        backward = _running_products(steps.transpose(1, 0, 2)[..., ::-1], longest).sum(axis=0)[:, ::-1]
-        arriving = np.roll(forward, 1, axis=1)[:, None] * steps
-        joint = arriving * np.roll(backward, -1, axis=1)
+        steps, undecided = self._steps(features @ self.weights, first), np.full(2, 0.5)
+        arriving = _forward(steps, first, undecided)[:, None, :-1] * steps
+        joint = arriving * _backward(steps, first, undecided)[:, 1:]
         return joint / joint.sum(axis=(0, 1)), float(np.log(arriving.sum(axis=(0, 1))).sum())
 
+    def _steps(self, evidence: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The potentials ``[i, j, t]``. A chain's first ignores the label before it, so chains are independent."""
+        steps = np.where(first, 1.0, np.exp(self.transitions)[..., None])
+        steps[:, 1] *= np.exp(evidence.clip(-_MOST_EVIDENCE, _MOST_EVIDENCE))
+        return steps
+
     @classmethod
     def fit(cls, features: np.ndarray, first: np.ndarray, labels: np.ndarray, penalty: float) -> "ChainCrf":
         """Maximise the conditional likelihood of the labels, less ``penalty`` / 2 times the squared parameters."""
@@ -57,6 +74,18 @@ class ChainCrf:
         return unpack(_minimise(loss, start) if len(labels) else start)
 
 
+def _forward(steps: np.ndarray, first: np.ndarray, entering: np.ndarray) -> np.ndarray:
+    """The message that enters the steps, and the one after each of them, scaled to sum to one."""
+    longest = np.diff(np.flatnonzero(first), prepend=-1, append=len(first)).max()
+    messages = np.tensordot(entering, _running_products(steps, longest), 1)
+    return np.column_stack([entering, messages / messages.sum(axis=0)])
+
+
+def _backward(steps: np.ndarray, first: np.ndarray, entering: np.ndarray) -> np.ndarray:
+    """The message that goes back from each step, and last the one that enters them from behind."""
+    return _forward(steps.transpose(1, 0, 2)[..., ::-1], first, entering)[:, ::-1]
+
+
 def _running_products(steps: np.ndarray, reach: int) -> np.ndarray:
     """The product of at least the last ``reach`` 2x2 matrices up to each, scaled to sum to one, by doubling."""
     products = steps / steps.sum(axis=(0, 1))

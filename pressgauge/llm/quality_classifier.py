@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from pressgauge.llm.chain_crf import ChainCrf
 from pressgauge.llm.columns import text_or_empty, unwrap_rows, wrap_rows
-from pressgauge.llm.tasks import bytes_of, map_texts, offsets_of, run_starts
+from pressgauge.llm.tasks import blocks, bytes_of, map_texts, offsets_of, run_starts
+from pressgauge.session import stage
 
 # Punctuation of sentences, of emphasis, of decoration, of markup and menus, and of addresses.
 _KINDS_OF_MARKS = (".,;:", "!?", "#*$%&", "|<>{}[]^~\\", "_+@/=")
@@ -25,6 +26,20 @@ _SHARES = len(_KINDS_OF_BYTES) + 2
 _OWN_FEATURES = 2 * _SHARES + 4
 _BYTES_PER_STEP = 1 << 20
 
+# Describing a line takes about as much memory as describing so many more bytes would.
+_BYTES_PER_LINE = 32
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> DataFrame:
+    """``text, label`` for :func:`fit`, from ``doc_id, text`` rows and a table of ``doc_id, label`` of any size.
+
+    At most ``max_documents`` labels of 0 or 1 are drawn by the hash of their id, and only these are sent to the
+    documents, so no other text is shuffled. A label without a document gives nothing, and nor does a repeat.
+    """
+    usable = labels.select("doc_id", "label").where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+    drawn = usable.orderBy(F.xxhash64("doc_id"), "label").limit(max_documents)
+    return stage(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").drop("doc_id").distinct(), "sample")
+
 
 def fit(
     labelled: DataFrame,
@@ -63,41 +78,63 @@ def fit(
 def score(docs: DataFrame, model: ChainCrf) -> DataFrame:
     """Add ``score`` from 0 to 1, ``predicted`` (1 from 0.5 up) and ``line_scores``, the marginal of each line.
 
-    They replace any columns of those names. Only the whole ``text`` is read, whatever its length, so equal texts get
-    equal results. A null or empty text is one empty line. An empty table gives an empty one.
+    They replace any columns of those names. Only the whole ``text`` is read, so equal texts get equal results. A long
+    one is worked through in chunks, and only a few numbers are held for each of its lines. A null or empty text is one
+    empty line. An empty table gives an empty one.
     """
-
-    def score_block(texts: pa.Array) -> pa.Array:
-        own, document, lengths = _describe_lines(texts)
-        first = run_starts(document)
-        # Rounding hides the last digits, which depend on the other documents of the block.
-        good = model.marginals(_with_neighbours(own, first), first).round(9)
-        scores = np.bincount(document, good * lengths) / np.bincount(document, lengths)
-        by_line = pa.ListArray.from_arrays(offsets_of(np.bincount(document)), good)
-        return pa.StructArray.from_arrays([scores.clip(0, 1), by_line], ["score", "lines"])
-
-    scored = wrap_rows(docs, found=map_texts(text_or_empty(), score_block, "score double, lines array<double>"))
+    found = map_texts(text_or_empty(), lambda texts: score_texts(texts, model), "score double, lines array<double>")
+    scored = wrap_rows(docs, found=found)
     value = F.col("found.score")
     return unwrap_rows(scored, score=value, predicted=(value >= 0.5).cast("int"), line_scores=F.col("found.lines"))
 
 
+def score_texts(texts: pa.Array, model: ChainCrf) -> pa.Array:
+    """The ``score`` of each of a task's texts, and the marginals of its ``lines``."""
+    lines, starts = _split_lines(texts)
+    first = np.zeros(len(lines), bool)
+    first[starts[:-1]] = True
+    lengths = pc.binary_length(lines).to_numpy() + 1
+    # Rounding hides the last digits, which depend on the other documents of the block.
+    good = model.marginals(_evidence(lines, lengths, first, model), first).round(9)
+    scores = np.add.reduceat(good * lengths, starts[:-1]) / np.add.reduceat(lengths, starts[:-1])
+    return pa.StructArray.from_arrays([scores.clip(0, 1), pa.ListArray.from_arrays(starts, good)], ["score", "lines"])
+
+
+def _evidence(lines: pa.Array, lengths: np.ndarray, first: np.ndarray, model: ChainCrf) -> np.ndarray:
+    """:func:`_with_neighbours` times the weights, without that table: a line votes on itself and its neighbours."""
+    continues = np.append(~first, False)
+    padded, start = np.zeros(len(lines) + 2), 0
+    for chunk in blocks(lines, offsets_of(lengths + _BYTES_PER_LINE), _BYTES_PER_STEP):
+        end = start + len(chunk)
+        on_itself, on_next, on_previous = model.weights.reshape(3, -1) @ _describe_lines(chunk).T
+        padded[start:end] += on_previous * continues[start:end]
+        padded[start + 1 : end + 1] += on_itself
+        padded[start + 2 : end + 2] += on_next * continues[start + 1 : end + 1]
+        start = end
+    return padded[1:-1]
+
+
+def _split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lines of all texts, and where those of each text start, followed by their number."""
+    split = pc.split_pattern(texts, "\n")
+    return split.flatten(), offsets_of(split.value_lengths())
+
+
 def _feature_lists(texts: pa.Array) -> pa.Array:
-    own, document, _ = _describe_lines(texts)
-    return pa.ListArray.from_arrays(_OWN_FEATURES * offsets_of(np.bincount(document)), own.ravel())
+    lines, starts = _split_lines(texts)
+    return pa.ListArray.from_arrays(_OWN_FEATURES * starts, _describe_lines(lines).ravel())
 
 
-def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each line of the texts: its own features, its text, and its length in bytes with the line break."""
-    split = pc.split_pattern(texts, "\n")
-    lines = pc.ascii_trim_whitespace(split.flatten())
+def _describe_lines(lines: pa.Array) -> np.ndarray:
+    """The features that each line has by itself."""
+    lines = pc.ascii_trim_whitespace(lines)
     data, offsets = bytes_of(lines)
     size = np.log1p(np.diff(offsets))[:, None] / 5
     shares = np.sqrt(np.hstack([_byte_shares(data, offsets), _repeat_shares(lines)]))
     opens = pc.utf8_is_upper(pc.utf8_slice_codeunits(lines, 0, 1))
     closes = pc.is_in(pc.utf8_slice_codeunits(lines, -1), pa.array(list('.!?"')))
     # Shares count for more in a long line. The constant is the bias, and tells a neighbour that this line exists.
-    own = np.column_stack([shares, shares * size, size, opens, closes, np.ones(len(lines))]).astype(np.float32)
-    return own, split.value_parent_indices().to_numpy(), pc.binary_length(split.flatten()).to_numpy() + 1
+    return np.column_stack([shares, shares * size, size, opens, closes, np.ones(len(lines))]).astype(np.float32)
 
 
 def _byte_shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -1,12 +1,16 @@
-from itertools import product
+import math
+import string
+import tracemalloc
+from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pressgauge.llm import quality_classifier
+from pressgauge.llm import chain_crf, quality_classifier
 from pressgauge.llm.chain_crf import ChainCrf
-from tests.helpers import frame
+from tests.helpers import assert_same_rows, frame
 from tests.llm.samples import ODD_ROWS, documents, junk, prose
 
 
@@ -15,6 +19,28 @@ def labelled(spark, seeds, more=()):
     return frame(spark, [*rows, *more], "text string, label int")
 
 
+def plain_features(line):
+    line = line.strip(string.whitespace)
+    data, pairs = line.encode(), list(pairwise(line.encode().split()))
+    kinds = [string.ascii_uppercase, string.digits, string.whitespace, ".,;:", "!?", "#*$%&", "|<>{}[]^~\\", "_+@/="]
+    shares = [sum(map(line.count, kind)) / max(len(data), 1) for kind in kinds]
+    shares += [count / (len(pairs) + 1) for count in (sum(a == b for a, b in pairs), len(pairs) - len(set(pairs)))]
+    roots, size = np.sqrt(shares), math.log(1 + len(data)) / 5
+    return np.array([*roots, *roots * size, size, line[:1].isupper(), line.endswith(tuple('.!?"')), 1])
+
+
+def plain_marginals(text, model):
+    """Forward-backward, one line after another."""
+    own = [plain_features(line) for line in text.split("\n")]
+    padded, links = [0 * own[0], *own, 0 * own[0]], np.exp(model.transitions)
+    odds = [np.exp([0, np.concatenate(around) @ model.weights]) for around in zip(own, padded, padded[2:])]
+    forward, backward = [odds[0]], [np.ones(2)]
+    for ahead, behind in zip(odds[1:], odds[:0:-1]):
+        forward.append(forward[-1] / forward[-1].sum() @ links * ahead)
+        backward.append(links @ (behind * backward[-1] / backward[-1].sum()))
+    return [before[1] * after[1] / (before @ after) for before, after in zip(forward, backward[::-1])]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return quality_classifier.fit(labelled(spark, range(60), [(None, 0), ("unknown", None), ("stray", 7)]))
@@ -27,7 +53,7 @@ def test_forward_backward_equals_summing_over_all_labellings():
     labellings = np.array(list(product((0, 1), repeat=11)))
     links = crf.transitions[np.roll(labellings, 1, axis=1), labellings] @ ~first
     weights = np.exp(labellings @ features @ crf.weights + links)
-    assert crf.marginals(features, first) == pytest.approx(weights @ labellings / weights.sum())
+    assert crf.marginals(features @ crf.weights, first) == pytest.approx(weights @ labellings / weights.sum())
     assert crf.forward_backward(features, first)[1] == pytest.approx(np.log(weights.sum()))
 
 
@@ -36,11 +62,48 @@ def test_a_fitted_chain_expects_the_counts_that_it_was_shown():
     labels = np.repeat(chance.integers(2, size=200), 5)
     features = np.column_stack([labels + chance.normal(size=1000), np.ones(1000)])
     first = np.arange(1000) % 50 == 0
-    good = ChainCrf.fit(features, first, labels, penalty=1e-6).marginals(features, first)
+    crf = ChainCrf.fit(features, first, labels, penalty=1e-6)
+    good = crf.marginals(features @ crf.weights, first)
     assert good @ features == pytest.approx(labels @ features, rel=1e-3)
     assert np.mean((good > 0.5) == labels) > np.mean((features[:, 0] > 0.5) == labels) + 0.05
 
 
+@pytest.mark.parametrize("elements, size", [(1, 1), (3, 200), (7, 90), (1 << 15, 1 << 20)])
+def test_marginals_equal_plain_ones_wherever_the_chunks_end(monkeypatch, elements, size):
+    monkeypatch.setattr(chain_crf, "ELEMENTS_PER_CHUNK", elements)
+    monkeypatch.setattr(quality_classifier, "_BYTES_PER_STEP", size)
+    model = ChainCrf(np.random.default_rng(2).normal(size=72) / 2, np.array([[2.0, -1.0], [-2.5, 1.5]]))
+    texts = [prose(1, 200), "", junk(2), "\n\n", ' a a a b a a \r\n"Élan, 12% <b>x_y</b>?"\n', "One", junk(3, 150)]
+    for text, scored in zip(texts, quality_classifier.score_texts(pa.array(texts), model).to_pylist()):
+        assert scored["lines"] == pytest.approx(plain_marginals(text, model), abs=1e-6)
+
+
+def test_millions_of_lines_are_scored_in_little_memory(model):
+    text = pa.array(["a\n" * 2_499_999 + "a"])
+    usual, pool = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(pool)
+    tracemalloc.start()
+    try:
+        marginals = quality_classifier.score_texts(text, model).field("lines").flatten().to_numpy().copy()
+        peak = tracemalloc.get_traced_memory()[1] + pool.max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)
+    assert len(marginals) == 2_500_000 and peak < 200 << 20
+    short = plain_marginals("a\n" * 1999 + "a", model)
+    assert np.ptp(marginals[1000:-1000]) < 1e-6
+    assert [*marginals[:1000], *marginals[-1000:]] == pytest.approx(short, abs=1e-6)
+
+
+def test_the_sample_is_drawn_from_the_labels(spark):
+    docs = documents(spark, [(doc_id, f"text {doc_id}") for doc_id in range(50)] + [(1, "text 1"), (None, "no id")])
+    odd = frame(spark, [(1, 1), (1, 1), (2, 0), (3, 7), (4, None), (None, 1), (99, 0)], "doc_id long, label int")
+    assert_same_rows(quality_classifier.labelled_sample(docs, odd), [("text 1", 1), ("text 2", 0)])
+    labels = spark.range(50).selectExpr("id AS doc_id", "id % 2 AS label")
+    sample = quality_classifier.labelled_sample(docs, labels, max_documents=9).collect()
+    assert len(sample) == 9 and all(int(text.split()[1]) % 2 == label for text, label in sample)
+
+
 def test_unseen_documents_are_classified(spark, model):
     assert quality_classifier.score(labelled(spark, range(100, 160)), model).where("predicted <> label").isEmpty()
 
