@@ -1,73 +1,98 @@
 """Near-duplicate vectors, found within the leaves of a random-projection forest and verified by their cosine.
 
-Pairs never leave a task. Each is counted in the first leaf that its vectors share, and a task reports only a count
-per vector and a spanning forest. Three things keep a large group cheap: equal vectors are compared as one, vectors
-within half the linking angle of a common pivot form a clique that needs no comparing, and a leaf that is still
-too large is compared block against block.
+The trees are grown one after another, and each costs one shuffle of the vectors: its trunk deals them to cells, and a
+task grows many spilling subtrees in every cell. Only the latest table is kept, so disk use does not grow with the
+forest. Trees are added until the recall that is measured on a sample suffices.
+
+Pairs never leave a task. Each belongs to the first cell that its vectors share, and a task reports only a count per
+vector and a spanning forest. Two things keep a large group cheap: equal vectors are compared as one, and vectors within
+half the linking angle of a common pivot form a clique that needs no comparing.
 """
 
+import logging
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.llm.components import smallest_reachable, unite
-from pressgauge.llm.projection_forest import Forest, unit_vectors
-from pressgauge.operators.sizing import broadcast_if_small
-from pressgauge.session import ship_library, stage
+from pressgauge.llm.cell_search import Members, search
+from pressgauge.llm.components import smallest_reachable
+from pressgauge.llm.projection_forest import Trunk, pack
+from pressgauge.llm.vector_sample import Pivots, RecallGauge
+from pressgauge.session import ScratchTable, ship_library, stage_alone
+
+log = logging.getLogger(__name__)
+
+# A trunk is as deep as it takes for its cells to have at most about so many vectors, and bytes of them.
+VECTORS_PER_CELL = 1 << 14
+BYTES_PER_CELL = 16 << 20
+
+# The medians above a cell are fitted to about so many of its vectors, which gives its size to within an eighth.
+SAMPLE_PER_CELL = 64
+
+
+@dataclass(frozen=True)
+class Forest:
+    """What to look for, and how hard; see :func:`near_duplicate_vectors`."""
 
-# A leaf with more vectors than this is crowded, and is cut into blocks of about half as many.
-VECTORS_PER_TASK = 1024
+    min_cosine: float = 0.9
+    recall: float = 0.95
+    leaf_size: int = 256
+    spill: float = 0.04
+    sample_size: int = 2048
+    seed: int = 0
+    max_trees: int = 1000
 
-# Keeps a clique's members inside the limit whatever the rounding.
-_ANGLE_MARGIN = 1e-6
+    def __post_init__(self):
+        if not (0 < self.min_cosine <= 1 and 0 < self.recall < 1 and 0 <= self.spill <= 0.25 and self.leaf_size > 1):
+            raise ValueError("need min_cosine in (0, 1], recall in (0, 1), spill in [0, 0.25] and leaf_size above 1")
 
+    def recall_in_cells(self, reached: float) -> float:
+        """What to ask of the next tree's cells. Those of all trees together lose under half of what may be lost."""
+        allowed = 1 - self.recall
+        return 1 - allowed / (2 - 2 * math.log(allowed)) / (1 - reached)
 
-def near_duplicate_vectors(
-    vectors: DataFrame,
-    min_cosine: float = 0.9,
-    recall: float = 0.999,
-    leaf_size: int = 512,
-    spill: float = 0.1,
-    sample_size: int = 4096,
-    seed: int = 0,
-) -> DataFrame:
+
+def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, **settings: float) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each ``vec_id, embedding`` row; other columns are ignored.
 
-    Rows link only if their cosine, in double precision, is at least ``min_cosine``. A pair right at that limit is
-    found with probability ``recall``, and closer pairs more surely. The splits are fitted to ``sample_size``
-    vectors, and every vector is then indexed. ``n_links`` counts the rows linked directly, ``component_id`` is the
-    smallest id reachable, and ``kept`` marks the rows that have it.
+    Rows link only if their cosine, in double precision, is at least ``min_cosine``. ``n_links`` counts the rows linked
+    directly, ``component_id`` is the smallest id reachable, and ``kept`` marks the rows that have it.
+
+    Every vector is indexed. The ``settings`` are those of :class:`Forest`. It grows until it has the share ``recall``
+    of the links of ``sample_size`` vectors, which are known by brute force, and of made-up pairs right at the limit.
+    Closer pairs are found more surely. The recall that was reached is logged, with a warning if ``max_trees`` were too
+    few. Leaves have up to ``leaf_size`` vectors unless those of a cell are too alike for that, and each child of a
+    node takes the share ``spill`` of its vectors beyond the median.
 
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing, and neither do
     two of different lengths. Repeated rows link with each other. A row with a null id links like any other but is
-    never kept. An empty table gives an empty one.
+    never kept. An empty table gives an empty one. The result does not depend on how the input is partitioned.
     """
-    if not (0 < min_cosine <= 1 and 0 < recall < 1):
-        raise ValueError("min_cosine must be in (0, 1] and recall in (0, 1)")
-    ship_library(vectors.sparkSession)
-    vector = F.col("embedding")
-    usable = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
-    rows = vectors.select("vec_id", F.when(usable, vector).alias("vector"))
-    by_vector = rows.where(F.col("vector").isNotNull()).groupBy("vector")
-    distinct = by_vector.agg(F.count("*").alias("copies"), F.min("vec_id").alias("id"))
-    nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
-
-    sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(sample_size).toArrow()["vector"]
-    forest = Forest.grow(sample.combine_chunks(), nodes.count(), min_cosine, recall, leaf_size, spill, seed)
-    found = stage(_find_links(_with_leaves(nodes, forest), forest, min_cosine), "found")
-
-    counts = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    links = found.select(F.col("node").alias("a"), F.col("root").alias("b")).where("a <> b").distinct()
-    n_links = F.col("copies") - 1 + F.zeroifnull("partners")
-    results = smallest_reachable(nodes, links, "id").join(counts, "node", "left")
+    forest, spark = Forest(min_cosine, **settings), vectors.sparkSession
+    ship_library(spark)
+    [(_, given)] = vectors.select("embedding").dtypes
+    embedding = F.col("embedding").cast(given if given == "array<float>" else "array<double>")
+    rows = vectors.select("vec_id", F.arrow_udf(pack, "binary")(embedding).alias("vector"))
+    digest = F.unhex(F.sha2("vector", 256)).alias("digest")
+
+    def results() -> DataFrame:
+        nodes = _grow(rows, forest)
+        links = nodes.select(F.col("node").alias("a"), F.explode("roots").alias("b")).where("a <> b")
+        # There is at most a clique for each sampled vector.
+        cliques = nodes.where("clique >= 0").groupBy("clique").agg(F.sum("copies").alias("together"))
+        n_links = (F.col("partners") + F.coalesce("together", "copies") - 1).alias("n_links")
+        counted = nodes.join(F.broadcast(cliques), "clique", "left").select("node", "id", digest, n_links)
+        return smallest_reachable(counted, links, "id").drop("node")
+
     # Stored first, so that Spark is free to split the rows of a vector that has very many copies.
-    results = stage(results.select("vector", "id", n_links.alias("n_links")), "linked-vectors")
+    linked = rows.select("vec_id", digest).join(stage_alone(spark, results, "linked-vectors"), "digest", "left")
     component = F.coalesce("id", "vec_id").cast("long")
-    return rows.join(results, "vector", "left").select(
+    return linked.select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
@@ -75,96 +100,98 @@ def near_duplicate_vectors(
     )
 
 
-def _with_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
-    def leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return forest.leaves(batches)
-
-    routed = nodes.select("node", "copies", "vector", F.arrow_udf(leaves, "array<long>")("vector").alias("leaves"))
-    return stage(routed, "leaves")
-
-
-def _find_links(routed: DataFrame, forest: Forest, min_cosine: float) -> DataFrame:
-    """Rows that give a ``node`` some of its ``partners`` and tie it to a ``root`` that it is connected with."""
-    leaf = F.explode("leaves").alias("leaf")
-    sizes = routed.select(leaf).groupBy("leaf").agg(F.count("*").alias("size"))
-    crowded = stage(sizes.where(F.col("size") > VECTORS_PER_TASK), "crowded-leaves")
-    crowd = routed.select("node", "copies", "vector", leaf).join(broadcast_if_small(crowded), "leaf")
-    cliques = stage(_cliques(crowd, min_cosine), "cliques")
+def deal(nodes: DataFrame, count: int, cell_size: int, seed: list[int]) -> DataFrame:
+    """Add the ``cell`` of one random trunk to ``count`` rows with a packed ``vector`` and its hash as ``lot``.
 
-    members = routed.join(cliques.select("node", "clique"), "node", "left").select("*", leaf)
-    blocks = _pair_blocks(members.drop("leaves"), crowded)
-    compared = blocks.groupBy("leaf", "low", "high").applyInArrow(
-        lambda table: _compare(table, forest, min_cosine), "node long, partners long, root long"
-    )
-
-    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
-    in_cliques = cliques.join(broadcast_if_small(totals), "clique")
-    return compared.unionByName(in_cliques.select("node", (F.col("total") - F.col("copies")).alias("partners"), "root"))
-
-
-def _cliques(crowd: DataFrame, min_cosine: float) -> DataFrame:
-    """``node, copies, clique``: the largest crowded leaf whose pivot is within half the linking angle of the node."""
-    pivots = crowd.groupBy("leaf").agg(F.min_by("vector", F.xxhash64("leaf", "vector")).alias("pivot"))
-    cosine = F.arrow_udf(_cosines, "double")("vector", "pivot")
-    close = F.acos(F.least(cosine, F.lit(1.0))) < math.acos(min_cosine) / 2 - _ANGLE_MARGIN
-    largest = F.max(F.struct("size", "leaf"))["leaf"].alias("clique")
-    return crowd.join(broadcast_if_small(pivots), "leaf").where(close).groupBy("node", "copies").agg(largest)
-
-
-def _cosines(first: pa.Array, second: pa.Array) -> pa.Array:
-    cosines = np.empty(len(first))
-    for (rows, one), (_, other) in zip(unit_vectors(first), unit_vectors(second)):
-        cosines[rows] = np.einsum("ij,ij->i", one, other)
-    return pa.array(cosines)
-
-
-def _pair_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Send each member of a leaf to the pairs of blocks ``low, high`` that its own ``block`` is part of.
-
-    An ordinary leaf is one block. In a crowded one, the largest clique has blocks that are not paired with each other.
+    A sample that fits a task serves only so many levels. Cells that are still crowded below those are split again,
+    each at the medians of its own sample, which takes a further shuffle for every 256 times as many vectors.
     """
-    in_crowd = members.select("leaf", "clique").join(broadcast_if_small(crowded), "leaf")
-    shares = in_crowd.groupBy("leaf", "size", "clique").count()
-    main = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique"))).alias("main")
-    in_main, block_size = F.zeroifnull("main.count"), VECTORS_PER_TASK / 2
-    plans = (
-        shares.groupBy("leaf", "size")
-        .agg(main)
-        .select(
-            "leaf",
-            F.col("main.clique").alias("main"),
-            F.ceil(in_main / block_size).alias("main_blocks"),
-            F.ceil((F.col("size") - in_main) / block_size).alias("other_blocks"),
-        )
-    )
-    planned = members.join(broadcast_if_small(plans), "leaf", "left").fillna({"main_blocks": 0, "other_blocks": 1})
-    is_main, lot = F.col("clique") == F.col("main"), F.xxhash64("node")
-    main_blocks, other_blocks = F.col("main_blocks"), F.col("other_blocks")
-    block = F.when(is_main, other_blocks + F.pmod(lot, main_blocks)).otherwise(F.pmod(lot, other_blocks))
-    partners = F.when(is_main, other_blocks).otherwise(other_blocks + main_blocks)
-    paired = planned.where(other_blocks > 0).select(
-        "*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
-    )
-    pair = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
-    return paired.select(*members.columns, "block", *pair)
-
-
-def _compare(members: pa.Table, forest: Forest, min_cosine: float) -> pa.Table:
-    """Verify the pairs of one pair of blocks that no clique and no earlier leaf accounts for."""
-    members = members.sort_by("node").combine_chunks().to_batches()[0]
-    leaf = members["leaf"][0].as_py()
-    [(_, units)] = unit_vectors(members["vector"])
-    linked = np.triu(units @ units.T >= min_cosine, 1)
-    if members["low"][0] != members["high"][0]:
-        blocks = members["block"].to_numpy()
-        linked &= blocks[:, None] != blocks
-    involved = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
-    members, linked = members.take(involved), linked[np.ix_(involved, involved)]
-
-    cliques = members["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
-    linked &= (cliques[:, None] != cliques) | (cliques < 0)
-    linked = forest.first_met_in(leaf, members["vector"], linked)
-
-    nodes, partners = members["node"].to_numpy(), (linked | linked.T) @ members["copies"].to_numpy()
-    roots = unite(np.arange(len(members)), *np.nonzero(linked))
-    return pa.table({"node": nodes, "partners": partners, "root": nodes[roots]}).filter(partners > 0)
+    depth = math.ceil(math.log2(max(count / cell_size, 1)))
+    stride = max(int(math.log2(cell_size / SAMPLE_PER_CELL)), 1)
+    placed = nodes.withColumn("cell", F.lit(0).cast("long"))
+    for above in range(0, depth, stride):
+        trunk, crowd = Trunk(min(depth - above, stride), [*seed, above]), count / 2**above
+        place = (F.xxhash64(F.lit(trunk.seed), "lot") / 2.0**64 + 0.5) * crowd
+        sample = placed.where(place < SAMPLE_PER_CELL << trunk.levels).select("cell", "lot", "vector")
+        if above:
+            pieces = placed.withColumn("piece", F.floor(place / cell_size))
+            placed = _split_cells(pieces, sample, trunk, last_piece=math.floor(crowd / cell_size))
+        else:
+            placed = _split_root(placed, trunk.medians(sample.toArrow()), trunk)
+    return placed
+
+
+def _split_root(placed: DataFrame, medians: np.ndarray, trunk: Trunk) -> DataFrame:
+    def descend(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(trunk.descend(pa.Table.from_struct_array(rows), medians)) for rows in batches)
+
+    return placed.withColumn("cell", F.arrow_udf(descend, "long")(F.struct("lot", "vector")))
+
+
+def _split_cells(placed: DataFrame, sample: DataFrame, trunk: Trunk, last_piece: int) -> DataFrame:
+    """Send the medians of each cell to all the pieces into which it is cut, so that no task gets a whole one."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        return pa.table({"parent": rows["cell"][:1], "medians": [trunk.medians(rows)]})
+
+    def descend(rows: pa.Table, fitted: pa.Table) -> pa.Table:
+        medians = fitted["medians"][0].values.to_numpy() if fitted else np.zeros(1 << trunk.levels)
+        cells = rows["cell"].to_numpy() << trunk.levels | trunk.descend(rows, medians)
+        return rows.drop_columns(["cell", "piece"]).append_column("cell", [cells])
+
+    fitted = sample.groupBy("cell").applyInArrow(fit, "parent long, medians array<double>")
+    copied = fitted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(last_piece).cast("long"))))
+    by_piece = placed.groupBy("cell", "piece").cogroup(copied.groupBy("parent", "copy"))
+    return by_piece.applyInArrow(descend, placed.drop("piece").schema.simpleString())
+
+
+def _grow(rows: DataFrame, forest: Forest) -> DataFrame:
+    """Each different vector as a ``node``, with its ``partners`` outside its ``clique`` and ``roots`` it can reach."""
+    distinct = rows.groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("id"))
+    numbers = {"node": F.monotonically_increasing_id(), "lot": F.xxhash64(F.lit(forest.seed), "vector")}
+    latest = ScratchTable(distinct.withColumns(numbers), "vectors")
+    nodes = latest.rows.where(F.col("vector").isNotNull())
+    count, mean_bytes = nodes.agg(F.count("*"), F.avg(F.octet_length("vector"))).first()
+    cell_size = min(VECTORS_PER_CELL, math.ceil(BYTES_PER_CELL / (mean_bytes or 1)))
+
+    sample = nodes.orderBy("lot").limit(forest.sample_size).toArrow()
+    pivots = Pivots(sample, forest.min_cosine)
+    gauge = RecallGauge(pivots.label_table(sample), pivots.label(nodes), forest.min_cosine, forest.seed)
+    none = F.array().cast("array<long>")
+    nodes = gauge.with_probes().withColumns({"partners": F.lit(0).cast("long"), "earlier": none, "roots": none})
+    for tree in range(forest.max_trees):
+        recall = forest.recall_in_cells(gauge.recall)
+        searched = _search_cells(deal(nodes, count, cell_size, [forest.seed, tree]), forest, recall, tree)
+        superseded, latest = latest, ScratchTable(searched, "vectors")
+        superseded.remove()
+        nodes = latest.rows.drop("cell", "met")
+        gauge.record(latest.rows, recall)
+        if gauge.recall >= forest.recall:
+            break
+    level = logging.INFO if gauge.recall >= forest.recall else logging.WARNING
+    log.log(level, "%d trees over %d different vectors reached a recall of %.3f", tree + 1, count, gauge.recall)
+    return nodes.where("copies > 0")
+
+
+def _search_cells(placed: DataFrame, forest: Forest, recall: float, tree: int) -> DataFrame:
+    """Add what each cell finds to its vectors' ``partners`` and ``roots``, and count the links its probes ``met``."""
+
+    def search_cell(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("lot")
+        random = np.random.default_rng([forest.seed, tree, cell["cell"][0].as_py(), 1])
+        nodes, is_probe = cell["node"].to_numpy(), cell["probe"].to_numpy()
+        found, met, root = np.zeros_like(nodes), np.zeros_like(nodes), nodes.copy()
+        for own, members in Members.by_length(cell):
+            counts, lowest = search(members, forest.min_cosine, recall, forest.leaf_size, forest.spill, random)
+            found[own], root[own] = counts, nodes[own[lowest]]
+            probes = np.flatnonzero(is_probe[own])
+            _, met[own[probes]] = members.count_links(probes, np.arange(len(own)), forest.min_cosine)
+        return cell.append_column("found", [found]).append_column("met", [met]).append_column("root", [root])
+
+    schema = placed.withColumns(dict.fromkeys(["found", "met", "root"], F.col("node"))).schema.simpleString()
+    so_far = {
+        "partners": F.col("partners") + F.col("found"),
+        "earlier": F.array_append("earlier", F.col("cell")),
+        "roots": F.array_union("roots", F.array("root")),
+    }
+    return placed.groupBy("cell").applyInArrow(search_cell, schema).withColumns(so_far).drop("found", "root")

@@ -1,178 +1,117 @@
-"""A forest of random-projection trees with spill (Dasgupta and Sinha, 2013), for vectors compared by angle.
+"""Random-projection trees with spill (Dasgupta and Sinha, 2013), for vectors compared by angle.
 
-Every node projects its unit vectors on a random direction and splits them at the median. Vectors close to the
-median spill into both children, so a close pair is parted only if it straddles that whole band.
+Every node projects its unit vectors on a random direction and splits them at their own median, so nodes halve however
+the vectors cluster. The nodes of a level share their direction (Hyvönen et al., 2016).
+
+The upper levels of a tree, its :class:`Trunk`, deal vectors to tasks. A copy costs a shuffle there, so they do not
+spill. Below them a task grows many subtrees in which the vectors next to a median go to both children, and a close
+pair is parted only if it straddles that whole band.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import lru_cache
-from statistics import NormalDist
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from pressgauge.llm.tasks import offsets_of, run_starts, scramble
+from pressgauge.llm.tasks import bytes_of, offsets_of, scramble
 
-# Nodes draw their direction from a pool of this many, so a tree of any depth takes no more memory.
-_DIRECTIONS = 512
-_FEWEST_FOR_A_MEDIAN = 32
-_VECTORS_PER_STEP = 512
-_MOST_LEVELS = 46
+# Vectors and directions are rounded to so many binary places. Their products are then exact in any order of summation,
+# so a vector takes the same turns in every attempt of a task.
+_PLACES = 20
 
-# A node's number has its tree above these bits, and below them a 1 followed by the turns that lead to it.
-_PATH_BITS = 48
 
-# Vectors and directions are rounded to so many binary places. Projections are then exact in any order of summation,
-# so a vector takes the same turns in every task.
-_PLACES = 20
+def pack(vectors: pa.Array) -> pa.Array:
+    """Lists of floats as binary values, which Spark moves much faster, each followed by the width of its numbers.
+
+    A vector without a direction becomes null: one that is empty or zero, or has a null or non-finite component.
+    """
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    values, ends = vectors.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
+    broken, nonzero = (np.diff(offsets_of(marks)[ends]) for marks in (~np.isfinite(values), values != 0))
+    data = np.insert(values.view(np.uint8), values.itemsize * ends[1:], values.itemsize)
+    buffers = [None, pa.py_buffer(values.itemsize * ends + np.arange(len(ends))), pa.py_buffer(data)]
+    packed = pa.Array.from_buffers(pa.large_binary(), len(vectors), buffers)
+    return pc.if_else((broken == 0) & (nonzero > 0), packed, None).cast(pa.binary())
+
+
+def pack_like(matrix: np.ndarray, packed: bytes) -> list[bytes]:
+    """Each row packed with numbers as wide as those of another packed vector."""
+    return [row.astype(f"<f{packed[-1]}").tobytes() + packed[-1:] for row in matrix]
 
 
-def unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length among the finite, non-zero vectors: their row numbers, and the vectors scaled to norm one."""
-    lengths = vectors.value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        matrix = vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, length)
+def unit_vectors(packed: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length among packed vectors: their row numbers, and the vectors scaled to norm one."""
+    sizes = pc.binary_length(packed).to_numpy()
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        table = bytes_of(packed.take(rows).combine_chunks())[0].reshape(-1, size)
+        matrix = np.ascontiguousarray(table[:, :-1]).view(f"<f{table[0, -1]}").astype(np.float64)
         # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-        matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        yield rows, normalised(np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]))
+
+
+def normalised(matrix: np.ndarray) -> np.ndarray:
+    """Each row scaled to norm one. A zero row stays zero."""
+    return matrix / np.linalg.norm(matrix, axis=-1, keepdims=True).clip(min=np.finfo(float).tiny)
+
+
+def exact_products(units: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """The inner products of two sets of rows to about five digits, of which none depends on the other rows."""
+    return np.rint(np.ldexp(units, _PLACES)) @ np.rint(np.ldexp(directions, _PLACES)).T / (1 << 2 * _PLACES)
+
+
+def twins(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
+    """For each unit vector, one at the given cosine from it in a random direction."""
+    aside = random.standard_normal(units.shape)
+    aside = normalised(aside - (aside * units).sum(axis=1, keepdims=True) * units)
+    return normalised(cosine * units + np.sqrt(1 - cosine**2) * aside)
 
 
 @dataclass(frozen=True)
-class Forest:
-    """Trees of equal depth. A node that saw too little of the sample splits at the whole sample's median."""
-
-    trees: int
-    depth: int
-    spill: float
-    seed: int
-    overall_medians: np.ndarray
-    fitted_nodes: np.ndarray
-    fitted_medians: np.ndarray
-
-    @classmethod
-    def grow(
-        cls, sample: pa.Array, total: int, min_cosine: float, recall: float, leaf_size: int, spill: float, seed: int
-    ) -> "Forest":
-        """Trees whose leaves get about ``leaf_size`` of ``total`` vectors like those of ``sample``.
-
-        There are enough of them for a pair at exactly ``min_cosine`` to share a leaf with probability ``recall``,
-        if projections are about normally distributed. ``spill`` is in standard deviations of the projections.
-        """
-        # A large group of near copies would draw the medians through its middle and spill whole at every node.
-        projections = _project(sample.filter(_unlinked_to_earlier(sample, min_cosine)), seed)
-        # The projections of a pair at the limit differ by a normal variable with this deviation.
-        gap = math.sqrt(max(2 - 2 * min_cosine, 1e-12))
-        enough = len(projections) >= _FEWEST_FOR_A_MEDIAN
-        spread = math.sqrt(projections.var(axis=0, ddof=1).mean()) if enough else 1.0
-
-        normal = NormalDist()
-        depth = min(math.ceil(math.log(min(leaf_size / max(total, 1), 1), normal.cdf(spill))), _MOST_LEVELS)
-        band = 2 * spill * spread / gap
-        overhang = 2 * gap * (normal.pdf(band) - band * normal.cdf(-band))
-        parted = min(overhang * normal.pdf(0) / math.sqrt(spread**2 - gap**2 / 4), 0.5)
-        missed = 1 - (1 - parted) ** depth
-        trees = math.ceil(math.log(1 - recall, missed)) if missed > 0 else 1
-
-        forest = cls(trees, depth, spill * spread, seed, np.zeros(_DIRECTIONS), np.zeros(1, np.int64), np.zeros(1))
-        return forest._fit(projections) if enough else forest
-
-    def leaves(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        """The leaves that each vector reaches, in all trees. Vectors of different lengths share none."""
-        for batch in batches:
-            for start in range(0, len(batch), _VECTORS_PER_STEP):
-                vectors = batch[start : start + _VECTORS_PER_STEP]
-                lengths = vectors.value_lengths().to_numpy()
-                rows, leaves = self._route(_project(vectors, self.seed), lengths, np.arange(self.trees))
-                yield pa.ListArray.from_arrays(offsets_of(np.bincount(rows)), leaves[np.argsort(rows)])
-
-    def first_met_in(self, leaf: int, vectors: pa.Array, pairs: np.ndarray) -> np.ndarray:
-        """Of the ``pairs`` of a leaf's vectors that a matrix marks, those which share no leaf with a lower number.
-
-        The vectors are sent down the trees again, which is cheaper than shuffling a list of all their leaves to
-        each of them: close pairs meet in one of the first trees, and the others need not be tried.
-        """
-        projections, lengths, pairs = _project(vectors, self.seed), vectors.value_lengths().to_numpy(), pairs.copy()
-        for tree in range((leaf >> _PATH_BITS) + 1):
-            unsettled = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
-            if not len(unsettled):
-                break
-            rows, leaves = self._route(projections[unsettled], lengths[unsettled], np.array([tree]))
-            earlier, columns = np.unique(leaves[leaves < leaf], return_inverse=True)
-            reached = np.zeros((len(unsettled), len(earlier)), np.float32)
-            reached[rows[leaves < leaf], columns] = 1
-            pairs[np.ix_(unsettled, unsettled)] &= reached @ reached.T == 0
-        return pairs
-
-    def _route(self, projections: np.ndarray, lengths: np.ndarray, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row with each leaf that it reaches. A leaf's number is its node's, with the path salted by length."""
-        rows, nodes = self._roots(len(projections), trees)
-        for _ in range(self.depth):
-            rows, nodes = self._children(projections, rows, nodes)
-        return rows, nodes ^ (scramble(lengths) % (1 << _PATH_BITS)).astype(np.int64)[rows]
-
-    def _fit(self, projections: np.ndarray) -> "Forest":
-        forest = replace(self, overall_medians=np.median(projections, axis=0))
-        levels = [forest]
-        for tree in range(self.trees):
-            rows, nodes = self._roots(len(projections), np.array([tree]))
-            for _ in range(self.depth):
-                values = projections[rows, _direction(nodes)]
-                order = np.lexsort((values, nodes))
-                starts = np.flatnonzero(run_starts(nodes[order]))
-                sizes = np.diff(starts, append=len(order))
-                middles = order[(starts + sizes // 2)[sizes >= _FEWEST_FOR_A_MEDIAN]]
-                if not len(middles):
-                    break
-                levels.append(replace(forest, fitted_nodes=nodes[middles], fitted_medians=values[middles]))
-                rows, nodes = levels[-1]._children(projections, rows, nodes)
-        return replace(
-            forest,
-            fitted_nodes=np.concatenate([level.fitted_nodes for level in levels]),
-            fitted_medians=np.concatenate([level.fitted_medians for level in levels]),
-        )
-
-    @staticmethod
-    def _roots(count: int, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.repeat(np.arange(count), len(trees)), np.tile(trees << _PATH_BITS | 1, count)
-
-    def _children(self, projections: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        directions = _direction(nodes)
-        nearest = np.searchsorted(self.fitted_nodes, nodes).clip(max=len(self.fitted_nodes) - 1)
-        fitted = self.fitted_nodes[nearest] == nodes
-        medians = np.where(fitted, self.fitted_medians[nearest], self.overall_medians[directions])
-        excess = projections[rows, directions] - medians
-        left, right = excess <= self.spill, excess > -self.spill
-        first_child = nodes + nodes % (1 << _PATH_BITS)
-        return np.concatenate([rows[left], rows[right]]), np.concatenate([first_child[left], first_child[right] + 1])
-
-
-def _direction(nodes: np.ndarray) -> np.ndarray:
-    return scramble(nodes) % _DIRECTIONS
-
-
-def _project(vectors: pa.Array, seed: int) -> np.ndarray:
-    projections = np.empty((len(vectors), _DIRECTIONS))
-    for rows, units in unit_vectors(vectors):
-        projections[rows] = _rounded(units) @ _direction_pool(units.shape[1], seed)
-    return projections
-
-
-@lru_cache(maxsize=1)
-def _direction_pool(length: int, seed: int) -> np.ndarray:
-    return _rounded(np.random.default_rng(seed).standard_normal((length, _DIRECTIONS)))
-
-
-def _rounded(values: np.ndarray) -> np.ndarray:
-    return np.rint(values * (1 << _PLACES)) / (1 << _PLACES)
-
-
-def _unlinked_to_earlier(vectors: pa.Array, min_cosine: float) -> np.ndarray:
-    unlinked = np.ones(len(vectors), bool)
-    for rows, units in unit_vectors(vectors):
-        for start in range(0, len(rows), _VECTORS_PER_STEP):
-            step = slice(start, start + _VECTORS_PER_STEP)
-            unlinked[rows[step]] = ~np.tril(units[step] @ units[: step.stop].T >= min_cosine, start - 1).any(axis=1)
-    return unlinked
+class Trunk:
+    """Some ``levels`` of a tree below one node. It takes rows with a packed ``vector`` and its hash as ``lot``."""
+
+    levels: int
+    seed: Sequence[int]
+
+    def medians(self, sample: pa.Table) -> np.ndarray:
+        """Where each node splits. The first is number 1, and the children of node n are 2n and 2n + 1."""
+        medians, nodes = np.zeros(1 << self.levels), np.ones(len(sample), np.int64)
+        for values in self._project(sample):
+            order = np.lexsort((values, nodes))
+            reached, starts, sizes = np.unique(nodes[order], return_index=True, return_counts=True)
+            medians[reached] = values[order[starts + sizes // 2]]
+            nodes = 2 * nodes + (values >= medians[nodes])
+        return medians
+
+    def descend(self, rows: pa.Table, medians: np.ndarray) -> np.ndarray:
+        """The node that each row reaches below the last level, numbered from 0."""
+        nodes = np.ones(len(rows), np.int64)
+        for values in self._project(rows):
+            nodes = 2 * nodes + (values >= medians[nodes])
+        return nodes - (1 << self.levels)
+
+    def _project(self, rows: pa.Table) -> np.ndarray:
+        """A row of projections per level. A trace of noise lets a median part even vectors of one direction."""
+        salts = np.random.default_rng(self.seed).integers(1 << 62, size=(self.levels, 1))
+        projections = np.ldexp(scramble(rows["lot"].to_numpy() ^ salts), -64 - _PLACES)
+        for own, units in unit_vectors(rows["vector"]):
+            directions = np.random.default_rng(self.seed).standard_normal((self.levels, units.shape[1]))
+            projections[:, own] += exact_products(directions, units)
+        return projections
+
+
+def spill_leaves(units: np.ndarray, leaf_size: int, spill: float, random: np.random.Generator) -> np.ndarray:
+    """Grow one subtree, giving a row of ascending row numbers for each of its leaves, which are equally large.
+
+    Each child takes half of its parent's vectors and the share ``spill`` of them beyond that.
+    """
+    nodes = np.arange(len(units))[None]
+    while (size := nodes.shape[1]) > leaf_size:
+        kept = max(int((0.5 + spill) * size), (size + 1) // 2)
+        values = units @ random.standard_normal(units.shape[1], units.dtype)
+        nodes = np.take_along_axis(nodes, values[nodes].argsort(axis=1), axis=1)
+        nodes = np.vstack([nodes[:, :kept], nodes[:, -kept:]])
+    return np.sort(nodes, axis=1)
