@@ -1,0 +1,34 @@
+"""Parquet folders in Spark's bucketed layout, whose rows a task reads in place where others would need a shuffle.
+
+Spark knows a layout only from its catalog, so a folder is registered as an external table for as long as one call
+takes. Dropping such a table leaves the files alone.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_bucketed(rows: DataFrame, path: str, files: int) -> None:
+    """Store rows in a new folder by their ``bucket``. If they are partitioned alike, each task writes one file."""
+    with _table_name(rows.sparkSession) as name:
+        rows.write.bucketBy(files, "bucket").saveAsTable(name, "parquet", path=path)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: str, files: int) -> DataFrame:
+    """The stored rows, which Spark knows to lie as after ``repartition(files, "bucket")``."""
+    with _table_name(spark) as name:
+        layout = f"USING parquet CLUSTERED BY (bucket) INTO {files} BUCKETS"
+        spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION :path", {"path": path})
+        return spark.table(name)
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    name = f"pressgauge_buckets_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

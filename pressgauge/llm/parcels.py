@@ -22,6 +22,7 @@ _RECORDS_PER_PARCEL = 8192
 _BYTES_PER_RELAY_STEP = 16 << 20
 
 TaggedRecords = Iterator[tuple[int, np.ndarray]]
+BucketFunction = Callable[[int, TaggedRecords], Iterator[pa.RecordBatch]]
 
 
 class Route:
@@ -88,18 +89,25 @@ def unpack(parcel: bytes, dtype: np.dtype) -> np.ndarray:
     return np.ascontiguousarray(table).view(dtype).ravel()
 
 
-def map_buckets(
-    parcels: DataFrame, dtype: np.dtype, function: Callable[[int, TaggedRecords], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
+def map_buckets(parcels: DataFrame, dtype: np.dtype, function: BucketFunction, schema: str) -> DataFrame:
     """Call ``function`` for each bucket with a stream of its ``(tag, records)``, in the order of their tags."""
+    in_order = parcels.repartition("bucket").sortWithinPartitions("bucket", "tag")
+    return in_order.mapInArrow(_for_each_bucket(dtype, function), schema)
 
+
+def map_placed_buckets(parcels: DataFrame, dtype: np.dtype, function: BucketFunction, schema: str) -> DataFrame:
+    """Like :func:`map_buckets`, but with the tags in any order and no shuffle if the parcels lie by bucket already."""
+    return parcels.groupBy("bucket").applyInArrow(_for_each_bucket(dtype, function), schema)
+
+
+def _for_each_bucket(dtype: np.dtype, function: BucketFunction) -> Callable[..., Iterator[pa.RecordBatch]]:
     @frees_memory
     def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for bucket, group in groupby(rows, itemgetter(0)):
-            yield from function(bucket, ((tag, unpack(parcel, dtype)) for _, tag, parcel in group))
+        columns = ((batch["bucket"].to_pylist(), batch["tag"].to_pylist(), batch["records"]) for batch in batches)
+        for bucket, group in groupby((row for own in columns for row in zip(*own)), itemgetter(0)):
+            yield from function(bucket, ((tag, unpack(parcel.as_py(), dtype)) for _, tag, parcel in group))
 
-    return parcels.repartition("bucket").sortWithinPartitions("bucket", "tag").mapInArrow(by_bucket, schema)
+    return by_bucket
 
 
 def by_tag(records: TaggedRecords) -> Iterator[tuple[int, Iterator[np.ndarray]]]:

@@ -3,6 +3,8 @@
 A :class:`SuffixIndex` finds the anchors that share a head. Only these are extended: each takes along the text
 of the windows that chose it, called its excerpt, and excerpts are compared through their longest common
 prefixes on both sides of the anchor. Hashes spread the work, but bytes alone decide what is equal.
+
+Filters on the ids keep the texts without such an anchor out of the shuffles, and then those that lose nothing.
 """
 
 from collections.abc import Iterator
@@ -18,8 +20,9 @@ from pressgauge.llm import parcels
 from pressgauge.llm.columns import is_key, text_or_empty, unwrap_rows, wrap_rows
 from pressgauge.llm.suffix_index import OFFSET_BITS, Layout, SuffixIndex, total_text_bytes
 from pressgauge.llm.tasks import bytes_of, frees_memory, group_count, ranks_within, run_starts
+from pressgauge.operators.key_filter import IdFilter, rows_with_ids
 from pressgauge.operators.sizing import broadcast_if_small
-from pressgauge.session import ship_library
+from pressgauge.session import ship_library, stage, stage_alone
 
 # Excerpts meet by the bytes that all their windows share. When a head has more anchors than a limit here, its
 # excerpts are cut into parts of so many windows, which share more bytes and so spread over more tasks.
@@ -30,6 +33,7 @@ _EXCERPTS_PER_STEP = 60_000
 _ROWS_PER_STEP = 512
 _END_BITS = 32
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
+_CUT = "struct<removed: array<struct<start: long, end: long>>, kept: binary>"
 _SETTLED, _OPEN = 0, 1
 
 
@@ -52,10 +56,14 @@ def remove_repeats(
     """
     text_bytes, ranges = total_text_bytes(docs), _id_ranges(docs, batches)
     index = SuffixIndex.create(docs.sparkSession, text_bytes, min_length, is_key(docs, "doc_id"))
-    for batch in ranges:
-        index.add(batch, text_bytes // len(ranges))
-    index.finish()
-    return remove_indexed_repeats(docs, index, whole_characters)
+
+    def spans() -> DataFrame:
+        for batch in ranges:
+            index.add(batch, text_bytes // len(ranges))
+        index.finish()
+        return _repeated_spans(index.matches, index.layout.keyed_texts(docs), index.layout)
+
+    return _cut_out(docs, stage_alone(docs.sparkSession, spans, "repeats"), index.layout, whole_characters)
 
 
 def without_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
@@ -67,13 +75,24 @@ def without_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
 
 
 def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex, whole_characters: bool = False) -> DataFrame:
-    """Like :func:`remove_repeats`, for documents that have all been added to ``index``."""
-    ship_library(docs.sparkSession)
-    layout = index.layout
-    route = parcels.Route(_excerpt(layout), group_count(docs.sparkSession, index.matches.count(), _EXCERPTS_PER_STEP))
-    # Both joins read these same columns, so Spark shuffles the texts once and reuses the result.
-    rows = wrap_rows(docs, **layout.document_key())
-    matched = rows.join(_anchors_by_document(index), _KEY)
+    """Like :func:`remove_repeats` for some documents of an ``index``, such as its latest batch, against all of them.
+
+    The index's matches and texts are scanned, but only those that share a head with these documents are moved.
+    """
+
+    def spans() -> DataFrame:
+        own = rows_with_ids(index.matches, docs.select(index.layout.document_key()["doc"].alias("doc")), "doc")
+        return _repeated_spans(stage(rows_with_ids(index.matches, own, "head"), "anchors"), index.texts, index.layout)
+
+    return _cut_out(docs, stage_alone(docs.sparkSession, spans, "repeats"), index.layout, whole_characters)
+
+
+def _repeated_spans(matches: DataFrame, texts: DataFrame, layout: Layout) -> DataFrame:
+    """``doc, variant, spans`` for the texts in which a window of a matched anchor repeats an earlier one."""
+    ship_library(texts.sparkSession)
+    route = parcels.Route(_excerpt(layout), group_count(texts.sparkSession, matches.count(), _EXCERPTS_PER_STEP))
+    candidates, _ = IdFilter(matches, "doc").split(texts, "doc")
+    matched = candidates.join(_anchors_by_document(matches, layout), _KEY)
     sent = matched.mapInArrow(lambda batches: _deal_excerpts(batches, layout, route), parcels.PARCELS)
     excerpts = route.deliver(sent)
     spans = parcels.map_buckets(
@@ -81,9 +100,15 @@ def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex, whole_characters
     )
     # Every repeat of a row reports the same spans, and a set of them cannot outgrow the text.
     collect = F.collect_list if layout.unique_ids else F.collect_set
-    marked = rows.join(spans.groupBy(*_KEY).agg(collect("span").alias("spans")), _KEY, "left")
-    cut = marked.withColumn("cut", _cut(text_or_empty("row.text").cast("binary"), F.col("spans"), whole_characters))
-    return unwrap_rows(cut, removed=F.col("cut.removed"), kept=F.col("cut.kept"))
+    return spans.groupBy(*_KEY).agg(collect("span").alias("spans"))
+
+
+def _cut_out(docs: DataFrame, spans: DataFrame, layout: Layout, whole_characters: bool) -> DataFrame:
+    text = text_or_empty("row.text").cast("binary")
+    candidates, others = IdFilter(spans, "doc").split(wrap_rows(docs, **layout.document_key()), "doc")
+    cut = candidates.join(spans, _KEY, "left").select("row", _cut(text, F.col("spans"), whole_characters).alias("cut"))
+    whole = others.select("row", F.struct(F.array(), text).cast(_CUT))
+    return unwrap_rows(cut.union(whole), removed=F.col("cut.removed"), kept=F.col("cut.kept"))
 
 
 def _id_ranges(docs: DataFrame, batches: int) -> list[DataFrame]:
@@ -97,14 +122,14 @@ def _id_ranges(docs: DataFrame, batches: int) -> list[DataFrame]:
     return [docs.where(part) for part in (doc_id <= cuts[0], *middle, (doc_id > cuts[-1]) | doc_id.isNull())]
 
 
-def _anchors_by_document(index: SuffixIndex) -> DataFrame:
+def _anchors_by_document(matches: DataFrame, layout: Layout) -> DataFrame:
     """Each document's matched ``anchors``: their place, and how many of their windows may travel together."""
     together = F.lit(None)
     for limit, windows in sorted(WINDOWS_PER_PART.items()):
         together = F.when(F.col("count") > limit, windows).otherwise(together)
-    crowded = index.matches.groupBy("head").count().select("head", together.alias("together")).dropna()
-    anchor = F.struct("place", F.least("together", F.lit(index.layout.reach + 1)).alias("together"))
-    anchors = index.matches.join(broadcast_if_small(crowded), "head", "left")
+    crowded = matches.groupBy("head").count().select("head", together.alias("together")).dropna()
+    anchor = F.struct("place", F.least("together", F.lit(layout.reach + 1)).alias("together"))
+    anchors = matches.join(broadcast_if_small(crowded), "head", "left")
     return anchors.groupBy(*_KEY).agg(F.collect_list(anchor).alias("anchors"))
 
 
@@ -132,7 +157,7 @@ def _deal_excerpts(batches: Iterator[pa.RecordBatch], layout: Layout, route: par
 
 
 def _read_excerpts(batch: pa.RecordBatch, layout: Layout) -> Iterator[np.ndarray]:
-    data, offsets = bytes_of(batch["row"].field("text"))
+    data, offsets = bytes_of(batch["text"])
     contexts = sliding_window_view(np.pad(data, (layout.reach, layout.min_length)), layout.reach + layout.min_length)
     anchors = batch["anchors"].flatten()
     rows = batch["anchors"].value_parent_indices().to_numpy()
@@ -266,8 +291,7 @@ def _cut(text: Column, spans: Column, whole_characters: bool) -> Column:
                 yield pa.array(results, pa.struct({"removed": pa.list_(_SPAN), "kept": pa.binary()}))
 
     # The mark keeps the optimizer from copying the call into a later filter, which would cut every text twice.
-    once = F.arrow_udf(cut, "removed array<struct<start: long, end: long>>, kept binary").asNondeterministic()
-    return once(text, spans)
+    return F.arrow_udf(cut, _CUT).asNondeterministic()(text, spans)
 
 
 def _cut_text(text: bytes, spans: np.ndarray | None, whole_characters: bool) -> tuple[list[tuple[int, int]], bytes]:

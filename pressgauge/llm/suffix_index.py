@@ -9,8 +9,12 @@ chooses, from its content alone, one suffix that starts in it: its anchor. Equal
 the same head, meaning the same first ``head_length`` bytes, and no repeated window can be missed. Suffixes are
 sorted by their heads, and an array is spread over buckets in such a way that equal heads share one. A task
 holds one bucket at a time, so the buckets are split whenever the corpus outgrows them.
+
+The levels are stored by bucket, and each task reads its own files of them in place. Only a batch's own suffixes are
+shuffled, however large the index has grown.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
@@ -23,9 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.llm import parcels
+from pressgauge.llm.bucket_files import read_bucketed, write_bucketed
 from pressgauge.llm.columns import id_order, text_or_empty, text_variant
 from pressgauge.llm.tasks import GOLDEN, bytes_of, frees_memory, group_count, run_starts, scramble
-from pressgauge.session import ScratchTable, ship_library, stage
+from pressgauge.session import ScratchFolder, ship_library, stage
+from pressgauge.sources.store import TableStore
 
 # A place is an anchor's position, then its distance from the first and from the last window that chose it.
 OFFSET_BITS = 16
@@ -33,6 +39,10 @@ OFFSET_BITS = 16
 # A bucket holds the suffixes of at most about this much text.
 TEXT_BYTES_PER_BUCKET = 12 << 20
 
+# Beyond so many buckets, a file holds several. Spark allows a table no more than 100,000.
+_MOST_FILES = 1 << 16
+
+_TEXTS = "doc long, variant long, text string"
 _MATCHES = "doc long, variant long, place long, head long"
 _SCAN_RESULT = pa.schema(
     {"bucket": pa.int32(), "tag": pa.int32(), "records": pa.binary()}
@@ -65,6 +75,11 @@ class Layout:
         """The furthest that an anchor can lie from the start of its window."""
         return self.min_length - self.head_length
 
+    @property
+    def files(self) -> int:
+        """Over how many files, and tasks, the buckets of a level are spread."""
+        return min(self.buckets, _MOST_FILES)
+
     @property
     def suffix(self) -> np.dtype:
         """An entry of a suffix array. It is ``matched`` once it is reported as sharing its head."""
@@ -75,16 +90,24 @@ class Layout:
         """The columns that identify a document and say which of two is earlier."""
         return {"doc": id_order(), "variant": F.lit(0).cast("long") if self.unique_ids else text_variant()}
 
+    def keyed_texts(self, docs: DataFrame) -> DataFrame:
+        """``doc, variant, text`` of the documents that are long enough to match."""
+        key = [column.alias(name) for name, column in self.document_key().items()]
+        return docs.select(*key, text_or_empty().alias("text")).where(F.octet_length("text") >= self.min_length)
+
 
 class SuffixIndex:
     """Finds the anchors that share their head with another, in batches that may arrive in any order."""
 
     def __init__(self, spark: SparkSession, layout: Layout, text_bytes: int = 0):
         self.layout = layout
-        self._text_bytes = text_bytes
+        self._spark, self._text_bytes = spark, text_bytes
         self._levels: dict[int, DataFrame] = {}
-        self._own_tables: dict[int, ScratchTable] = {}
+        self._own_folders: dict[int, ScratchFolder] = {}
+        # The first part of each list is what the folder of the last saving or loading has.
+        self._texts = [spark.createDataFrame([], _TEXTS).limit(0)]
         self._matches = [spark.createDataFrame([], _MATCHES).limit(0)]
+        self._saved_layout: list[str] | None = None
 
     @classmethod
     def create(
@@ -109,52 +132,72 @@ class SuffixIndex:
         """``doc, variant, place`` and a hash of the ``head`` of each anchor whose head is not the only one."""
         return reduce(DataFrame.unionByName, self._matches)
 
+    @property
+    def texts(self) -> DataFrame:
+        """``doc, variant, text`` of the documents that were added, unless they are too short to match."""
+        return reduce(DataFrame.unionByName, self._texts)
+
     def add(self, batch: DataFrame, text_bytes: int | None = None) -> None:
         """Index the ``doc_id, text`` rows of a batch, note their matches and merge the levels that are due.
 
-        An estimate of the batch's ``text_bytes`` spares the pass that would measure them.
+        The batch has to stay readable until the index is saved. An estimate of its ``text_bytes`` spares the pass
+        that would measure them.
         """
-        ship_library(batch.sparkSession)
+        ship_library(self._spark)
         self._text_bytes += total_text_bytes(batch) if text_bytes is None else text_bytes
         self._split_full_buckets()
-        layout = self.layout
+        layout, texts = self.layout, self.layout.keyed_texts(batch)
         rank = next(rank for rank in count() if rank not in self._levels)
-        key = [column.alias(name) for name, column in layout.document_key().items()]
-        texts = batch.select(*key, text_or_empty().alias("text"))
-        if not layout.unique_ids:
-            texts = texts.dropDuplicates(["doc", "variant"])
         route = parcels.Route(layout.suffix, layout.buckets)
-        runs = route.deliver(texts.mapInArrow(lambda batches: _sorted_runs(batches, layout, route), parcels.PARCELS))
-        scanned = parcels.map_buckets(
-            reduce(DataFrame.unionByName, self._levels.values(), runs),
+        once_each = texts if layout.unique_ids else texts.dropDuplicates(["doc", "variant"])
+        runs = route.deliver(once_each.mapInArrow(lambda rows: _sorted_runs(rows, layout, route), parcels.PARCELS))
+        scanned = parcels.map_placed_buckets(
+            reduce(DataFrame.union, self._levels.values(), runs.repartition(layout.files, "bucket")),
             layout.suffix,
             lambda bucket, records: _scan_and_merge(bucket, records, layout, rank),
             f"{parcels.PARCELS}, {_MATCHES}",
         )
-        table = ScratchTable(scanned, "suffix-level")
-        self._matches.append(stage(table.rows.where("doc IS NOT NULL").drop(*runs.columns), "suffix-matches"))
+        folder = ScratchFolder(self._spark, "suffix-level")
+        write_bucketed(scanned, folder.path, layout.files)
+        found = self._spark.read.schema(_MATCHES).parquet(folder.path).where("doc IS NOT NULL")
+        self._matches.append(stage(found, "suffix-matches"))
+        self._texts.append(texts)
         self._drop_levels(list(range(rank)))
-        self._levels[rank] = table.rows.where("bucket IS NOT NULL").select(*runs.columns)
-        self._own_tables[rank] = table
+        self._adopt_level(rank, folder)
 
     def save(self, folder: str) -> None:
-        """Write the index to a new folder, from which a later job can :meth:`load` it and add more batches."""
-        spark = self.matches.sparkSession
-        levels = reduce(DataFrame.unionByName, self._levels.values(), spark.createDataFrame([], parcels.PARCELS))
-        levels.write.partitionBy("tag").parquet(f"{folder}/levels")
-        self.matches.write.parquet(f"{folder}/matches")
-        settings = asdict(self.layout) | {"text_bytes": self._text_bytes}
-        spark.createDataFrame([settings]).write.parquet(f"{folder}/layout")
+        """Publish the index in a folder, from which a later job can :meth:`load` it and add more batches.
+
+        If the folder has the index as it was last saved or loaded, only the levels, matches and texts that are new
+        since are written. A job that stops half way leaves the folder's index as it was.
+        """
+        store = TableStore(self._spark, folder)
+        continued = store.parts("layout") == self._saved_layout
+        settings = asdict(self.layout) | {"text_bytes": self._text_bytes, "batches": sum(self.level_sizes)}
+        with store.release() as release:
+            unchanged = {f"level-{rank}" for rank in self._levels if continued and rank not in self._own_folders}
+            for name in {name for name in release.tables if name.startswith("level-")} - unchanged:
+                release.drop(name)
+            for rank, level in self._levels.items():
+                if f"level-{rank}" not in unchanged:
+                    placed = level.repartition(self.layout.files, "bucket")
+                    write_bucketed(placed, release.reserve(f"level-{rank}"), self.layout.files)
+            for name, parts in {"texts": self._texts, "matches": self._matches}.items():
+                if not continued:
+                    release.replace(name, reduce(DataFrame.unionByName, parts))
+                elif parts[1:]:
+                    release.append(name, reduce(DataFrame.unionByName, parts[1:]))
+            release.replace("layout", self._spark.createDataFrame(pa.Table.from_pylist([settings])))
+        self._continue_from(store, settings["batches"])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SuffixIndex":
-        """Continue a saved index. The folder is only read."""
-        settings = spark.read.parquet(f"{folder}/layout").first().asDict()
-        text_bytes = settings.pop("text_bytes")
+        """Continue a saved index. The folder is only read, until the index is saved there again."""
+        store = TableStore(spark, folder)
+        settings = store.read("layout").first().asDict()
+        text_bytes, batches = settings.pop("text_bytes"), settings.pop("batches")
         index = cls(spark, Layout(**settings), text_bytes)
-        levels = spark.read.schema(parcels.PARCELS).parquet(f"{folder}/levels")
-        index._levels = {tag: levels.where(F.col("tag") == tag) for (tag,) in levels.select("tag").distinct().collect()}
-        index._matches.append(spark.read.schema(_MATCHES).parquet(f"{folder}/matches"))
+        index._continue_from(store, batches)
         return index
 
     def finish(self) -> None:
@@ -170,19 +213,33 @@ class SuffixIndex:
             return
         layout = replace(self.layout, buckets=buckets)
         split = partial(_split_parcels, layout=layout)
-        tables = {
-            rank: ScratchTable(level.mapInArrow(split, parcels.PARCELS), "suffix-level")
-            for rank, level in self._levels.items()
-        }
-        self._drop_levels(list(tables))
-        self.layout, self._own_tables = layout, tables
-        self._levels = {rank: table.rows for rank, table in tables.items()}
+        folders = {rank: ScratchFolder(self._spark, "suffix-level") for rank in self._levels}
+        for rank, folder in folders.items():
+            placed = self._levels[rank].mapInArrow(split, parcels.PARCELS).repartition(layout.files, "bucket")
+            write_bucketed(placed, folder.path, layout.files)
+        self._drop_levels(list(folders))
+        self.layout = layout
+        for rank, folder in folders.items():
+            self._adopt_level(rank, folder)
+
+    def _continue_from(self, store: TableStore, batches: int) -> None:
+        self._drop_levels(list(self._levels))
+        ranks = (rank for rank in range(batches.bit_length()) if batches >> rank & 1)
+        self._levels = {rank: self._read_level(*store.parts(f"level-{rank}")) for rank in ranks}
+        self._texts, self._matches = [store.read("texts")], [store.read("matches")]
+        self._saved_layout = store.parts("layout")
+
+    def _adopt_level(self, rank: int, folder: ScratchFolder) -> None:
+        self._levels[rank], self._own_folders[rank] = self._read_level(folder.path), folder
+
+    def _read_level(self, path: str) -> DataFrame:
+        return read_bucketed(self._spark, path, parcels.PARCELS, self.layout.files).where("tag IS NOT NULL")
 
     def _drop_levels(self, ranks: list[int]) -> None:
         for rank in ranks:
             del self._levels[rank]
-            if rank in self._own_tables:
-                self._own_tables.pop(rank).remove()
+            if rank in self._own_folders:
+                self._own_folders.pop(rank).remove()
 
 
 def _split_parcels(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
@@ -253,16 +310,17 @@ def _merge(arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def _scan_and_merge(bucket: int, records: parcels.TaggedRecords, layout: Layout, rank: int) -> Iterator[pa.RecordBatch]:
     """Build one bucket of the batch's array, scan it against the levels, and merge it with those below ``rank``."""
     array = np.zeros(0, layout.suffix)
-    levels = {}
+    stored = defaultdict(list)
     for tag, parts in parcels.by_tag(records):
         if tag == _MATCHED_IN_TASK:
-            yield from map(_match_rows, parcels.gather(parts, _SUFFIXES_PER_RUN))
+            yield from (_match_rows(bucket, matched) for matched in parcels.gather(parts, _SUFFIXES_PER_RUN))
         elif tag == _NEW_RUN:
             for runs in parcels.gather(parts, _SUFFIXES_PER_RUN):
                 array, matched = _merge([array, runs])
-                yield _match_rows(matched)
+                yield _match_rows(bucket, matched)
         else:
-            levels[tag], _ = _merge(list(parts))
+            stored[tag] += parts
+    levels = {tag: _merge(stored.pop(tag))[0] for tag in sorted(stored)}
 
     # Lower levels are newer, and were themselves scanned against the higher ones, so a head's first hit settles it.
     unseen = np.arange(len(array))
@@ -271,7 +329,7 @@ def _scan_and_merge(bucket: int, records: parcels.TaggedRecords, layout: Layout,
         nearest = level.take(np.searchsorted(level["head"], heads), mode="clip")
         hit = nearest["head"] == heads
         pairs = parcels.join([array.take(unseen[hit]), nearest.compress(hit)])
-        yield _match_rows(pairs.compress(~pairs["matched"]))
+        yield _match_rows(bucket, pairs.compress(~pairs["matched"]))
         array["matched"][unseen[hit]] = True
         unseen = unseen[~hit]
 
@@ -284,9 +342,10 @@ def _head_hashes(suffixes: np.ndarray) -> np.ndarray:
     return parcels.hash_rows(parcels.byte_table(suffixes["head"]))
 
 
-def _match_rows(suffixes: np.ndarray) -> pa.RecordBatch:
+def _match_rows(bucket: int, suffixes: np.ndarray) -> pa.RecordBatch:
     columns = {name: suffixes[name].copy() for name in ("doc", "variant", "place")}
-    return _result_rows(len(suffixes), columns | {"head": _head_hashes(suffixes).view(np.int64)})
+    columns |= {"head": _head_hashes(suffixes).view(np.int64), "bucket": np.full(len(suffixes), bucket, np.int32)}
+    return _result_rows(len(suffixes), columns)
 
 
 def _result_rows(rows: int, columns: dict) -> pa.RecordBatch:

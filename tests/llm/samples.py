@@ -1,5 +1,6 @@
 """Texts that are made up for the tests: prose in invented languages, junk, and rows that are odd in every way."""
 
+import base64
 import random
 
 from tests.helpers import frame
@@ -50,6 +51,11 @@ def junk(seed, words=80):
     return "\n".join(" ".join(map(spoil, line.split())) for line in prose(seed, words).split("\n"))
 
 
+def noise(seed, length=1000):
+    """A text that shares no passage with any other, and that a shuffle cannot compress."""
+    return base64.b85encode(random.Random(seed).randbytes(length)).decode()[:length]
+
+
 def smallest_reachable(ids, linked):
     """For each index, the smallest non-null id among the indexes reachable over ``linked(i, j)``."""
     labels, unvisited = {}, set(range(len(ids)))

@@ -10,8 +10,9 @@ from pressgauge.llm import parcels, suffix_dedup, suffix_index
 from pressgauge.llm.suffix_dedup import remove_indexed_repeats, remove_repeats, without_repeats
 from pressgauge.llm.suffix_index import SuffixIndex
 from pressgauge.session import shared_folder
-from tests.helpers import assert_same_rows, frame, plan_of
-from tests.llm.samples import ODD_ROWS, documents, prose
+from pressgauge.sources.store import TableStore
+from tests.helpers import assert_same_rows, frame, shuffled_bytes
+from tests.llm.samples import ODD_ROWS, documents, noise, prose
 
 
 def brute_force(rows, length):
@@ -105,14 +106,49 @@ def test_an_index_that_outgrows_its_buckets_splits_them_and_loses_no_match(spark
     assert SuffixIndex.load(spark, str(tmp_path / "index")).level_sizes == [2]
 
 
-def test_shortened_texts_stay_valid_and_texts_are_shuffled_once(spark, set_conf):
+def test_each_new_batch_is_cleaned_against_all_that_earlier_jobs_have_saved(spark, tmp_path):
+    rows = [(doc_id, f"{prose(doc_id, 30)} {prose(doc_id % 5, 25, 'es')} {prose(-doc_id, 9)}") for doc_id in range(12)]
+    batches = [rows[:3] + [(3, None)], rows[4:8] + [(8, rows[0][1])] * 2, rows[9:] + [(None, rows[7][1][20:])]]
+    folder, parts = str(tmp_path / "an index's folder"), []
+    SuffixIndex.create(spark, expected_bytes=0).save(folder)
+    for number, batch in enumerate(batches, 1):
+        index = SuffixIndex.load(spark, folder)
+        index.add(documents(spark, batch))
+        if number > 1:
+            expected = brute_force(sum(batches[:number], []), 100)[-len(batch) :]
+            assert_same_rows(outcome(remove_indexed_repeats(documents(spark, batch), index)), expected)
+            assert expected[-1][2] == b""
+        index.save(folder)
+        parts.append({name: TableStore(spark, folder).parts(name) for name in ("level-0", "level-1", "texts")})
+    assert parts[1]["level-0"] == [] and parts[2]["level-1"] == parts[1]["level-1"] != []
+    assert parts[2]["texts"][:-1] == parts[1]["texts"]
+
+
+def test_what_a_batch_shuffles_does_not_grow_with_the_index(spark, set_conf):
+    def cost_after(earlier):
+        def clean():
+            index.add(batch)
+            assert sorted(len(row.kept) for row in remove_indexed_repeats(batch, index).collect()) == [0, 1000]
+
+        index = SuffixIndex.create(spark, expected_bytes=0, unique_ids=True)
+        index.add(documents(spark, [(doc_id, noise(doc_id)) for doc_id in range(earlier)]))
+        index.add(documents(spark, [(5000, noise(5000))]))
+        return shuffled_bytes(spark, clean)
+
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    batch = documents(spark, [(6000, noise(1)), (6001, noise("fresh"))])
+    assert cost_after(2000) < 1.1 * cost_after(2) < 50_000
+
+
+def test_shortened_texts_stay_valid_and_unmatched_texts_are_not_shuffled(spark, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     middle = "".join(map(str, range(100, 140)))
     # é and ĩ end in the same byte, and é and è start with the same byte.
     rows = [(1, f"é{middle}é", "a"), (2, f"<ĩ{middle}è>", "b"), (3, middle, "c"), (4, None, "d"), (5, "", None)]
+    rows += [(doc_id, noise(doc_id), "e") for doc_id in range(6, 500)]
     result = without_repeats(frame(spark, rows, "doc_id long, text string, kept string"))
-    assert_same_rows(result, [rows[0], (2, "<>", "b"), rows[3], rows[4]])
-    assert "ReusedExchange [row" in plan_of(result)
+    assert shuffled_bytes(spark, result.collect) < 5000
+    assert_same_rows(result, [rows[0], (2, "<>", "b"), *rows[3:]])
 
 
 def test_an_empty_table(spark):
