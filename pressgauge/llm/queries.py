@@ -21,7 +21,7 @@ from pressgauge.llm.embedding_dedup import near_duplicate_vectors
 from pressgauge.llm.hilbert_shards import assign_shards
 from pressgauge.llm.suffix_dedup import remove_repeats
 from pressgauge.llm.warc import Archive, resolve_revisits
-from pressgauge.operators.sizing import broadcast_if_small
+from pressgauge.operators.key_filter import flag_ids
 from pressgauge.session import new_folder, stage
 from pressgauge.sources.tables import use_every_core
 
@@ -78,16 +78,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def quality_log_ratios(docs: DataFrame, folder: str) -> list[int]:
     """The n-gram model of the quality rules, trusting the documents that the ``labels`` table marks as good."""
     labels = docs.sparkSession.read.parquet(f"{folder}/labels.parquet")
-    good = labels.where("quality = 1").select("doc_id", "quality").distinct()
-    marked = docs.select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left")
-    return quality_rules.fit_log_ratios(marked, F.col("quality").isNotNull())
+    marked = flag_ids(docs.select("doc_id", "text"), labels.where("quality = 1"), "doc_id", "good")
+    return quality_rules.fit_log_ratios(marked, F.col("good"))
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents goes among the training sequences, with a checksum of its ids."""
-    codec = Codec(docs.sparkSession, tokenizer_file(TOKENIZER))
-    pieces = packing.cut_pieces(docs, codec, SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of the documents that fit a training sequence, each with a checksum beside its ids."""
+    pieces = packing.cut_pieces(docs, Codec(docs.sparkSession, tokenizer_file(TOKENIZER)), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _fold(folds: int) -> Column:
@@ -117,7 +115,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens."""
-    return packed_pieces(read_documents(spark, folder))
+    return packing.pack(checksummed_pieces(read_documents(spark, folder)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,8 +165,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality line by line, with a model for which a third of the labels are held out."""
     docs = read_documents(spark, folder).select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(_fold(3) != 1)
-    known = labels.select("doc_id", F.col("quality").alias("label")).distinct()
-    scored = quality_classifier.score(docs, quality_classifier.fit(docs.join(broadcast_if_small(known), "doc_id")))
+    sample = quality_classifier.labelled_sample(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    scored = quality_classifier.score(docs, quality_classifier.fit(sample))
     return scored.select("doc_id", _fold(3).eqNullSafe(1).alias("held_out"), "score", "predicted")
 
 

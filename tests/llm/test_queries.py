@@ -1,17 +1,22 @@
 """Each ready-made query on the supplied tables, against brute force, SQL or held-out labels."""
 
+import random
 import zlib
 from hashlib import sha256
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pressgauge.llm import queries
 from pressgauge.llm.bpe import tokenizer_file
-from tests.helpers import assert_same_rows, stored_rows
+from tests.helpers import assert_same_rows, rows_of, shuffled_bytes, stored_rows
 from tests.llm import test_embedding_dedup, test_simhash, test_suffix_dedup
+from tests.llm.samples import noise
 from tests.llm.test_bpe import by_library
 from tests.llm.test_hilbert_shards import shards_of
 from tests.llm.test_packing import expected_pieces, sequences_of
@@ -43,6 +48,15 @@ def run(spark, folder):
     return collect
 
 
+@pytest.fixture(scope="module")
+def labelled_noise(tmp_path_factory):
+    """A data folder with 20,000 texts of 1,000 bytes, all labelled and a tenth of them as good."""
+    folder, ids = tmp_path_factory.mktemp("noise"), np.arange(20_000)
+    pq.write_table(pa.table({"doc_id": ids, "text": list(map(noise, ids.tolist()))}), folder / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": ids, "quality": (ids % 10 == 0).astype(int)}), folder / "labels.parquet")
+    return str(folder)
+
+
 def fold(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds
 
@@ -63,6 +77,17 @@ def test_document_languages(run, folder):
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]) >= 0.98
 
 
+def test_two_hundred_stray_labels_cost_no_accuracy_and_do_not_stop_the_filter(spark, folder, tmp_path):
+    docs = stored_rows(folder, "documents")
+    for row in random.Random(0).sample([row for row in docs if fold(row["doc_id"], 5)], 200):
+        row["lang"] = f"stray {row['doc_id']}"
+    pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")
+    predicted = {row.doc_id: row.lang_pred for row in queries.document_languages(spark, str(tmp_path)).collect()}
+    assert np.mean([predicted[row["doc_id"]] == row["lang"] for row in docs if not fold(row["doc_id"], 5)]) >= 0.98
+    kept = corpus_pipeline.filter_language(spark, queries.read_documents(spark, str(tmp_path)), str(tmp_path))
+    assert kept.where("lang NOT LIKE 'stray%'").count() >= 0.98 * (len(docs) - 200)
+
+
 def test_packed_sequences(run, texts):
     places = "sequence_id bigint, offset bigint"
     schema = f"doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, {places}"
@@ -78,6 +103,17 @@ def test_embedding_duplicates(run, folder):
     assert_same_rows(rows, test_embedding_dedup.brute_force(np.array([vector for _, vector in vectors])))
 
 
+def test_links_that_are_planted_among_the_embeddings_are_found(spark, folder, tmp_path):
+    chance, given = np.random.default_rng(0), np.array([row["embedding"] for row in stored_rows(folder, "embeddings")])
+    near = test_embedding_dedup.at_cosine(chance, test_embedding_dedup.unit(given[:60]), 0.94)
+    matrix = np.vstack([given, near, test_embedding_dedup.at_cosine(chance, near[:20], 0.94), given[55:65]])
+    vectors = pa.array(matrix.tolist(), pa.list_(pa.float32()))
+    pq.write_table(pa.table({"vec_id": range(len(matrix)), "embedding": vectors}), tmp_path / "embeddings.parquet")
+    expected = test_embedding_dedup.brute_force(np.array(vectors.to_pylist()))
+    assert sum(not kept for *_, kept in expected) >= 90
+    assert_same_rows(queries.embedding_duplicates(spark, str(tmp_path)), expected)
+
+
 def test_token_round_trip(run, texts):
     rows = run(queries.token_round_trip, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
     library, expected = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER)), []
@@ -99,6 +135,15 @@ def test_quality_verdicts(run, texts, quality):
         assert np.mean(agreement) >= least_agreement
 
 
+@pytest.mark.parametrize("query, moved_texts", [(queries.quality_verdicts, 2000), (queries.quality_scores, 2 * 4000)])
+def test_many_labels_move_only_the_chosen_texts(spark, request, monkeypatch, labelled_noise, query, moved_texts):
+    monkeypatch.setattr(queries, "use_every_core", lambda docs, _key: docs)
+    usual = rows_of(query(spark, labelled_noise))
+    request.getfixturevalue("nothing_is_small")
+    moved = shuffled_bytes(spark, lambda: assert_same_rows(query(spark, labelled_noise), usual))
+    assert moved < 1.3 * 1000 * moved_texts
+
+
 def test_document_shards(run, texts):
     places = "law string, shard int, slot bigint, grown_shard int, curve bigint"
     rows = run(queries.document_shards, f"doc_id bigint, size bigint, text_crc32 bigint, {places}")
