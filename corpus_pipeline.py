@@ -1,36 +1,53 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns they were given, so a stage's result can be stored and the run resumed from there. Null and empty
-texts go in the first stage, repeated rows in the third, and an empty table passes through all of them.
+return the columns they were given, whatever these are called, so a stage's result can be stored and the run resumed
+from there. Every stage reads texts of any length whole, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.llm import language_id, quality_rules, simhash
-from pressgauge.llm.queries import packed_pieces, quality_log_ratios, read_documents
+from pressgauge.llm import language_id, packing, quality_rules, simhash, training_set
+from pressgauge.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, quality_log_ratios
 from pressgauge.llm.suffix_dedup import without_repeats
-from pressgauge.session import ScratchTable
+from pressgauge.session import new_folder
+from pressgauge.sources.store import TableStore
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive, or unlike those that are labelled good."""
+    """Drop the documents that are too short, too repetitive, or unlike those that are labelled good.
+
+    Null and empty texts go. Each row is judged by its text alone, so repeated rows and null ids stay if that passes,
+    and a text right at a limit passes.
+    """
     return quality_rules.keep_good(docs, quality_log_ratios(docs, sf_dir))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text is not clearly in one of the languages that the ``lang`` column names."""
+    """Drop the documents whose text is not clearly in one of the languages that the ``lang`` column names.
+
+    Texts without a letter go, null and empty ones among them. A row with a null ``lang`` or id is judged like any
+    other, repeated rows share their fate, and a score right at the limit passes.
+    """
     return language_id.keep_identified(docs, language_id.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    One of several repeated rows stays. Null ids come last, and a tie between equal ids goes by a hash of the rows.
+    Texts without words, null and empty ones among them, form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 100 bytes or more that occur earlier, and drop the documents that consist of nothing else."""
+    """Cut out passages of 100 bytes or more that occur earlier, and drop the documents that consist of nothing else.
+
+    Null and empty texts stay as they are, and repeated rows are cut alike. Null ids come last, and a tie between equal
+    ids goes by a hash of the texts. A column ``n_chars`` is brought up to date.
+    """
     shortened = without_repeats(docs, min_length=100)
     if "n_chars" not in docs.columns:
         return shortened
@@ -38,8 +55,13 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return packed_pieces(docs)
+    """Place every piece of every document, with its token ``ids``, in a training sequence.
+
+    A null or empty text is the end token alone. Repeated rows and null ids are each packed, pieces of equal length
+    are ordered by a hash, and other columns are left out.
+    """
+    placed = packing.pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -51,12 +73,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder. Only the latest result is kept in the shared folder."""
-    docs, previous = read_documents(spark, sf_dir), None
-    for name, apply in STAGES:
-        stored = ScratchTable(apply(spark, docs, sf_dir), name)
-        if previous:
-            previous.remove()
-        docs, previous = stored.rows, stored
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` of a data folder, and return where each piece lies among the sequences.
+
+    ``TableStore(spark, output)`` then has the cleaned ``documents``, the ``sequences`` and these ``placements``. A run
+    that was stopped goes on after its last finished stage. Without ``output``, the store is a new ``training-set``
+    folder in the shared folder, whose path is logged.
+    """
+    return training_set.build(STAGES, sf_dir, TableStore(spark, output or new_folder(spark, "training-set")))
