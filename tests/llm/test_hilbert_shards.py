@@ -59,6 +59,32 @@ def test_counts_are_even_despite_nulls_repeats_and_a_hot_cell(spark):
     assert_same_rows(assign_shards(table.repartition(5), ["source", "size"], 24), assigned)
 
 
+def test_shards_equal_a_plain_quantise_sort_and_cut(spark):
+    def cell(value, column):
+        below = sum(other is None or other < value for other in column) if value is not None else 0
+        return (2 * below + column.count(value)) * 16 // (2 * len(column)) if value is not None else 0
+
+    def position(x, y, side=16):
+        """By the curve's definition: four copies of the next smaller curve, of which the outer two are mirrored."""
+        if side == 1:
+            return 0
+        half = side // 2
+        quadrant, x, y = [(0, 0), (0, 1), (1, 1), (1, 0)].index((x // half, y // half)), x % half, y % half
+        x, y = {0: (y, x), 3: (half - 1 - y, half - 1 - x)}.get(quadrant, (x, y))
+        return quadrant * half * half + position(x, y, half)
+
+    chance = random.Random(2)
+    sources = [chance.choice([None, "hot", "hot", "hot", f"site{chance.randrange(40)}"]) for _ in range(500)]
+    sizes = [int(chance.paretovariate(0.5)) for _ in sources]
+    curve = [position(cell(source, sources), cell(size, sizes)) for source, size in zip(sources, sizes)]
+    shards = [rank * 24 // len(curve) for rank in range(len(curve))]
+    slots = [rank - shards.index(shard) for rank, shard in enumerate(shards)]
+    table = frame(spark, list(zip(sources, sizes)), "source string, size long")
+    assigned = assign_shards(table, ["source", "size"], 24, bits=4).collect()
+    assert_same_rows([row[:3] for row in assigned], list(zip(sources, sizes, curve)))
+    assert_same_rows([row[2:] for row in assigned], list(zip(sorted(curve), shards, slots)))
+
+
 def test_weights_are_within_one_row_of_even(spark):
     chance = random.Random(1)
     rows = [(chance.randrange(5), chance.randrange(100)) for _ in range(600)] + [(None, None), (4, -3)]

@@ -50,6 +50,15 @@ def best_fit_decreasing(lengths, capacity):
     return len(rooms)
 
 
+def fewest_bins(lengths, capacity, rooms=()):
+    """By trying each length in every bin that has room for it, and in a new one."""
+    if not lengths:
+        return len(rooms)
+    length, *others = lengths
+    choices = [(*rooms[:at], room - length, *rooms[at + 1 :]) for at, room in enumerate((*rooms, capacity))]
+    return min(fewest_bins(others, capacity, choice) for choice in choices if min(choice) >= 0)
+
+
 def pieces_of(spark, lengths):
     rows = [(doc_id, 0, length) for doc_id, length in enumerate(lengths)]
     return frame(spark, rows, "doc_id long, piece int, length long")
@@ -77,6 +86,18 @@ def test_the_islands_beat_best_fit_whatever_the_partitioning(spark):
     assert_same_rows(packing.pack(pieces_of(spark, lengths).repartition(3), 1000), placed)
 
 
+def test_small_cases_that_best_fit_gets_wrong_are_packed_as_by_exhaustive_search(spark):
+    chance, hard = random.Random(1), []
+    while len(hard) < 3:
+        lengths = sorted((chance.randint(15, 55) for _ in range(9)), reverse=True)
+        fewest = fewest_bins(lengths, 100)
+        assert lower_bound(np.array(lengths), 100) <= fewest
+        if fewest < best_fit_decreasing(lengths, 100):
+            hard.append((lengths, fewest))
+    for lengths, fewest in hard:
+        assert len(sequences_of(packing.pack(pieces_of(spark, lengths), 100).collect(), 100)) == fewest
+
+
 def test_the_best_packing_of_an_island_migrates_to_the_next(spark):
     items = pieces_of(spark, triplets(40).tolist()).withColumn("pool", F.lit(0))
     homes = defaultdict(set)

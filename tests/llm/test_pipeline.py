@@ -1,9 +1,13 @@
+import zlib
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.helpers import assert_same_rows
+from pressgauge.llm import training_set
+from tests.helpers import assert_same_rows, rows_of, scratch_tables
 from tests.llm.samples import ODD_ROWS, junk, prose
 from tests.llm.test_packing import expected_pieces, sequences_of
 
@@ -55,6 +59,64 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path, rows)
     assert sequences_of(placed, 2048)
 
 
+def test_a_stopped_run_resumes_and_delivers_documents_and_sequences(spark, tmp_path, rows, store, monkeypatch):
+    def watched(name, apply):
+        def run(*arguments):
+            started.append(name)
+            result = apply(*arguments)
+            if len(started) == 3:
+                raise InterruptedError
+            return result
+
+        return name, run
+
+    folder, started, before = write_folder(tmp_path, rows), [], scratch_tables(spark)
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, store.folder)
+    assert store.parts("documents") == store.obsolete_releases() == []
+    [resumed_from] = store.parts("unfinished")
+    placed = corpus_pipeline.run(spark, folder, store.folder)
+    assert_same_rows(corpus_pipeline.run(spark, folder, store.folder), placed.collect())
+    assert started == names[:3] + names[2:]
+    assert store.obsolete_releases() == [str(Path(resumed_from).parent)] and scratch_tables(spark) <= before
+
+    assert placed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    cleaned = rows_of(store.read("documents").select("doc_id", "text"))
+    assert len(cleaned) == len(CLEAN + WITH_PASSAGE + KEPT_ODDITIES)
+    sequences, read_back = dict(store.read("sequences").select("sequence_id", "ids").collect()), []
+    for row in placed.collect():
+        read_back.append((*row[:4], bytes(sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)])))
+        assert zlib.crc32(read_back[-1][-1]) == row.ids_crc32
+    assert_same_rows(read_back, list(expected_pieces(cleaned, 2048)))
+    assert sum(map(len, sequences.values())) == sum(len(ids) for *_, ids in read_back)
+
+
+def test_changed_input_is_not_mistaken_for_finished_work(spark, tmp_path, store):
+    stages = [("unchanged", lambda _spark, docs, _folder: docs), corpus_pipeline.STAGES[-1]]
+    for count in (1, 2):
+        assert training_set.build(stages, write_folder(tmp_path, CLEAN[:count]), store).count() == count
+        assert store.read("documents").count() == count
+
+
+@pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_alone_on_odd_rows_and_on_none(spark, tmp_path, name, apply):
+    long, null, empty, tied = KEPT_ODDITIES[1], (1, None, None), (2, "", "de"), (5, prose(303, 150), "de")
+    plain = [long, KEPT_ODDITIES[0], KEPT_ODDITIES[2], tied, CLEAN[0]]
+    rows = [*plain, CLEAN[0], null, empty]
+    kept = {"simhash_near_dedup": [*plain, null], "suffix_array_dedup": rows}.get(name, [*plain, CLEAN[0]])
+    folder = write_folder(tmp_path, rows)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    result, nothing = apply(spark, docs, folder), apply(spark, docs.where("n_chars < 0"), folder)
+    assert nothing.collect() == [] and nothing.dtypes == result.dtypes
+    if name == "best_fit_packing":
+        pieces = expected_pieces([row[:2] for row in rows], 2048)
+        assert_same_rows([(*row[:4], bytes(row.ids)) for row in result.collect()], list(pieces))
+    else:
+        assert_same_rows(result.drop("n_chars"), [(*row, *["mine"] * 5) for row in kept])
+
+
 def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(tmp_path, [(1, None, None)]))
     assert result.collect() == [] and "sequence_id" in result.columns

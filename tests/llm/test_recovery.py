@@ -1,19 +1,42 @@
 """Results do not change when shuffle output is lost while a query runs, as it is with a lost executor."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from pressgauge.llm import queries
+import corpus_pipeline
+from pressgauge.llm import embedding_dedup, queries
 from tests.helpers import assert_same_rows, rows_of
+from tests.llm.test_embedding_dedup import clustered
 from tests.test_recovery import losing_shuffle_output
 
 
+def assert_survives(spark, query, folder):
+    undisturbed = rows_of(query(spark, folder))
+    with losing_shuffle_output(spark):
+        assert_same_rows(query(spark, folder), undisturbed)
+    return undisturbed
+
+
 @pytest.mark.parametrize(
     "query",
     # These remove superseded tables, draw random numbers, number rows by partition or write files from tasks.
-    [queries.repeated_passages, queries.packed_sequences, queries.document_shards, queries.archived_pages],
+    [
+        queries.repeated_passages,
+        queries.packed_sequences,
+        queries.document_shards,
+        queries.archived_pages,
+        queries.simhash_groups,
+        corpus_pipeline.run,
+    ],
 )
 def test_recomputed_stages_give_the_same_result(spark, data_root, query):
-    folder = str(data_root / "sf0.001")
-    undisturbed = rows_of(query(spark, folder))
-    with losing_shuffle_output(spark):
-        assert_same_rows(query(spark, folder), undisturbed)
+    assert_survives(spark, query, str(data_root / "sf0.001"))
+
+
+def test_recomputed_trees_find_the_same_links(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_CELL", 400)
+    matrix = clustered(np.random.default_rng(0), 800, topics=8, cosine=0.86)
+    pq.write_table(pa.table({"vec_id": range(800), "embedding": matrix.tolist()}), tmp_path / "embeddings.parquet")
+    assert sum(row[1] for row in assert_survives(spark, queries.embedding_duplicates, str(tmp_path))) > 1000
