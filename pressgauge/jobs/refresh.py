@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pressgauge.operators.ordering import latest_per_key
 from pressgauge.operators.sizing import broadcast_if_small, estimated_bytes
@@ -68,6 +69,12 @@ def refresh_source_means(readings: DataFrame, store: TableStore) -> None:
         release.replace("source_means", _add_up(store.read("source_means", changes.schema).union(changes)))
 
 
+def merge_is_due(store: TableStore, table: str, updates: str, schema: StructType | str) -> bool:
+    """Whether the ``updates`` that were appended beside a table have grown too large or too many."""
+    appends, sizes = store.appends(updates), [estimated_bytes(store.read(name, schema)) for name in (table, updates)]
+    return appends >= MOST_APPENDS or appends > 0 and sizes[1] > MERGE_AT_SHARE * sizes[0]
+
+
 def _never_read(articles: DataFrame) -> DataFrame:
     return articles.withColumn("collected_at", F.lit(None).cast("timestamp_ntz"))
 
@@ -80,9 +87,7 @@ def _stored_states(store: TableStore) -> DataFrame:
     """The stored articles and their updates, after merging the two if that is due."""
     articles = store.read("articles")
     updates = store.read("updates", articles.schema)
-    appends = store.appends("updates")
-    outgrown = appends > 0 and estimated_bytes(updates) > MERGE_AT_SHARE * estimated_bytes(articles)
-    if not outgrown and appends < MOST_APPENDS:
+    if not merge_is_due(store, "articles", "updates", articles.schema):
         return articles.union(updates)
     with store.release("merge") as release:
         return _replace_articles(release, _overlay(articles, updates))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressgauge.jobs import refresh
+from pressgauge.jobs import history, refresh
 from pressgauge.operators.reshape import split_into_batches
 from pressgauge.plans.articles import TOTAL
 from pressgauge.queries.inputs import Inputs, new_store
@@ -33,6 +33,14 @@ def source_engagement_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.source_means(store)
 
 
+def article_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a stored history of when each article's publisher, title, text or top flag changed, and what it gained."""
+    store = new_store(spark, "history")
+    for readings in _reading_batches(spark, data_dir):
+        history.record_readings(readings, store)
+    return history.article_versions(store)
+
+
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CSV files delivery by delivery, routing each record to the clean or the quarantine table."""
     inbox, store = new_folder(spark, "inbox"), new_store(spark, "routed")
