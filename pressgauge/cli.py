@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, explain articles, or run a whole report on a folder of CSV files."""
+"""The command line: list the queries, run one, explain articles, or run a whole report, on tables or CSV files."""
 
 import argparse
 import inspect
@@ -9,12 +9,14 @@ from dataclasses import fields
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from pressgauge.jobs.preparation import data_folder_of
 from pressgauge.jobs.reports import Settings, engagement_report, title_and_text_report
 from pressgauge.plans.polarity import explain_articles
 from pressgauge.queries.catalog import all_queries
 from pressgauge.session import build_session
+from pressgauge.sources.csv_export import read_export
 from pressgauge.sources.store import TableStore
 from pressgauge.sources.tables import read_table
 from pressgauge.sources.word_lists import read_word_lists
@@ -47,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the queries and what each is for").set_defaults(command=_list)
 
-    run = commands.add_parser("run", help="run one query on a data folder")
+    run = commands.add_parser("run", help="run one query on a data folder or a CSV export")
     run.add_argument("query", type=_query_name)
     run.set_defaults(command=_run)
 
@@ -57,7 +59,10 @@ def _parser() -> argparse.ArgumentParser:
     explain.set_defaults(command=_explain)
 
     for command in (run, explain):
-        command.add_argument("--data", required=True, help="folder of input tables")
+        articles = command.add_mutually_exclusive_group(required=True)
+        articles.add_argument("--data", help="folder of input tables")
+        articles.add_argument("--csv", help="CSV file of articles or folder of them, plain or gzip")
+        command.add_argument("--word-lists", help="with --csv: folder with the word lists that the analysis needs")
         command.add_argument("--output", help="new folder for the result as Parquet; without it, rows are shown")
         command.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
@@ -76,15 +81,28 @@ def _parser() -> argparse.ArgumentParser:
         "--interest-threshold", type=float, default=usual.interest_threshold, help="total above which people engaged"
     )
     report.add_argument("--confidence", type=_share, default=usual.confidence, help="level of the intervals")
-    report.add_argument("--line-break", choices=LINE_BREAKS, help="what ends records; naming it keeps quoted breaks")
-    report.add_argument("--max-fields", type=int, default=usual.max_fields, help="most fields that a record can have")
+    rankings = {"title_words": "title words", "title_bigrams": "word pairs", "sentiment_words": "words per sentiment"}
+    for setting, entries in rankings.items():
+        report.add_argument(_flag(setting), type=_count, default=getattr(usual, setting), help=f"{entries} to rank")
+    for command in (run, explain, report):
+        command.add_argument("--line-break", choices=LINE_BREAKS, help="what ends records; keeps quoted line breaks")
+        command.add_argument("--max-fields", type=_count, default=usual.max_fields, help="most fields of a CSV record")
     report.set_defaults(command=_report)
     return parser
 
 
 def _add_names(command: argparse.ArgumentParser, setting: str, purpose: str) -> None:
-    flag = f"--{setting.replace('_', '-')}"
-    command.add_argument(flag, nargs="*", metavar="NAME", default=getattr(Settings(), setting), help=purpose)
+    command.add_argument(_flag(setting), nargs="*", metavar="NAME", default=getattr(Settings(), setting), help=purpose)
+
+
+def _flag(setting: str) -> str:
+    return f"--{setting.replace('_', '-')}"
+
+
+def _count(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text} is less than 1")
+    return int(text)
 
 
 def _share(text: str) -> float:
@@ -104,7 +122,17 @@ def _list(_options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    _deliver(all_queries()[options.query](build_session(options.master), options.data), options)
+    spark = build_session(options.master)
+    _deliver(all_queries()[options.query](spark, _data_folder(spark, options)), options)
+
+
+def _data_folder(spark: SparkSession, options: argparse.Namespace) -> str:
+    if options.csv:
+        export = read_export(spark, options.csv, LINE_BREAKS.get(options.line_break), options.max_fields)
+        return data_folder_of(export, options.word_lists)
+    if options.word_lists:
+        sys.exit("pressgauge: --word-lists goes with --csv; a data folder has its own")
+    return options.data
 
 
 def _explain(options: argparse.Namespace) -> None:
@@ -114,7 +142,8 @@ def _explain(options: argparse.Namespace) -> None:
     ids = spark.createDataFrame([(news_id,) for news_id in options.ids], "news_id long")
     if options.ids_from:
         ids = ids.union(spark.read.parquet(options.ids_from).select("news_id"))
-    raw, lists = read_table(spark, options.data, "news_articles"), read_word_lists(spark, options.data, emotion=False)
+    folder = _data_folder(spark, options)
+    raw, lists = read_table(spark, folder, "news_articles"), read_word_lists(spark, folder, emotion=False)
     _deliver(explain_articles(raw, ids, lists, options.junk_sources).orderBy("news_id", "pos", "sentiment"), options)
 
 

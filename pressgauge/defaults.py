@@ -28,6 +28,11 @@ EMOTIONS = (
 
 CONFIDENCE = 0.99
 
+# How many title words, title word pairs and words of each sentiment are ranked.
+TITLE_WORDS = 200
+TITLE_BIGRAMS = 50
+SENTIMENT_WORDS = 20
+
 # Weight of the commonest term in a word cloud, and the axis limits of a radar chart.
 CLOUD_SCALE = 180.0
 RADAR_MAX = 2.5

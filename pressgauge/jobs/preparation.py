@@ -10,10 +10,36 @@ from pressgauge.defaults import JUNK_SOURCES
 from pressgauge.functions.aggregates import null_count
 from pressgauge.operators.reshape import row_array
 from pressgauge.plans import articles
+from pressgauge.session import hadoop_path, new_folder, stage, temporary_tables
 from pressgauge.sources.store import TableStore
+from pressgauge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+_WORD_LISTS = ("stop_words", "emotion_lexicon", "polarity_lexicon")
+
+
+def data_folder_of(export: DataFrame, word_lists: str | None = None) -> str:
+    """A new data folder in the shared one, with the articles of an export and the ``word_lists`` that a folder has.
+
+    The export's row index is the ``news_id``. If it is missing or repeats anywhere, as it does when several exports are
+    read together, all articles get fresh ids instead and a warning says so.
+    """
+    spark = export.sparkSession
+    folder = new_folder(spark, "data")
+    with temporary_tables(spark):
+        raw = stage(export, "export")
+        rows, ids = raw.agg(F.count("*"), F.count_distinct("news_id")).first()
+        if ids < rows:
+            log.warning("%d records have only %d different row indexes, so the articles get fresh ids", rows, ids)
+            raw = raw.withColumn("news_id", F.monotonically_increasing_id())
+        raw.write.parquet(f"{folder}/news_articles.parquet")
+    for name in _WORD_LISTS if word_lists else ():
+        file_system, path = hadoop_path(spark, f"{word_lists}/{name}.parquet")
+        if file_system.exists(path):
+            read_table(spark, word_lists, name).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
 
 def quarantine_malformed(raw: DataFrame, store: TableStore, junk_sources: Collection[str] = JUNK_SOURCES) -> DataFrame:
     """Split raw articles into the tables ``valid`` and ``quarantine``, and return the quarantined ones."""

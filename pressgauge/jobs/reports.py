@@ -36,10 +36,15 @@ class Settings:
     confidence: float = defaults.CONFIDENCE
     line_break: str | None = None
     max_fields: int = MAX_FIELDS
+    title_words: int = defaults.TITLE_WORDS
+    title_bigrams: int = defaults.TITLE_BIGRAMS
+    sentiment_words: int = defaults.SENTIMENT_WORDS
 
     def __post_init__(self):
         if not 0 < self.confidence < 1:
             raise ValueError(f"the confidence must lie between 0 and 1, not {self.confidence}")
+        if min(self.title_words, self.title_bigrams, self.sentiment_words) < 1:
+            raise ValueError("each ranking needs at least one place")
 
 
 @dataclass(frozen=True)
@@ -119,7 +124,7 @@ def engagement_report(
             "article_polarity": Section(lambda: polarity.scored_texts(corpus, "text", lists)),
             "source_polarity": Section(lambda: polarity.source_boxes(scores), "source_name", ["q1", "median", "q3"]),
             "polarity_extremes": Section(lambda: polarity.with_links(polarity.extremes(scores), labelled)),
-            **_shared_sections(labelled, tokens, emotion_counts, lists),
+            **_shared_sections(labelled, tokens, emotion_counts, lists, settings),
         }
         return _write_sections(release, sections)
 
@@ -143,29 +148,33 @@ def title_and_text_report(
                 "source_name",
                 [*publishers.AVERAGES.values()],
             ),
-            "top_title_words": Section(lambda: titles.top_words(labelled, lists.stop_words), "word", ["n", "weight"]),
+            "top_title_words": Section(
+                lambda: titles.top_words(labelled, lists.stop_words, settings.title_words), "word", ["n", "weight"]
+            ),
             "top_title_bigrams": Section(lambda: _top_bigrams(labelled, lists, settings), "ngram", ["n", "weight"]),
-            **_shared_sections(labelled, tokens, _emotion_counts(tokens, lists), lists),
+            **_shared_sections(labelled, tokens, _emotion_counts(tokens, lists), lists, settings),
         }
         return _write_sections(release, sections)
 
 
 def _top_bigrams(labelled: DataFrame, lists: WordLists, settings: Settings) -> DataFrame:
-    return titles.top_bigrams(labelled, lists.stop_words, blocked=settings.blocked_bigrams)
+    return titles.top_bigrams(labelled, lists.stop_words, settings.title_bigrams, settings.blocked_bigrams)
 
 
 def _emotion_counts(tokens: DataFrame, lists: WordLists) -> DataFrame:
     return emotions.tag_counts(emotions.emotion_tags(tokens, lists), [*emotions.COHORTS])
 
 
-def _shared_sections(labelled: DataFrame, tokens: DataFrame, counts: DataFrame, lists: WordLists) -> dict[str, Section]:
-    means = ["mean_yes", "mean_no"]
+def _shared_sections(
+    labelled: DataFrame, tokens: DataFrame, counts: DataFrame, lists: WordLists, settings: Settings
+) -> dict[str, Section]:
+    means, k = ["mean_yes", "mean_no"], settings.sentiment_words
     return {
         "interest_split": Section(lambda: frequency_table(labelled, "interested"), "interested", ["n"]),
         "emotion_by_top": Section(lambda: emotions.cohort_means(counts, "top_article"), "category", means),
         "emotion_by_interest": Section(lambda: emotions.cohort_means(counts, "interested"), "category", means),
         "top_sentiment_words": Section(
-            lambda: polarity.top_words(polarity.polarity_tags(tokens, lists)), "word", ["n"], named_by="sentiment"
+            lambda: polarity.top_words(polarity.polarity_tags(tokens, lists), k), "word", ["n"], named_by="sentiment"
         ),
     }
 

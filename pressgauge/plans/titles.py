@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressgauge.defaults import BLOCKED_BIGRAMS, CLOUD_SCALE
+from pressgauge.defaults import BLOCKED_BIGRAMS, CLOUD_SCALE, TITLE_BIGRAMS, TITLE_WORDS
 from pressgauge.functions.labels import YES, not_listed
 from pressgauge.functions.text import has_non_digit, words
 from pressgauge.operators.ordering import top_per_group, top_with_ties
@@ -36,13 +36,13 @@ def bigrams(
     return ngram_tokens(titles, "title", stop_words, keep_empty=keep_empty).where(not_listed("ngram", blocked))
 
 
-def top_words(labelled: DataFrame, stop_words: DataFrame, k: int = 200) -> DataFrame:
+def top_words(labelled: DataFrame, stop_words: DataFrame, k: int = TITLE_WORDS) -> DataFrame:
     """``word, n, weight`` for the ``k`` commonest words in engaged titles, ties included."""
     return cloud_terms(keywords(engaged_titles(labelled), stop_words), "word", k)
 
 
 def top_bigrams(
-    labelled: DataFrame, stop_words: DataFrame, k: int = 50, blocked: Collection[str] = BLOCKED_BIGRAMS
+    labelled: DataFrame, stop_words: DataFrame, k: int = TITLE_BIGRAMS, blocked: Collection[str] = BLOCKED_BIGRAMS
 ) -> DataFrame:
     """``ngram, n, weight`` for the ``k`` commonest word pairs in engaged titles, ties included."""
     return cloud_terms(bigrams(engaged_titles(labelled), stop_words, blocked), "ngram", k)

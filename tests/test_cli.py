@@ -1,10 +1,11 @@
 import gzip
 
+import pyarrow as pa
 import pytest
 
 from pressgauge import cli
 from pressgauge.sources.store import TableStore
-from tests.awkward_data import HEADER
+from tests.awkward_data import HEADER, tables, write_tables
 from tests.brute_force import grouped
 from tests.helpers import assert_same_rows, rows_of
 
@@ -79,3 +80,40 @@ def test_articles_are_explained_by_id(spark, awkward_dir, tmp_path):
     nothing = (None, None, None)
     expected = [(1, "scored", 1, 1, "good"), (77777, "unknown", *nothing), (-70, "no_content", *nothing)]
     assert_same_rows(explained, expected)
+
+
+def test_one_analysis_and_an_explanation_start_from_a_csv_file(spark, awkward_dir, tmp_path):
+    (tmp_path / "in.csv").write_text(f"{HEADER}\n7,,Wire,,,,,,,good good,1,6,0,0,0\n9,,Post,,,,,,,none,0,0,0,0,0\n")
+
+    def result(*command):
+        cli.main([*command, "--csv", str(tmp_path / "in.csv"), "--output", str(tmp_path / command[1])])
+        return spark.read.parquet(str(tmp_path / command[1]))
+
+    assert_same_rows(result("run", "interest_split"), [("Yes", 1), ("No", 1)])
+    assert rows_of(result("run", "article_polarity", "--word-lists", awkward_dir).select("news_id", "diff")) == [(7, 2)]
+    assert rows_of(result("explain", "9", "--word-lists", awkward_dir).select("status")) == [("no_polar_words",)]
+    with pytest.raises(SystemExit, match="stop_words"):
+        result("run", "top_title_words")
+
+
+def test_articles_of_exports_whose_row_indexes_collide_stay_apart(spark, awkward_dir, tmp_path, caplog):
+    (tmp_path / "in").mkdir()
+    for name in ("march", "april"):
+        (tmp_path / "in" / f"{name}.csv").write_text(f"{HEADER}\n0,,Wire,,,,,,,good,1,6,0,0,0\n")
+    paths = ["--csv", str(tmp_path / "in"), "--word-lists", awkward_dir, "--output", str(tmp_path / "out")]
+    cli.main(["run", "polarity_range", *paths])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(1, 1)] and "fresh ids" in caplog.text
+
+
+def test_a_report_ranks_as_many_terms_as_it_is_told(spark, tmp_path):
+    titles = ["red fox runs far", "red fox runs", "red fox", "red"]
+    records = [f"0,,Wire,,{title},,,,,good good fine,1,5,0,0,0" for title in titles]
+    (tmp_path / "in.csv").write_text("\n".join([HEADER, *records]))
+    lexicon = pa.table({"word": ["good", "fine"], "sentiment": ["positive"] * 2})
+    lists = write_tables(tmp_path, {**tables(), "polarity_lexicon": lexicon})
+    paths = ["--csv", str(tmp_path / "in.csv"), "--word-lists", lists, "--output", str(tmp_path / "out")]
+    cli.main(["report", "title-and-text", *paths, "--title-words=3", "--title-bigrams=2", "--sentiment-words=1"])
+    figures = grouped(row[:2] for row in rows_of(TableStore(spark, str(tmp_path / "out")).read("figures")))
+    assert set(figures["top_title_words"]) == {"red", "fox", "runs"}
+    assert set(figures["top_title_bigrams"]) == {"red fox", "fox runs"}
+    assert figures["top_sentiment_words"] == ["good"]
