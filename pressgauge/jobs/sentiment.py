@@ -1,13 +1,15 @@
-"""Storing the corpus with its tagged words and scores, so that drill-downs need not split the texts again."""
+"""Storing what the word lists find in the texts, for drill-downs and for the upkeep of the lists."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressgauge.defaults import CONFIDENCE
 from pressgauge.functions.text import words
 from pressgauge.operators.tokens import remaining_words, tag_words
 from pressgauge.plans.emotions import emotion_tags
+from pressgauge.plans.lexicon import candidate_words
 from pressgauge.plans.polarity import difference, polarity_tags
-from pressgauge.session import stage
+from pressgauge.session import stage, temporary_tables
 from pressgauge.sources.store import TableStore
 from pressgauge.sources.word_lists import NEGATIVE, POSITIVE, WordLists
 
@@ -35,6 +37,19 @@ def store_sentiment_tables(corpus: DataFrame, lists: WordLists, store: TableStor
     return written["article_scores"]
 
 
+def propose_entries(
+    labelled: DataFrame, lists: WordLists, store: TableStore, confidence: float = CONFIDENCE
+) -> DataFrame:
+    """Write and return the ``candidate_words`` for the polarity lexicon, with the evidence on each.
+
+    Those that get a label are also written as ``proposed_entries``, whose columns are the lexicon's own.
+    """
+    with temporary_tables(store.spark), store.release() as release:
+        candidates = release.replace("candidate_words", candidate_words(labelled, lists, confidence))
+        release.replace("proposed_entries", candidates.select("word", "sentiment").dropna())
+    return candidates
+
+
 def _matches(corpus: DataFrame, lists: WordLists) -> DataFrame:
     """The tokens that either lexicon has, plus each article's first row, which stands for the article."""
     split = corpus.withColumn("text", words("text"))

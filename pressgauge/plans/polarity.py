@@ -10,7 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressgauge.defaults import JUNK_SOURCES
+from pressgauge.defaults import JUNK_SOURCES, SENTIMENT_WORDS
 from pressgauge.functions.labels import recode
 from pressgauge.functions.text import words
 from pressgauge.operators.ordering import top_per_group
@@ -30,7 +30,7 @@ def polarity_tags(tokens: DataFrame, lists: WordLists) -> DataFrame:
     return tag_words(tokens, lists.polarities)
 
 
-def top_words(tags: DataFrame, k: int = 20) -> DataFrame:
+def top_words(tags: DataFrame, k: int = SENTIMENT_WORDS) -> DataFrame:
     """The ``k`` commonest words of each sentiment, ties included; ``level_order`` counts from the rarest."""
     counts = tags.groupBy("sentiment", "word").agg(F.count("*").alias("n"))
     from_rarest = Window.partitionBy("sentiment").orderBy("n", "word")
@@ -73,16 +73,23 @@ def scored_texts(texts: DataFrame, text: str, lists: WordLists) -> DataFrame:
     Words are counted within their row, so the texts are read once and never shuffled. Only a lexicon too long to
     become part of the plan is joined, with the same result.
     """
-    sides = (NEGATIVE, POSITIVE)
-    columns = ["news_id", *sides, "diff", *texts.drop("news_id").columns]
-    tests = inline_tests(lists.polarities, *(F.col("sentiment") == side for side in sides))
+    scored = with_scores(texts.withColumn("_words", words(text)), "_words", lists)
+    return scored.dropna(subset="diff").select("news_id", NEGATIVE, POSITIVE, "diff", *texts.drop("news_id").columns)
+
+
+def with_scores(articles: DataFrame, word_array: str, lists: WordLists) -> DataFrame:
+    """Add ``negative, positive, diff`` for an array of each article's words, counted as by :func:`scored_texts`.
+
+    An article without a polar word keeps its row, with a null diff.
+    """
+    sides, sentiment = (NEGATIVE, POSITIVE), F.col("sentiment")
+    tests = inline_tests(lists.polarities, *(sentiment == side for side in sides))
     if tests is None:
-        tags = polarity_tags(word_tokens(texts.select("news_id", text), text), lists)
-        return texts.join(broadcast_if_small(scores(tags)), "news_id").select(*columns)
-    counts = ", ".join(f"bigint(size(filter(_words, w -> {test}))) AS {side}" for side, test in zip(sides, tests))
-    # As a generator the counts are computed once; a plain column would be computed again for the filter.
-    counted = texts.withColumn("_words", words(text)).select("*", F.expr(f"inline(array(struct({counts})))"))
-    return counted.withColumn("diff", difference()).dropna(subset="diff").select(*columns)
+        tags = polarity_tags(articles.select("news_id", F.explode(word_array).alias("word")), lists)
+        return articles.join(broadcast_if_small(scores(tags)), "news_id", "left")
+    counts = (f"bigint(size(filter(`{word_array}`, w -> {test}))) AS {side}" for side, test in zip(sides, tests))
+    # As a generator the counts are computed once; a plain column would be computed again for a filter.
+    return articles.select("*", F.expr(f"inline(array(struct({', '.join(counts)})))")).withColumn("diff", difference())
 
 
 def source_boxes(source_scores: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pressgauge.defaults import EXAMPLE_ARTICLE
-from pressgauge.jobs.sentiment import store_sentiment_tables
-from pressgauge.plans import coverage, emotions, polarity
+from pressgauge.jobs.sentiment import propose_entries, store_sentiment_tables
+from pressgauge.plans import coverage, emotions, polarity, stories, titles
 from pressgauge.queries.inputs import ContentInputs, Inputs, new_store
 from pressgauge.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def top_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each article by its positive minus its negative words, beside its cohorts and text."""
-    inputs = Inputs(spark, data_dir)
+    inputs = ContentInputs(spark, data_dir)
     return polarity.scored_texts(inputs.corpus, "text", inputs.polarity_lists)
 
 
@@ -107,6 +107,19 @@ def lexicon_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return polarity.lexicon_disagreement(inputs.tokens, inputs.all_lists)
 
 
+def polarity_lexicon_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose unlisted words that go with positive or negative articles, and count the unscored ones they reach."""
+    inputs = ContentInputs(spark, data_dir)
+    return propose_entries(inputs.labelled, inputs.polarity_lists, new_store(spark, "proposals"))
+
+
+def story_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the publishers on each leading story: who was first, and their volume, tone and engagement."""
+    inputs = ContentInputs(spark, data_dir)
+    leading = titles.top_bigrams(Inputs(spark, data_dir).labelled, inputs.stop_words)
+    return stories.coverage(inputs.labelled, leading, inputs.polarity_lists)
+
+
 def engagement_by_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the engagement of positive, negative, balanced and unscored articles."""
     inputs = ContentInputs(spark, data_dir)

@@ -44,6 +44,11 @@ class WordLists:
         """Positive and negative entries that can match, that is, those which are not stop words."""
         return without_words(self._lexicon("polarity"), self.stop_words)
 
+    @cached_property
+    def judged_words(self) -> DataFrame:
+        """The words to which the polarity lexicon gives any label, even one such as neutral that scores nothing."""
+        return self._all_entries("polarity").select("word")
+
     @cached_property
     def listed_words(self) -> DataFrame:
         """One row per ``word`` that can match, with its ``n_emotion_tags``, ``positive`` and ``negative`` tags."""
@@ -68,13 +73,16 @@ class WordLists:
         return checked.select(*self.entries.columns, F.col("stopped").isNotNull().alias("is_stop_word"))
 
     def _lexicon(self, name: str) -> DataFrame:
+        entries = self._all_entries(name)
+        if name == "polarity":
+            entries = entries.where(F.col("sentiment").isin(POSITIVE, NEGATIVE))
+        return entries.distinct()
+
+    def _all_entries(self, name: str) -> DataFrame:
         lexicon = self._lexicons[name]
         if lexicon is None:
             raise ValueError(f"this analysis needs the {name} lexicon")
-        entries = lexicon.select(F.lower("word").alias("word"), F.lower("sentiment").alias("sentiment"))
-        if name == "polarity":
-            entries = entries.where(F.col("sentiment").isin(POSITIVE, NEGATIVE))
-        return entries.dropna().distinct()
+        return lexicon.select(F.lower("word").alias("word"), F.lower("sentiment").alias("sentiment")).dropna()
 
 
 def read_word_lists(spark: SparkSession, folder: str, *, emotion: bool = True, polarity: bool = True) -> WordLists:
