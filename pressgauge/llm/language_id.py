@@ -87,10 +87,11 @@ def fit(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``rows_per_language`` different whole texts per language.
 
-    Every value of ``lang`` is learned, even from a single text. The texts are drawn by their hash. Against other
-    families, a family's languages share ``rows_per_family`` evenly, with at least one each. The machines of a family
-    are fitted in a task of their own. N-grams are hashed to as many features as let the weights fit ``model_bytes``:
-    by default 8,192 for up to 512 languages, and half as many each time that number doubles.
+    Every value of ``lang`` is learned, even from a single text, though one with so few seldom wins against a close
+    relative with many. The texts are drawn by their hash. Against other families, a family's languages share
+    ``rows_per_family`` evenly, with at least one each. The machines of a family are fitted in a task of their own.
+    N-grams are hashed to as many features as let the weights fit ``model_bytes``: by default 8,192 for up to 512
+    languages, and half as many each time that number doubles.
 
     Rows without a language or a letter are ignored, and so are repeats. With no rows left, the model calls everything
     undetermined.
