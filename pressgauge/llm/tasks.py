@@ -17,6 +17,7 @@ from pressgauge.session import ship_library
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _BLOCK_BYTES = 2 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def group_count(spark: SparkSession, total: int, per_group: int) -> int:
@@ -24,6 +25,15 @@ def group_count(spark: SparkSession, total: int, per_group: int) -> int:
     return max(math.ceil(total / per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python a few megabytes at a time, unless the caller has chosen a size.
+
+    Spark's own choice is up to 64 MB, of which the JVM and the worker each hold several copies outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 2 * _BLOCK_BYTES)
+
+
 def frees_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
     """Make a generator over a task's batches hand the memory that it used back to the system when it ends.
 

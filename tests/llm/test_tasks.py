@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from pressgauge.llm.tasks import blocks, bytes_of, frees_memory
+from pressgauge.llm.tasks import blocks, bytes_of, frees_memory, use_small_batches
 
 
 def resident_bytes():
@@ -31,3 +31,13 @@ def test_blocks_hold_whole_texts_and_an_oversized_text_is_alone():
     texts = pa.array(["ab", None, "cd", "e", "too long", "", "f"])
     cut = [block.to_pylist() for block in blocks(texts, bytes_of(texts)[1], 4)]
     assert cut == [["ab", None, "cd"], ["e"], ["too long"], ["", "f"]]
+
+
+def test_small_batches_are_chosen_unless_the_caller_has_named_a_size(spark, set_conf):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    set_conf({setting: "9m"})
+    use_small_batches(spark)
+    assert spark.conf.get(setting) == "9m"
+    spark.conf.unset(setting)
+    use_small_batches(spark)
+    assert int(spark.conf.get(setting)) == 4 << 20
