@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pressgauge.llm import language_id, packing, quality_rules, simhash, training_set
 from pressgauge.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, quality_log_ratios
 from pressgauge.llm.suffix_dedup import without_repeats
+from pressgauge.llm.tasks import use_small_batches
 from pressgauge.session import new_folder
 from pressgauge.sources.store import TableStore
 
@@ -30,6 +31,7 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Texts without a letter go, null and empty ones among them. A row with a null ``lang`` or id is judged like any
     other, repeated rows share their fate, and a score right at the limit passes.
     """
+    use_small_batches(spark)
     return language_id.keep_identified(docs, language_id.fit(docs))
 
 
@@ -39,6 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     One of several repeated rows stays. Null ids come last, and a tie between equal ids goes by a hash of the rows.
     Texts without words, null and empty ones among them, form one group.
     """
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -48,6 +51,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Null and empty texts stay as they are, and repeated rows are cut alike. Null ids come last, and a tie between equal
     ids goes by a hash of the texts. A column ``n_chars`` is brought up to date.
     """
+    use_small_batches(spark)
     shortened = without_repeats(docs, min_length=100)
     if "n_chars" not in docs.columns:
         return shortened
@@ -60,6 +64,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is the end token alone. Repeated rows and null ids are each packed, pieces of equal length
     are ordered by a hash, and other columns are left out.
     """
+    use_small_batches(spark)
     placed = packing.pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
     return placed.select(*placed.drop("ids").columns, "ids")
 
