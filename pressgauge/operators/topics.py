@@ -3,7 +3,8 @@
 Each text belongs to one topic, which suits leads and headlines better than a blend of topics does. The model is
 a table with a row per word, so the vocabulary needs no cap. Texts are dealt at random into blocks of bounded size.
 Several random starts compete on one block, and the best is then refined on all of them: in a pass, each block
-gets the rows of its own words and returns their new counts.
+gets the rows of its own words and returns their new counts. The blocks are stored once, by bucket and with their words
+numbered, so a pass reads them in place and shuffles only rows of the model.
 """
 
 import math
@@ -16,11 +17,16 @@ from pyspark.sql import functions as F
 
 from pressgauge.functions.text import length_weight
 from pressgauge.operators.word_mixture import MOST_PASSES, TOLERANCE, Block
-from pressgauge.session import ScratchTable, ship_library, stage
+from pressgauge.session import ScratchFolder, ScratchTable, ship_library, stage, stage_alone
+from pressgauge.sources.bucket_files import read_bucketed, write_bucketed
 
 MOST_TOPICS = 128
 WORDS_PER_BLOCK = 1_000_000
 
+# Blocks go to files by a hash, so with spare files two of them seldom share a task.
+_FILES_PER_BLOCK = 4
+_NUMBERED = "_row long, lot long, weight double, bucket long, numbers array<int>"
+
 
 def with_topics(texts: DataFrame, word_array: str, k: int, starts: int = 4, seed: int = 0) -> DataFrame:
     """Add the likeliest of ``k`` topics to each text, numbered from 0; null for a text without words."""
@@ -33,50 +39,58 @@ def with_topics(texts: DataFrame, word_array: str, k: int, starts: int = 4, seed
     total = worded.agg(F.sum(F.size("terms"))).first()[0]
     if not total:
         return documents.select(*texts.columns, F.lit(None).cast("int").alias("topic"))
-    block = F.pmod("lot", F.lit(math.ceil(total / WORDS_PER_BLOCK)))
-    blocks = worded.withColumns({"weight": length_weight("terms"), "block": block})
-    return documents.join(_fit(blocks, k, starts, seed), "_row", "left").select(*texts.columns, "topic")
+    count = math.ceil(total / WORDS_PER_BLOCK)
+    dealt = worded.withColumns({"weight": length_weight("terms"), "bucket": F.pmod("lot", F.lit(count))})
+    assigned = stage_alone(texts.sparkSession, lambda: _fit(*_store_blocks(dealt, count), k, starts, seed), "topics")
+    return documents.join(assigned, "_row", "left").select(*texts.columns, "topic")
+
+
+def _store_blocks(dealt: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The texts with ``numbers`` for their terms, and the ``bucket, word`` rows that these count in sorted order."""
+    spark = dealt.sparkSession
+    files = min(_FILES_PER_BLOCK * count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    path = ScratchFolder(spark, "topic-blocks").path
+    write_bucketed(dealt.repartition(files, "bucket").groupBy("bucket").applyInArrow(_numbered, _NUMBERED), path, files)
+    vocabularies = dealt.select("bucket", F.explode("terms").alias("word")).distinct()
+    return read_bucketed(spark, path, _NUMBERED, files), stage(vocabularies, "vocabularies")
 
 
-def _fit(blocks: DataFrame, k: int, starts: int, seed: int) -> DataFrame:
+def _fit(blocks: DataFrame, vocabularies: DataFrame, k: int, starts: int, seed: int) -> DataFrame:
     """``_row, topic`` for each text. Each version of the model is removed as soon as the next one is stored."""
     topics = [f"topic_{index}" for index in range(k)]
     model_schema = ", ".join(["word string", *(f"{name} double" for name in (*topics, "likelihood"))])
 
-    def search(texts: pa.Table) -> pa.Table:
-        block, words = _as_block(texts.sort_by("lot"))
+    def search(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
         start = texts["start"][0]
-        counts, likelihood = block.search(k, [seed, start.as_py()])
-        rows = _model_rows(words, topics, counts, likelihood)
-        return rows.append_column("start", pa.repeat(start, len(words)))
+        counts, likelihood = _as_block(texts.sort_by("lot")).search(k, [seed, start.as_py()])
+        rows = _model_rows(vocabulary, topics, counts, likelihood)
+        return rows.append_column("start", pa.repeat(start, len(rows)))
 
     def new_counts(texts: pa.Table, known: pa.Table) -> pa.Table:
-        block, words = _as_block(texts)
-        chances, likelihood = block.chances(_counts_of(words, known, topics), np.array(sizes))
-        return _model_rows(words, topics, block.counts(chances), likelihood)
+        block = _as_block(texts)
+        chances, likelihood = block.chances(_counts_of(known, topics), np.array(sizes))
+        return _model_rows(known, topics, block.counts(chances), likelihood)
 
     def likeliest(texts: pa.Table, known: pa.Table) -> pa.Table:
-        block, words = _as_block(texts)
-        chances, _ = block.chances(_counts_of(words, known, topics), np.array(sizes))
+        chances, _ = _as_block(texts).chances(_counts_of(known, topics), np.array(sizes))
         return pa.table({"_row": texts["_row"], "topic": chances.argmax(axis=0).astype(np.int32)})
 
-    one_block = blocks.where(F.col("block") == blocks.agg(F.min("block")).first()[0])
-    contest = one_block.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(starts))))
-    by_start = contest.repartitionById(starts, "start").groupBy("start")
-    stored = ScratchTable(by_start.applyInArrow(search, f"{model_schema}, start int"), "topic-starts")
+    in_first_block = F.col("bucket") == vocabularies.agg(F.min("bucket")).first()[0]
+    every_start = F.explode(F.sequence(F.lit(1), F.lit(starts)))
+    texts, words = (
+        rows.where(in_first_block).withColumn("start", every_start).repartitionById(starts, "start").groupBy("start")
+        for rows in (blocks, vocabularies)
+    )
+    stored = ScratchTable(texts.cogroup(words).applyInArrow(search, f"{model_schema}, start int"), "topic-starts")
     best, _ = stored.rows.groupBy("start").sum("likelihood").orderBy(F.desc("sum(likelihood)"), "start").first()
     model = stored.rows.where(F.col("start") == best)
 
-    vocabularies = ScratchTable(blocks.select("block", F.explode("terms").alias("word")).distinct(), "vocabularies")
     earlier = math.inf
     for _ in range(MOST_PASSES):
         *sizes, likelihood = model.agg(*map(F.sum, topics), F.sum("likelihood")).first()
-        pairs = blocks.groupBy("block").cogroup(vocabularies.rows.join(model, "word").groupBy("block"))
+        pairs = blocks.groupBy("bucket").cogroup(vocabularies.join(model, "word", "left").groupBy("bucket"))
         if abs(likelihood / sum(sizes) - earlier) <= TOLERANCE:
-            assigned = stage(pairs.applyInArrow(likeliest, "_row long, topic int"), "topics")
-            stored.remove()
-            vocabularies.remove()
-            return assigned
+            return pairs.applyInArrow(likeliest, "_row long, topic int")
         earlier = likelihood / sum(sizes)
         counts = pairs.applyInArrow(new_counts, model_schema)
         superseded, stored = stored, ScratchTable(counts.groupBy("word").sum().toDF(*counts.columns), "topic-model")
@@ -96,22 +110,28 @@ def telling_words(texts: DataFrame, word_array: str, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))
 
 
-def _as_block(texts: pa.Table) -> tuple[Block, pa.Array]:
-    """The texts with their words numbered, and the word that each number stands for."""
+def _numbered(texts: pa.Table) -> pa.Table:
+    """A block's texts with each term's place among the block's sorted words."""
     terms = texts["terms"].combine_chunks()
     coded = terms.flatten().dictionary_encode()
-    numbers = coded.indices.to_numpy().astype(np.intp)
-    return Block(numbers, terms.value_lengths().to_numpy(), texts["weight"].to_numpy()), coded.dictionary
+    numbers = pc.subtract(pc.rank(coded.dictionary), 1).cast(pa.int32()).take(coded.indices)
+    return texts.drop_columns("terms").append_column("numbers", pa.ListArray.from_arrays(terms.offsets, numbers))
+
+
+def _as_block(texts: pa.Table) -> Block:
+    numbers = texts["numbers"].combine_chunks()
+    words = numbers.flatten().to_numpy().astype(np.intp)
+    return Block(words, numbers.value_lengths().to_numpy(), texts["weight"].to_numpy())
 
 
-def _model_rows(words: pa.Array, topics: list[str], counts: np.ndarray, likelihood: float) -> pa.Table:
+def _model_rows(vocabulary: pa.Table, topics: list[str], counts: np.ndarray, likelihood: float) -> pa.Table:
     """A block's likelihood rides on its first word, so that summing the rows gives that of all blocks."""
-    likelihoods = np.zeros(len(words))
+    likelihoods = np.zeros(len(vocabulary))
     likelihoods[0] = likelihood
-    return pa.table([words, *counts, likelihoods], ["word", *topics, "likelihood"])
+    return pa.table([vocabulary["word"].sort(), *counts, likelihoods], ["word", *topics, "likelihood"])
 
 
-def _counts_of(words: pa.Array, model: pa.Table, topics: list[str]) -> np.ndarray:
-    """Topics by ``words``. A word that the model lacks has zeros, and so favours no topic."""
-    rows = model.take(pc.index_in(words, model["word"].combine_chunks()))
+def _counts_of(known: pa.Table, topics: list[str]) -> np.ndarray:
+    """Topics by a block's sorted words. A word that the model lacks has zeros, and so favours no topic."""
+    rows = known.sort_by("word")
     return np.stack([rows[topic].fill_null(0).to_numpy() for topic in topics])

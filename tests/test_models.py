@@ -13,9 +13,19 @@ from pressgauge.plans import articles
 from pressgauge.plans import models as model_plans
 from pressgauge.queries import models, preparation, sentiment
 from pressgauge.queries.inputs import Inputs
+from pressgauge.session import ScratchTable
 from pressgauge.sources.schema import COUNTERS, METRICS
 from tests.brute_force import area_under_curve, grouped
-from tests.helpers import article, articles_frame, defined_rows, frame, rows_of, word_lists
+from tests.helpers import (
+    article,
+    articles_frame,
+    defined_rows,
+    frame,
+    rows_of,
+    scratch_tables,
+    shuffled_bytes,
+    word_lists,
+)
 
 LATER = datetime(2024, 4, 22)
 
@@ -146,6 +156,27 @@ def test_planted_topics_are_recovered(spark):
         assert [word[:5] for word in described[topic].split()] == [subject] * 5
 
 
+def test_a_pass_over_the_topics_shuffles_the_model_but_not_the_texts(spark, monkeypatch):
+    passes = []
+
+    class MeasuredTable(ScratchTable):
+        def __init__(self, df, purpose):
+            written = shuffled_bytes(spark, lambda: ScratchTable.__init__(self, df, purpose))
+            passes.extend([written] if purpose == "topic-model" else [])
+
+    monkeypatch.setattr("pressgauge.operators.topics.ScratchTable", MeasuredTable)
+    monkeypatch.setattr("pressgauge.operators.topics.WORDS_PER_BLOCK", 100_000)
+    rng = random.Random(1)
+    # Made-up subjects whose words sort differently by bytes and by UTF-16, and one word that most blocks lack.
+    rows = [(name, [f"{name}{n}" for n in rng.sample(range(30), 10)]) for name in "zａ😀" for _ in range(12_000)]
+    texts = frame(spark, [*rows, ("z", ["z1", "z2", "rare"])], "subject string, words array<string>")
+    before = scratch_tables(spark)
+    found = rows_of(with_topics(texts, "words", 3).select("subject", "topic").distinct())
+    assert sorted(topic for _, topic in found) == [0, 1, 2]
+    assert 0 < max(passes) < 2 * len(rows)
+    assert len(scratch_tables(spark) - before) == 2 and not spark.catalog.listTables(pattern="pressgauge_buckets*")
+
+
 def test_topics_account_for_every_article_and_its_polarity(spark, data_dir):
     topics = models.article_topics(spark, data_dir).collect()
     publishers = defined_rows(sentiment.publisher_scorecard, data_dir)
