@@ -8,6 +8,7 @@ The messages are shuffled once. A conversation that is too long for one row is s
 turns, and comes out as several segments of whole turns.
 """
 
+import codecs
 import hashlib
 from collections.abc import Collection, Iterator
 from itertools import groupby
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pressgauge.llm.bpe import Codec
 from pressgauge.llm.chat_parts import ATTACHMENTS, TEXT, Expansion, Flattener, escape, text_part, type_of, unescape
+from pressgauge.llm.columns import let
 from pressgauge.llm.tasks import frees_memory
 from pressgauge.operators.sizing import broadcast_if_small
 from pressgauge.session import ship_library
@@ -30,6 +32,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _ROLE_BREAK = "<|line_feed|>"
 _CONTROL_STRING = r"<\|\w+\|>"
 _MARKER_TOKENS = 2
+_CODE_POINT_BYTES = 4
 
 # What a turn's markers or a placeholder add to the text, roughly.
 _MARKER_BYTES = 32
@@ -114,8 +117,17 @@ def read_turns(text: Column) -> Column:
 
 
 def read_masked(text: Column, loss_spans: Column) -> Column:
-    """All that lies under the loss mask of a formatted text, unescaped and end to end."""
-    masked = F.transform(loss_spans, lambda span: unescape(F.substr(text, span.start + 1, span.end - span.start)))
+    """All that lies under the loss mask of a formatted text, unescaped and end to end.
+
+    The spans are cut from UTF-32, where a code point has a fixed place. In UTF-8, each would take a scan of the text.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        own = F.substr(wide, _CODE_POINT_BYTES * span.start + 1, _CODE_POINT_BYTES * (span.end - span.start))
+        # Without a byte order mark of its own, the decoder would take a span's leading U+FEFF for one.
+        return unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), own), "UTF-32"))
+
+    masked = let(F.encode(text, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))
     return F.array_join(masked, "")
 
 

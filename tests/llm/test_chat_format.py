@@ -110,6 +110,13 @@ def test_control_strings_nulls_ties_and_long_turns_are_read_back(spark):
     assert_same_rows([row[:5] for row in queries.chat_round_trip(turns.repartition(3)).collect()], brute_force(rows))
 
 
+def test_the_mask_is_read_back_from_very_many_short_turns_whatever_they_start_with(spark):
+    starts = ["\ufeff", "\ufffe", "\ufffd", "\0", "😀", "<", ""]
+    rows = [(1, turn, "assistant", starts[turn % 7] * (turn % 3)) for turn in range(30_000)]
+    described = queries.chat_round_trip(frame(spark, rows, TURNS))
+    assert_same_rows([row[:5] for row in described.collect()], brute_force(rows))
+
+
 def test_a_long_conversation_is_spread_over_tasks_in_bounded_segments(spark, codec, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(1, 10 * turn, ["user", "assistant"][turn % 2], f"<|turn {turn}") for turn in range(1500)]
