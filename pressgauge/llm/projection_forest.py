@@ -108,10 +108,14 @@ def spill_leaves(units: np.ndarray, leaf_size: int, spill: float, random: np.ran
 
     Each child takes half of its parent's vectors and the share ``spill`` of them beyond that.
     """
-    nodes = np.arange(len(units))[None]
-    while (size := nodes.shape[1]) > leaf_size:
-        kept = max(int((0.5 + spill) * size), (size + 1) // 2)
-        values = units @ random.standard_normal(units.shape[1], units.dtype)
-        nodes = np.take_along_axis(nodes, values[nodes].argsort(axis=1), axis=1)
+    sizes = [len(units)]
+    while sizes[-1] > leaf_size:
+        sizes.append(max(int((0.5 + spill) * sizes[-1]), (sizes[-1] + 1) // 2))
+    rows, row_bits = np.arange(len(units)), len(units).bit_length()
+    directions = random.standard_normal((len(sizes) - 1, units.shape[1]), units.dtype)
+    nodes = rows[None]
+    for kept, values in zip(sizes[1:], (units @ np.ldexp(directions, _PLACES).T).T):
+        # Sorting projections with their rows in the low bits is several times faster than finding their order.
+        nodes = np.sort((values.astype(np.int64) << row_bits | rows).take(nodes), axis=1) & (1 << row_bits) - 1
         nodes = np.vstack([nodes[:, :kept], nodes[:, -kept:]])
     return np.sort(nodes, axis=1)
