@@ -38,6 +38,9 @@ _CODE_POINT_BYTES = 4
 _MARKER_BYTES = 32
 _DIGESTS_PER_BATCH = 4096
 
+# Turn numbers below this have one magnitude, so a usual conversation is measured in one row.
+_FEW_TURNS = 256
+
 
 def text_messages(turns: DataFrame) -> DataFrame:
     """``conv_id, turn, role, text`` rows as messages of a single text part. Other columns are left out."""
@@ -175,19 +178,24 @@ def _reduced(rows: Iterator[dict], texts: list[str], numbers: list[str]) -> dict
 def _in_segments(messages: DataFrame, segment_bytes: int) -> DataFrame:
     """Add each message's ``stretch`` of turns, its ``place`` in that, and the ``piece`` of it to which it belongs.
 
-    The stretch is null in a conversation that fits one segment. Pieces bound the stretches whose turns are uneven.
+    The stretch is null in a conversation that fits one segment. In others it follows from an estimate of the bytes
+    before a turn, interpolated among the turns of like magnitude so that a stray number cannot crowd all the rest
+    together. Pieces bound the stretches whose turns are uneven.
     """
     turn = F.col("turn").cast("double")
     texts = F.octet_length(F.array_join(F.col("parts")["text"], "")).cast("long") + _MARKER_BYTES * F.size("parts")
     size = F.zeroifnull(texts) + F.zeroifnull(F.octet_length("role")) + _MARKER_BYTES
-    extents = messages.groupBy(F.col("conv_id").alias("long_id")).agg(
-        F.sum(size).alias("total"), F.min(turn).alias("first"), (F.max(turn) - F.min(turn) + 1).alias("turns")
+    magnitude = (F.signum(turn) * F.log2(F.abs(turn) / _FEW_TURNS + 1)).cast("int")
+    extents = messages.groupBy(F.col("conv_id").alias("long_id"), magnitude.alias("magnitude")).agg(
+        F.sum(size).alias("own"), F.min(turn).alias("first"), (F.max(turn) - F.min(turn) + 1).alias("turns")
     )
+    conversation = Window.partitionBy("long_id")
+    earlier = F.sum("own").over(conversation.orderBy(F.asc_nulls_last("magnitude"))) - F.col("own")
+    extents = extents.withColumns({"earlier": earlier, "total": F.sum("own").over(conversation)})
     too_long = broadcast_if_small(extents.where(F.col("total") > segment_bytes))
-    progress = F.coalesce((turn - F.col("first")) / F.col("turns"), F.lit(1))
-    spread = messages.join(too_long, F.expr("conv_id <=> long_id"), "left").select(
-        *messages.columns, F.floor(progress * F.ceil(F.col("total") / segment_bytes)).alias("stretch")
-    )
+    estimate = F.col("earlier") + F.col("own") * F.zeroifnull((turn - F.col("first")) / F.col("turns"))
+    spread = messages.join(too_long, [F.expr("conv_id <=> long_id"), magnitude.eqNullSafe(F.col("magnitude"))], "left")
+    spread = spread.select(*messages.columns, F.floor(estimate / segment_bytes).alias("stretch"))
     in_turn = Window.partitionBy("conv_id", "stretch").orderBy(F.asc_nulls_last("turn"), "role", "parts")
     before = F.sum(size).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)) - size
     return spread.withColumns({"place": F.row_number().over(in_turn), "piece": F.floor(before / segment_bytes)})

@@ -132,3 +132,14 @@ def test_a_long_conversation_is_spread_over_tasks_in_bounded_segments(spark, cod
     trained = read_masked(F.col("text"), F.col("loss_spans")).alias("trained")
     masked = formatted.select("conv_id", "segment", "whole", "n_turns", trained)
     assert_same_rows(conversation_digests(masked), [(*row[:2], row[4]) for row in brute_force(rows)])
+
+
+@pytest.mark.parametrize("first", [0, -1000, 1_700_000_000_000])
+def test_stray_turn_numbers_do_not_crowd_a_long_conversation_into_one_task(spark, codec, set_conf, first):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbers = [*range(first, first + 3000), -(1 << 63), -1, (1 << 31) - 1, (1 << 63) - 1, None]
+    rows = [(1, turn, "user", f"turn {turn}") for turn in numbers]
+    formatted = format_conversations(chat_format.text_messages(frame(spark, rows, TURNS)), codec, segment_bytes=2000)
+    segments = sorted(rows_of(formatted.select("segment", F.spark_partition_id(), read_turns(F.col("text")))))
+    assert [tuple(turn) for *_, turns in segments for turn in turns] == in_order(rows)[1]
+    assert max(map(sum, grouped((task, len(turns)) for _, task, turns in segments).values())) < len(rows) / 3
