@@ -65,9 +65,9 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, **settin
 
     Every vector is indexed. The ``settings`` are those of :class:`Forest`. It grows until it has the share ``recall``
     of the links of ``sample_size`` vectors, which are known by brute force, and of made-up pairs right at the limit.
-    Closer pairs are found more surely: on 500,000 clustered vectors, the usual 0.95 gave 0.98 of the links of every
-    hundredth. The recall that was reached is logged, with a warning if ``max_trees`` were too few. Leaves have up to
-    ``leaf_size`` vectors unless those of a cell are too alike for that, and each child of a node takes the share
+    Closer pairs are found more surely: on 500,000 clustered vectors, the usual 0.95 gave 0.96 to 0.98 of the links of
+    every hundredth. The recall that was reached is logged, with a warning if ``max_trees`` were too few. Leaves have
+    up to ``leaf_size`` vectors unless those of a cell are too alike for that, and each child of a node takes the share
     ``spill`` of its vectors beyond the median.
 
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing, and neither do
