@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pressgauge.llm.columns import unwrap_rows, wrap_rows
 from pressgauge.operators.ordering import number_rows
 from pressgauge.operators.sizing import broadcast_stored_if_small
-from pressgauge.session import stage, stage_alone
+from pressgauge.session import stage, stage_alone, temporary_tables
 
 # A task hashes blocks of at most so many nodes, as far up as they go.
 NODES_PER_BLOCK = 1024
@@ -30,6 +30,7 @@ NODES_PER_BLOCK = 1024
 LEAVES_PER_LANE = 1 << 15
 
 _CROWN = 64
+_ENTRY = ("source", "doc_id", "leaf")
 
 
 def leaf_digest(fields: Sequence[Column | str]) -> Column:
@@ -51,30 +52,15 @@ def with_proofs(leaves: DataFrame, arity: int = 2) -> DataFrame:
     leaf. Repeated rows are each a leaf, and a null leaf counts as the empty string. Other columns travel along, so
     leave out the texts: their length then does not matter. An empty table has no root and gives an empty one.
     """
-    if not 2 <= arity <= NODES_PER_BLOCK:
-        raise ValueError(f"the arity must be from 2 to {NODES_PER_BLOCK}")
-    spark, level, height = leaves.sparkSession, F.col("level"), F.col("height")
-    placed = stage_alone(spark, lambda: _place_leaves(leaves, arity), "leaves")
-    tallest, sources = placed.agg(F.zeroifnull(F.max(height)), F.count_if(F.col("index") == 0)).first()
-    runs = _hash_levels(placed, 0, tallest, arity)
+    top, nodes, longest_path = _grow(leaves, arity)
+    proven, root = _jump_to_root(nodes, longest_path), F.lit(top).cast("string")
+    return unwrap_rows(proven, subroot=F.coalesce("subroot", root), root=root, proof=F.col("segment"))
 
-    lone = placed.where(height == 0)
-    subroots = lone.select("node").union(runs.where(level + 1 == height).select(_parent(F.col("run"))))
-    crown_height = sum(arity**levels < sources for levels in range(_CROWN))
-    crown = number_rows(subroots.select(F.col("node").dropFields("row").alias("node")), ["node.low"], "index")
-    crown = crown.select(
-        F.lit(0).alias("tree"),
-        F.lit(_CROWN + crown_height).alias("height"),
-        (F.col("index") - 1).alias("index"),
-        F.col("node").withField("row", F.lit(None).cast(placed.schema["node"].dataType["row"].dataType)).alias("node"),
-    )
-    crown_runs = _hash_levels(crown, _CROWN, _CROWN + crown_height, arity)
-    top = crown_runs.where(level + 1 == height).select(_parent(F.col("run")).alias("node")) if crown_height else crown
-    root = F.lit(top.agg(F.max("node.digest")).first()[0]).cast("string")
 
-    nodes = _first_segments(runs.union(crown_runs), lone)
-    proven = _jump_to_root(nodes, max(tallest, 1) + crown_height)
-    return unwrap_rows(proven, subroot=F.coalesce("subroot", root), root=root, proof=F.col("segment"))
+def root_of(leaves: DataFrame, arity: int = 2) -> str | None:
+    """The root that :func:`with_proofs` gives, without gathering any proof. An empty table has none."""
+    with temporary_tables(leaves.sparkSession):
+        return _grow(leaves.select(*_ENTRY), arity)[0]
 
 
 def fold(leaf: Column, proof: Column) -> Column:
@@ -91,6 +77,7 @@ def verify(leaves: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
     """Add ``verified`` to rows with a ``leaf``: whether a stored result of :func:`with_proofs` proves it for ``root``.
 
     Only the root needs to be trusted. A row that was changed or added fails, and so does one whose proof was.
+    This suits a part of a dataset; :func:`differences` checks that a whole one is complete.
     """
     proven = manifest.where(fold(F.col("leaf"), F.col("proof")) == root).select("leaf", F.lit(True).alias("proven"))
     lookup = broadcast_stored_if_small(stage(proven.distinct(), "proven"))
@@ -98,6 +85,52 @@ def verify(leaves: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
     return unwrap_rows(joined, verified=F.col("proven").isNotNull())
 
 
+def differences(leaves: DataFrame, manifest: DataFrame, root: str | None, arity: int = 2) -> DataFrame:
+    """Compare the ``source, doc_id, leaf`` rows of a copy with a stored manifest, giving a row per id that differs.
+
+    ``n_added`` and ``n_missing`` count the id's rows that only the copy has and that only the manifest has. ``change``
+    is ``added``, ``missing`` or, for both, ``changed``. Unlike :func:`verify`, this finds rows that were deleted or
+    repeated. The manifest is first hashed up to the trusted ``root``, and refused with a ValueError if it leads to
+    another, so a row cannot be hidden by deleting its entry too.
+
+    Null sources and ids are compared like any others, and a null leaf is the empty string. Other columns are ignored.
+    Rows are counted before they are shuffled, so an id may have any number of them. Equal tables give an empty one.
+    """
+    if (found := root_of(manifest, arity)) != root:
+        raise ValueError(f"at an arity of {arity} the manifest has the root {found}, not {root}")
+    copied, listed = (table.select(*_ENTRY).fillna({"leaf": ""}) for table in (leaves, manifest))
+    signed = copied.withColumn("sign", F.lit(1)).union(listed.withColumn("sign", F.lit(-1)))
+    unequal = signed.groupBy(*_ENTRY).agg(F.sum("sign").alias("surplus")).where("surplus <> 0")
+    added, missing = (F.sum(F.greatest(sign * F.col("surplus"), F.lit(0))) for sign in (1, -1))
+    change = F.when(missing == 0, "added").when(added == 0, "missing").otherwise("changed").alias("change")
+    return unequal.groupBy("source", "doc_id").agg(change, added.alias("n_added"), missing.alias("n_missing"))
+
+
+def _grow(leaves: DataFrame, arity: int) -> tuple[str | None, DataFrame, int]:
+    """Hash all trees, giving the root, every other node with its first segment, and the steps of the longest path."""
+    if not 2 <= arity <= NODES_PER_BLOCK:
+        raise ValueError(f"the arity must be from 2 to {NODES_PER_BLOCK}")
+    spark, level, height = leaves.sparkSession, F.col("level"), F.col("height")
+    placed = stage_alone(spark, lambda: _place_leaves(leaves, arity), "leaves")
+    tallest, sources = placed.agg(F.zeroifnull(F.max(height)), F.count_if(F.col("index") == 0)).first()
+    runs = _hash_levels(placed, 0, tallest, arity)
+
+    lone = placed.where(height == 0)
+    subroots = lone.select("node").union(runs.where(level + 1 == height).select(_parent(F.col("run"))))
+    crown_height = sum(arity**levels < sources for levels in range(_CROWN))
+    crown = number_rows(subroots.select(F.col("node").dropFields("row").alias("node")), ["node.low"], "index")
+    crown = crown.select(
+        F.lit(0).alias("tree"),
+        F.lit(_CROWN + crown_height).alias("height"),
+        (F.col("index") - 1).alias("index"),
+        F.col("node").withField("row", F.lit(None).cast(placed.schema["node"].dataType["row"].dataType)).alias("node"),
+    )
+    crown_runs = _hash_levels(crown, _CROWN, _CROWN + crown_height, arity)
+    top = crown_runs.where(level + 1 == height).select(_parent(F.col("run")).alias("node")) if crown_height else crown
+    root = top.agg(F.max("node.digest")).first()[0]
+    return root, _first_segments(runs.union(crown_runs), lone), max(tallest, 1) + crown_height
+
+
 def _place_leaves(leaves: DataFrame, arity: int) -> DataFrame:
     """Each leaf as a ``node``, with its source's ``tree``, the ``height`` of that tree and its ``index`` there."""
     order = {"source": F.col("source"), "id": F.col("doc_id"), "digest": F.coalesce("leaf", F.lit(""))}

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressgauge.llm import merkle
-from tests.helpers import assert_same_rows, frame, plan_of, rows_of
+from tests.helpers import assert_same_rows, frame, plan_of, rows_of, scratch_tables
 from tests.llm.samples import ODD_ROWS
 
 
@@ -94,3 +94,28 @@ def test_a_stored_manifest_exposes_changed_rows_added_rows_and_forged_proofs(spa
     presented = frame(spark, changed + rows[2:], "source string, doc_id long, leaf string")
     verified = merkle.verify(presented, manifest.replace(rows[1][2], digest("forged"), "leaf"), manifest.first().root)
     assert_same_rows(verified, [(*row, False) for row in changed] + [(*row, True) for row in rows[2:]])
+
+
+def test_differences_name_changed_added_repeated_and_deleted_rows(spark):
+    rows = leaves_of(spark, [6, 3])[0] + [(None, None, digest("nameless"))] * 3 + [("s1", 5, "")]
+    # Made-up tampering: one row is changed, one deleted, one repeated and one added, and two of three copies go.
+    kept = [*rows[2:10], ("s1", 5, None)]
+    copy = [(*rows[0][:2], digest("changed")), rows[2], ("new", 1, digest("added")), *kept]
+    presented, manifest = (frame(spark, own, "source string, doc_id long, leaf string") for own in (copy, rows))
+    before = scratch_tables(spark)
+    found = merkle.differences(presented.withColumn("sign", F.lit("mine")), manifest, brute_force(rows, 2)[0][4])
+    expected = [("s0", 0, "changed", 1, 1), ("s0", -7, "missing", 0, 1), ("s0", -14, "added", 1, 0)]
+    assert_same_rows(found, [*expected, ("new", 1, "added", 1, 0), (None, None, "missing", 0, 2)])
+    assert scratch_tables(spark) == before
+
+
+def test_a_row_cannot_be_hidden_by_deleting_its_entry_too(spark):
+    rows, leaves = leaves_of(spark, [5])
+    shortened = leaves.where("doc_id <> 0")
+    with pytest.raises(ValueError, match="the manifest has the root"):
+        merkle.differences(shortened, shortened, brute_force(rows, 3)[0][4], arity=3)
+
+
+def test_every_row_is_added_to_an_empty_manifest(spark):
+    rows, leaves = leaves_of(spark, [2])
+    assert_same_rows(merkle.differences(leaves, leaves.limit(0), None), [(*row[:2], "added", 1, 0) for row in rows])
