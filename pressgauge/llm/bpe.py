@@ -55,6 +55,23 @@ class Codec:
         """The ids of a text, as an array of integers."""
         return self.map_ids(text, lambda ids: ids, "array<int>")
 
+    def encode_each(self, texts: Column) -> Column:
+        """The ids of each text of an array, as an array of arrays."""
+        coder = self._coder
+
+        def encode(block: pa.ListArray) -> pa.ListArray:
+            flat = block.flatten().cast(pa.large_string()).fill_null("")
+            ids = coder.value.encode(flat) if len(flat) else pa.array([], pa.list_(pa.int32()))
+            return pa.ListArray.from_arrays(offsets_of(block.value_lengths().fill_null(0)).astype(np.int32), ids)
+
+        def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in batches:
+                bytes_before = offsets_of(pc.binary_length(lists.flatten()).fill_null(0))
+                starts = bytes_before[offsets_of(lists.value_lengths().fill_null(0))]
+                yield from map(encode, blocks(lists, starts, _IDS_PER_STEP))
+
+        return F.arrow_udf(by_block, "array<array<int>>")(F.transform(texts, lambda text: F.make_valid_utf8(text)))
+
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids, special tokens included. Ids that are null or unknown are skipped."""
         coder = self._coder
