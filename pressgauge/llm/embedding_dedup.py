@@ -1,8 +1,9 @@
 """Near-duplicate vectors, found within the leaves of a random-projection forest and verified by their cosine.
 
 The trees are grown one after another, and each costs one shuffle of the vectors: its trunk deals them to cells, and a
-task grows many spilling subtrees in every cell. Only the latest table is kept, so disk use does not grow with the
-forest. Trees are added until the recall that is measured on a sample suffices.
+task grows many spilling subtrees in every cell. That task also routes its vectors through the next trunk, so they reach
+Python once a tree. Only the latest table is kept, so disk use does not grow with the forest. Trees are added until the
+recall that is measured on a sample suffices.
 
 Pairs never leave a task. Each belongs to the first cell that its vectors share, and a task reports only a count per
 vector and a spanning forest. Two things keep a large group cheap: equal vectors are compared as one, and vectors within
@@ -11,12 +12,13 @@ half the linking angle of a common pivot form a clique that needs no comparing.
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.llm.cell_search import Members, search
@@ -28,12 +30,19 @@ from pressgauge.session import ScratchTable, ship_library, stage_alone
 log = logging.getLogger(__name__)
 
 # A trunk is as deep as it takes for its cells to have at most about so many vectors, and bytes of them.
-VECTORS_PER_CELL = 1 << 14
-BYTES_PER_CELL = 16 << 20
+VECTORS_PER_CELL = 1 << 16
+BYTES_PER_CELL = 17 << 20
+
+# Cells have more vectors than a small one only while there are enough of them, and none can have too many links.
+_SMALL_CELL = 1 << 14
+_FEWEST_CELLS = 8
+_LINKS_PER_CELL = 1 << 24
 
 # The medians above a cell are fitted to about so many of its vectors, which gives its size to within an eighth.
 SAMPLE_PER_CELL = 64
 
+Router = Callable[[pa.Table], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -65,8 +74,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, **settin
 
     Every vector is indexed. The ``settings`` are those of :class:`Forest`. It grows until it has the share ``recall``
     of the links of ``sample_size`` vectors, which are known by brute force, and of made-up pairs right at the limit.
-    Closer pairs are found more surely: on 500,000 clustered vectors, the usual 0.95 gave 0.96 to 0.98 of the links of
-    every hundredth. The recall that was reached is logged, with a warning if ``max_trees`` were too few. Leaves have
+    Closer pairs are found more surely: on 500,000 clustered vectors, the usual 0.95 gave 0.97 of the links of every
+    hundredth. The recall that was reached is logged, with a warning if ``max_trees`` were too few. Leaves have
     up to ``leaf_size`` vectors unless those of a cell are too alike for that, and each child of a node takes the share
     ``spill`` of its vectors beyond the median.
 
@@ -101,32 +110,62 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, **settin
     )
 
 
-def deal(nodes: DataFrame, count: int, cell_size: int, seed: list[int]) -> DataFrame:
-    """Add the ``cell`` of one random trunk to ``count`` rows with a packed ``vector`` and its hash as ``lot``.
+def choose_cell_size(count: int, mean_bytes: float, most_links: int) -> int:
+    """How many of ``count`` vectors a cell may have, if one vector has up to about ``most_links`` links to be found.
 
-    A sample that fits a task serves only so many levels. Cells that are still crowded below those are split again,
-    each at the medians of its own sample, which takes a further shuffle for every 256 times as many vectors.
+    Large cells part fewer pairs, so fewer trees and shuffles are needed. They are small where large ones would leave
+    few tasks, or where vectors link so densely that a task's work would grow with the square of its rows.
     """
-    depth = math.ceil(math.log2(max(count / cell_size, 1)))
-    stride = max(int(math.log2(cell_size / SAMPLE_PER_CELL)), 1)
-    placed = nodes.withColumn("cell", F.lit(0).cast("long"))
-    for above in range(0, depth, stride):
-        trunk, crowd = Trunk(min(depth - above, stride), [*seed, above]), count / 2**above
-        place = (F.xxhash64(F.lit(trunk.seed), "lot") / 2.0**64 + 0.5) * crowd
-        sample = placed.where(place < SAMPLE_PER_CELL << trunk.levels).select("cell", "lot", "vector")
-        if above:
-            pieces = placed.withColumn("piece", F.floor(place / cell_size))
-            placed = _split_cells(pieces, sample, trunk, last_piece=math.floor(crowd / cell_size))
-        else:
-            placed = _split_root(placed, trunk.medians(sample.toArrow()), trunk)
-    return placed
+    affordable = min(math.ceil(count / _FEWEST_CELLS), 2 * _LINKS_PER_CELL // max(most_links, 1))
+    return min(max(affordable, _SMALL_CELL), VECTORS_PER_CELL, math.ceil(BYTES_PER_CELL / mean_bytes))
+
+
+class Dealer:
+    """Gives ``count`` rows with a packed ``vector`` and its hash as ``lot`` their ``cell`` in each tree's trunk.
+
+    The top levels of all trunks are fitted to one sample, which is about as large as a cell at most. It serves only so
+    many levels. Cells that are still crowded below those are split again, each at the medians of its own sample, which
+    takes a further shuffle for every 256 to 1,024 times as many short vectors.
+    """
+
+    def __init__(self, nodes: DataFrame, count: int, cell_size: int, seed: int):
+        self._count, self._cell_size, self._seed = count, cell_size, seed
+        self._depth = math.ceil(math.log2(max(count / cell_size, 1)))
+        self._stride = max(int(math.log2(cell_size / SAMPLE_PER_CELL)), 1)
+        self._sample = self._sampled(nodes, tree=0, above=0).select("lot", "vector").toArrow()
 
+    def router(self, tree: int) -> Router:
+        """A function for tasks that takes rows through the top levels of a tree."""
+        trunk = self._trunk(tree, above=0)
+        return partial(trunk.descend, medians=trunk.medians(self._sample))
 
-def _split_root(placed: DataFrame, medians: np.ndarray, trunk: Trunk) -> DataFrame:
-    def descend(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(trunk.descend(pa.Table.from_struct_array(rows), medians)) for rows in batches)
+    def route(self, nodes: DataFrame, tree: int) -> DataFrame:
+        """Add the ``cell`` that :meth:`router` gives."""
+        router = self.router(tree)
 
-    return placed.withColumn("cell", F.arrow_udf(descend, "long")(F.struct("lot", "vector")))
+        def descend(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (pa.array(router(pa.Table.from_struct_array(rows))) for rows in batches)
+
+        cell = F.arrow_udf(descend, "long")(F.struct("lot", "vector")) if self._depth else F.lit(0).cast("long")
+        return nodes.withColumn("cell", cell)
+
+    def split_crowded(self, routed: DataFrame, tree: int) -> DataFrame:
+        """Take rows that have their ``cell`` below the top levels through the rest of the trunk, if there is any."""
+        for above in range(self._stride, self._depth, self._stride):
+            pieces = routed.withColumn("piece", F.floor(self._place(tree, above) / self._cell_size))
+            last_piece = (self._count >> above) // self._cell_size
+            routed = _split_cells(pieces, self._sampled(routed, tree, above), self._trunk(tree, above), last_piece)
+        return routed
+
+    def _trunk(self, tree: int, above: int) -> Trunk:
+        return Trunk(min(self._depth - above, self._stride), [self._seed, tree, above])
+
+    def _place(self, tree: int, above: int) -> Column:
+        """A random rank among as many rows as a node has that lies below so many levels."""
+        return (F.xxhash64(F.lit(self._trunk(tree, above).seed), "lot") / 2.0**64 + 0.5) * (self._count / 2**above)
+
+    def _sampled(self, nodes: DataFrame, tree: int, above: int) -> DataFrame:
+        return nodes.where(self._place(tree, above) < SAMPLE_PER_CELL << self._trunk(tree, above).levels)
 
 
 def _split_cells(placed: DataFrame, sample: DataFrame, trunk: Trunk, last_piece: int) -> DataFrame:
@@ -153,19 +192,20 @@ def _grow(rows: DataFrame, forest: Forest) -> DataFrame:
     latest = ScratchTable(distinct.withColumns(numbers), "vectors")
     nodes = latest.rows.where(F.col("vector").isNotNull())
     count, mean_bytes = nodes.agg(F.count("*"), F.avg(F.octet_length("vector"))).first()
-    cell_size = min(VECTORS_PER_CELL, math.ceil(BYTES_PER_CELL / (mean_bytes or 1)))
 
     sample = nodes.orderBy("lot").limit(forest.sample_size).toArrow()
     pivots = Pivots(sample, forest.min_cosine)
     gauge = RecallGauge(pivots.label_table(sample), pivots.label(nodes), forest.min_cosine, forest.seed)
+    dealer = Dealer(nodes, count, choose_cell_size(count, mean_bytes or 1, gauge.most_links), forest.seed)
     none = F.array().cast("array<long>")
     nodes = gauge.with_probes().withColumns({"partners": F.lit(0).cast("long"), "earlier": none, "roots": none})
+    nodes = dealer.route(nodes, tree=0)
     for tree in range(forest.max_trees):
         recall = forest.recall_in_cells(gauge.recall)
-        searched = _search_cells(deal(nodes, count, cell_size, [forest.seed, tree]), forest, recall, tree)
+        searched = _search_cells(dealer.split_crowded(nodes, tree), forest, recall, tree, dealer.router(tree + 1))
         superseded, latest = latest, ScratchTable(searched, "vectors")
         superseded.remove()
-        nodes = latest.rows.drop("cell", "met")
+        nodes = latest.rows.drop("cell", "met").withColumnRenamed("onward", "cell")
         gauge.record(latest.rows, recall)
         if gauge.recall >= forest.recall:
             break
@@ -174,8 +214,12 @@ def _grow(rows: DataFrame, forest: Forest) -> DataFrame:
     return nodes.where("copies > 0")
 
 
-def _search_cells(placed: DataFrame, forest: Forest, recall: float, tree: int) -> DataFrame:
-    """Add what each cell finds to its vectors' ``partners`` and ``roots``, and count the links its probes ``met``."""
+def _search_cells(placed: DataFrame, forest: Forest, recall: float, tree: int, next_router: Router) -> DataFrame:
+    """Add what each cell finds to its vectors' ``partners`` and ``roots``.
+
+    ``met`` counts the links of the probes within their cell, and ``onward`` is where the next tree sends a vector.
+    """
+    added = ["found", "met", "root", "onward"]
 
     def search_cell(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("lot")
@@ -187,9 +231,9 @@ def _search_cells(placed: DataFrame, forest: Forest, recall: float, tree: int) -
             found[own], root[own] = counts, nodes[own[lowest]]
             probes = np.flatnonzero(is_probe[own])
             _, met[own[probes]] = members.count_links(probes, np.arange(len(own)), forest.min_cosine)
-        return cell.append_column("found", [found]).append_column("met", [met]).append_column("root", [root])
+        return pa.table([*cell.columns, found, met, root, next_router(cell)], [*cell.column_names, *added])
 
-    schema = placed.withColumns(dict.fromkeys(["found", "met", "root"], F.col("node"))).schema.simpleString()
+    schema = placed.withColumns(dict.fromkeys(added, F.col("node"))).schema.simpleString()
     so_far = {
         "partners": F.col("partners") + F.col("found"),
         "earlier": F.array_append("earlier", F.col("cell")),

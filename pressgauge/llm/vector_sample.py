@@ -70,6 +70,7 @@ class RecallGauge:
 
     Their links are counted beforehand against all nodes. Since real links may be rare, each probe outside the cliques
     also gets a made-up twin right at the limit, which is dealt to cells like a node but stands for no copies.
+    ``most_links`` is the largest number of links that a probe has outside its clique.
     """
 
     def __init__(self, sample: pa.Table, nodes: DataFrame, min_cosine: float, seed: int):
@@ -79,7 +80,7 @@ class RecallGauge:
         self._originals = np.flatnonzero(sample["clique"].to_numpy() < 0)
         self._twins = _twins_of(sample.take(self._originals)["vector"], min_cosine, seed)
         self._twins_found = np.zeros(len(self._originals))
-        self.recall = 0.0
+        self.recall, self.most_links = 0.0, int(to_find.max(initial=0))
 
     def with_probes(self) -> DataFrame:
         """The nodes and the twins, with ``probe`` to mark those whose fate :meth:`record` needs to know."""
