@@ -2,6 +2,9 @@
 
 How many subtrees it takes depends on how the vectors cluster, so it is measured. Some vectors serve as probes, whose
 links are known by brute force, and each gets a made-up twin right at the limit in case real links are rare.
+
+An exact check then adds the links that the subtrees missed. Later cells rely on it, since they pass over every pair
+that has shared a cell before. The same check finds the links between two cells.
 """
 
 from collections.abc import Iterator
@@ -17,6 +20,9 @@ from pressgauge.llm.projection_forest import spill_leaves, twins, unit_vectors
 _PROBES = 512
 _ROWS_PER_STEP = 256
 
+# The exact check takes so many rows against as many others, so its memory does not depend on the size of a cell.
+_ROWS_PER_TILE = 512
+
 # A leaf is compared in bands of rows, which leave out most pairs' mirror images and stay in the processor's cache.
 _ROWS_PER_BAND = 64
 _COSINES_PER_STEP = 1 << 17
@@ -96,6 +102,20 @@ class Verifier:
                 a, b = self._links(rows[leaf, start + row], rows[leaf, start + other], cosines)
                 yield a[a < b], b[a < b]
 
+    def upward(self, rows: np.ndarray, others: np.ndarray, rank: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All links from the given rows to others of a higher ``rank``. A large group of one rank costs nothing."""
+        rows, others = (side[np.argsort(rank[side])] for side in (rows, others))
+        singles = self.singles[others]
+        first_higher = np.searchsorted(rank[others], rank[rows], side="right")
+        for start in range(0, len(rows), _ROWS_PER_TILE):
+            step = rows[start : start + _ROWS_PER_TILE]
+            band = self.singles[step]
+            for first in range(first_higher[start], len(others), _ROWS_PER_TILE):
+                (row, other), cosines = self._close(band @ singles[first : first + _ROWS_PER_TILE].T)
+                a, b = step[row], others[first + other]
+                if (higher := rank[a] < rank[b]).any():
+                    yield self._links(a[higher], b[higher], cosines[higher])
+
     def _close(self, cosines: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
         """The places and values of the cosines that may reach the limit."""
         close = np.flatnonzero(cosines >= self._min_cosine - self._doubt)
@@ -113,11 +133,12 @@ class Verifier:
 def search(
     members: Members, min_cosine: float, recall: float, leaf_size: int, spill: float, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each member, the copies of all members that it is found to link with, and the lowest row it can reach.
+    """For each member, the copies of all members that it newly links with, and the lowest row it can reach.
 
-    Subtrees are grown until they have found the share ``recall`` of the probes' links, and of their twins.
+    Subtrees are grown until they have found the share ``recall`` of the probes' links, and of their twins. The exact
+    check finds the rest.
     """
-    size, tally = len(members.units), _Tally(members)
+    size, tally = len(members.units), _DistinctTally(members)
     probes = random.permutation(size)[:_PROBES]
     # A twin lies far outside a clique, where no subtree would bring it together with one member in particular.
     originals = probes[members.clique[probes] < 0]
@@ -131,7 +152,20 @@ def search(
             tally.add(a[b < size], b[b < size])
         found = sum(map(tally.count_known, wanted))
         if found >= recall * sum(map(len, wanted)) and twin_met.sum() >= recall * len(twin_met):
-            return tally.partners, tally.roots
+            break
+    for a, b in verifier.upward(np.arange(size), np.arange(size), members.clique):
+        tally.add(a, b)
+    return tally.totals()
+
+
+def search_between(members: Members, in_first: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`search` for the members of two cells, and the pairs that have just one end ``in_first``."""
+    verifier, tally = Verifier(members.units, min_cosine), _Tally(members)
+    first, second = np.flatnonzero(in_first), np.flatnonzero(~in_first)
+    for rows, others in ((first, second), (second, first)):
+        for a, b in verifier.upward(rows, others, members.clique):
+            tally.add(a, b)
+    return tally.totals()
 
 
 def _beside_their_originals(leaves: np.ndarray, originals: np.ndarray, first_twin: int) -> np.ndarray:
@@ -145,16 +179,47 @@ def _beside_their_originals(leaves: np.ndarray, originals: np.ndarray, first_twi
 
 
 class _Tally:
+    """Counts the new pairs among links of which none is added twice, and unites their ends."""
+
+    def __init__(self, members: Members):
+        size = len(members.units)
+        self._members, self._partners, self._roots = members, np.zeros(size, np.int64), np.arange(size)
+        self._pending, self._waiting = [], 0
+
+    def add(self, a: np.ndarray, b: np.ndarray) -> None:
+        self._pending.append((a, b))
+        self._waiting += len(a)
+        if self._waiting > len(self._roots):
+            self._settle()
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each member, the copies of its partners and the lowest row it can reach."""
+        self._settle()
+        return self._partners, self._roots
+
+    def _uncounted(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._members.new_pairs(a, b)
+
+    def _settle(self) -> None:
+        if not self._pending:
+            return
+        a, b = self._uncounted(*map(np.concatenate, zip(*self._pending)))
+        self._pending, self._waiting = [], 0
+        np.add.at(self._partners, a, self._members.copies[b])
+        np.add.at(self._partners, b, self._members.copies[a])
+        self._roots = unite(self._roots, a, b)
+
+
+class _DistinctTally(_Tally):
     """Counts each link once, however many leaves have it, with a bit for each pair in place of a list of links.
 
     Rows get their places among the bits as they first link, so memory is touched only for those that do.
     """
 
     def __init__(self, members: Members):
+        super().__init__(members)
         size = len(members.units)
-        self.partners, self.roots = np.zeros(size, np.int64), np.arange(size)
-        self._members, self._known = members, np.zeros(size * size // 16 + 1, np.uint8)
-        self._pending, self._waiting = [], 0
+        self._known = np.zeros(size * size // 16 + 1, np.uint8)
         self._places, self._placed = np.full(size, -1), 0
 
     def pair_numbers(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -167,12 +232,6 @@ class _Tally:
         higher = np.maximum(one, other)
         return higher * (higher - 1) // 2 + np.minimum(one, other)
 
-    def add(self, a: np.ndarray, b: np.ndarray) -> None:
-        self._pending.append((a, b))
-        self._waiting += len(a)
-        if self._waiting > len(self.roots):
-            self._settle()
-
     def count_known(self, numbers: np.ndarray) -> int:
         """How many of the numbered pairs have been added."""
         self._settle()
@@ -181,16 +240,10 @@ class _Tally:
     def _has(self, numbers: np.ndarray) -> np.ndarray:
         return self._known[numbers >> 3] >> (numbers & 7) & 1 == 1
 
-    def _settle(self) -> None:
-        if not self._pending:
-            return
-        a, b = self._members.new_pairs(*map(np.concatenate, zip(*self._pending)))
-        self._pending, self._waiting = [], 0
+    def _uncounted(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        a, b = super()._uncounted(a, b)
         numbers = self.pair_numbers(a, b)
         unknown = np.flatnonzero(~self._has(numbers))
         numbers, first = np.unique(numbers[unknown], return_index=True)
-        a, b = a[unknown[first]], b[unknown[first]]
         np.add.at(self._known, numbers >> 3, (1 << (numbers & 7)).astype(np.uint8))
-        np.add.at(self.partners, a, self._members.copies[b])
-        np.add.at(self.partners, b, self._members.copies[a])
-        self.roots = unite(self.roots, a, b)
+        return a[unknown[first]], b[unknown[first]]

@@ -3,7 +3,8 @@
 The trees are grown one after another, and each costs one shuffle of the vectors: its trunk deals them to cells, and a
 task grows many spilling subtrees in every cell. That task also routes its vectors through the next trunk, so they reach
 Python once a tree. Only the latest table is kept, so disk use does not grow with the forest. Trees are added until the
-recall that is measured on a sample suffices.
+recall that is measured on a sample suffices. An exact check follows for the pairs that every trunk has parted: the last
+tree's cells meet two at a time, so its work grows with the square of the table but its memory does not.
 
 Pairs never leave a task. Each belongs to the first cell that its vectors share, and a task reports only a count per
 vector and a spanning forest. Two things keep a large group cheap: equal vectors are compared as one, and vectors within
@@ -21,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.llm.cell_search import Members, search
+from pressgauge.llm.cell_search import Members, search, search_between
 from pressgauge.llm.components import smallest_reachable
 from pressgauge.llm.projection_forest import Trunk, pack
 from pressgauge.llm.vector_sample import Pivots, RecallGauge
-from pressgauge.session import ScratchTable, ship_library, stage_alone
+from pressgauge.session import ScratchFolder, ScratchTable, ship_library, stage_alone
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +42,9 @@ _LINKS_PER_CELL = 1 << 24
 # The medians above a cell are fitted to about so many of its vectors, which gives its size to within an eighth.
 SAMPLE_PER_CELL = 64
 
+# In one shuffle of the exact check a cell meets so many others, and as many copies of the vectors are on disk.
+_MEETINGS_PER_SHUFFLE = 2
+
 Router = Callable[[pa.Table], np.ndarray]
 
 
@@ -60,25 +64,24 @@ class Forest:
         if not (0 < self.min_cosine <= 1 and 0 < self.recall < 1 and 0 <= self.spill <= 0.25 and self.leaf_size > 1):
             raise ValueError("need min_cosine in (0, 1], recall in (0, 1), spill in [0, 0.25] and leaf_size above 1")
 
-    def recall_in_cells(self, reached: float) -> float:
-        """What to ask of the next tree's cells. Those of all trees together lose under half of what may be lost."""
-        allowed = 1 - self.recall
-        return 1 - allowed / (2 - 2 * math.log(allowed)) / (1 - reached)
-
 
-def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, **settings: float) -> DataFrame:
+def near_duplicate_vectors(
+    vectors: DataFrame, min_cosine: float = 0.9, *, exhaustive: bool = True, **settings: float
+) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each ``vec_id, embedding`` row; other columns are ignored.
 
-    Rows link only if their cosine, in double precision, is at least ``min_cosine``. ``n_links`` counts the rows linked
+    Two rows link if their cosine, in double precision, is at least ``min_cosine``. ``n_links`` counts the rows linked
     directly, ``component_id`` is the smallest id reachable, and ``kept`` marks the rows that have it.
 
     Every vector is indexed. The ``settings`` are those of :class:`Forest`. It grows until it has the share ``recall``
     of the links of ``sample_size`` vectors, which are known by brute force, and of made-up pairs right at the limit.
-    Closer pairs are found more surely: on 500,000 clustered vectors, the usual 0.95 gave 0.97 of the links of every
-    hundredth. The recall that was reached is logged, with a warning if ``max_trees`` were too few. Leaves have
+    The recall that the trees reached is logged, with a warning if ``max_trees`` were too few. Leaves have
     up to ``leaf_size`` vectors unless those of a cell are too alike for that, and each child of a node takes the share
     ``spill`` of its vectors beyond the median.
 
+    An exact check then adds every link that the trees missed, in time that grows with the square of the number of
+    different vectors. ``exhaustive=False`` saves that time, and loses the links whose vectors never shared a cell.
+
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing, and neither do
     two of different lengths. Repeated rows link with each other. A row with a null id links like any other but is
     never kept. An empty table gives an empty one. The result does not depend on how the input is partitioned.
@@ -91,13 +94,20 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, **settin
     digest = F.unhex(F.sha2("vector", 256)).alias("digest")
 
     def results() -> DataFrame:
-        nodes = _grow(rows, forest)
-        links = nodes.select(F.col("node").alias("a"), F.explode("roots").alias("b")).where("a <> b")
+        grown, cells = _grow(rows, forest)
         # There is at most a clique for each sampled vector.
-        cliques = nodes.where("clique >= 0").groupBy("clique").agg(F.sum("copies").alias("together"))
+        summary = F.sum("copies").alias("together"), F.min("node").alias("hub")
+        nodes = grown.join(F.broadcast(grown.where("clique >= 0").groupBy("clique").agg(*summary)), "clique", "left")
+        # No search reports the pairs within a clique, so each member is tied to its hub here.
+        links = nodes.select(F.col("node").alias("a"), F.explode(F.array_append("roots", F.col("hub"))).alias("b"))
         n_links = (F.col("partners") + F.coalesce("together", "copies") - 1).alias("n_links")
-        counted = nodes.join(F.broadcast(cliques), "clique", "left").select("node", "id", digest, n_links)
-        return smallest_reachable(counted, links, "id").drop("node")
+        counted = nodes.select("node", "id", digest, n_links)
+        if exhaustive and cells > 1:
+            parted = _search_between_cells(grown, cells, min_cosine)
+            links = links.union(parted.select("node", "root"))
+            counted = counted.join(parted.groupBy("node").agg(F.sum("found").alias("found")), "node", "left")
+            counted = counted.withColumn("n_links", F.col("n_links") + F.zeroifnull("found")).drop("found")
+        return smallest_reachable(counted, links.where("a <> b"), "id").drop("node")
 
     # Stored first, so that Spark is free to split the rows of a vector that has very many copies.
     linked = rows.select("vec_id", digest).join(stage_alone(spark, results, "linked-vectors"), "digest", "left")
@@ -134,6 +144,11 @@ class Dealer:
         self._stride = max(int(math.log2(cell_size / SAMPLE_PER_CELL)), 1)
         self._sample = self._sampled(nodes, tree=0, above=0).select("lot", "vector").toArrow()
 
+    @property
+    def cells(self) -> int:
+        """How many cells a trunk has. It is a power of two, and they are numbered from 0."""
+        return 1 << self._depth
+
     def router(self, tree: int) -> Router:
         """A function for tasks that takes rows through the top levels of a tree."""
         trunk = self._trunk(tree, above=0)
@@ -185,8 +200,11 @@ def _split_cells(placed: DataFrame, sample: DataFrame, trunk: Trunk, last_piece:
     return by_piece.applyInArrow(descend, placed.drop("piece").schema.simpleString())
 
 
-def _grow(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Each different vector as a ``node``, with its ``partners`` outside its ``clique`` and ``roots`` it can reach."""
+def _grow(rows: DataFrame, forest: Forest) -> tuple[DataFrame, int]:
+    """Each different vector as a ``node``, with its ``partners`` outside its ``clique`` and ``roots`` it can reach.
+
+    The number of cells that a tree has comes with them.
+    """
     distinct = rows.groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("id"))
     numbers = {"node": F.monotonically_increasing_id(), "lot": F.xxhash64(F.lit(forest.seed), "vector")}
     latest = ScratchTable(distinct.withColumns(numbers), "vectors")
@@ -201,20 +219,19 @@ def _grow(rows: DataFrame, forest: Forest) -> DataFrame:
     nodes = gauge.with_probes().withColumns({"partners": F.lit(0).cast("long"), "earlier": none, "roots": none})
     nodes = dealer.route(nodes, tree=0)
     for tree in range(forest.max_trees):
-        recall = forest.recall_in_cells(gauge.recall)
-        searched = _search_cells(dealer.split_crowded(nodes, tree), forest, recall, tree, dealer.router(tree + 1))
+        searched = _search_cells(dealer.split_crowded(nodes, tree), forest, tree, dealer.router(tree + 1))
         superseded, latest = latest, ScratchTable(searched, "vectors")
         superseded.remove()
         nodes = latest.rows.drop("cell", "met").withColumnRenamed("onward", "cell")
-        gauge.record(latest.rows, recall)
+        gauge.record(latest.rows)
         if gauge.recall >= forest.recall:
             break
     level = logging.INFO if gauge.recall >= forest.recall else logging.WARNING
     log.log(level, "%d trees over %d different vectors reached a recall of %.3f", tree + 1, count, gauge.recall)
-    return nodes.where("copies > 0")
+    return nodes.where("copies > 0"), dealer.cells
 
 
-def _search_cells(placed: DataFrame, forest: Forest, recall: float, tree: int, next_router: Router) -> DataFrame:
+def _search_cells(placed: DataFrame, forest: Forest, tree: int, next_router: Router) -> DataFrame:
     """Add what each cell finds to its vectors' ``partners`` and ``roots``.
 
     ``met`` counts the links of the probes within their cell, and ``onward`` is where the next tree sends a vector.
@@ -227,7 +244,7 @@ def _search_cells(placed: DataFrame, forest: Forest, recall: float, tree: int, n
         nodes, is_probe = cell["node"].to_numpy(), cell["probe"].to_numpy()
         found, met, root = np.zeros_like(nodes), np.zeros_like(nodes), nodes.copy()
         for own, members in Members.by_length(cell):
-            counts, lowest = search(members, forest.min_cosine, recall, forest.leaf_size, forest.spill, random)
+            counts, lowest = search(members, forest.min_cosine, forest.recall, forest.leaf_size, forest.spill, random)
             found[own], root[own] = counts, nodes[own[lowest]]
             probes = np.flatnonzero(is_probe[own])
             _, met[own[probes]] = members.count_links(probes, np.arange(len(own)), forest.min_cosine)
@@ -240,3 +257,28 @@ def _search_cells(placed: DataFrame, forest: Forest, recall: float, tree: int, n
         "roots": F.array_union("roots", F.array("root")),
     }
     return placed.groupBy("cell").applyInArrow(search_cell, schema).withColumns(so_far).drop("found", "root")
+
+
+def _search_between_cells(nodes: DataFrame, cells: int, min_cosine: float) -> DataFrame:
+    """The links whose vectors never shared a cell, as ``node, found, root`` for each meeting of two cells.
+
+    Cell ``c`` of the last tree meets ``c`` XOR 1, then ``c`` XOR 2 and so on, which brings any two together once.
+    """
+    spark, schema = nodes.sparkSession, "node long, found long, root long"
+
+    def search_meeting(both: pa.Table) -> pa.Table:
+        numbers, in_first = both["node"].to_numpy(), both["cell"].to_numpy() == both["first"].to_numpy()
+        found, root = np.zeros_like(numbers), numbers.copy()
+        for own, members in Members.by_length(both):
+            counts, lowest = search_between(members, in_first[own], min_cosine)
+            found[own], root[own] = counts, numbers[own[lowest]]
+        return pa.table({"node": numbers, "found": found, "root": root}).filter(found > 0)
+
+    placed = nodes.select("node", "vector", "copies", "clique", "earlier", F.element_at("earlier", -1).alias("cell"))
+    first = F.least("cell", F.col("cell").bitwiseXOR(F.col("meeting")))
+    folder, meetings = ScratchFolder(spark, "parted-links"), range(1, cells)
+    for start in range(0, len(meetings), _MEETINGS_PER_SHUFFLE):
+        copied = placed.withColumn("meeting", F.explode(F.lit(list(meetings[start : start + _MEETINGS_PER_SHUFFLE]))))
+        parted = copied.withColumn("first", first).groupBy("meeting", "first").applyInArrow(search_meeting, schema)
+        parted.write.parquet(folder.path, mode="append")
+    return spark.read.schema(schema).parquet(folder.path)

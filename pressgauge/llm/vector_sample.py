@@ -90,7 +90,7 @@ class RecallGauge:
         marked = self._nodes.withColumn("probe", F.col("lot") <= max(self._sample["lot"].to_pylist(), default=0))
         return marked.unionByName(made_up, allowMissingColumns=True)
 
-    def record(self, searched: DataFrame, recall_in_cells: float) -> None:
+    def record(self, searched: DataFrame) -> None:
         """Take note of each probe's latest ``cell``, and of how many of its partners it first ``met`` there.
 
         ``recall`` becomes the least of the share of the probes' links, its mean per probe, and the share of the twins.
@@ -98,8 +98,8 @@ class RecallGauge:
         seen = searched.where("probe").select("node", "lot", "cell", "met").toArrow().sort_by("node")
         made_up, probes = seen[: len(self._twins)], seen[len(self._twins) :].sort_by("lot")[: len(self._sample)]
         together = made_up["cell"].to_numpy() == probes["cell"].to_numpy()[self._originals]
-        self._twins_found[together & (self._twins_found == 0)] = recall_in_cells
-        self._found += recall_in_cells * probes["met"].to_numpy()
+        self._twins_found[together] = 1
+        self._found += probes["met"].to_numpy()
         found, links = self._found[self._links > 0], self._links[self._links > 0]
         shares = [found.sum() / links.sum(), np.mean(found / links)] if len(links) else [1.0]
         self.recall = min(*shares, self._twins_found.mean() if len(self._twins) else 1.0)

@@ -66,6 +66,16 @@ def test_large_groups_are_counted_exactly_across_cliques_cells_and_trees(spark,
     assert len(scratch_tables(spark) - before) == 1
 
 
+@pytest.mark.parametrize("cell_size", [1000, 200])
+def test_a_tight_group_without_outside_links_is_one_component(spark, monkeypatch, cell_size):
+    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_CELL", cell_size)
+    chance = np.random.default_rng(10)
+    matrix = np.vstack([chance.normal(size=(100, 48)), clustered(chance, 300, topics=3, cosine=0.99)])
+    expected = brute_force(matrix)
+    assert sum(kept for *_, kept in expected) == 103
+    assert_same_rows(near_duplicate_vectors(table_of(spark, matrix)), expected)
+
+
 def test_the_usual_recall_holds_on_clustered_vectors_however_they_are_partitioned(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "VECTORS_PER_CELL", 1000)
     matrix = clustered(np.random.default_rng(2), 4000, topics=6, cosine=0.85)
@@ -76,6 +86,27 @@ def test_the_usual_recall_holds_on_clustered_vectors_however_they_are_partitione
     assert_same_rows(near_duplicate_vectors(table_of(spark, matrix).repartition(3)), found)
 
 
+@pytest.mark.parametrize(("cell_size", "settings"), [(3000, {}), (800, {}), (400, {"max_trees": 1})])
+def test_no_link_is_lost_within_a_cell_or_between_cells(spark, monkeypatch, cell_size, settings):
+    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_CELL", cell_size)
+    chance = np.random.default_rng(8)
+    originals = unit(chance.normal(size=(900, 48)))
+    above, below = at_cosine(chance, originals[:800], 0.9 + 1e-9), at_cosine(chance, originals[800:], 0.9 - 1e-9)
+    crowd = at_cosine(chance, np.tile(originals[0], (400, 1)), chance.uniform(0.92, 1, (400, 1)))
+    matrix = np.vstack([originals, above, below, at_cosine(chance, above[:200], 0.901), crowd, above[:100]])
+    assert_same_rows(near_duplicate_vectors(table_of(spark, matrix), **settings), brute_force(matrix))
+
+
+def test_the_trees_alone_reach_the_usual_recall(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_CELL", 1000)
+    matrix = clustered(np.random.default_rng(2), 4000, topics=6, cosine=0.85)
+    links = (matrix @ matrix.T >= 0.9).sum(axis=1) - 1
+    found = sorted(near_duplicate_vectors(table_of(spark, matrix), exhaustive=False).collect())
+    assert all(row.n_links <= links[row.vec_id] for row in found)
+    assert links.sum() > sum(row.n_links for row in found) >= 0.95 * links.sum()
+    assert_same_rows(near_duplicate_vectors(table_of(spark, matrix).repartition(3), exhaustive=False), found)
+
+
 def test_too_few_trees_are_reported(spark, monkeypatch, caplog):
     monkeypatch.setattr(embedding_dedup, "VECTORS_PER_CELL", 200)
     with caplog.at_level(logging.WARNING, "pressgauge"):
@@ -124,6 +155,16 @@ def test_a_cell_counts_each_of_its_own_pairs_once_however_many_leaves_have_it():
     assert roots.tolist() == smallest_reachable(range(900), lambda i, j: own[i, j])
 
 
+def test_a_cell_counts_the_links_that_its_subtrees_miss():
+    chance = np.random.default_rng(9)
+    originals = unit(chance.normal(size=(700, 48)))
+    units, rows = np.vstack([originals, at_cosine(chance, originals, 0.901)]), np.arange(1400)
+    members = cell_search.Members(units, np.ones_like(rows), -1 - rows, np.zeros((1400, 0)))
+    partners, roots = cell_search.search(members, 0.9, 0.5, 30, 0.04, chance)
+    assert partners.tolist() == [1] * 1400
+    assert roots.tolist() == (rows % 700).tolist()
+
+
 @pytest.mark.parametrize("leaf_size", [2, 64, 65, 200, 3000])
 def test_leaves_of_any_size_give_each_of_their_links_once(leaf_size):
     chance = np.random.default_rng(7)
