@@ -6,7 +6,8 @@
    by a fitted factor. That fit sees each training row with its own contribution to the weights left out.
 
 The words are read twice, where gradient descent would read them dozens of times. The model is a table keyed
-by each word's 64-bit hash, so the vocabulary needs no cap.
+by each word's 64-bit hash, so the vocabulary needs no cap. If it is too large to broadcast, the common words still
+are, and a third reading takes the uses of the rare ones through a shuffle.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.functions.text import length_weight
-from pressgauge.operators.sizing import broadcast_if_small
+from pressgauge.operators.sizing import broadcast_if_small, look_up_by_frequency
 from pressgauge.session import stage
 
 # A category's rate is pulled towards the overall one as if by this many rows.
@@ -45,7 +46,7 @@ def fit_and_score(
     rate, share = F.col("rate"), F.col("share")
     postings = examples.withColumn("share", length_weight("words")).withColumn("word", F.explode_outer("words"))
     pull, firmness = share * (F.col("label") - rate), share * rate * (1 - rate)
-    sums = F.sum(pull).alias("pull"), F.sum(firmness).alias("firmness")
+    sums = F.sum(pull).alias("pull"), F.sum(firmness).alias("firmness"), F.count("*").alias("uses")
     words = postings.where(is_training).groupBy("word").agg(*sums)
 
     def evidence(word_pull: Column, word_firmness: Column) -> Column:
@@ -53,7 +54,7 @@ def fit_and_score(
         return F.zeroifnull(F.sum(units)) * _WEIGHT_UNIT * share
 
     weighed = stage(
-        postings.join(broadcast_if_small(words), "word", "left")
+        look_up_by_frequency(postings, words, "word", "uses")
         .groupBy(*kept, rate, share)
         .agg(
             evidence(F.col("pull"), F.col("firmness")).alias("evidence"),

@@ -1,6 +1,8 @@
 """Deciding from its size whether a table may be sent to every executor."""
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.session import stage
@@ -22,9 +24,12 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def measured_bytes(df: DataFrame) -> int:
     """The size of a table's values, by reading them all."""
+    return df.agg(F.sum(_row_bytes(df))).first()[0] or 0
+
+
+def _row_bytes(df: DataFrame) -> Column:
     lengths = [F.zeroifnull(F.octet_length(df[name].cast("string"))) for name in df.columns]
-    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(lengths)).cast("long"))
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
+    return sum(lengths, F.lit(_BYTES_PER_FIELD * len(lengths)).cast("long"))
 
 
 def is_small(stored: DataFrame) -> bool:
@@ -49,6 +54,32 @@ def broadcast_stored_if_small(stored: DataFrame) -> DataFrame:
     """Like :func:`broadcast_if_small` for a table that is read straight from storage, and so needs no copy."""
     if is_small(stored):
         return F.broadcast(stored)
+    return _for_shuffle_join(stored)
+
+
+def look_up_by_frequency(rows: DataFrame, lookup: DataFrame, key: str, uses: str) -> DataFrame:
+    """Left-join a lookup that has one row per ``key``, where a few keys account for most rows, as words do.
+
+    Its column ``uses`` is a positive count of how common a key is, and is not in the result. The commonest keys are
+    broadcast, as far as they fit, so their rows stay where they are. Only the other rows are shuffled, and they stream
+    past a hash table without being sorted. So a task holds a part of the lookup, but none of the ``rows``.
+    """
+    if estimated_bytes(lookup) <= SMALL_FILE_BYTES:
+        return rows.join(F.broadcast(lookup.drop(uses)), key, "left")
+    stored, tier = stage(lookup, "lookup"), F.floor(F.log2(uses))
+    sizes = dict(sorted(stored.groupBy(tier).agg(F.sum(_row_bytes(stored.drop(uses)))).collect(), reverse=True))
+    left_out = [level for level, total in zip(sizes, accumulate(sizes.values())) if total > BROADCAST_BYTES]
+    if not left_out:
+        return rows.join(F.broadcast(stored.drop(uses)), key, "left")
+
+    common, rare = F.broadcast(stored.where(tier > left_out[0])), stored.where(tier <= left_out[0])
+    tried, settled = rows.join(common, key, "left"), F.col(uses).isNotNull() | F.col(key).isNull()
+    rest = tried.where(~settled).select(*rows.columns)
+    rest = rest.join(_for_shuffle_join(rare.drop(uses)).hint("shuffle_hash"), key, "left")
+    return tried.where(settled).drop(uses).unionByName(rest)
+
+
+def _for_shuffle_join(stored: DataFrame) -> DataFrame:
     # By default Spark leaves a hot key whole where splitting it costs a shuffle. A caller's own choice stands.
     if stored.sparkSession.conf.get(_ALWAYS_SPLIT_HOT_KEYS, None) is None:
         stored.sparkSession.conf.set(_ALWAYS_SPLIT_HOT_KEYS, "true")

@@ -19,6 +19,7 @@ from tests.brute_force import area_under_curve, grouped
 from tests.helpers import (
     article,
     articles_frame,
+    assert_same_rows,
     defined_rows,
     frame,
     rows_of,
@@ -106,6 +107,25 @@ def test_a_model_with_nothing_to_learn_gives_the_base_rate(spark, published_at):
     assert len(scored) == 8 and all(0 < row.probability <= 0.5 for row in scored)
 
 
+def test_a_vocabulary_too_large_to_broadcast_shuffles_only_its_rare_words(spark, monkeypatch, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("pressgauge.operators.sizing.SMALL_FILE_BYTES", -1)
+    chance, days = random.Random(0), [datetime(2024, 3, 4), datetime(2024, 4, 1), LATER]
+    rows = [article(-1), article(-2, published_at=LATER)]
+    for n in range(1500):
+        text = " ".join([f"rare{n % 1000}", *(f"common{k + n % 2 * 20}" for k in chance.sample(range(150), 80))])
+        rows.append(article(n, content=text, top_article=n % 2, published_at=days[n % 3]))
+    valid, stop_words, results = articles_frame(spark, rows), word_lists(spark).stop_words, []
+
+    def score():
+        results.append(rows_of(model_plans.top_article_scores(valid, stop_words)))
+
+    all_broadcast = shuffled_bytes(spark, score)
+    monkeypatch.setattr("pressgauge.operators.sizing.BROADCAST_BYTES", 30_000)
+    assert shuffled_bytes(spark, score) < 4 * all_broadcast
+    assert_same_rows(*results)
+
+
 def test_the_penalty_is_tuned_on_the_last_training_week_alone(spark):
     days = [datetime(2024, 4, 1), datetime(2024, 4, 15), LATER]
     rows = [article(n, title=["dull", "hot"][n % 2], top_article=n % 2, published_at=days[n % 3]) for n in range(90)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pressgauge.operators import graph, sizing
 from pressgauge.queries.catalog import all_queries, defining_sql
 from pressgauge.session import shared_folder
-from tests.helpers import assert_same_rows, plan_of, run_sql
+from tests.helpers import assert_same_rows, frame, plan_of, run_sql
 
 QUERIES = all_queries()
 
@@ -46,6 +46,17 @@ def test_a_lookup_from_a_large_input_is_measured_before_it_is_broadcast(spark, m
         assert ("Broadcast" in plan_of(spark.range(9).join(lookup, "id"))) == is_broadcast
 
 
+@pytest.mark.parametrize("limit", [0, 500, 10**6], ids=["no key fits", "common keys fit", "all keys fit"])
+def test_a_lookup_by_frequency_keeps_every_row_and_sorts_none(spark, nothing_is_small, monkeypatch, limit):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", limit)
+    values = {key: -key if key % 5 else None for key in range(40)}
+    entries = [(None, 7, 50), *((key, value, 100 // (key + 1)) for key, value in values.items())]
+    lookup, keys = frame(spark, entries, "key long, value long, uses long"), [None, *range(50)] * 2
+    joined = sizing.look_up_by_frequency(frame(spark, zip(keys), "key long"), lookup, "key", "uses")
+    assert_same_rows(joined, [(key, values.get(key)) for key in keys])
+    assert "Sort" not in plan_of(joined)
+
+
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, nothing_is_small, set_conf):
     set_conf(
         {
